@@ -1,5 +1,7 @@
 """Strict parsing of numbers written as text, rounding and error measures. Invalid text gives null, never an error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def parse_boolean(text: Column) -> Column:
     return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
 
 
-def two_places(number: Column | str) -> Column:
+def two_places(number: Column) -> Column:
     """A predicted rating as it is stored: rounded half-even to two places, and not clipped to the star scale."""
-    return F.bround(number, 2).cast("decimal(10,2)")
+    hundredths = F.rint(number * 100).cast("bigint")
+    return (hundredths * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
 
 
 def rmse(observed: Column, predicted: Column) -> Column:

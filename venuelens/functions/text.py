@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def single_line(text: Column | str) -> Column:
     """Each CR and each LF becomes one space."""
-    return F.translate(text, "\r\n", "  ")
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -15,7 +15,7 @@ def or_empty(text: Column | str) -> Column:
 
 def column_name(path: Column | str) -> Column:
     """The CSV column of a dotted path: dots become underscores and spaces go."""
-    return F.translate(path, ". ", "_")
+    return F.replace(F.replace(path, F.lit("."), F.lit("_")), F.lit(" "))
 
 
 def ascii_lower(text: Column | str) -> Column:

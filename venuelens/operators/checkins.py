@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.functions.maps import values_at
 from venuelens.functions.week import GRID_COLUMNS, GRID_KEYS, day_of, hour_of, shift_week
 from venuelens.operators.columns import drop_matching
 
@@ -19,8 +20,7 @@ def grid_weeks(grids: DataFrame) -> DataFrame:
 
 def week_from_cells(cells: str) -> Column:
     """A week from a sparse map column with keys 'H-D'. Missing cells are 0 and other keys are ignored."""
-    keys = F.split(F.lit(" ".join(GRID_KEYS)), " ")
-    return F.transform(keys, lambda key: F.coalesce(F.try_element_at(cells, key), F.lit(0)))
+    return F.transform(values_at(F.col(cells), GRID_KEYS), lambda count: F.coalesce(count, F.lit(0)))
 
 
 def state_sizes(businesses: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.numbers import dot
-from venuelens.operators.matrices import from_matrix, to_matrix
-from venuelens.operators.ratings import KINDS, by_kind, number_ids, of_kind
+from venuelens.operators.matrices import as_lists, to_matrix
+from venuelens.operators.ratings import KINDS, by_kind, encode_ids, number_ids, of_kind
 from venuelens.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,6 +25,7 @@ SEED = 5
 
 # ALS holds all ratings of one id in one task. An id with more than this many is fitted as several stand-ins.
 MAX_RATINGS_PER_VECTOR = 1_000_000
+_RATINGS_PER_BLOCK = 20_000_000
 
 
 class Settings(NamedTuple):
@@ -77,18 +78,27 @@ class TrainingSet:
         self.n_ratings = (both_kinds or 0) // 2
         self.has_hot_ids = (most_stand_ins or 0) > 1
 
-        encoded = self.ratings
+        encoded, stand_ins = self.ratings, []
         for kind in KINDS:
             encoded = encoded.join(of_kind(self.ids, kind, "idx", "stand_ins"), f"{kind}_id")
-            stand_in = F.pmod(F.xxhash64(F.lit(kind), "review_id"), F.col(f"{kind}_stand_ins"))
-            encoded = encoded.withColumn(kind, (F.col(f"{kind}_idx") + stand_in).cast("int"))
-        self.encoded = checkpointed(encoded.select(*KINDS, F.col("stars").cast("float")))
+            draw = F.pmod(F.xxhash64(F.lit(kind), "review_id"), F.col(f"{kind}_stand_ins"))
+            stand_ins.append((F.col(f"{kind}_idx") + draw).cast("int").alias(kind))
+        indexes = [F.col(f"{kind}_idx").alias(f"{kind}_id") for kind in KINDS]
+        self.indexed_ratings = checkpointed(encoded.select(*indexes, *stand_ins, "stars"))
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         """Fit a model whose vectors are safe in the shared folder."""
-        described = self.ids.drop("stand_ins")
+        by_index = self.fit_indexed(settings).vectors.withColumnRenamed("id", "idx")
+        return FactorModel(checkpointed(self.ids.drop("stand_ins").join(by_index, ["kind", "idx"])), settings)
+
+    def indexed(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose user and business occur in training, with their indexes in place of their ids."""
+        return encode_ids(pairs, self.ids).withColumnsRenamed({f"{kind}_idx": f"{kind}_id" for kind in KINDS})
+
+    def fit_indexed(self, settings: Settings) -> FactorModel:
+        """Fit a bare model that predicts ``indexed`` rows, which is enough to measure its error."""
         if self.n_ratings == 0:
-            return FactorModel(described.withColumn("factors", F.lit(None).cast("array<float>")), settings)
+            return FactorModel(self.ids.selectExpr("kind", "idx as id", "array(float(0)) as factors"), settings)
         blocks = block_count(self.n_ratings)
         fitted = ALS(
             rank=settings.rank,
@@ -100,31 +110,28 @@ class TrainingSet:
             ratingCol="stars",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-        ).fit(self.encoded)
+        ).fit(self.indexed_ratings)
         users, businesses = (
-            side.select(F.lit(kind).alias("kind"), F.col("id").alias("idx"), F.col("features").alias("factors"))
+            side.select(F.lit(kind).alias("kind"), "id", F.col("features").alias("factors"))
             for kind, side in zip(KINDS, (fitted.userFactors, fitted.itemFactors), strict=True)
         )
-        model = FactorModel(checkpointed(described.join(users.union(businesses), ["kind", "idx"])), settings)
+        model = FactorModel(users.union(businesses), settings)
         if self.has_hot_ids:
             # A hot id has only its first stand-in's vector so far. One exact iteration brings in all its ratings.
             for kind in reversed(KINDS):
-                model = self._solve_again(model, kind)
+                solved = checkpointed(solve_vectors(self.indexed_ratings, model, kind).drop("n_ratings"))
+                model = FactorModel(model.vectors.where(F.col("kind") != kind).union(solved), settings)
         return model
 
-    def _solve_again(self, model: FactorModel, kind: str) -> FactorModel:
-        solved = model.vectors.drop("factors").join(solve_vectors(self.ratings, model, kind), ["kind", "id", "n_ratings"])
-        others = model.vectors.where(F.col("kind") != kind)
-        return FactorModel(checkpointed(others.unionByName(solved)), model.settings)
-
 
 def block_count(n_ratings: int) -> int:
-    """How many blocks ALS cuts each side into.
+    """How many blocks ALS cuts each side into: a power of two, to share out evenly over cores.
 
     Every block sends to every other, so the count grows with the square root of the data until blocks would outgrow a
     task. It ignores the size of the cluster because the random start, and so the model, depends on it.
     """
-    return max(min(math.ceil(math.sqrt(n_ratings) / 100), 1000), math.ceil(n_ratings / 20_000_000))
+    wanted = max(2, min(math.sqrt(n_ratings) / 150, 1024), n_ratings / _RATINGS_PER_BLOCK)
+    return 2 ** math.ceil(math.log2(wanted))
 
 
 def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFrame:
@@ -153,7 +160,8 @@ def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFram
         systems = np.zeros((len(counts), rank, rank))
         systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(upper)
         systems += regulariser * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return from_matrix(np.linalg.solve(systems, to_matrix(right_side)[:, :, None])[:, :, 0].astype(np.float32))
+        solutions = np.linalg.solve(systems, to_matrix(right_side)[:, :, None])
+        return as_lists(solutions.astype(np.float32).ravel(), np.full(len(counts), rank))
 
     factors = solve("n_ratings", "products", "moments").alias("factors")
     return sums.select(F.lit(kind).alias("kind"), "id", "n_ratings", factors)

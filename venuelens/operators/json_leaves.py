@@ -6,71 +6,73 @@ object in one line and a value in the next, so a small Python function walks eac
 """
 
 import json
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from venuelens.functions.text import ascii_lower, column_name
 from venuelens.operators.columns import with_evaluated
-from venuelens.session import ship_with_tasks
+from venuelens.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-_LEAVES = pa.list_(pa.struct({"path": pa.string(), "kind": pa.string(), "text": pa.string()}))
+_KINDS = {bool: "boolean", list: "list", type(None): "null", int: "number", float: "number", str: "string"}
 
 
-def with_leaves(lines: DataFrame) -> DataFrame:
+def with_leaves(lines: DataFrame, with_text: bool = True) -> DataFrame:
     """Add ``leaves``, an array of (path, kind, text) that is null unless ``line`` is one JSON object.
 
-    ``kind`` is 'boolean', 'list', 'null', 'number' or 'string'. ``text`` is the string itself, compact JSON for other
-    values, and null for null.
+    ``kind`` is 'boolean', 'list', 'null', 'number' or 'string'. ``text`` is the string itself or compact JSON for other
+    values. It is null for null, and throughout if it is not wanted.
     """
-    return with_evaluated(lines, leaves=F.arrow_udf(_walk_batch, from_arrow_type(_LEAVES))("line"))
+
+    @F.arrow_udf("array<struct<path: string, kind: string, text: string>>")
+    def walk(texts: pa.Array) -> pa.Array:
+        return _walk_batch(texts.to_pylist(), with_text)
+
+    return with_evaluated(spread(lines, "line_id"), leaves=walk("line"))
 
 
 def describe_columns(walked: DataFrame) -> DataFrame:
     """One row per dataset and path: its CSV column, its number of lines, its kinds, and whether the column collides."""
+    seen = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in sorted(set(_KINDS.values()))]
     columns = (
         walked.select("dataset", F.inline("leaves"))
         .groupBy("dataset", "path")
-        .agg(F.count("*").alias("n_lines"), F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"))
+        .agg(F.count("*").alias("n_lines"), F.concat_ws(",", *seen).alias("kinds"))
     )
     same_column = Window.partitionBy("dataset", ascii_lower(column_name("path")))
     collides = (F.count("*").over(same_column) > 1).alias("collides")
     return columns.select("dataset", "path", column_name("path").alias("column_name"), "n_lines", "kinds", collides)
 
 
-def _walk_batch(lines: pa.Array) -> pa.Array:
+def _walk_batch(lines: list[str | None], with_text: bool) -> pa.Array:
     decoder = json.JSONDecoder(parse_constant=_refuse)
-    encoder = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False)
-    walked = [_walk_line(line, decoder, encoder) for line in lines.to_pylist()]
-    try:
-        return pa.array(walked, _LEAVES)
-    except UnicodeEncodeError:
-        return pa.array([leaves and [tuple(map(_encodable, leaf)) for leaf in leaves] for leaves in walked], _LEAVES)
-
-
-def _walk_line(line: str | None, decoder: json.JSONDecoder, encoder: json.JSONEncoder) -> list[tuple] | None:
+    records = [_leaves_of(line, decoder) for line in lines]
+    paths = [path for leaves in records if leaves for path in leaves]
+    values = [value for leaves in records if leaves for value in leaves.values()]
+    columns = {
+        "path": paths,
+        "kind": [_KINDS[type(value)] for value in values],
+        "text": _texts(values) if with_text else [None] * len(values),
+    }
+    flat = pa.StructArray.from_arrays([_strings(column) for column in columns.values()], list(columns))
+    offsets = pa.array(accumulate((len(leaves or ()) for leaves in records), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, flat, mask=pa.array([leaves is None for leaves in records], pa.bool_()))
+
+
+def _leaves_of(line: str | None, decoder: json.JSONDecoder) -> dict | None:
+    """The line's leaves by path. A path that occurs twice keeps its last value."""
     leaves = {}
 
     def visit(node: dict, prefix: str) -> None:
         for key, value in node.items():
-            path = prefix + key
-            match value:
-                case dict():
-                    visit(value, path + ".")
-                case str():
-                    leaves[path] = (path, "string", value)
-                case bool():
-                    leaves[path] = (path, "boolean", "true" if value else "false")
-                case int() | float():
-                    leaves[path] = (path, "number", repr(value))
-                case list():
-                    leaves[path] = (path, "list", encoder.encode(value))
-                case _:
-                    leaves[path] = (path, "null", None)
+            if type(value) is dict:
+                visit(value, f"{prefix}{key}.")
+            else:
+                leaves[prefix + key] = value
 
     try:
         record = decoder.decode(line or "")
@@ -79,13 +81,23 @@ def _walk_line(line: str | None, decoder: json.JSONDecoder, encoder: json.JSONEn
         visit(record, "")
     except (ValueError, RecursionError):
         return None
-    return list(leaves.values())
+    return leaves
+
+
+def _texts(values: list) -> list[str | None]:
+    words = {True: "true", False: "false", None: None}.get
+    compact = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
+    spellings = {bool: words, list: compact, type(None): words, int: repr, float: repr, str: str}
+    return [spellings[type(value)](value) for value in values]
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _encodable(text: str | None) -> str | None:
+def _strings(texts: list[str | None]) -> pa.Array:
     """JSON can spell half a surrogate pair, which UTF-8 cannot hold. It becomes '?', as in Spark's own parser."""
-    return text and text.encode(errors="replace").decode()
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([text and text.encode(errors="replace").decode() for text in texts], pa.string())

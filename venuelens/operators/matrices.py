@@ -11,7 +11,8 @@ from venuelens.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Scores are worked out this many at a time, few enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 18
+_SCORES_AT_ONCE = 1 << 19
+_GROUPS_PER_PLACE = 16
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -19,8 +20,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut flat values into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -28,11 +30,18 @@ def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
 
 
-def shortlist(scores: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the scores within ``slack`` of their row's k-th highest. Minus infinity never counts."""
-    cut = max(0, scores.shape[1] - k)
-    floor = np.maximum(np.partition(scores, cut, axis=1)[:, cut] - slack, np.finfo(scores.dtype).min)
-    return np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
+def shortlist(scores: np.ndarray, k: int, slack: float, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of every score that reaches, to within ``slack``, its row's floor and its row's k-th highest.
+
+    A few lower ones may come along: the bar is the k-th highest of some groups' maxima, which is much cheaper to find.
+    Minus infinity never counts.
+    """
+    n_rows, n_columns = scores.shape
+    n_groups = n_columns // max(1, n_columns // (k * _GROUPS_PER_PLACE))
+    maxima = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+    cut = max(0, n_groups - k)
+    bar = np.maximum(np.partition(maxima, cut, axis=1)[:, cut], floors) - slack
+    return np.divmod(np.flatnonzero(scores > bar[:, None]), n_columns)
 
 
 def first_k(rows: np.ndarray, sort_key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

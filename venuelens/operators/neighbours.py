@@ -5,6 +5,7 @@ distance to its k-th neighbour there. A second search visits only the cells whos
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.operators.matrices import first_k, row_slices, shortlist, to_matrix
+from venuelens.operators.matrices import as_lists, first_k, row_slices, shortlist, to_matrix
 from venuelens.operators.ranking import top_k
 from venuelens.operators.tiles import Side, tiled_apply
 from venuelens.session import checkpointed, ship_with_tasks
@@ -59,31 +60,30 @@ def nearest_neighbours(vectors: DataFrame, k: int, reach: float = 1.0, cell_rows
     return top_k(at_home.union(away), ["business_id"], ["distance", "neighbour_id"], k)
 
 
-def _closeness(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Minus half the squared distances, up to a constant per row."""
-    closeness = points @ others.T
-    closeness -= (others * others).sum(axis=1) / 2
-    return closeness
+def _closeness_to(others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points to minus half their squared distances to the others, up to a constant per point."""
+    extended = np.vstack([others.T, -(others * others).sum(axis=1) / 2])
+    return lambda points: np.column_stack([points, np.ones(len(points))]) @ extended
 
 
 def _home_cells(points: np.ndarray, pivots: np.ndarray) -> pa.Array:
-    cells = [_closeness(points[part], pivots).argmax(axis=1) for part in row_slices(len(points), len(pivots))]
+    closeness = _closeness_to(pivots)
+    cells = [closeness(points[part]).argmax(axis=1) for part in row_slices(len(points), len(pivots))]
     return pa.array(np.concatenate(cells), pa.int32())
 
 
 def _other_cells(points: np.ndarray, homes: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> pa.Array:
-    sizes, cells = [[0]], []
+    closeness, sizes, cells = _closeness_to(pivots), [], []
     for part in row_slices(len(points), len(pivots)):
         at_home = (np.arange(part.stop - part.start), homes[part])
-        to_point, to_home = _closeness(points[part], pivots), _closeness(pivots[homes[part]], pivots)
+        to_point, to_home = closeness(points[part]), closeness(pivots[homes[part]])
         between_pivots = np.sqrt(np.maximum(2 * (to_home[at_home][:, None] - to_home), _ROUNDING_ERROR))
         to_border = (to_point[at_home][:, None] - to_point) / between_pivots
         visited = to_border <= radii[part, None] + _ROUNDING_ERROR
         visited[at_home] = False
         sizes.append(visited.sum(axis=1))
         cells.append(np.nonzero(visited)[1])
-    offsets = np.cumsum(np.concatenate(sizes), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+    return as_lists(np.concatenate(cells).astype(np.int32), np.concatenate(sizes))
 
 
 def _nearest_in_tile(visits: pa.Table, cell: pa.Table, k: int) -> pa.Table:
@@ -92,12 +92,14 @@ def _nearest_in_tile(visits: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     cell = cell.sort_by("business_id")
     points, others, radii = to_matrix(visits["factors"]), to_matrix(cell["factors"]), visits["radius"].to_numpy()
     itself = pc.index_in(visits["business_id"], cell["business_id"].combine_chunks()).fill_null(-1).to_numpy()
+    floors = ((points * points).sum(axis=1) - radii * radii) / 2
+    closeness = _closeness_to(others)
 
     pieces = []
     for part in row_slices(len(points), len(others)):
-        rows, columns = shortlist(_closeness(points[part], others), k + 1, _ROUNDING_ERROR)
+        rows, columns = shortlist(closeness(points[part]), k + 1, _ROUNDING_ERROR, floors[part])
         distances = np.linalg.norm(points[part][rows] - others[columns], axis=1)
-        useful = (columns != itself[part][rows]) & (distances <= radii[part][rows])
+        useful = columns != itself[part][rows]
         rows, columns, distances = rows[useful], columns[useful], distances[useful]
         chosen, rn = first_k(rows, distances, k)
         pieces.append((rows[chosen] + part.start, rn, columns[chosen], distances[chosen]))

@@ -1,14 +1,19 @@
 """Matching positions with the places near them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.geo import NEARBY_M, distance_m, earth_centred, on_globe
+from venuelens.functions.geo import EARTH_RADIUS_M, NEARBY_M, distance_m, earth_centred, on_globe
 from venuelens.operators.tiles import Side, tiled_join
 
 _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 
+# Quick tests reach this much further than the radius, so that their rounding cannot lose a match.
+_MARGIN_M = 0.001
+
 
 def within_radius(
     points: DataFrame,
@@ -24,7 +29,7 @@ def within_radius(
     under the cubes that its ball touches, and each point under its own, so an equi-join finds every pair once, also
     at the poles and across longitude 180. Crowded cubes are split into tiles of ``tile_rows`` points and places.
     """
-    reach = radius_m + 0.001
+    reach = radius_m + _MARGIN_M
     edge = 2 * reach
 
     def positioned(rows: DataFrame, side: str) -> DataFrame:
@@ -62,6 +67,8 @@ def near_own_places(pings: DataFrame, places: DataFrame, radius_m: float = NEARB
     A user has only a short list of places, so this is a join on the user; adaptive execution splits a busy account.
     """
     own = places.where(on_globe()).withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
-    distance = distance_m("latitude", "longitude", "_latitude", "_longitude")
+    # The gap in latitude alone rules out most places without trigonometry.
+    in_band = F.abs(F.col("latitude") - F.col("_latitude")) < math.degrees((radius_m + _MARGIN_M) / EARTH_RADIUS_M)
+    distance = F.when(in_band, distance_m("latitude", "longitude", "_latitude", "_longitude"))
     matched = pings.where(on_globe()).join(own, "user_id").withColumn("distance_m", distance)
     return matched.where(F.col("distance_m") < radius_m).drop("latitude", "longitude", "_latitude", "_longitude")

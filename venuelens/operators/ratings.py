@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.numbers import uniform_draw
-from venuelens.operators.joins import lookup
 from venuelens.operators.running import hash_chunk, sum_before
 from venuelens.session import checkpointed
 
@@ -88,10 +87,11 @@ def decode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def with_training_means(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``user_mean``, ``business_mean`` and ``overall_mean`` of the training stars; null where there are none."""
+    sums = by_kind(training).groupBy("kind", "id").agg(F.sum("stars").alias("stars"), F.count("*").alias("n"))
+    means = checkpointed(sums.withColumn("mean", F.col("stars") / F.col("n")))
     for kind in KINDS:
-        means = training.groupBy(f"{kind}_id").agg(F.avg("stars").alias(f"{kind}_mean"))
-        rows = lookup(rows, means, f"{kind}_id", "left")
-    return rows.withColumn("overall_mean", training.agg(F.avg("stars")).scalar())
+        rows = rows.join(of_kind(means, kind, "mean"), f"{kind}_id", "left")
+    return rows.withColumn("overall_mean", means.agg(F.sum("stars") / F.sum("n")).scalar())
 
 
 def bias_prediction() -> Column:

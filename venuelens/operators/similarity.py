@@ -1,9 +1,11 @@
 """Similarity of businesses by their raters, and what can be predicted from it.
 
-All functions take ratings with one ``rating`` per ``user_id`` and ``business_id``.
+All functions take ratings with one ``rating`` per ``user_id`` and ``business_id``. They read them several times, so the
+ratings should be a scan or a checkpoint.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,70 +13,58 @@ from pyspark.sql import functions as F
 from venuelens.functions.numbers import uniform_draw
 from venuelens.operators.joins import lookup
 from venuelens.operators.ranking import top_k
-from venuelens.operators.running import sum_before
 from venuelens.operators.tiles import Side, tiled_join
-from venuelens.session import checkpointed
+from venuelens.session import checkpointed, concurrently, task_count
 
 MIN_COMMON_RATERS = 3
-TILE_ROWS = 1024
 
+# A user with more ratings than this is *busy*: too many to be multiplied with one another in one piece.
+BUSY_RATINGS = 512
 
-def shared_rater_sums(ratings: DataFrame, min_common: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Exact sums over the common raters of all pairs of businesses that have at least ``min_common``.
 
-    Gives ``business_a`` < ``business_b``, ``n_common``, ``product`` (the dot product) and ``lengths`` (the product of
-    both vectors' lengths).
+def common_rater_cosines(
+    ratings: DataFrame, min_common: int = MIN_COMMON_RATERS, busy_ratings: int = BUSY_RATINGS
+) -> DataFrame:
+    """``business_a`` < ``business_b``, ``n_common``, ``similarity`` of all pairs with enough common raters, exactly.
 
-    Pairing up everything that a user rated is quadratic for the busiest users, and nearly all in vain. So each business
-    holds back its ``min_common - 1`` busiest raters: a pair with enough common raters is still found through a less
-    busy one (the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning",
-    2006). The raters held back are then looked up for the pairs that were found, and for no others.
+    The cosine is taken over the common raters only, and is null for a zero length.
     """
-    rated = _with_raters_numbered_by_load(ratings)
-    busiest = top_k(rated, ["business_id"], [F.desc("rater")], min_common)
-    catalogue = checkpointed(
-        busiest.groupBy("business_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rater", "rating"))).alias("busiest"))
-        .where(F.size("busiest") == min_common)
-        .select("*", F.col("busiest")[0]["rater"].alias("cut"), F.monotonically_increasing_id().alias("item"))
+    busy, catalogue = concurrently(
+        ratings.sparkSession, partial(_busy_raters, ratings, busy_ratings), partial(_catalogue, ratings, min_common)
     )
-    entries = checkpointed(rated.join(catalogue, "business_id").select("rater", "item", "cut", "rating"))
+    entries = ratings.join(catalogue, "business_id").select("user_id", "item", "rating")
+    sums = _ordinary_sums(entries) if busy is None else _sums_around(busy, entries, min_common, busy_ratings)
+    similarity = F.try_divide("product", F.sqrt("squares_x") * F.sqrt("squares_y")).alias("similarity")
+    return _named(sums.where(F.col("n_common") >= min_common).select("x", "y", "n_common", similarity), catalogue)
 
-    # Of a pair, x is the business with the lower cut. Any common rater whom the join misses is held back by x.
-    offered = entries.where(F.col("rater") <= F.col("cut"))
-    x_side, y_side = (Side(offered.toDF("rater", s, f"cut_{s}", f"rating_{s}"), s, tile_rows) for s in "xy")
-    x_first = (F.col("cut_x") < F.col("cut_y")) | ((F.col("cut_x") == F.col("cut_y")) & (F.col("x") < F.col("y")))
-    terms = _terms(F.col("rating_x"), F.col("rating_y"))
-    pairs = (
-        tiled_join(x_side, y_side, ["rater"])
-        .where(x_first)
-        .groupBy("x", "y")
-        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .join(catalogue.select(F.col("item").alias("x"), "busiest"), "x")
-    )
-    for place in range(1, min_common):
-        held = F.col("busiest")[place]
-        ratings_of_y = entries.select("rater", F.col("item").alias("y"), "rating")
-        pairs = pairs.withColumn("rater", held["rater"]).join(ratings_of_y, ["rater", "y"], "left")
-        terms = _terms(F.when(F.col("rating").isNotNull(), held["rating"]), F.col("rating"))
-        pairs = pairs.withColumns({name: F.col(name) + F.zeroifnull(term) for name, term in terms.items()})
-        pairs = pairs.where(F.col("n_common") > place).drop("rater", "rating")
 
-    for side in "xy":
-        pairs = pairs.join(catalogue.selectExpr(f"item as {side}", f"business_id as id_{side}"), side)
-    return pairs.select(
-        F.least("id_x", "id_y").alias("business_a"),
-        F.greatest("id_x", "id_y").alias("business_b"),
-        "n_common",
-        "product",
-        (F.sqrt("squares_x") * F.sqrt("squares_y")).alias("lengths"),
-    )
+def strong_cosines(
+    ratings: DataFrame, threshold: float, min_raters: int, oversampling: float = 64.0, busy_ratings: int = BUSY_RATINGS
+) -> DataFrame:
+    """``business_a, business_b, similarity``: nearly all pairs whose whole rating vectors reach a cosine threshold.
 
+    Popular businesses are thinned: an entry of a unit vector is kept with a chance proportional to its size, and
+    scaled up to match, which leaves dot products right on average (Zadeh and Goel, "Dimension Independent Similarity
+    Computation", 2013). Pairs whose estimate comes near the threshold are then worked out exactly, so a pair can be
+    missed but never misreported. More ``oversampling`` misses fewer and costs more.
+    """
+    catalogue = _catalogue(ratings, min_raters).where(F.col("length") > 0)
+    weight = F.col("rating") / F.col("length")
+    chance = F.least(F.lit(1.0), math.sqrt(oversampling) * F.abs(weight))
+    scaled = F.when(uniform_draw(0, "user_id", "business_id") < chance, weight / chance)
+    unit = checkpointed(
+        ratings.join(catalogue, "business_id").select("user_id", "item", weight.alias("weight"), scaled.alias("rating"))
+    )
+    thinned = unit.where(F.col("rating").isNotNull()).drop("weight")
 
-def common_rater_cosines(ratings: DataFrame, min_common: int = MIN_COMMON_RATERS) -> DataFrame:
-    """``business_a, business_b, n_common, similarity``: the cosine over common raters only; null for a zero length."""
-    similarity = F.try_divide("product", "lengths").alias("similarity")
-    return shared_rater_sums(ratings, min_common).select("business_a", "business_b", "n_common", similarity)
+    busy = _busy_raters(thinned, busy_ratings)
+    sums = _ordinary_sums(thinned) if busy is None else _sums_around(busy, thinned, 2, busy_ratings)
+    candidates = sums.where(F.col("product") >= threshold / 2).select("x", "y")
+    if busy is not None:
+        both = candidates.union(_pairs_by_one_rater(thinned, threshold, busy_ratings))
+        candidates = both.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    exact = _dot_products(candidates, unit.drop("rating"), catalogue)
+    return _named(exact.where(F.col("similarity") >= threshold), catalogue)
 
 
 def neighbours_of(cosines: DataFrame) -> DataFrame:
@@ -108,65 +98,109 @@ def rated_neighbours(targets: DataFrame, ratings: DataFrame, neighbours: DataFra
     return by_user.unionByName(by_business).drop("by_user")
 
 
-def strong_cosines(
-    ratings: DataFrame, threshold: float, min_raters: int, oversampling: float = 64.0, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """``business_a, business_b, similarity``: nearly all pairs whose whole rating vectors reach a cosine threshold.
+def _catalogue(ratings: DataFrame, min_raters: int) -> DataFrame:
+    """The businesses with enough raters. ``item`` is a number that stands for the id while pairs are shuffled."""
+    length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
+    vectors = ratings.groupBy("business_id").agg(F.count("*").alias("n_raters"), length)
+    return checkpointed(vectors.where(F.col("n_raters") >= min_raters).withColumn("item", F.monotonically_increasing_id()))
 
-    Popular businesses are thinned: an entry of a unit vector is kept with a chance proportional to its size, and
-    scaled up to match, which leaves dot products right on average (Zadeh and Goel, "Dimension Independent Similarity
-    Computation", 2013). Pairs whose estimate comes near the threshold are then worked out exactly, so a pair can be
-    missed but never misreported. More ``oversampling`` misses fewer and costs more.
+
+def _named(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Replace the items ``x`` and ``y`` by ``business_a`` < ``business_b``."""
+    values = pairs.drop("x", "y").columns
+    for side in "xy":
+        pairs = pairs.join(catalogue.selectExpr(f"item as {side}", f"business_id as id_{side}"), side)
+    ids = F.least("id_x", "id_y").alias("business_a"), F.greatest("id_x", "id_y").alias("business_b")
+    return pairs.select(*ids, *values)
+
+
+def _busy_raters(ratings: DataFrame, busy_ratings: int) -> DataFrame | None:
+    """The busy users with their number of ratings, ``load``; None if there are none."""
+    loads = ratings.groupBy("user_id").agg(F.count("*").alias("load"))
+    busy = checkpointed(loads.where(F.col("load") > busy_ratings))
+    return busy if busy.count() else None
+
+
+def _ordinary_sums(entries: DataFrame) -> DataFrame:
+    """The sums over the common raters of items ``x`` and ``y`` when no user is busy: a sparse matrix product."""
+    by_user = entries.repartition(task_count(entries.sparkSession), "user_id")
+    x_side, y_side = (by_user.toDF("user_id", side, f"rating_{side}") for side in "xy")
+    return x_side.join(y_side.hint("merge"), "user_id").where("x < y").groupBy("x", "y").agg(*_sums())
+
+
+def _sums_around(busy: DataFrame, entries: DataFrame, min_common: int, tile_rows: int) -> DataFrame:
+    """The same sums, just as exact, for the pairs with at least ``min_common`` raters when some users are busy.
+
+    Pairing up all that a busy user rated is quadratic, and nearly all in vain. So each item holds back up to
+    ``min_common - 1`` of its busiest raters: a pair with enough common raters is still found through a less busy one
+    (the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006). The
+    raters held back are then looked up for the pairs that were found. What is left of a busy user is cut into tiles.
     """
-    ratings = checkpointed(ratings)
-    vectors = ratings.groupBy("business_id").agg(
-        F.count("*").alias("n_raters"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
+    entries = checkpointed(entries.join(busy, "user_id", "left").fillna({"load": 0}))
+    busiest = top_k(entries.where("load > 0"), ["item"], [F.desc("load"), "user_id"], min_common)
+    holders = checkpointed(
+        busiest.groupBy("item")
+        .agg(
+            F.collect_list(F.struct("load", "user_id", "rating")).alias("held"),
+            F.max(F.when(F.col("rn") == min_common, F.col("load")).otherwise(0)).alias("cut"),
+        )
+        .withColumn("held", F.filter("held", lambda rater: rater["load"] > F.col("cut")))
     )
-    vectors = checkpointed(vectors.where((F.col("n_raters") >= min_raters) & (F.col("length") > 0)))
-    unit = checkpointed(ratings.join(vectors, "business_id").selectExpr("user_id", "business_id", "rating / length as x"))
-
-    chance = F.least(F.lit(1.0), math.sqrt(oversampling) * F.abs("x"))
-    thinned = unit.where(uniform_draw(0, "user_id", "business_id") < chance)
-    thinned = thinned.select("user_id", "business_id", (F.col("x") / chance).alias("rating"))
-    pair = ["business_a", "business_b"]
-    by_several = shared_rater_sums(thinned, 2, tile_rows).where(F.col("product") >= threshold / 2).select(*pair)
-    candidates = by_several.union(_pairs_by_one_rater(thinned, threshold, tile_rows)).distinct()
-
-    # Walk the raters of the smaller business, and look each one up in the larger.
-    for side in pair:
-        candidates = candidates.join(vectors.selectExpr(f"business_id as {side}", f"n_raters as n_{side}"), side)
-    a_smaller = F.col("n_business_a") <= F.col("n_business_b")
-    walks = candidates.select(
-        F.when(a_smaller, F.col("business_a")).otherwise(F.col("business_b")).alias("smaller"),
-        F.when(a_smaller, F.col("business_b")).otherwise(F.col("business_a")).alias("larger"),
+    offered = checkpointed(
+        entries.join(holders.select("item", "cut", F.size("held").alias("n_held")), "item", "left")
+        .fillna({"cut": 0, "n_held": 0})
+        .where(F.col("load") <= F.col("cut"))
+        .select("user_id", "item", "rating", "cut", "n_held")
     )
-    return (
-        walks.join(unit.toDF("user_id", "smaller", "x"), "smaller")
-        .join(unit.toDF("user_id", "larger", "y"), ["user_id", "larger"])
-        .groupBy(F.least("smaller", "larger").alias("business_a"), F.greatest("smaller", "larger").alias("business_b"))
-        .agg(F.round(F.sum(F.col("x") * F.col("y")), 9).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+
+    # Of a pair, x is the item with the lower cut. Any common rater whom the join misses is then held back by x.
+    sides = [Side(offered.toDF("user_id", s, f"rating_{s}", f"cut_{s}", f"n_held_{s}"), s, tile_rows) for s in "xy"]
+    pairs = (
+        tiled_join(*sides, ["user_id"])
+        .where("cut_x < cut_y or (cut_x = cut_y and x < y)")
+        .groupBy("x", "y", "n_held_x")
+        .agg(*_sums())
+        .where(F.col("n_common") + F.col("n_held_x") >= min_common)
+        .join(holders.selectExpr("item as x", "held"), "x", "left")
     )
+    for place in range(min_common - 1):
+        rater = F.get("held", place)
+        ratings_of_y = entries.where("load > 0").selectExpr("user_id", "item as y", "rating")
+        pairs = pairs.withColumn("user_id", rater["user_id"]).join(ratings_of_y, ["user_id", "y"], "left")
+        terms = _terms(F.when(F.col("rating").isNotNull(), rater["rating"]), F.col("rating"))
+        added = {name: F.col(name) + F.zeroifnull(term) for name, term in terms.items()}
+        pairs = pairs.withColumns(added).drop("user_id", "rating")
+    return pairs.where(F.col("n_common") >= min_common)
+
+
+def _terms(x: Column, y: Column) -> dict[str, Column]:
+    """What one common rater adds to each sum."""
+    return {"n_common": y.isNotNull().cast("bigint"), "product": x * y, "squares_x": x * x, "squares_y": y * y}
+
+
+def _sums() -> list[Column]:
+    return [F.sum(term).alias(name) for name, term in _terms(F.col("rating_x"), F.col("rating_y")).items()]
 
 
 def _pairs_by_one_rater(unit: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """The pairs that one rater alone takes to the threshold, which needs one entry of at least its square root."""
     floor = threshold * (1 - 1e-9)
-    major, minor = (unit.where(F.abs("rating") >= least) for least in (math.sqrt(floor), floor))
-    sides = Side(major.toDF("user_id", "a", "x"), "a", tile_rows), Side(minor.toDF("user_id", "b", "y"), "b", tile_rows)
-    strong = tiled_join(*sides, ["user_id"]).where((F.col("a") != F.col("b")) & (F.col("x") * F.col("y") >= floor))
-    return strong.select(F.least("a", "b").alias("business_a"), F.greatest("a", "b").alias("business_b"))
+    sides = [
+        Side(unit.where(F.abs("rating") >= least).toDF("user_id", side, f"rating_{side}"), side, tile_rows)
+        for side, least in (("x", math.sqrt(floor)), ("y", floor))
+    ]
+    joined = tiled_join(*sides, ["user_id"])
+    return joined.where((F.col("x") != F.col("y")) & (F.col("rating_x") * F.col("rating_y") >= floor)).select("x", "y")
 
 
-def _with_raters_numbered_by_load(ratings: DataFrame) -> DataFrame:
-    """``rater, business_id, rating``, where users with more ratings (to within 10%) have higher numbers."""
-    ratings = checkpointed(ratings)
-    loads = ratings.groupBy("user_id").agg(F.floor(10 * F.log(F.count("*"))).alias("load"))
-    chunk = F.col("load") * 1024 + F.pmod(F.hash("user_id"), F.lit(1024))
-    raters = sum_before(loads, "rater", F.lit(1), [], chunk, ["user_id"])
-    return checkpointed(ratings.join(raters, "user_id").select("rater", "business_id", "rating"))
-
-
-def _terms(x: Column, y: Column) -> dict[str, Column]:
-    """What one common rater adds to each sum."""
-    return {"n_common": y.isNotNull().cast("bigint"), "product": x * y, "squares_x": x * x, "squares_y": y * y}
+def _dot_products(pairs: DataFrame, unit: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``x, y, similarity``, by walking the raters of each pair's smaller item and looking them up in the larger."""
+    for side in "xy":
+        pairs = pairs.join(catalogue.selectExpr(f"item as {side}", f"n_raters as n_{side}"), side)
+    return (
+        pairs.selectExpr("if(n_x <= n_y, x, y) as x", "if(n_x <= n_y, y, x) as y")
+        .join(unit.toDF("user_id", "x", "weight_x"), "x")
+        .join(unit.toDF("user_id", "y", "weight_y"), ["user_id", "y"])
+        .groupBy("x", "y")
+        .agg(F.round(F.sum(F.col("weight_x") * F.col("weight_y")), 9).alias("similarity"))
+    )

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.joins import broadcast_if_small, join_null_safe
-from venuelens.session import checkpointed, task_count
+from venuelens.session import checkpointed, concurrently, task_count
 
-STRIPE, BLOCK = "_stripe", "_block"
+_STRIPE, _BLOCK, _TILE = "_stripe", "_block", "_tile"
 
 
 class Side(NamedTuple):
-    """One input, the column that tells its rows apart within a key, and about how many rows a tile may take.
+    """One input, the column by which its rows are dealt out, and about how many of them a tile may take.
 
     The rows are read twice, so they should be a scan or a checkpoint.
     """
@@ -31,27 +31,51 @@ class Side(NamedTuple):
 
 def tiled_join(left: Side, right: Side, keys: Sequence[str]) -> DataFrame:
     """An inner equi-join for keys that may be hot on both sides."""
-    left_rows, right_rows, tile = _tiles(left, right, keys)
-    return left_rows.join(right_rows, tile).drop(STRIPE, BLOCK)
+    left_rows, right_rows, tile = _keyed_tiles(left, right, keys)
+    return left_rows.join(right_rows, tile).drop(_STRIPE, _BLOCK)
 
 
 def tiled_apply(left: Side, right: Side, keys: Sequence[str], function: Callable, schema: str) -> DataFrame:
     """Call ``function`` with the two Arrow tables of every tile. Null is a key like any other."""
-    left_rows, right_rows, tile = _tiles(left, right, keys)
-    return left_rows.groupBy(*tile).cogroup(right_rows.groupBy(*tile)).applyInArrow(function, schema)
+    return _apply(*_keyed_tiles(left, right, keys), function, schema)
 
 
 def dense_matrix(left: Side, right: Side) -> DataFrame:
     """One row per left row and right row, for results that are dense by definition. Neither side is broadcast."""
-    stripes = F.lit(max(1, math.ceil(left.rows.count() / left.tile_rows)))
-    blocks = F.lit(max(1, math.ceil(right.rows.count() / right.tile_rows)))
-    tasks = task_count(left.rows.sparkSession)
-    left_rows = _deal(left.rows, left.id_column, STRIPE, stripes, BLOCK, blocks).repartition(tasks, STRIPE, BLOCK)
-    right_rows = _deal(right.rows, right.id_column, BLOCK, blocks, STRIPE, stripes).repartition(tasks, STRIPE, BLOCK)
-    return left_rows.join(right_rows.hint("merge"), [STRIPE, BLOCK]).drop(STRIPE, BLOCK)
+    left_rows, right_rows = _dense_tiles(left, right)
+    return left_rows.join(right_rows.hint("merge"), _TILE).drop(_TILE)
 
 
-def _tiles(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def dense_apply(left: Side, right: Side, function: Callable, schema: str) -> DataFrame:
+    """Call ``function`` with the two Arrow tables of every tile of a dense matrix, whose cells never become rows."""
+    return _apply(*_dense_tiles(left, right), [_TILE], function, schema)
+
+
+def _apply(left: DataFrame, right: DataFrame, tile: Sequence[str], function: Callable, schema: str) -> DataFrame:
+    # Naming the columns afresh lets Spark tell the sides apart when both come from one table.
+    left_tiles, right_tiles = (rows.toDF(*rows.columns).groupBy(*tile) for rows in (left, right))
+    return left_tiles.cogroup(right_tiles).applyInArrow(function, schema)
+
+
+def _dense_tiles(left: Side, right: Side) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned by tile number, in enough tiles to occupy every task."""
+    spark = left.rows.sparkSession
+    tasks = task_count(spark)
+    n_left, n_right = concurrently(spark, left.rows.count, right.rows.count)
+    blocks = max(1, math.ceil(n_right / right.tile_rows))
+    stripes = max(1, math.ceil(n_left / left.tile_rows), min(n_left, math.ceil(tasks / blocks)))
+
+    def by_tile(dealt: DataFrame) -> DataFrame:
+        numbered = dealt.withColumn(_TILE, F.col(_BLOCK) * stripes + F.col(_STRIPE)).drop(_STRIPE, _BLOCK)
+        return numbered.repartitionById(tasks, _TILE)
+
+    return (
+        by_tile(_deal(left.rows, left.id_column, _STRIPE, F.lit(stripes), _BLOCK, F.lit(blocks))),
+        by_tile(_deal(right.rows, right.id_column, _BLOCK, F.lit(blocks), _STRIPE, F.lit(stripes))),
+    )
+
+
+def _keyed_tiles(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides partitioned by tile, and the columns that name a tile. Only hot keys are cut up."""
     hot_keys = checkpointed(_hot_keys(left, right, keys))
     n_hot = hot_keys.count()
@@ -60,9 +84,9 @@ def _tiles(left: Side, right: Side, keys: Sequence[str]) -> tuple[DataFrame, Dat
         hot_keys = broadcast_if_small(hot_keys, n_hot)
         stripes, blocks = F.greatest("_stripes", F.lit(1)), F.greatest("_blocks", F.lit(1))
         left_rows, right_rows = (join_null_safe(rows, hot_keys, keys, "left") for rows in (left_rows, right_rows))
-        left_rows = _deal(left_rows, left.id_column, STRIPE, stripes, BLOCK, blocks).drop("_stripes", "_blocks")
-        right_rows = _deal(right_rows, right.id_column, BLOCK, blocks, STRIPE, stripes).drop("_stripes", "_blocks")
-        tile += [STRIPE, BLOCK]
+        left_rows = _deal(left_rows, left.id_column, _STRIPE, stripes, _BLOCK, blocks).drop("_stripes", "_blocks")
+        right_rows = _deal(right_rows, right.id_column, _BLOCK, blocks, _STRIPE, stripes).drop("_stripes", "_blocks")
+        tile += [_STRIPE, _BLOCK]
     tasks = task_count(left_rows.sparkSession)
     return left_rows.repartition(tasks, *tile), right_rows.repartition(tasks, *tile), tile
 

@@ -1,6 +1,5 @@
 """From nested JSON exports to flat columns and CSV."""
 
-import json
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.json import boolean_at, int_at, list_length_at, string_at
+from venuelens.functions.maps import values_at
 from venuelens.functions.text import column_name, or_empty, single_line
 from venuelens.operators.columns import as_csv_cells, with_evaluated
 from venuelens.operators.json_leaves import describe_columns, with_leaves
@@ -71,7 +71,7 @@ def flat_csv(database: Database, dataset: str) -> Table:
 
 def discover_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the superset of flattened columns in each JSON dataset, with their kinds and name collisions."""
-    return describe_columns(with_leaves(read_exports(spark, data_dir)))
+    return describe_columns(with_leaves(read_exports(spark, data_dir), with_text=False))
 
 
 def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +124,7 @@ def _headers(columns: Sequence[Row]) -> dict[str, dict[str, str]]:
 
 def _write_dataset(objects: DataFrame, dataset: str, header: dict[str, str], out: Database) -> None:
     texts = F.map_from_arrays("leaves.path", F.transform("leaves.text", lambda text: single_line(text)))
-    paths = F.from_json(F.lit(json.dumps(list(header))), "array<string>")
-    records = with_evaluated(objects.where(F.col("dataset") == dataset), texts=texts)
-    records = with_evaluated(records, cells=F.transform(paths, lambda path: F.try_element_at("texts", path)))
+    records = with_evaluated(objects.where(F.col("dataset") == dataset), cells=values_at(texts, list(header)))
     # A lone empty cell is written as "", because a blank line would not be a record.
     cells = [f"cells[{i}]" for i in range(len(header))] if len(header) > 1 else ["coalesce(cells[0], '')"]
     flat_csv(out, dataset).write(records.selectExpr(*cells).toDF(*header.values()))

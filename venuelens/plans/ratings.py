@@ -17,6 +17,7 @@ from venuelens.operators.ratings import (
     random_subset,
     ratings_of,
 )
+from venuelens.session import checkpointed
 from venuelens.sources.tables import APPENDED, Database
 
 ID_MAPS = "id_maps"
@@ -26,7 +27,7 @@ def build_id_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write ``id_maps``: a dense integer ``idx`` for every reviewing user and every reviewed business."""
     reviews = Database(spark, data_dir).read("reviews").select("review_id", "user_id", "business_id").distinct()
     ids = by_kind(reviews).groupBy("kind", "id").agg(F.count("*").alias("n_reviews"))
-    return Database(spark, out_dir).write(ID_MAPS, number_ids(ids))
+    return Database(spark, out_dir).write(ID_MAPS, number_ids(checkpointed(ids)))
 
 
 def extend_id_maps(

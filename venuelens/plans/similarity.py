@@ -26,7 +26,7 @@ N_NEIGHBOURS = 20
 
 def item_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``item_similarity``: the similarity of every pair of businesses that share enough raters."""
-    cosines = common_rater_cosines(_user_ratings(Database(spark, data_dir)))
+    cosines = common_rater_cosines(checkpointed(_user_ratings(Database(spark, data_dir))))
     return Database(spark, out_dir).write("item_similarity", cosines)
 
 
@@ -36,7 +36,7 @@ def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     businesses = data.read("businesses")
     located = _user_ratings(data).join(businesses.where(F.col("state").isNotNull()), "business_id")
     # A user counts as another rater in each state, so pairs across states are never formed.
-    by_state = located.select(F.struct("user_id", "state").alias("user_id"), "business_id", "rating")
+    by_state = checkpointed(located.select(F.struct("user_id", "state").alias("user_id"), "business_id", "rating"))
     closest = closest_neighbours(neighbours_of(common_rater_cosines(by_state)), N_NEIGHBOURS)
     named = closest.join(businesses.selectExpr("business_id as neighbour_id", "name as neighbour_name"), "neighbour_id")
     return named.select("business_id", "neighbour_id", "rn", "neighbour_name", "n_common", "similarity")
@@ -90,7 +90,7 @@ def approx_similar_businesses(
     spark: SparkSession, data_dir: str, threshold: float = 0.3, min_raters: int = 5
 ) -> DataFrame:
     """Find, by sampling, nearly all pairs of businesses whose whole rating vectors have a cosine of 0.3 or more."""
-    return strong_cosines(_user_ratings(Database(spark, data_dir)), threshold, min_raters)
+    return strong_cosines(checkpointed(_user_ratings(Database(spark, data_dir))), threshold, min_raters)
 
 
 def _user_ratings(data: Database) -> DataFrame:

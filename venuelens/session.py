@@ -20,12 +20,17 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# The least input that is worth a parsing task of its own, and the most that Spark gives to one task of a scan.
+_PARSING_TASK_BYTES = 128 << 10
+_SCAN_TASK_BYTES = 128 << 20
+
 
 def build_session(app_name: str = "venuelens", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for these jobs. Under spark-submit, leave ``master`` to the cluster."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
@@ -77,6 +82,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal out rows that are costly to parse, if their source is too small for its scan to occupy every core.
+
+    A large source is read by many tasks anyway, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable, threads: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(threads) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.csv import ends_inside_quotes
 from venuelens.operators.joins import lookup
 from venuelens.operators.running import max_before, sum_before
-from venuelens.session import checkpointed
+from venuelens.session import checkpointed, spread
 from venuelens.sources.lines import number_lines, text_lines
 from venuelens.sources.tables import Database, Table
 
@@ -20,7 +20,7 @@ def read_deliveries(spark: SparkSession, folder: str, datasets: Sequence[str]) -
     data = Database(spark, folder)
     wanted = F.col("dataset").isin(*datasets)
     if data.has("csv_lines"):
-        return data.read("csv_lines").where(wanted)
+        return spread(data.read("csv_lines").where(wanted), "line_id")
     return _as_deliveries(text_lines(spark, data.path, CSV_FILES).where(wanted))
 
 

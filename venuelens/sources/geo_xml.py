@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from venuelens.functions.numbers import parse_decimal
 from venuelens.operators.columns import with_evaluated
-from venuelens.session import ship_with_tasks
+from venuelens.session import ship_with_tasks, spread
 from venuelens.sources.lines import text_lines
 from venuelens.sources.tables import Database
 
@@ -36,7 +36,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Database(spark, folder)
     if data.has("map_documents"):
-        return data.read("map_documents")
+        return spread(data.read("map_documents"), "map_id")
     texts = text_lines(spark, data.path, "*.{kml,xml}", wholetext=True)
     return texts.select(F.xxhash64("file_name").alias("map_id"), "file_name", F.col("line").alias("body"))
 

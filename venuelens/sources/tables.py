@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuelens.schemas import schema_problems
+from venuelens.schemas import SCHEMAS, schema_problems
 from venuelens.session import configure, fresh_folder
 from venuelens.sources import files
 
@@ -100,9 +100,12 @@ class Database:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.plain_path(name)) or self.table(name).exists()
 
-    def read(self, name: str) -> DataFrame:
-        table = self.table(name)
-        return table.read() if table.exists() else self.spark.read.parquet(files.literal(self.plain_path(name)))
+    def read(self, name: str, as_stored: bool = False) -> DataFrame:
+        """An input table is read with its declared schema, unless all its columns are wanted ``as_stored``."""
+        table, schema = self.table(name), None if as_stored else SCHEMAS.get(name)
+        if table.exists():
+            return table.read(schema)
+        return self.spark.read.load(files.literal(self.plain_path(name)), "parquet", schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written."""
@@ -121,7 +124,10 @@ class Database:
         """Raise ValueError, naming every problem, unless all these tables exist with the expected columns."""
         problems = []
         for name in names:
-            problems += schema_problems(name, self.read(name)) if self.has(name) else [f"{name} is missing"]
+            if self.has(name):
+                problems += schema_problems(name, self.read(name, as_stored=True))
+            else:
+                problems.append(f"{name} is missing")
         if problems:
             raise ValueError(f"unusable input in {self.path}: " + "; ".join(problems))
 

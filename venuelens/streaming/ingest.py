@@ -77,7 +77,7 @@ def json_columns_stream(
     known = MergingSink(out, "known_columns", schema, ["dataset", "path"], combine, pace.merge_every)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
-        paths = with_leaves(lines).withColumn("path", F.explode("leaves.path"))
+        paths = with_leaves(lines, with_text=False).withColumn("path", F.explode("leaves.path"))
         sightings = paths.select("dataset", "path", F.lit(1), "line_id", "exported_at", "exported_at")
         known.add(combine(sightings.toDF(*known.columns)), batch_no)
 
