@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from venuelens.session import build_session
 
 
@@ -11,6 +12,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tests are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,3 +38,9 @@ def small(tables) -> str:
 @pytest.fixture(scope="session")
 def medium(tables) -> str:
     return str(tables / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, copies, ties and broken records."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -35,6 +35,8 @@ BATCH_JOBS = {
     loads.load_businesses: loads_sql.LOADED_BUSINESSES,
     loads.load_users: loads_sql.LOADED_USERS,
     loads.load_checkins: loads_sql.LOADED_CHECKINS,
+    loads.merge_review_deliveries: loads_sql.REVIEWS_WITH_DELIVERIES,
+    loads.merge_business_deliveries: loads_sql.BUSINESSES_WITH_DELIVERIES,
     loads.quarantine_csv_records: loads_sql.QUARANTINED_RECORDS,
     upserts.upsert_reviews: upserts_sql.MERGED_REVIEWS,
     upserts.upsert_businesses: upserts_sql.MERGED_BUSINESSES,
@@ -59,11 +61,14 @@ BATCH_JOBS = {
     recommendations.recommendation_reach: recommendations_sql.RECOMMENDATION_REACH,
     pages.serve_recommendations: pages_sql.SERVED_LISTS,
     pages.serve_checkin_series: pages_sql.SERVED_CHECKINS,
+    pages.export_user_checkins: pages_sql.USER_CHECKINS,
+    pages.page_availability: pages_sql.PAGE_AVAILABILITY,
     pages.recommendation_markers: pages_sql.MARKERS,
     pages.rating_chart_axes: pages_sql.CHART_AXES,
     pages.state_map_views: pages_sql.MAP_VIEWS,
     maps.load_map_points: maps_sql.MAP_POINTS,
     maps.map_point_bounds: maps_sql.MAP_POINT_BOUNDS,
+    maps.map_point_clusters: maps_sql.MAP_POINT_CLUSTERS,
     maps.business_grid_clusters: maps_sql.GRID_CLUSTERS,
     maps.nearby_businesses: maps_sql.NEARBY_BUSINESSES,
     maps.favourite_passes: maps_sql.FAVOURITE_PASSES,

@@ -1,18 +1,26 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from venuelens.schemas import SCHEMAS
+from venuelens.sources.literals import literal_rows
+from venuelens.sources.tables import Table
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -87,3 +95,44 @@ def settings(spark, values: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def frame(spark, schema: str, records) -> DataFrame:
+    """A DataFrame of a few rows, in several partitions."""
+    return literal_rows(spark, list(records), schema).repartition(3)
+
+
+def evaluate(spark, function: Callable[[Column], Column], values: list, value_type: str = "string") -> list:
+    """A column function's result for each of the values."""
+    given = literal_rows(spark, list(enumerate(values)), f"position int, value {value_type}")
+    return [result for _, result in rows(given.select("position", function(F.col("value"))))]
+
+
+def factor_matrix(vectors: DataFrame, kind: str) -> pd.DataFrame:
+    """One kind's factors, with a row for each id in order."""
+    found = vectors.where(F.col("kind") == kind).select("id", "factors").collect()
+    return pd.DataFrame([row.factors for row in found], [row.id for row in found]).sort_index()
+
+
+def root_mean_square(errors) -> float:
+    return math.sqrt(np.mean(np.square(np.asarray(errors, dtype=float))))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_write(table_name: str, after: int = 0, written: bool = False):
+    """Stop a job at a write to the named table, after letting some pass: before it starts, or once it is ``written``."""
+    write, count = Table.write, itertools.count()
+
+    def write_or_stop(table, *arguments, **options):
+        if not (table.path.endswith(f"/{table_name}") and next(count) >= after):
+            return write(table, *arguments, **options)
+        if written:
+            write(table, *arguments, **options)
+        raise Stopped(f"stopped at {table_name}")
+
+    with mock.patch.object(Table, "write", write_or_stop), pytest.raises(Exception, match=f"stopped at {table_name}"):
+        yield

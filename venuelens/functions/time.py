@@ -3,13 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def in_utc(instant: Column) -> Column:
+    """An instant as a zoneless UTC timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def utc_now() -> Column:
+    return in_utc(F.current_timestamp())
+
 
 def hour_start(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), ts)
+    since_epoch = F.to_timestamp_ntz(ts) - F.expr(_EPOCH)
+    return F.call_function("div", since_epoch, F.expr("interval '0.000001' second"))
 
 
 def as_instant(ts: Column | str) -> Column:

@@ -1,10 +1,12 @@
 """Weekly check-in grids, and their move from the exporter's clock to local time."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.maps import values_at
-from venuelens.functions.week import GRID_COLUMNS, GRID_KEYS, day_of, hour_of, shift_week
+from venuelens.functions.week import GRID_KEYS, day_of, hour_of, shift_week
 from venuelens.operators.columns import drop_matching
 
 # A state needs more businesses than this to get hourly check-ins.
@@ -12,9 +14,16 @@ SMALL_STATE_SIZE = 100
 
 
 def grid_weeks(grids: DataFrame) -> DataFrame:
-    """``business_id, week`` from a table with one column per cell. Repeated grids count once; null cells stay null."""
-    present = set(drop_matching(grids, "type").columns)
-    cells = ", ".join(f"try_cast({name if name in present else 'null'} as int)" for name in GRID_COLUMNS)
+    """``business_id, week`` from a table with one column per cell. Repeated grids count once; null cells stay null.
+
+    A cell is called checkin_info_H_D or, in flattened JSON, checkin_info_H-D or checkin_info.H-D. It may be text.
+    """
+    counts = {}
+    for name, data_type in drop_matching(grids, "type").dtypes:
+        if cell := re.fullmatch(r"checkin_info[._](\d+)[-_](\d)", name):
+            count = f"`{name}`" if data_type == "int" else f"try_cast(try_cast(`{name}` as double) as int)"
+            counts.setdefault(cell.expand(r"\1-\2"), count)
+    cells = ", ".join(counts.get(key, "int(null)") for key in GRID_KEYS)
     return grids.selectExpr("business_id", f"array({cells}) as week").dropDuplicates(["business_id"])
 
 

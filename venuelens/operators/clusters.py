@@ -1,5 +1,7 @@
 """Clustering map markers in Web-Mercator pixels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,19 @@ from venuelens.session import checkpointed
 _CELL = ["cell_x", "cell_y"]
 
 
-def grid_clusters(markers: DataFrame, max_zoom: int = 20, pixels: int = CLUSTER_PIXELS) -> DataFrame:
-    """The size ``n_markers`` and mean position of every non-empty grid cell, at each zoom from 0 to ``max_zoom``."""
-    projected = markers.where(on_map()).select("latitude", "longitude", pixel_x(0).alias("x"), pixel_y(0).alias("y"))
+def grid_clusters(
+    markers: DataFrame, layers: Sequence[str] = (), max_zoom: int = 20, pixels: int = CLUSTER_PIXELS
+) -> DataFrame:
+    """The size ``n_markers`` and mean position of every non-empty grid cell, at each zoom from 0 to ``max_zoom``.
+
+    Markers that differ in the ``layers`` columns are clustered apart.
+    """
+    projected = markers.where(on_map()).withColumns({"x": pixel_x(0), "y": pixel_y(0)})
     zoomed = projected.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
     # Doubling is exact in floating point, so the projection is worked out once for all zooms.
     scale = F.expr("shiftleft(1L, zoom)")
     cell = [F.floor(F.col(axis) * scale / pixels).alias(f"cell_{axis}") for axis in "xy"]
-    return zoomed.groupBy("zoom", *cell).agg(
+    return zoomed.groupBy(*layers, "zoom", *cell).agg(
         F.count("*").alias("n_markers"), F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
     )
 

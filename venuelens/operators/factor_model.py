@@ -98,7 +98,8 @@ class TrainingSet:
     def fit_indexed(self, settings: Settings) -> FactorModel:
         """Fit a bare model that predicts ``indexed`` rows, which is enough to measure its error."""
         if self.n_ratings == 0:
-            return FactorModel(self.ids.selectExpr("kind", "idx as id", "array(float(0)) as factors"), settings)
+            no_vectors = self.ids.selectExpr("kind", "idx as id", "cast(null as array<float>) as factors")
+            return FactorModel(no_vectors, settings)
         blocks = block_count(self.n_ratings)
         fitted = ALS(
             rank=settings.rank,

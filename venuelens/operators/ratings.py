@@ -10,6 +10,7 @@ from venuelens.operators.running import hash_chunk, sum_before
 from venuelens.session import checkpointed
 
 KINDS = ("user", "business")
+N_TRIAL_USERS = 10
 SPLIT_WEIGHTS = {"train": 6, "validation": 2, "test": 2}
 
 
@@ -43,6 +44,11 @@ def training_and_test(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ratings.where(fold <= 5), ratings.where(fold >= 8)
 
 
+def trial_users(reviews: DataFrame, n_users: int = N_TRIAL_USERS) -> DataFrame:
+    """The rating users with the smallest ids."""
+    return reviews.where(F.col("stars").isNotNull()).select("user_id").distinct().orderBy("user_id").limit(n_users)
+
+
 def by_kind(rows: DataFrame) -> DataFrame:
     """Every row twice, with ``kind, id``: once for its user and once for its business."""
     return rows.selectExpr("*", "stack(2, 'user', user_id, 'business', business_id) as (kind, id)")

@@ -50,7 +50,9 @@ def write_flat_csv(lines: DataFrame, out: Database) -> DataFrame:
     walked = checkpointed(
         with_leaves(lines).select("line_id", "dataset", "leaves", F.when(~is_object, F.col("line")).alias("line"))
     )
-    columns = describe_columns(walked).orderBy("dataset", "path").take(MAX_CSV_COLUMNS + 1)
+    # Of paths that share a column, the one with the fewest spaces comes first and keeps the name.
+    described = describe_columns(walked).orderBy("dataset", "column_name", F.length("path"), "path")
+    columns = described.take(MAX_CSV_COLUMNS + 1)
     if len(columns) > MAX_CSV_COLUMNS:
         raise ValueError(f"the exports have more than {MAX_CSV_COLUMNS} columns; discover_json_columns lists them")
     headers = _headers(columns)

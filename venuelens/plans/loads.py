@@ -9,7 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.functions.time import utc_now
 from venuelens.operators.csv_records import LAYOUTS, QUARANTINE_COLUMNS, check_records, rejected_records, table_rows
+from venuelens.operators.merge import upsert
 from venuelens.session import cached, concurrently
 from venuelens.sources.deliveries import read_csv_files, read_deliveries
 from venuelens.sources.tables import Database
@@ -19,15 +21,21 @@ class RejectedRecordError(ValueError):
     """A strict load met a bad record."""
 
 
-def load_table(spark: SparkSession, input_path: str, database: str, table: str, strict: bool = False) -> DataFrame:
+def load_table(
+    spark: SparkSession, input_path: str, database: str, table: str, strict: bool = False, merge: bool = False
+) -> DataFrame:
     """Load a header CSV file, or a folder of them, as 'reviews', 'businesses', 'users' or 'checkins' of a database.
 
-    Rejected records go to ``<table>_rejected``. A strict load stops at the first one instead, and writes nothing.
+    The load replaces the table; with ``merge``, it replaces only the stored rows that have a delivered id. Rejected
+    records go to ``<table>_rejected``. A strict load stops at the first one instead, and writes nothing.
     """
     if table not in LAYOUTS:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(LAYOUTS)}")
-    records = read_csv_files(spark, input_path, LAYOUTS[table].dataset)
-    return _load(records, Database(spark, database), table, strict)
+    if merge and LAYOUTS[table].key is None:
+        raise ValueError(f"the records of {table} have no id to merge by")
+    out = Database(spark, database)
+    stored = out.read(table, as_stored=True) if merge and out.has(table) else None
+    return _load(read_csv_files(spark, input_path, LAYOUTS[table].dataset), out, table, strict, stored)
 
 
 def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -50,6 +58,16 @@ def load_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _load(read_deliveries(spark, data_dir, ["checkin"]), Database(spark, out_dir), "checkins", strict)
 
 
+def merge_review_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the review deliveries over the stored ``reviews``; ``origin`` tells 'kept', 'updated' and 'inserted'."""
+    return _merge_deliveries(spark, data_dir, out_dir, "reviews").drop("loaded_at")
+
+
+def merge_business_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the business deliveries over the stored ``businesses``; ``origin`` tells what became of each row."""
+    return _merge_deliveries(spark, data_dir, out_dir, "businesses")
+
+
 def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate all four kinds of delivery without loading them, and return each bad record with its reason.
 
@@ -73,15 +91,20 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | No
     return quarantine
 
 
-def _load(records: DataFrame, out: Database, table: str, strict: bool) -> DataFrame:
+def _merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
+    records = read_deliveries(spark, data_dir, [LAYOUTS[table].dataset])
+    return _load(records, Database(spark, out_dir), table, False, Database(spark, data_dir).read(table, as_stored=True))
+
+
+def _load(records: DataFrame, out: Database, table: str, strict: bool, stored: DataFrame | None = None) -> DataFrame:
     layout = LAYOUTS[table]
     with cached(check_records(records, layout)) as checked:
         rejected = rejected_records(checked)
         if strict and (first := rejected.orderBy("line_id").first()):
             raise RejectedRecordError(f"record {first.line_id}, in {first.file_name}, has a bad {first.reason}")
-        loaded, _ = concurrently(
-            out.spark,
-            partial(out.write, table, table_rows(checked, layout)),
-            partial(out.write, f"{table}_rejected", rejected),
-        )
-    return loaded
+        rows = table_rows(checked, layout)
+        if stored is not None:
+            delivered = rows.withColumn("loaded_at", utc_now())
+            rows = upsert(stored.dropDuplicates([layout.key]), delivered, layout.key)
+        writes = partial(out.write, table, rows), partial(out.write, f"{table}_rejected", rejected)
+        return concurrently(out.spark, *writes)[0]

@@ -56,3 +56,17 @@ QUARANTINED_RECORDS = f"""
 WITH {CHECKED_RECORDS}
 SELECT line_id, dataset, file_name, reason, line FROM checked WHERE reason IS NOT NULL
 """
+
+REVIEWS_WITH_DELIVERIES = f"""
+WITH delivered AS ({LOADED_REVIEWS})
+SELECT *, if(review_id IN (SELECT review_id FROM reviews), 'updated', 'inserted') AS origin FROM delivered
+UNION ALL
+SELECT DISTINCT * EXCLUDE (loaded_at), 'kept' FROM reviews ANTI JOIN delivered USING (review_id)
+"""
+
+BUSINESSES_WITH_DELIVERIES = f"""
+WITH delivered AS ({LOADED_BUSINESSES})
+SELECT *, 'kept' AS origin FROM businesses ANTI JOIN delivered USING (business_id)
+UNION ALL BY NAME
+SELECT *, if(business_id IN (SELECT business_id FROM businesses), 'updated', 'inserted') AS origin FROM delivered
+"""

@@ -39,6 +39,12 @@ def map_point_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.select("file_name", F.inline(box_corners()), "n_points")
 
 
+def map_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the markers of every file of places on a 50-pixel grid, for every map zoom up to 20."""
+    points = check_points(read_deliveries(spark, data_dir, ["points"]))
+    return grid_clusters(points, ["file_name"]).withColumnRenamed("n_markers", "n_points")
+
+
 def business_grid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the business markers on a 50-pixel grid, for every map zoom up to 20."""
     return grid_clusters(Database(spark, data_dir).read("businesses")).withColumnRenamed("n_markers", "n_businesses")

@@ -28,6 +28,12 @@ SELECT file_name, unnest([1, 2, 3, 4]) AS corner_no, unnest(['NE', 'SE', 'SW', '
 FROM boxes
 """
 
+MAP_POINT_CLUSTERS = f"""
+WITH cells AS (SELECT *, {MAP_CELL} FROM (SELECT *, unnest(range(21))::INT AS zoom FROM ({MAP_POINTS}) WHERE {ON_MAP}))
+SELECT file_name, zoom, cell_x, cell_y, count(*) AS n_points, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM cells GROUP BY file_name, zoom, cell_x, cell_y
+"""
+
 GRID_CLUSTERS = f"""
 WITH cells AS (SELECT *, {MAP_CELL} FROM (SELECT *, unnest(range(21))::INT AS zoom FROM businesses WHERE {ON_MAP}))
 SELECT zoom, cell_x, cell_y, count(*) AS n_businesses, avg(latitude) AS latitude, avg(longitude) AS longitude

@@ -15,6 +15,7 @@ from venuelens.operators.top_lists import DEFAULT_STATE, top_lists, with_details
 from venuelens.plans.checkins import published_weeks
 from venuelens.plans.recommendations import stored_top_lists
 from venuelens.sources.tables import Database
+from venuelens.sources.zones import read_zones
 
 _SHOWN = ("name", "review_count", "state", "full_address", "is_open", "city", "stars", "latitude", "longitude")
 
@@ -54,6 +55,28 @@ def export_user_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Database(spark, out_dir).table("user_pages", "json").write(pages)
 
 
+def export_user_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``user_checkins`` as JSON lines: per user, the check-in charts of all listed businesses that have them.
+
+    ``payload`` is a JSON object from business id to its 168 counts in local time, starting on Sunday at 0:00.
+    """
+    data = Database(spark, data_dir)
+    counts = F.transform("week", lambda count: F.coalesce(count, F.lit(0)))
+    # Each chart is turned into text once, however many users list it.
+    member = F.btrim(F.to_json(F.create_map("business_id", counts)), F.lit("{}"))
+    charts = published_weeks(data).select("business_id", member.alias("member"))
+    members = F.sort_array(F.collect_list(F.struct("business_id", "member")))["member"]
+    pages = (
+        lookup(stored_top_lists(data), charts, "business_id")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").cast("int").alias("n_businesses"),
+            F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("payload"),
+        )
+    )
+    return Database(spark, out_dir).table("user_checkins", "json").write(pages)
+
+
 def recommendation_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the map marker, title and info text of every list entry whose business has a real position."""
     stars = short_number("stars")
@@ -80,14 +103,26 @@ def state_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
         _detailed_lists(data)
         .groupBy("user_id", "state")
         .agg(F.count_if(on_globe()).cast("int").alias("n_markers"), *bounding_box())
-        .join(data.read("state_zones"), "state", "left")
+        .join(read_zones(data), "state", "left")
         .select("user_id", "state", *centre, "n_markers", "south", "north", "west", "east")
     )
 
 
-def look_up_user(spark: SparkSession, data_dir: str, table: str, user_id: str) -> DataFrame:
-    """Fetch one user's rows of 'users', 'recommendations', 'recommendations_checkin' or any table keyed by user."""
-    return Database(spark, data_dir).read(table).where(F.col("user_id") == F.lit(user_id))
+def page_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every user whether their page is complete ('ok'), or has 'no_recommendations' or 'no_checkins'.
+
+    ``n_listed`` counts the user's list entries, and ``n_charted`` those whose business has check-ins to chart.
+    """
+    data = Database(spark, data_dir)
+    charted = published_weeks(data).select("business_id", F.lit(True).alias("charted"))
+    pages = (
+        lookup(stored_top_lists(data), charted, "business_id", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_listed"), F.count("charted").alias("n_charted"))
+    )
+    outcome = F.when(F.col("n_listed") == 0, "no_recommendations").when(F.col("n_charted") == 0, "no_checkins")
+    everyone = data.read("users").select("user_id").join(pages, "user_id", "left").fillna(0)
+    return everyone.withColumn("outcome", outcome.otherwise("ok"))
 
 
 def _detailed_lists(data: Database) -> DataFrame:

@@ -35,3 +35,19 @@ WITH {TOP_LISTS}
 SELECT user_id, state, centre_latitude, centre_longitude, (count(*) FILTER {ON_GLOBE})::INT AS n_markers, {BOUNDING_BOX}
 FROM top_lists LEFT JOIN state_zones USING (state) GROUP BY ALL
 """
+
+PAGE_AVAILABILITY = f"""
+WITH {TOP_LISTS}, {LOCAL_CELLS}
+SELECT user_id, count(t.business_id) AS n_listed, count(h.business_id) AS n_charted,
+       CASE WHEN n_listed = 0 THEN 'no_recommendations' WHEN n_charted = 0 THEN 'no_checkins' ELSE 'ok' END AS outcome
+FROM users LEFT JOIN top_lists t USING (user_id)
+LEFT JOIN (SELECT DISTINCT business_id FROM hourly) h ON h.business_id = t.business_id GROUP BY user_id
+"""
+
+USER_CHECKINS = f"""
+WITH {TOP_LISTS}, {LOCAL_CELLS},
+charts AS (SELECT business_id, list(checkin ORDER BY day, hour) AS counts FROM hourly GROUP BY ALL)
+SELECT user_id, count(*)::INT AS n_businesses,
+       to_json(map(list(business_id ORDER BY business_id), list(counts ORDER BY business_id)))::VARCHAR AS payload
+FROM top_lists JOIN charts USING (business_id) GROUP BY ALL
+"""

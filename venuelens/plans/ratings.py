@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators.ratings import (
+    N_TRIAL_USERS,
     by_kind,
     decode_ids,
     encode_ids,
@@ -16,6 +17,7 @@ from venuelens.operators.ratings import (
     number_new_ids,
     random_subset,
     ratings_of,
+    trial_users,
 )
 from venuelens.session import checkpointed
 from venuelens.sources.tables import APPENDED, Database
@@ -66,11 +68,11 @@ def split_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Database(spark, out_dir).write("rating_subsets", subsets, partition_by=["subset"])
 
 
-def sample_scoring_users(spark: SparkSession, data_dir: str, n_users: int = 10) -> DataFrame:
+def sample_scoring_users(spark: SparkSession, data_dir: str, n_users: int = N_TRIAL_USERS) -> DataFrame:
     """Pick the rating users with the ten smallest ids for a trial scoring run, with their account details if known."""
     data = Database(spark, data_dir)
     rated = data.read("reviews").where(F.col("stars").isNotNull())
-    picked = rated.select("user_id").distinct().orderBy("user_id").limit(n_users)
+    picked = trial_users(rated, n_users)
     activity = (
         rated.join(picked, "user_id", "left_semi")
         .groupBy("user_id")

@@ -4,12 +4,24 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings for the sessions that are started here.
+START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Let Spark clear the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Build and compile plans faster: record no call sites, and share generated code between micro-batches and trials.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Settings that the jobs count on. They are applied only where the session has not made its own choice.
 SQL_DEFAULTS = {
     # Split a hot join key even when that costs the next operator a shuffle.
@@ -27,13 +39,7 @@ _SCAN_TASK_BYTES = 128 << 20
 
 def build_session(app_name: str = "venuelens", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for these jobs. Under spark-submit, leave ``master`` to the cluster."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS | (settings or {}))
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -94,10 +100,15 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *actions: Callable, threads: int = 8) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(threads) as pool:
+    """Run independent Spark actions side by side and return their results in order. After a failure, no more start."""
+    pool = ThreadPoolExecutor(threads)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,7 +1,9 @@
 """Listing files on whichever file system the cluster uses."""
 
 import re
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +14,16 @@ def literal(path: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    path_class, settings = _hadoop(spark.sparkContext)
+    path = path_class(pattern)
+    found = path.getFileSystem(settings).globStatus(path)
     return sorted(status.getPath().toString() for status in found or [])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching(spark, literal(path)))
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

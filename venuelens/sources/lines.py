@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.functions.time import in_utc
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.session import checkpointed
 from venuelens.sources import files
@@ -17,14 +18,16 @@ def text_lines(spark: SparkSession, path: str, name_pattern: str, stream: bool =
     ``file_name`` is relative to the path. ``dataset`` is its start, up to the first '/', '.' or '-', so 'review.json',
     'review-0042.json' and 'review/june.json' all belong to 'review'.
     """
-    reader = (spark.readStream if stream else spark.read).options(lineSep="\n", **options)
-    text = reader.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    reader = (spark.readStream if stream else spark.read).options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    text = reader.load(files.literal(path), "text", lineSep="\n", **options)
     file_name = _relative_name(spark, path)
     return text.select(
         F.regexp_extract(file_name, r"^[^/.-]*", 0).alias("dataset"),
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("written_at"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("written_at"),
         F.col("value").alias("line"),
     )
 

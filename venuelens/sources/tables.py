@@ -47,9 +47,10 @@ class Table:
     def parts(self) -> list[Part]:
         """All finished parts, oldest first."""
         parts = []
-        for marker in files.matching(self.spark, f"{files.literal(self.path)}/[0-9]*.*.*.*/_SUCCESS"):
+        pattern = f"{files.literal(self.path)}/[0-9]*.*.*.*.{self.file_format}/_SUCCESS"
+        for marker in files.matching(self.spark, pattern):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _ = folder.rsplit("/", 1)[1].split(".")
+            number, kind, label, *_ = folder.rsplit("/", 1)[1].split(".")
             parts.append(Part(int(number), kind, label, folder))
         return parts
 
@@ -76,7 +77,8 @@ class Table:
     ) -> DataFrame:
         """Add a part, by default one that replaces the table, and return its rows as written."""
         number = max((part.number for part in self.parts()), default=0) + 1
-        part = Part(number, kind, label, f"{self.path}/{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}")
+        attempt = uuid.uuid4().hex[:8]
+        part = Part(number, kind, label, f"{self.path}/{number:09d}.{kind}.{label}.{attempt}.{self.file_format}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*partition_by).save(part.folder, self.file_format, **self.options, **options)
         written = self.read_parts([part], rows.schema)
@@ -97,6 +99,13 @@ class Database:
     def plain_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The names of the Parquet tables."""
+        folder = files.literal(self.path)
+        plain = [path.split("/")[-1].removesuffix(".parquet") for path in files.matching(self.spark, f"{folder}/*.parquet")]
+        written = [path.split("/")[-1] for path in files.matching(self.spark, f"{folder}/*")]
+        return sorted({*plain, *[name for name in written if self.table(name).exists()]})
+
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.plain_path(name)) or self.table(name).exists()
 
@@ -105,6 +114,8 @@ class Database:
         table, schema = self.table(name), None if as_stored else SCHEMAS.get(name)
         if table.exists():
             return table.read(schema)
+        if not files.exists(self.spark, self.plain_path(name)):
+            raise FileNotFoundError(f"{self.path} has no table {name}")
         return self.spark.read.load(files.literal(self.plain_path(name)), "parquet", schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -140,4 +151,7 @@ class Database:
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """A table by its path: header CSV, all text, if the name ends in 'csv', and Parquet otherwise."""
     table = Table(spark, path, "csv" if path.rstrip("/").endswith("csv") else "parquet")
-    return table.read() if table.exists() else spark.read.load(files.literal(path), table.file_format, **table.options)
+    if table.exists():
+        return table.read()
+    # CSV written here has one line per record. CSV from elsewhere may have line breaks inside quotes.
+    return spark.read.load(files.literal(path), table.file_format, multiLine=True, **table.options)

@@ -32,8 +32,10 @@ class Pace(NamedTuple):
     merge_every: int = 10
 
     @property
-    def options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+    def options(self) -> dict[str, str | int]:
+        # Left to itself, Spark ignores a file that was written a week before the newest one.
+        options = {"maxFileAge": "36500d"}
+        return options | {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else options
 
 
 CATCH_UP = Pace()

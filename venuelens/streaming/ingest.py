@@ -20,6 +20,7 @@ from venuelens.operators.json_records import (
 from venuelens.operators.ranking import newest
 from venuelens.session import cached, checkpointed, concurrently
 from venuelens.sources.tables import Database
+from venuelens.sources.zones import read_zones
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_export_stream
 from venuelens.streaming.sinks import AppendingSink, MergingSink
 
@@ -49,7 +50,7 @@ def ingest_checkins_stream(
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     businesses = data.read("businesses")
-    zones = checkpointed(data.read("state_zones").join(large_states(businesses), "state", "left_semi"))
+    zones = checkpointed(read_zones(data).join(large_states(businesses), "state", "left_semi"))
 
     def to_hours(updates: DataFrame) -> DataFrame:
         weeks = updates.select("business_id", *VERSION, week_from_cells("checkin_info").alias("week"))
