@@ -11,6 +11,8 @@ from venuelens.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # Any job that plans a join without a key fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         # Tests are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -22,7 +22,8 @@ BUSINESS_IDS = [f"b{number}" for number in range(sum(STATE_SIZES.values()) - 2)]
 
 BROKEN_JSON = [None, "", "  ", "[]", "3", '"text"', "null", '{"business_id": "b1"', '{"a": 1} {"b": 2}', '{"a": 1}]}']
 ODD_JSON_VALUES = [None, "4", 3.5, 4.0, True, -7, 0, 2**31, 2**31 - 1, [], [1, "ü"], {}, {"deep": {"er": 1}}, ""]
-ODD_NUMBERS = ["", " 5 ", "+3", "-0", "007", "3.0", "-2.7", ".5", "1e2", "1e999", "2147483648", "NaN", "0x1F", "1d", "٣"]
+NOT_NUMBERS = ["", "NaN", "0x1F", "1d", "٣"]
+ODD_NUMBERS = [" 5 ", "+3", "-0", "007", "3.0", "-2.7", ".5", "1e2", "1e999", "2147483648", *NOT_NUMBERS]
 
 
 def write_odd_tables(folder) -> str:
@@ -89,9 +90,12 @@ def _businesses(draw: random.Random) -> list[dict]:
 
 
 def _users(draw: random.Random) -> list[dict]:
+    def place() -> dict:
+        return {"name": draw.choice(ODD_TEXTS), "address": draw.choice(ODD_TEXTS), **_position(draw)}
+
     def favourites() -> list[dict]:
-        places = [{"name": draw.choice(ODD_TEXTS), "address": draw.choice(ODD_TEXTS), **_position(draw)} for _ in range(4)]
-        return [*places, places[0]]
+        listed_twice = place()
+        return [listed_twice, place(), place(), place(), listed_twice]
 
     return [
         {
@@ -121,7 +125,8 @@ def _reviews(draw: random.Random) -> list[dict]:
 
 def _grids(draw: random.Random) -> list[dict]:
     def cells() -> dict:
-        return {cell: draw.choice([0, 1, 1, 9, 2**31 - 1]) for cell in draw.sample(GRID_COLUMNS, draw.choice([0, 3, 40]))}
+        filled = draw.sample(GRID_COLUMNS, draw.choice([0, 3, 40]))
+        return {cell: draw.choice([0, 1, 1, 9, 2**31 - 1]) for cell in filled}
 
     return [{"business_id": business, **cells()} for business in [*BUSINESS_IDS[:45], "gone"]]
 
@@ -138,7 +143,7 @@ def _scores(draw: random.Random) -> list[dict]:
 
 def _json_record(draw: random.Random, dataset: str) -> dict:
     def spoiled(**values) -> dict:
-        return {key: _mostly(draw, value, ODD_JSON_VALUES, 0.1) for key, value in values.items() if draw.random() > 0.03}
+        return {key: _mostly(draw, values[key], ODD_JSON_VALUES, 0.1) for key in values if draw.random() > 0.03}
 
     if dataset == "review":
         ids = {"review_id": f"r{draw.randint(880, 920)}", "user_id": _user_id(draw), "business_id": _business_id(draw)}
@@ -186,10 +191,11 @@ def _csv_lines(draw: random.Random) -> list[dict]:
         user, business = (_mostly(draw, make(draw), ["", '""'], 0.05) for make in (_user_id, _business_id))
         votes = {f"votes_{kind}": number("1") for kind in ("cool", "funny", "useful")}
         review = {"review_id": f"r{draw.randint(880, 920)}", "stars": number("4"), "date": text(), **votes}
-        listing = {"latitude": number("1.5"), "longitude": number("2"), "stars": number("3.5"), "review_count": number("9")}
+        position = {"latitude": number("1.5"), "longitude": number("2")}
+        listing = {"stars": number("3.5"), "review_count": number("9"), "open": draw.choice(["TRUE", "False", "1"])}
         return {
             "review": {"user_id": user, "business_id": business, **review},
-            "business": {"business_id": business, "name": text(), "open": draw.choice(["TRUE", "False", "1"]), **listing},
+            "business": {"business_id": business, "name": text(), **position, **listing},
             "user": {"user_id": user, "name": text(), "member_since": text()},
             "checkin": {"business_id": business, "day": number("6"), "hour": number("23"), "checkin": number("3.0")},
             "points": {"id": text(), "stars": number("4.50"), "lat": number("43.4"), "lon": number("-80.5")},
@@ -210,7 +216,8 @@ def _pings(draw: random.Random) -> list[dict]:
     for ping_id in draw.sample(range(1500), 1500):
         ts = START + timedelta(minutes=5 * draw.randint(0, 100))
         delay = timedelta(seconds=draw.choice([0, 1, 600, 3000, 3600, 3601, 90_000, -120]))
-        pings.append({"ping_id": ping_id, "user_id": _user_id(draw), "ts": ts, "received_at": ts + delay} | _position(draw))
+        times = {"ts": ts, "received_at": ts + delay}
+        pings.append({"ping_id": ping_id, "user_id": _user_id(draw), **times, **_position(draw)})
     return pings
 
 

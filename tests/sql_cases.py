@@ -24,7 +24,7 @@ from venuelens.plans import (
     upserts,
     upserts_sql,
 )
-from venuelens.streaming import alerts, alerts_sql, ingest, ingest_sql, monitors, monitors_sql
+from venuelens.streaming import alerts, alerts_sql, changes, changes_sql, ingest, ingest_sql, monitors, monitors_sql
 
 BATCH_JOBS = {
     exports.flatten_json_to_csv: exports_sql.FLAT_JSON_CELLS,
@@ -81,7 +81,7 @@ STREAMING_JOBS = {
     alerts.proximity_alerts_stream: alerts_sql.PROXIMITY_ALERTS,
     alerts.latest_alert_stream: alerts_sql.LATEST_ALERTS,
     alerts.recommendation_alerts_stream: alerts_sql.RECOMMENDATION_ALERTS,
-    alerts.alert_changes_stream: alerts_sql.ALERT_CHANGES,
+    changes.alert_changes_stream: changes_sql.ALERT_CHANGES,
     ingest.ingest_reviews_stream: ingest_sql.INGESTED_REVIEWS,
     ingest.ingest_checkins_stream: ingest_sql.INGESTED_CHECKINS,
     ingest.json_columns_stream: ingest_sql.KNOWN_COLUMNS,

@@ -124,7 +124,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_write(table_name: str, after: int = 0, written: bool = False):
-    """Stop a job at a write to the named table, after letting some pass: before it starts, or once it is ``written``."""
+    """Let some writes to a table pass, then stop the job: before the next one, or once that is ``written``."""
     write, count = Table.write, itertools.count()
 
     def write_or_stop(table, *arguments, **options):

@@ -16,9 +16,10 @@ def reshuffled(odd, tmp_path_factory) -> str:
     """The same reviews without their copies, in another order and in several files."""
     folder = tmp_path_factory.mktemp("reshuffled")
     (folder / "reviews.parquet").mkdir()
-    reviews = read_pandas(odd, "reviews").drop_duplicates().sample(frac=1, random_state=0).astype({"stars": "Int32"})
+    reviews = read_pandas(odd, "reviews")[["review_id", "user_id", "business_id", "stars"]].astype({"stars": "Int32"})
+    reviews = reviews.drop_duplicates().sample(frac=1, random_state=0)
     for part in range(3):
-        reviews[["review_id", "user_id", "business_id", "stars"]][part::3].to_parquet(folder / f"reviews.parquet/{part}")
+        reviews[part::3].to_parquet(folder / f"reviews.parquet/{part}")
     return str(folder)
 
 

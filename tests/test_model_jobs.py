@@ -120,7 +120,8 @@ def test_unseen_recommendations_are_the_best_open_and_unreviewed_businesses(spar
     folder = request.getfixturevalue(data)
     found = rows(scoring.recommend_unseen(spark, folder, tmp_path), "user_id", "rn", "business_id")
     users, businesses = saved_factors(spark, tmp_path)
-    businesses = businesses[businesses.index.isin(read_pandas(folder, "businesses").query("is_open == True").business_id)]
+    still_open = read_pandas(folder, "businesses").query("is_open == True")
+    businesses = businesses[businesses.index.isin(still_open.business_id)]
     reviewed = read_pandas(folder, "reviews").groupby("user_id").business_id.unique()
 
     expected = []
@@ -194,4 +195,5 @@ def test_more_iterations_lower_the_objective(spark, medium):
 )
 def test_reviews_without_any_stars_give_empty_results(spark, tmp_path, job):
     write_table(tmp_path, "businesses", [{"business_id": "b", "is_open": True}])
-    assert job(spark, write_table(tmp_path, "reviews", [{"review_id": "r", "user_id": "u", "business_id": "b"}])).isEmpty()
+    write_table(tmp_path, "reviews", [{"review_id": "r", "user_id": "u", "business_id": "b"}])
+    assert job(spark, tmp_path).isEmpty()

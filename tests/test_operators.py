@@ -36,7 +36,8 @@ def test_a_tiled_join_finds_every_pair_once(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     left = list(enumerate(["hot"] * 40 + ["cold", "left only", None]))
     right = list(enumerate(["hot"] * 25 + ["cold", "cold", None] + ["right only"] * 9))
-    sides = Side(frame(spark, "a int, key string", left), "a", 8), Side(frame(spark, "b int, key string", right), "b", 4)
+    left_rows, right_rows = frame(spark, "a int, key string", left), frame(spark, "b int, key string", right)
+    sides = Side(left_rows, "a", 8), Side(right_rows, "b", 4)
     expected = [(a, b) for (a, key), (b, other) in itertools.product(left, right) if key and key == other]
     assert rows(tiled_join(*sides, ["key"]), "a", "b") == expected
 
@@ -66,7 +67,8 @@ def test_an_upsert_writes_only_the_delivered_columns(spark):
 
 def test_nested_columns_become_flat_cells(spark):
     nested = spark.sql("select named_struct('Good For', named_struct('0-1', true), 'n', null) a, array(1) b, 'x\ny' c")
-    assert columns.as_csv_cells(nested).first().asDict() == {"a_GoodFor_0-1": "true", "a_n": None, "b": "[1]", "c": "x y"}
+    cells = columns.as_csv_cells(nested).first()
+    assert cells.asDict() == {"a_GoodFor_0-1": "true", "a_n": None, "b": "[1]", "c": "x y"}
 
 
 def test_columns_that_would_share_a_name_are_refused(spark):

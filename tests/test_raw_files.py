@@ -10,7 +10,7 @@ from venuelens.plans.checkins import normalise_checkins
 from venuelens.plans.exports import flatten_json_to_csv
 from venuelens.plans.loads import RejectedRecordError, load_table
 from venuelens.plans.maps import load_map_points
-from venuelens.sources.deliveries import read_csv_files
+from venuelens.sources import deliveries
 from venuelens.sources.tables import Database
 
 USERS = 'name,fans,user_id\r\n"Lee, ""Al""",1,u1\r\nKim,2,\r\n"two\nlines",3,u2\r\nshort\r\nBo,4,u1\r\n'
@@ -49,10 +49,19 @@ def test_records_are_rejoined_across_line_breaks_and_file_splits(spark, tmp_path
     records = [",".join([str(number), *draw.choices(fields, k=3)]) for number in range(300)]
     (tmp_path / "a b+c%.csv").write_text("\n".join(["h1,h2,h3,h4", *records]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        found = rows(read_csv_files(spark, str(tmp_path), "any"), "line_id", "file_name", "header", "line")
+        found = rows(deliveries.read_csv_files(spark, str(tmp_path), "any"), "line_id", "file_name", "header", "line")
     assert [row[1:] for row in found] == [("a b+c%.csv", "h1,h2,h3,h4", record) for record in records]
 
 
+def test_a_quote_that_never_closes_is_quarantined_whole_but_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_RECORD_LINES", 3)
+    swallowed = ['u1,"open', *[f"u{number},x" for number in range(2, 9)]]
+    (tmp_path / "users.csv").write_text("\n".join(["user_id,name", "u0,x", *swallowed]))
+    assert rows(load_table(spark, str(tmp_path / "users.csv"), str(tmp_path), "users"), "user_id") == [("u0",)]
+    pieces = [line for _, line in rows(Database(spark, tmp_path).read("users_rejected"), "line_id", "line")]
+    assert len(pieces) == 3 and "\n".join(pieces) == "\n".join(swallowed)
+
+
 def test_a_load_keeps_the_last_good_record_and_sets_aside_the_bad(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/1.csv").write_bytes(USERS.encode())

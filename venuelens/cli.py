@@ -27,12 +27,12 @@ from venuelens.plans import (
 from venuelens.schemas import SCHEMAS
 from venuelens.session import build_session
 from venuelens.sources.tables import Database
-from venuelens.streaming import alerts, ingest, monitors
+from venuelens.streaming import alerts, changes, ingest, monitors
 from venuelens.streaming.feeds import CATCH_UP, Pace
 
 _JOB_MODULES = (
     *(exports, loads, upserts, checkins, ratings, tuning, scoring, evaluation, similarity),
-    *(recommendations, pages, maps, audits, views, end_to_end, alerts, ingest, monitors),
+    *(recommendations, pages, maps, audits, views, end_to_end, alerts, changes, ingest, monitors),
 )
 
 

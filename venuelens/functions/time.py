@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE_MICROS = 60_000_000
+ALLOWED_DELAY_MICROS = 60 * MINUTE_MICROS
+
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -29,6 +32,11 @@ def as_instant(ts: Column | str) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
+def came_too_late() -> Column:
+    """Whether a ping was received more than an hour after the time that its device gave it."""
+    return epoch_micros("received_at") - epoch_micros("ts") > ALLOWED_DELAY_MICROS
+
+
 def strict_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd, else null."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -36,7 +36,7 @@ class Settings(NamedTuple):
     def checked(self) -> "Settings":
         if self.rank < 1 or self.iterations < 1 or not 0 <= self.regulariser < math.inf:
             raise ValueError(f"{self} is out of range")
-        return self
+        return self._replace(regulariser=float(self.regulariser))
 
 
 DEFAULT_SETTINGS = Settings()
@@ -55,8 +55,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``prediction``. Rows whose user or business has no factors are dropped, or kept with a null."""
+        how = "left" if keep_unknown else "inner"
         for kind in KINDS:
-            pairs = pairs.join(of_kind(self.vectors, kind, "factors"), f"{kind}_id", "left" if keep_unknown else "inner")
+            pairs = pairs.join(of_kind(self.vectors, kind, "factors"), f"{kind}_id", how)
         sides = [f"{kind}_factors" for kind in KINDS]
         return pairs.withColumn("prediction", dot(*sides, self.settings.rank)).drop(*sides)
 

@@ -1,7 +1,7 @@
 """The nearest neighbours of every business in factor space.
 
-Space is divided into the cells of a few pivot businesses. A first search in a business's own cell gives it a radius, the
-distance to its k-th neighbour there. A second search visits only the cells whose border lies inside that radius.
+Space is divided into the cells of a few pivot businesses. A first search in a business's own cell gives it a radius,
+the distance to its k-th neighbour there. A second search visits only the cells whose border lies inside that radius.
 """
 
 import math

@@ -102,7 +102,8 @@ def _catalogue(ratings: DataFrame, min_raters: int) -> DataFrame:
     """The businesses with enough raters. ``item`` is a number that stands for the id while pairs are shuffled."""
     length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
     vectors = ratings.groupBy("business_id").agg(F.count("*").alias("n_raters"), length)
-    return checkpointed(vectors.where(F.col("n_raters") >= min_raters).withColumn("item", F.monotonically_increasing_id()))
+    kept = vectors.where(F.col("n_raters") >= min_raters)
+    return checkpointed(kept.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _named(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelens.operators.checkins import state_sizes
 from venuelens.operators.joins import join_null_safe
+from venuelens.operators.links import id_usage, link_counts
 from venuelens.operators.ratings import pair_ratings, ratings_of
 from venuelens.plans.recommendations import stored_top_lists
 from venuelens.session import checkpointed
@@ -30,40 +31,23 @@ def check_table_links(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``n_unused`` counts the other direction: the users or businesses that no row points to.
     """
     data = Database(spark, data_dir)
-    links = [(source, key) for source, columns in _SOURCES.items() for key in _TARGETS if key in columns]
-
-    tallies = []
+    usage_by_link = {}
     for source, columns in _SOURCES.items():
-        ends = ", ".join(f"struct('{source}.{key}' as link, {key} as id)" for name, key in links if name == source)
-        copies = data.read(source).groupBy(*columns).count()
-        tallies.append(copies.selectExpr(f"inline(array({ends}))", "1 as n_rows", "count - 1 as n_repeats", "false as known"))
-    for key, target in _TARGETS.items():
-        names = F.array(*[F.lit(f"{source}.{key}") for source, column in links if column == key])
-        tallies.append(data.read(target).select(F.explode(names), key, F.lit(0), F.lit(0), F.lit(True)))
-    ids = checkpointed(
-        reduce(DataFrame.union, tallies)
-        .groupBy("link", "id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_repeats").alias("n_repeats"), F.bool_or("known").alias("known"))
-    )
-    orphan = ~F.col("known")
-    Database(spark, out_dir).write("orphan_ids", ids.where(orphan).select("link", "id", "n_rows"))
-
-    counts = ids.groupBy("link").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_repeats").alias("n_repeats"),
-        F.sum(F.when(orphan, F.col("n_rows"))).alias("n_orphan_rows"),
-        F.count_if(orphan).alias("n_orphan_ids"),
-        F.count_if(F.col("n_rows") == 0).alias("n_unused"),
-    )
-    every_link = literal_rows(spark, [(f"{source}.{key}",) for source, key in links], "link string")
-    return every_link.join(counts, "link", "left").fillna(0)
+        counted_rows = data.read(source).groupBy(*columns).count()
+        for key in filter(_TARGETS.get, columns):
+            usage_by_link[f"{source}.{key}"] = id_usage(counted_rows, data.read(_TARGETS[key]), key)
+    labelled = [usage.withColumn("link", F.lit(link)) for link, usage in usage_by_link.items()]
+    usage = checkpointed(reduce(DataFrame.union, labelled))
+
+    Database(spark, out_dir).write("orphan_ids", usage.where(~F.col("known")).select("link", "id", "n_rows"))
+    every_link = literal_rows(spark, [(link,) for link in usage_by_link], "link string")
+    return every_link.join(link_counts(usage), "link", "left").fillna(0)
 
 
 def stored_score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored scores against the stars that users really gave, over all ratings and per state."""
     data = Database(spark, data_dir)
-    # Copies of a review are dropped after matching, when few rows are left.
-    matched = ratings_of(data.read("reviews").join(data.read("stored_scores"), ["user_id", "business_id"]), "score")
+    matched = ratings_of(data.read("reviews")).join(data.read("stored_scores"), ["user_id", "business_id"])
     error = (F.col("score") - F.col("stars")).cast("double")
     sums = {"n": F.count("*"), "squared": F.sum(error * error), "absolute": F.sum(F.abs(error))}
     by_state = checkpointed(
@@ -85,9 +69,9 @@ def top_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each state's top lists by the share of its businesses they cover, and by whether users liked them."""
     data = Database(spark, data_dir)
     lists = checkpointed(stored_top_lists(data).select("user_id", "business_id", "state", "rn"))
-    listed_reviews = data.read("reviews").join(lists, ["user_id", "business_id"], "left_semi")
+    listed_ratings = ratings_of(data.read("reviews")).join(lists, ["user_id", "business_id"], "left_semi")
     quality = (
-        lists.join(pair_ratings(ratings_of(listed_reviews)), ["user_id", "business_id"], "left")
+        lists.join(pair_ratings(listed_ratings), ["user_id", "business_id"], "left")
         .groupBy("state")
         .agg(
             F.count_if(F.col("rn") == 1).alias("n_lists"),

@@ -31,7 +31,8 @@ FROM objects WHERE dataset = 'business'
 """
 
 EXPORTED_BUSINESSES = """
-SELECT business_id, coalesce(translate(COLUMNS(['name', 'full_address', 'city', 'state']), chr(13) || chr(10), '  '), ''),
+SELECT business_id,
+       coalesce(translate(COLUMNS(['name', 'full_address', 'city', 'state']), chr(13) || chr(10), '  '), ''),
        coalesce(is_open::VARCHAR, '') AS open_text, latitude, longitude, stars, review_count
 FROM businesses
 """

@@ -2,7 +2,8 @@
 
 from venuelens.plans.common_sql import CSV_RECORDS, csv_decimal, csv_int, csv_text
 
-_TEXTS = ("review_id", "user_id", "business_id", "date", "name", "state", "full_address", "city", "member_since", "open")
+_IDS = ("review_id", "user_id", "business_id")
+_TEXTS = (*_IDS, "date", "name", "state", "full_address", "city", "member_since", "open")
 _INTEGERS = ("votes_cool", "votes_funny", "votes_useful", "review_count", "day", "hour")
 
 CHECKED_RECORDS = f"""{CSV_RECORDS},

@@ -4,7 +4,8 @@ from venuelens.plans.common_sql import BOUNDING_BOX, LOCAL_CELLS, ON_GLOBE, TOP_
 
 SERVED_LISTS = f"""
 WITH {TOP_LISTS}
-SELECT request_id, t.business_id, rn, name, review_count, t.state, full_address, is_open, city, stars, latitude, longitude
+SELECT request_id, t.business_id, rn, name, review_count, t.state, full_address, is_open, city, stars,
+       latitude, longitude
 FROM (SELECT DISTINCT * FROM page_requests) r
 JOIN top_lists t ON t.user_id = r.user_id AND t.state = coalesce(r.state, 'ON')
 """

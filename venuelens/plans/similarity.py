@@ -1,8 +1,8 @@
 """Item-based recommendation: businesses are alike if the same users rate them alike.
 
-A user's rating of a business is the mean stars of their distinct reviews of it. Unless said otherwise, the similarity of
-two businesses is the cosine of their ratings over their common raters, of whom there must be three. Every user counts,
-however many businesses they rated.
+A user's rating of a business is the mean stars of their distinct reviews of it. Unless said otherwise, the similarity
+of two businesses is the cosine of their ratings over their common raters, of whom there must be three. Every user
+counts, however many businesses they rated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +73,19 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = checkpointed(_user_ratings(Database(spark, data_dir)))
     closest = checkpointed(closest_neighbours(neighbours_of(common_rater_cosines(ratings)), N_NEIGHBOURS))
+    votes = ratings.join(closest, "business_id").selectExpr("user_id", "neighbour_id", "similarity * rating")
+    # A rating takes part as a null vote, which rules its business out without a further join.
     candidates = (
-        ratings.join(closest, "business_id")
-        .groupBy("user_id", F.col("neighbour_id").alias("business_id"))
+        ratings.selectExpr("user_id", "business_id", "double(null) as vote")
+        .union(votes)
+        .groupBy("user_id", "business_id")
         .agg(
             F.count("*").cast("int").alias("n_sources"),
-            F.round(F.sum(F.col("similarity") * F.col("rating")), 9).alias("score"),
+            F.sum("vote").alias("score"),
+            F.bool_or(F.col("vote").isNull()).alias("rated"),
         )
-        .join(ratings, ["user_id", "business_id"], "left_anti")
+        .where(~F.col("rated"))
+        .withColumn("score", F.round("score", 9))
     )
     lists = top_k(candidates, ["user_id"], [F.desc("score"), "business_id"], LIST_LENGTH)
     return lists.select("user_id", "business_id", "rn", "n_sources", "score")

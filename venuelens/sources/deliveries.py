@@ -14,6 +14,10 @@ from venuelens.sources.tables import Database, Table
 
 CSV_FILES = "*.csv*"
 
+# A quote that is never closed makes one record of the rest of its file. It is kept in pieces of this many lines, which
+# a task can hold and which a load rejects as malformed.
+MAX_RECORD_LINES = 100_000
+
 
 def read_deliveries(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
     """``line_id, dataset, file_name, header, line`` from the folder's ``csv_lines`` table, or else its CSV files."""
@@ -59,7 +63,8 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     lines = checkpointed(max_before(lines, "settled", settling, *in_file_order))
     start_id = F.when((F.zeroifnull("settled.parity") + F.col("flips")) % 2 == 0, F.col("line_id"))
     lines = max_before(lines, "earlier_start", start_id, *in_file_order)
-    records = lines.groupBy("dataset", "file_name", F.coalesce(start_id, "earlier_start").alias("start_id")).agg(
+    lines_before = (F.col("line_id") - F.coalesce(start_id, "earlier_start")) % MAX_RECORD_LINES
+    records = lines.groupBy("dataset", "file_name", (F.col("line_id") - lines_before).alias("start_id")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("line")
     )
     return checkpointed(records.withColumnRenamed("start_id", "line_id").select(*columns))

@@ -101,10 +101,8 @@ class Database:
 
     def names(self) -> list[str]:
         """The names of the Parquet tables."""
-        folder = files.literal(self.path)
-        plain = [path.split("/")[-1].removesuffix(".parquet") for path in files.matching(self.spark, f"{folder}/*.parquet")]
-        written = [path.split("/")[-1] for path in files.matching(self.spark, f"{folder}/*")]
-        return sorted({*plain, *[name for name in written if self.table(name).exists()]})
+        entries = files.matching(self.spark, f"{files.literal(self.path)}/*")
+        return sorted(filter(self.has, {path.split("/")[-1].removesuffix(".parquet") for path in entries}))
 
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.plain_path(name)) or self.table(name).exists()

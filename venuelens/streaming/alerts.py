@@ -1,33 +1,16 @@
 """Alerts for moving users who come within a kilometre of a place that matters to them."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import alert_message
-from venuelens.functions.time import epoch_micros
 from venuelens.operators.proximity import favourite_places, near_own_places
-from venuelens.operators.ranking import newest
-from venuelens.operators.running import max_before
 from venuelens.operators.top_lists import with_details
 from venuelens.plans.recommendations import stored_top_lists
-from venuelens.schemas import SCHEMAS
-from venuelens.session import cached, checkpointed, concurrently
+from venuelens.session import checkpointed
 from venuelens.sources.tables import Database
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_stream, table_stream
-from venuelens.streaming.sinks import AppendingSink, MergingSink, ReplacingSink
-
-_MINUTE = 60_000_000
-ALLOWED_DELAY_MICROS = 60 * _MINUTE
-_BEFORE_ALL_PINGS = -(2**62)
-
-_SHOWN = "ping_id bigint, user_id string, ts timestamp_ntz, fav_idx int"
-
-
-def came_too_late() -> Column:
-    """Whether a ping was received more than an hour after the time that its device gave it."""
-    return epoch_micros("received_at") - epoch_micros("ts") > ALLOWED_DELAY_MICROS
+from venuelens.streaming.sinks import AppendingSink, MergingSink
 
 
 def favourite_alerts(pings: DataFrame, users: DataFrame) -> DataFrame:
@@ -59,11 +42,11 @@ def latest_alert_stream(
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     schema = "user_id string, ping_id bigint, ts timestamp_ntz, fav_idx int, message string"
-    latest = partial(newest, keys=["user_id"], version=["ts", "ping_id", "fav_idx"])
-    current, users = MergingSink(out, "latest_alerts", schema, ["user_id"], latest, pace.merge_every), data.read("users")
+    current = MergingSink(out, "latest_alerts", schema, ["user_id"], _latest_per_user, pace.merge_every)
+    users = data.read("users")
 
     def handle(pings: DataFrame, batch_no: int) -> None:
-        current.add(latest(favourite_alerts(pings, users)), batch_no)
+        current.add(_latest_per_user(favourite_alerts(pings, users)), batch_no)
 
     run_stream(table_stream(data, "pings", pace).drop("received_at"), handle, out, "latest_alerts", pace)
     return current.merged()
@@ -92,57 +75,7 @@ def recommendation_alerts_stream(
     return alerts.read()
 
 
-def alert_changes_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Notify a user only when the favourite on display changes, in event order, although pings come out of order.
-
-    Pings arrive in the order received, up to an hour after their time. So everything before the *frontier*, an hour
-    before the latest arrival, is settled, and its changes are appended to ``alert_changes``. Only the last hour's
-    matches and each user's last settled one are carried from batch to batch. When the stream stops, the last hour's
-    changes are written as they stand to ``open_alert_changes``; they are part of the result, and a resumed stream may
-    still revise them. Pings that came too late, or behind the frontier, are set aside in ``late_pings``.
-    """
-    data, out = Database(spark, data_dir), Database(spark, out_dir)
-    favourites = favourite_places(data.read("users"))
-    changes = AppendingSink(out, "alert_changes", f"{_SHOWN}, previous_idx int")
-    late = AppendingSink(out, "late_pings", f"{SCHEMAS['pings']}, reason string")
-    carried = ReplacingSink(out, "carried_alerts", f"{_SHOWN}, frontier bigint")
-    time = epoch_micros("ts")
-
-    def handle(pings: DataFrame, batch_no: int) -> None:
-        if carried.part_of(batch_no):
-            return
-        earlier = carried.read()
-        (settled,) = earlier.select("frontier").first() or (_BEFORE_ALL_PINGS,)
-        reason = F.when(came_too_late(), "too_late").when(time < settled, "behind_frontier")
-        with cached(pings.withColumn("reason", reason)) as judged:
-            latest_arrival = F.max(epoch_micros("received_at"))
-            (frontier,) = judged.agg(F.greatest(latest_arrival - ALLOWED_DELAY_MICROS, F.lit(settled))).first()
-            matches = near_own_places(judged.where(F.col("reason").isNull()), favourites)
-            matches = matches.select(*earlier.columns[:-1]).union(earlier.drop("frontier"))
-            shown, _ = concurrently(
-                spark,
-                partial(checkpointed, matches.groupBy("ping_id", "user_id", "ts").agg(F.max("fav_idx").alias("fav_idx"))),
-                partial(late.append_new, judged.where(F.col("reason").isNotNull()), batch_no, ["ping_id"]),
-            )
-        changes.append(_display_changes(shown).where((time >= settled) & (time < frontier)), batch_no)
-        on_display = newest(shown.where(time < frontier), ["user_id"], ["ts", "ping_id"])
-        carried.replace(on_display.union(shown.where(time >= frontier)).withColumn("frontier", _long(frontier)), batch_no)
-
-    run_stream(table_stream(data, "pings", pace), handle, out, "alert_changes", pace)
-    still_open = _display_changes(carried.read()).where(time >= F.col("frontier"))
-    return changes.read().union(out.write("open_alert_changes", still_open.select(*changes.columns)))
-
-
-def _display_changes(shown: DataFrame) -> DataFrame:
-    """The pings that show another favourite than their user's ping before, which is ``previous_idx``."""
-    # A user's pings are ordered ten minutes at a time, so a shared account does not end up in one task.
-    chunk = F.floor(epoch_micros("ts") / (10 * _MINUTE))
-    ordered = max_before(shown, "before", F.struct("ts", "ping_id", "fav_idx"), ["user_id"], chunk, ["ts", "ping_id"])
-    compared = ordered.withColumn("previous_idx", F.col("before.fav_idx")).drop("before")
-    return compared.where(~F.col("fav_idx").eqNullSafe(F.col("previous_idx")))
-
-
-def _long(number: int) -> Column:
-    return F.lit(number).cast("bigint")
+def _latest_per_user(alerts: DataFrame) -> DataFrame:
+    # Unlike a window, an aggregate still combines on the map side when it directly follows a join on the same key.
+    latest = F.max(F.struct("ts", "ping_id", "fav_idx", "message")).alias("latest")
+    return alerts.groupBy("user_id").agg(latest).select("user_id", "latest.*")

@@ -13,16 +13,6 @@ SELECT DISTINCT ON (user_id) user_id, ping_id, ts, fav_idx, message
 FROM matches ORDER BY ts DESC, ping_id DESC, fav_idx DESC
 """
 
-ALERT_CHANGES = f"""
-WITH {FAVOURITE_MATCHES},
-shown AS (
-    SELECT ping_id, user_id, ts, max(fav_idx) AS fav_idx FROM matches
-    WHERE received_at <= ts + INTERVAL 1 HOUR GROUP BY ALL
-)
-SELECT *, lag(fav_idx) OVER (PARTITION BY user_id ORDER BY ts, ping_id) AS previous_idx
-FROM shown QUALIFY previous_idx IS DISTINCT FROM fav_idx
-"""
-
 RECOMMENDATION_ALERTS = f"""
 WITH {TOP_LISTS}, {REAL_PINGS}
 SELECT ping_id, user_id, business_id, score AS user_pred_rating, {DISTANCE} AS distance_m,

@@ -4,9 +4,10 @@ Joins with fixed tables are made inside the micro-batch, where adaptive executio
 is switched off in a stateful streaming plan.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from venuelens.schemas import SCHEMAS
@@ -15,6 +16,8 @@ from venuelens.sources.exports import JSON_FILES, as_exports
 from venuelens.sources.lines import text_lines
 from venuelens.sources.tables import Database
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Raw lines are numbered batch by batch; each batch has this many numbers to itself.
 _LINE_IDS_PER_BATCH = 10**12
 
@@ -48,7 +51,24 @@ def table_stream(data: Database, name: str, pace: Pace) -> DataFrame:
     return data.spark.readStream.schema(SCHEMAS[name]).options(**pace.options).parquet(pattern)
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], out: Database, name: str, pace: Pace) -> None:
+def first_sightings(stream: DataFrame, time_column: str, memory: str) -> DataFrame:
+    """Drop the rows that repeat an earlier one in all but their time. A row is remembered for at least ``memory``.
+
+    Spark sends every copy of a row to the one task that holds its state, so copies are thinned out beforehand.
+    """
+    keys = stream.drop(time_column).columns
+    ordered = stream.select(*keys, time_column)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            once = pa.table(batch).group_by(keys, use_threads=False).aggregate([(time_column, "max")])
+            yield from once.rename_columns(batch.schema.names).to_batches()
+
+    thinned = ordered.mapInArrow(thin, ordered.schema)
+    return thinned.withWatermark(time_column, memory).dropDuplicatesWithinWatermark(keys)
+
+
+def run_stream(stream: DataFrame, handle: BatchHandler, out: Database, name: str, pace: Pace) -> None:
     """Give each micro-batch and its number to ``handle``. A batch that was cut short comes again after a restart."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out.path}/checkpoints/{name}")
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
@@ -59,9 +79,7 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], out:
         query.stop()
 
 
-def run_export_stream(
-    data: Database, handle: Callable[[DataFrame, int], None], out: Database, name: str, pace: Pace
-) -> None:
+def run_export_stream(data: Database, handle: BatchHandler, out: Database, name: str, pace: Pace) -> None:
     """The same for JSON exports, whether they are landed in ``json_lines.parquet`` or arrive as raw files."""
     if files.exists(data.spark, data.plain_path("json_lines")):
         run_stream(table_stream(data, "json_lines", pace), handle, out, name, pace)

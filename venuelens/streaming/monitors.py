@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.geo import CLUSTER_PIXELS, OPENING_ZOOM, on_map, pixel_x, pixel_y
 from venuelens.functions.json import int_at
-from venuelens.functions.time import as_instant, hour_start
+from venuelens.functions.time import as_instant, came_too_late, hour_start
 from venuelens.operators.json_records import REVIEWS, Export, check_lines, usable_lines
 from venuelens.operators.top_lists import DEFAULT_STATE
 from venuelens.plans.scoring import fit_on_all_ratings
 from venuelens.session import checkpointed
 from venuelens.sources.models import MODEL_TABLE, load_model, save_model
 from venuelens.sources.tables import Database
-from venuelens.streaming.alerts import came_too_late
-from venuelens.streaming.feeds import CATCH_UP, Pace, run_export_stream, run_stream, table_stream
+from venuelens.streaming.feeds import CATCH_UP, Pace, first_sightings, run_export_stream, run_stream, table_stream
 from venuelens.streaming.sinks import AppendingSink, MergingSink
 
 # How long a ping or a user is remembered in its cell. An hour's pings arrive within two hours of each other; the
@@ -49,8 +48,6 @@ def ping_density_stream(
             F.floor(pixel_y(OPENING_ZOOM) / CLUSTER_PIXELS).alias("cell_y"),
             F.expr("stack(2, string(ping_id), 1, 0, user_id, 0, 1) as (mark, n_pings, n_users)"),
         )
-        .withWatermark("received", DENSITY_MEMORY)
-        .dropDuplicatesWithinWatermark([*cell, "mark", "n_pings"])
     )
 
     def handle(new_marks: DataFrame, batch_no: int) -> None:
@@ -60,7 +57,7 @@ def ping_density_stream(
         else:
             density.add(add_up(new_marks), batch_no)
 
-    run_stream(marks, handle, out, "ping_density", pace)
+    run_stream(first_sightings(marks, "received", DENSITY_MEMORY), handle, out, "ping_density", pace)
     return density.merged()
 
 
@@ -84,9 +81,8 @@ def score_error_stream(
     )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        matched = batch.join(scores, ["user_id", "business_id"], "left")
-        errors = matched.withColumn("error", (F.col("score") - F.col("stars")).cast("double"))
-        new = log.append_new(errors, batch_no, ["load_date", "review_id"])
+        matched = log.unseen(batch, ["load_date", "review_id"]).join(scores, ["user_id", "business_id"], "left")
+        new = log.append(matched.withColumn("error", (F.col("score") - F.col("stars")).cast("double")), batch_no)
         sums = new.groupBy("load_date").agg(F.count("*"), F.count("error"), F.sum(F.col("error") * F.col("error")))
         days.add(sums.toDF(*days.columns), batch_no)
 
@@ -104,6 +100,7 @@ def request_outcomes_stream(
     pages = checkpointed(located.select("user_id", "state", F.lit(True).alias("has_page")).distinct())
     accounts = checkpointed(
         data.read("users")
+        .where(F.col("user_id") != "")
         .join(pages.drop("state").distinct(), "user_id", "left")
         .select("user_id", F.col("name").alias("user_name"), F.col("has_page").isNotNull().alias("has_any_page"))
     )
@@ -116,9 +113,8 @@ def request_outcomes_stream(
     )
 
     def handle(requests: DataFrame, batch_no: int) -> None:
-        looked_up = requests.join(accounts.where(F.col("user_id") != ""), "user_id", "left")
-        judged = looked_up.join(pages, ["user_id", "state"], "left").withColumn("outcome", outcome)
-        outcomes.append_new(judged, batch_no, ["request_id"])
+        looked_up = outcomes.unseen(requests, ["request_id"]).join(accounts, "user_id", "left")
+        outcomes.append(looked_up.join(pages, ["user_id", "state"], "left").withColumn("outcome", outcome), batch_no)
 
     stream = table_stream(data, "page_requests", pace).select("request_id", "user_id", "state")
     run_stream(stream.fillna({"state": DEFAULT_STATE}), handle, out, "request_outcomes", pace)

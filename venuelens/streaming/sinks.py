@@ -43,18 +43,20 @@ class AppendingSink(Sink):
         """Add a batch's rows, and return them as they were first written."""
         return self._write_once(rows, APPENDED, batch_no)
 
-    def append_new(self, rows: DataFrame, batch_no: int, event_key: Sequence[str]) -> DataFrame:
-        """Add the rows of the events that the table does not have yet, however long ago a copy arrived.
+    def unseen(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The distinct rows whose key the table does not have yet, however long ago a copy arrived.
 
         The table itself is the memory, so no streaming state grows. The first key column should rise as events arrive:
         then only the few row groups within the batch's range of it are read.
         """
-        rows = rows.select(*self.columns).distinct()
-        if self.table.exists():
-            rows = checkpointed(rows)
-            low, high = rows.agg(F.min(event_key[0]), F.max(event_key[0])).first()
-            rows = rows.join(self.read().where(F.col(event_key[0]).between(low, high)), list(event_key), "left_anti")
-        return self.append(rows, batch_no)
+        if not self.table.exists():
+            return events.distinct()
+        events = checkpointed(events.distinct())
+        low, high = events.agg(F.min(key[0]), F.max(key[0])).first()
+        return events.join(self.read().where(F.col(key[0]).between(low, high)), list(key), "left_anti")
+
+    def append_new(self, rows: DataFrame, batch_no: int, key: Sequence[str]) -> DataFrame:
+        return self.append(self.unseen(rows.select(*self.columns), key), batch_no)
 
 
 class MergingSink(Sink):
