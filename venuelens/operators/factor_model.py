@@ -5,7 +5,7 @@ Parallel Collaborative Filtering for the Netflix Prize", 2008), which is what Sp
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.numbers import dot
+from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.matrices import as_lists, to_matrix
 from venuelens.operators.ratings import KINDS, by_kind, encode_ids, number_ids, of_kind
 from venuelens.session import checkpointed, ship_with_tasks
@@ -25,7 +26,9 @@ SEED = 5
 
 # ALS holds all ratings of one id in one task. An id with more than this many is fitted as several stand-ins.
 MAX_RATINGS_PER_VECTOR = 1_000_000
+
 _RATINGS_PER_BLOCK = 20_000_000
+_FACTORS_PER_NARROW_ROW = 20
 
 
 class Settings(NamedTuple):
@@ -44,10 +47,14 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``vectors`` has ``kind, id, idx, n_ratings, factors``: one row per user and per business with a rating."""
+    """``vectors`` has ``kind, id, idx, n_ratings, factors``: one row per user and per business with a rating.
+
+    ``size`` is their number, if it is known, so that a small model can be broadcast.
+    """
 
     vectors: DataFrame
     settings: Settings
+    size: float = math.inf
 
     def factors(self, kind: str) -> DataFrame:
         """``user_id, factors`` or ``business_id, factors``."""
@@ -55,9 +62,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``prediction``. Rows whose user or business has no factors are dropped, or kept with a null."""
-        how = "left" if keep_unknown else "inner"
+        vectors = broadcast_if_small(self.vectors, self.size * max(1, self.settings.rank / _FACTORS_PER_NARROW_ROW))
         for kind in KINDS:
-            pairs = pairs.join(of_kind(self.vectors, kind, "factors"), f"{kind}_id", how)
+            pairs = pairs.join(of_kind(vectors, kind, "factors"), f"{kind}_id", "left" if keep_unknown else "inner")
         sides = [f"{kind}_factors" for kind in KINDS]
         return pairs.withColumn("prediction", dot(*sides, self.settings.rank)).drop(*sides)
 
@@ -74,10 +81,11 @@ class TrainingSet:
         self.ratings = checkpointed(ratings.select("review_id", "user_id", "business_id", "stars"))
         counts = by_kind(self.ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
         counts = counts.withColumn("stand_ins", F.ceil(F.col("n_ratings") / max_ratings_per_vector))
-        self.ids = checkpointed(number_ids(counts, F.col("stand_ins")))
-        both_kinds, most_stand_ins = self.ids.agg(F.sum("n_ratings"), F.max("stand_ins")).first()
+        ids = checkpointed(number_ids(counts, F.col("stand_ins")))
+        self.n_ids, both_kinds, most_stand_ins = ids.agg(F.count("*"), F.sum("n_ratings"), F.max("stand_ins")).first()
         self.n_ratings = (both_kinds or 0) // 2
         self.has_hot_ids = (most_stand_ins or 0) > 1
+        self.ids = broadcast_if_small(ids, self.n_ids)
 
         encoded, stand_ins = self.ratings, []
         for kind in KINDS:
@@ -90,7 +98,8 @@ class TrainingSet:
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         """Fit a model whose vectors are safe in the shared folder."""
         by_index = self.fit_indexed(settings).vectors.withColumnRenamed("id", "idx")
-        return FactorModel(checkpointed(self.ids.drop("stand_ins").join(by_index, ["kind", "idx"])), settings)
+        vectors = checkpointed(by_index.join(self.ids.drop("stand_ins"), ["kind", "idx"]))
+        return FactorModel(vectors, settings, self.n_ids)
 
     def indexed(self, pairs: DataFrame) -> DataFrame:
         """The rows whose user and business occur in training, with their indexes in place of their ids."""
@@ -117,12 +126,12 @@ class TrainingSet:
             side.select(F.lit(kind).alias("kind"), "id", F.col("features").alias("factors"))
             for kind, side in zip(KINDS, (fitted.userFactors, fitted.itemFactors), strict=True)
         )
-        model = FactorModel(users.union(businesses), settings)
+        model = FactorModel(users.union(businesses), settings, self.n_ids)
         if self.has_hot_ids:
             # A hot id has only its first stand-in's vector so far. One exact iteration brings in all its ratings.
             for kind in reversed(KINDS):
                 solved = checkpointed(solve_vectors(self.indexed_ratings, model, kind).drop("n_ratings"))
-                model = FactorModel(model.vectors.where(F.col("kind") != kind).union(solved), settings)
+                model = replace(model, vectors=model.vectors.where(F.col("kind") != kind).union(solved))
         return model
 
 

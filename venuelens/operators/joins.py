@@ -24,6 +24,6 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
+def broadcast_if_small(narrow_rows: DataFrame, n_rows: float) -> DataFrame:
     """Broadcast a table of a few short columns if its counted size allows; otherwise leave it to a shuffle join."""
     return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROWS else narrow_rows
