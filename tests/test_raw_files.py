@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows, settings, write_table
 from venuelens.plans.checkins import normalise_checkins
-from venuelens.plans.exports import flatten_json_to_csv
+from venuelens.plans.exports import export_csv, flatten_json_to_csv
 from venuelens.plans.loads import RejectedRecordError, load_table
 from venuelens.plans.maps import load_map_points
 from venuelens.sources import deliveries
@@ -43,6 +43,15 @@ def test_json_files_become_csv_with_the_superset_of_their_keys(spark, tmp_path):
     assert rows(out.read("json_quarantine")) == [(3, "shop", lines[3])]
 
 
+def test_regular_json_is_exported_by_its_inferred_schema(spark, tmp_path):
+    (tmp_path / "tips.json").write_text('{"votes": {"so cool": 1}}\n{"text": "a,\\nb", "tags": [1]}\n')
+    export_csv(spark, str(tmp_path / "tips.json"), str(tmp_path / "tips_csv"))
+    assert csv_records(tmp_path, "tips_csv") == [
+        {"tags": "", "text": "", "votes_socool": "1"},
+        {"tags": "[1]", "text": "a, b", "votes_socool": ""},
+    ]
+
+
 def test_records_are_rejoined_across_line_breaks_and_file_splits(spark, tmp_path):
     draw = random.Random(5)
     fields = ["plain", "", '""', '"a,b"', '"one\ntwo"', '"\n\n"', '"q""\n""q"', '",\n,"', '5" nail']

@@ -6,9 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import frame, rows, settings
 from venuelens.session import concurrently, shared_folder
-from venuelens.sources.tables import APPENDED, Database
+from venuelens.sources.tables import APPENDED, FULL, Database, changed_by
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -29,6 +29,14 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, tmp_p
     assert rows(database.read("numbers")) == [(10,), (11,)]
 
 
+def test_changed_rows_replace_those_with_their_key(spark, tmp_path):
+    table = Database(spark, tmp_path).table("names")
+    for kind, records in (FULL, [(1, "a"), (2, "a")]), (changed_by("id"), [(2, "c"), (3, "c")]), (changed_by("id"), []):
+        table.write(frame(spark, "id int, name string", records), kind)
+    table.write(frame(spark, "id int, name string", [(3, "b")]), changed_by("id"))
+    assert rows(table.read()) == [(1, "a"), (2, "c"), (3, "b")]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table reviews"):
         Database(spark, tmp_path).read("reviews")

@@ -108,7 +108,7 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: object)
     elif default is CATCH_UP:
         command.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that have arrived")
         command.add_argument("--interval", help="such as '1 minute', to keep running; default: catch up and stop")
-        _add_parameter(command, "merge_every", CATCH_UP.merge_every)
+        _add_parameter(command, "compact_every", CATCH_UP.compact_every)
     elif isinstance(default, tuning.Grid):
         for field, values in default._asdict().items():
             _add_parameter(command, field, values)

@@ -16,7 +16,7 @@ from venuelens.operators.json_records import parse_lines
 from venuelens.session import checkpointed, concurrently
 from venuelens.sources.exports import read_exports
 from venuelens.sources.literals import literal_rows
-from venuelens.sources.tables import Database, Table
+from venuelens.sources.tables import Database, Table, read_path
 
 # As many columns as Spark's CSV reader accepts by default. More means that keys are being used as data.
 MAX_CSV_COLUMNS = 20_480
@@ -110,6 +110,11 @@ def export_businesses_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def export_csv(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Export any Parquet table, or JSON lines that fit one schema, as flat header CSV with one line per record."""
+    return Table(spark, output_path, "csv").write(as_csv_cells(read_path(spark, input_path)))
+
+
 def _headers(columns: Sequence[Row]) -> dict[str, dict[str, str]]:
     """For each dataset, the header of each path. Colliding columns stay separate: later ones end in _2, _3, ..."""
     natural = {(column.dataset, column.column_name.lower()) for column in columns}

@@ -1,9 +1,9 @@
 """Tables as folders that are only ever added to.
 
 Every write goes to a new numbered sub-folder, a *part*, which counts once Spark has put its ``_SUCCESS`` file there.
-A table is its last full part plus the parts appended since. So readers never see half a write, a stopped job leaves
-the old table intact, a job may read the table that it replaces, and nothing is renamed or deleted, which suits object
-stores as well as HDFS.
+A table is its last full part with the rows appended or changed since. So readers never see half a write, a stopped job
+leaves the old table intact, a job may read the table that it replaces, and nothing is renamed or deleted, which suits
+object stores as well as HDFS.
 """
 
 import uuid
@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from venuelens.operators.ranking import newest
 from venuelens.schemas import SCHEMAS, schema_problems
 from venuelens.session import configure, fresh_folder
 from venuelens.sources import files
 
-FULL, APPENDED, PENDING = "full", "appended", "pending"
+FULL, APPENDED = "full", "appended"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, and padding is part of a field. On reading, every
 # file's header must name the columns that are asked for.
@@ -30,12 +32,21 @@ CSV_OPTIONS = {
 }
 
 
+def changed_by(*keys: str) -> str:
+    """The kind of a part whose rows replace the earlier ones that are equal in these non-null columns."""
+    return "-".join(["changed", *keys])
+
+
 class Part(NamedTuple):
     number: int
     kind: str
     label: str
     folder: str
 
+    @property
+    def keys(self) -> list[str]:
+        return self.kind.split("-")[1:]
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
@@ -63,10 +74,15 @@ class Table:
         return bool(self.parts())
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        parts = [part for part in self.live_parts() if part.kind != PENDING]
+        parts = self.live_parts()
         if not parts:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.read_parts(parts, schema)
+        rows = self.read_parts([part for part in parts if not part.keys], schema)
+        if changes := [part for part in parts if part.keys]:
+            keys, versions = changes[0].keys, self.read_parts(changes, schema)
+            latest = newest(versions.withColumn("_file", F.col("_metadata.file_path")), keys, ["_file"])
+            return latest.drop("_file").unionByName(rows.join(versions, keys, "left_anti"))
+        return rows
 
     def read_parts(self, parts: Sequence[Part], schema: StructType | str | None = None) -> DataFrame:
         folders = [files.literal(part.folder) for part in parts]
@@ -147,9 +163,10 @@ class Database:
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """A table by its path: header CSV, all text, if the name ends in 'csv', and Parquet otherwise."""
-    table = Table(spark, path, "csv" if path.rstrip("/").endswith("csv") else "parquet")
+    """A table by its path, whose ending tells the format: header 'csv', all text; 'json' lines; or else Parquet."""
+    file_format = next((ending for ending in ("csv", "json") if path.rstrip("/").endswith(ending)), "parquet")
+    table = Table(spark, path, file_format)
     if table.exists():
         return table.read()
     # CSV written here has one line per record. CSV from elsewhere may have line breaks inside quotes.
-    return spark.read.load(files.literal(path), table.file_format, multiLine=True, **table.options)
+    return spark.read.load(files.literal(path), file_format, multiLine=file_format == "csv", **table.options)

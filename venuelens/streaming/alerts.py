@@ -42,14 +42,14 @@ def latest_alert_stream(
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     schema = "user_id string, ping_id bigint, ts timestamp_ntz, fav_idx int, message string"
-    current = MergingSink(out, "latest_alerts", schema, ["user_id"], _latest_per_user, pace.merge_every)
+    current = MergingSink(out, "latest_alerts", schema, ["user_id"], _latest_per_user, pace.compact_every)
     users = data.read("users")
 
     def handle(pings: DataFrame, batch_no: int) -> None:
-        current.add(_latest_per_user(favourite_alerts(pings, users)), batch_no)
+        current.merge(_latest_per_user(favourite_alerts(pings, users)), batch_no)
 
     run_stream(table_stream(data, "pings", pace).drop("received_at"), handle, out, "latest_alerts", pace)
-    return current.merged()
+    return current.read()
 
 
 def recommendation_alerts_stream(

@@ -27,12 +27,12 @@ class Pace(NamedTuple):
 
     By default it handles all that have arrived in one batch, and stops. With an ``interval`` such as '1 minute' it runs
     until it is stopped. Files are taken in the order in which they were written. Tables with one row per key are
-    brought up to date every ``merge_every`` batches, and at the end.
+    rewritten in one piece every ``compact_every`` batches.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    merge_every: int = 10
+    compact_every: int = 50
 
     @property
     def options(self) -> dict[str, str | int]:

@@ -75,15 +75,15 @@ def json_columns_stream(
     def combine(sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("dataset", "path").agg(*[total(name).alias(name) for name, total in totals.items()])
 
-    known = MergingSink(out, "known_columns", schema, ["dataset", "path"], combine, pace.merge_every)
+    known = MergingSink(out, "known_columns", schema, ["dataset", "path"], combine, pace.compact_every)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         paths = with_leaves(lines, with_text=False).withColumn("path", F.explode("leaves.path"))
         sightings = paths.select("dataset", "path", F.lit(1), "line_id", "exported_at", "exported_at")
-        known.add(combine(sightings.toDF(*known.columns)), batch_no)
+        known.merge(combine(sightings.toDF(*known.columns)), batch_no)
 
     run_export_stream(data, handle, out, "known_columns", pace)
-    return known.merged()
+    return known.read()
 
 
 def _ingest(
@@ -98,16 +98,16 @@ def _ingest(
 ) -> DataFrame:
     """Merge the rows made of each batch's winning lines into a table, and quarantine the lines that are no updates."""
     latest = partial(newest, keys=keys, version=VERSION)
-    table = MergingSink(out, name, f"{schema}, {_VERSION}", keys, latest, pace.merge_every)
+    table = MergingSink(out, name, f"{schema}, {_VERSION}", keys, latest, pace.compact_every)
     quarantine = AppendingSink(out, f"{name}_quarantine", f"{_VERSION}, problem string, line string")
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         with cached(check_lines(lines, export)) as checked:
             concurrently(
                 data.spark,
-                partial(table.add, to_rows(latest_versions(checked, export)), batch_no),
+                partial(table.merge, to_rows(latest_versions(checked, export)), batch_no),
                 partial(quarantine.append, problem_lines(checked), batch_no),
             )
 
     run_export_stream(data, handle, out, name, pace)
-    return table.merged()
+    return table.read()

@@ -37,7 +37,7 @@ def ping_density_stream(
     cell = ["hour_start", "cell_x", "cell_y"]
     schema = "hour_start timestamp_ntz, cell_x bigint, cell_y bigint, n_pings bigint, n_users bigint"
     add_up = partial(_sums, keys=cell, columns=["n_pings", "n_users"])
-    density = MergingSink(out, "ping_density", schema, cell, add_up, pace.merge_every)
+    density = MergingSink(out, "ping_density", schema, cell, add_up, pace.compact_every)
     marks = (
         table_stream(data, "pings", pace)
         .where(on_map() & ~came_too_late())
@@ -55,10 +55,10 @@ def ping_density_stream(
             # The counts were written before a stop, but the batch must still be read for its state to be saved.
             new_marks.write.format("noop").mode("append").save()
         else:
-            density.add(add_up(new_marks), batch_no)
+            density.merge(add_up(new_marks), batch_no)
 
     run_stream(first_sightings(marks, "received", DENSITY_MEMORY), handle, out, "ping_density", pace)
-    return density.merged()
+    return density.read()
 
 
 def score_error_stream(
@@ -73,7 +73,7 @@ def score_error_stream(
     log = AppendingSink(out, "rating_errors", "load_date date, review_id string, error double")
     schema = "load_date date, n_ratings bigint, n_matched bigint, squared_error double"
     add_up = partial(_sums, keys=["load_date"], columns=["n_ratings", "n_matched", "squared_error"])
-    days = MergingSink(out, "daily_score_errors", schema, ["load_date"], add_up, pace.merge_every)
+    days = MergingSink(out, "daily_score_errors", schema, ["load_date"], add_up, pace.compact_every)
     ratings = (
         table_stream(data, "reviews", pace)
         .where(F.col("stars").isNotNull())
@@ -84,10 +84,10 @@ def score_error_stream(
         matched = log.unseen(batch, ["load_date", "review_id"]).join(scores, ["user_id", "business_id"], "left")
         new = log.append(matched.withColumn("error", (F.col("score") - F.col("stars")).cast("double")), batch_no)
         sums = new.groupBy("load_date").agg(F.count("*"), F.count("error"), F.sum(F.col("error") * F.col("error")))
-        days.add(sums.toDF(*days.columns), batch_no)
+        days.merge(sums.toDF(*days.columns), batch_no)
 
     run_stream(ratings, handle, out, "daily_score_errors", pace)
-    return days.merged().withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_matched"))).drop("squared_error")
+    return days.read().withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_matched"))).drop("squared_error")
 
 
 def request_outcomes_stream(

@@ -1,6 +1,8 @@
 """Tables that take each micro-batch exactly once.
 
-Every part is labelled with its batch number, so a batch that comes again after a restart is recognised.
+Every part is labelled with its batch number, so a batch that comes again after a restart is recognised. A table is its
+stream's memory as well, so no streaming state grows with it. Where the first key column rises as events arrive, a batch
+reads only the few row groups within its own range of that column.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelens.operators.joins import join_null_safe
 from venuelens.session import checkpointed
 from venuelens.sources.literals import literal_rows
-from venuelens.sources.tables import APPENDED, FULL, PENDING, Database, Part
+from venuelens.sources.tables import APPENDED, FULL, Database, Part, changed_by
 
 
 class Sink:
@@ -32,6 +33,11 @@ class Sink:
             return self.table.read_parts([part], self.schema)
         return self.table.write(rows.select(*self.columns), kind, f"batch{batch_no}")
 
+    def _stored_in_range_of(self, batch: DataFrame, column: str) -> DataFrame:
+        low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        data_type = batch.schema[column].dataType
+        return self.read().where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+
 
 class ReplacingSink(Sink):
     def replace(self, rows: DataFrame, batch_no: int) -> None:
@@ -44,16 +50,11 @@ class AppendingSink(Sink):
         return self._write_once(rows, APPENDED, batch_no)
 
     def unseen(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The distinct rows whose key the table does not have yet, however long ago a copy arrived.
-
-        The table itself is the memory, so no streaming state grows. The first key column should rise as events arrive:
-        then only the few row groups within the batch's range of it are read.
-        """
+        """The distinct rows whose key the table does not have yet, however long ago a copy arrived."""
         if not self.table.exists():
             return events.distinct()
         events = checkpointed(events.distinct())
-        low, high = events.agg(F.min(key[0]), F.max(key[0])).first()
-        return events.join(self.read().where(F.col(key[0]).between(low, high)), list(key), "left_anti")
+        return events.join(self._stored_in_range_of(events, key[0]), list(key), "left_anti")
 
     def append_new(self, rows: DataFrame, batch_no: int, key: Sequence[str]) -> DataFrame:
         return self.append(self.unseen(rows.select(*self.columns), key), batch_no)
@@ -62,8 +63,8 @@ class AppendingSink(Sink):
 class MergingSink(Sink):
     """A table with one row per key. ``combine`` reduces any rows to one per key, whatever their order or grouping.
 
-    Rewriting a large table for each small batch would cost far more than the batch. So batches wait as pending parts,
-    which readers do not see, and are merged in together: every ``merge_every`` batches and when the stream stops.
+    A batch writes only the rows of the keys that it touches. The whole table is rewritten every ``compact_every``
+    batches, to keep it quick to read.
     """
 
     def __init__(
@@ -71,27 +72,19 @@ class MergingSink(Sink):
         database: Database,
         name: str,
         schema: str,
-        keys: Sequence[str],
+        keys: list[str],
         combine: Callable[[DataFrame], DataFrame],
-        merge_every: int,
+        compact_every: int,
     ):
         super().__init__(database, name, schema)
-        self.keys, self.combine, self.merge_every = keys, combine, merge_every
-
-    def add(self, combined_rows: DataFrame, batch_no: int) -> None:
-        self._write_once(combined_rows, PENDING if self.table.exists() else FULL, batch_no)
-        if len(self._pending()) >= self.merge_every:
-            self.merged()
-
-    def merged(self) -> DataFrame:
-        """Merge in whatever is pending, and return the table. Rows of untouched keys are only copied."""
-        if pending := self._pending():
-            stored, changes = self.read(), self.table.read_parts(pending, self.schema)
-            touched, untouched = (
-                join_null_safe(stored, changes.select(*self.keys), self.keys, how) for how in ("left_semi", "left_anti")
-            )
-            self.table.write(untouched.unionByName(self.combine(touched.union(changes))))
-        return self.read()
-
-    def _pending(self) -> list[Part]:
-        return [part for part in self.table.live_parts() if part.kind == PENDING]
+        self.keys, self.combine, self.compact_every = keys, combine, compact_every
+
+    def merge(self, combined_rows: DataFrame, batch_no: int) -> None:
+        if not self.table.exists():
+            self._write_once(combined_rows, FULL, batch_no)
+            return
+        batch = checkpointed(combined_rows.select(*self.columns))
+        touched = self._stored_in_range_of(batch, self.keys[0]).join(batch, self.keys, "left_semi")
+        self._write_once(self.combine(batch.unionByName(touched)), changed_by(*self.keys), batch_no)
+        if len(self.table.live_parts()) > self.compact_every:
+            self.table.write(self.read())
