@@ -95,6 +95,12 @@ class TrainingSet:
         indexes = [F.col(f"{kind}_idx").alias(f"{kind}_id") for kind in KINDS]
         self.indexed_ratings = checkpointed(encoded.select(*indexes, *stand_ins, "stars"))
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits to run side by side. Each holds a copy of the ratings, so only enough to keep cores busy."""
+        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
+        return min(8, math.ceil(4 * cores / block_count(self.n_ratings)))
+
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         """Fit a model whose vectors are safe in the shared folder."""
         by_index = self.fit_indexed(settings).vectors.withColumnRenamed("id", "idx")

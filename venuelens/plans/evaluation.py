@@ -79,7 +79,8 @@ def training_curve(
         objective = F.count("*") * error * error + model.penalty().scalar()
         return iterations, *model.predict(training.ratings).agg(F.count("*"), error, objective).first()
 
-    points = concurrently(spark, *[partial(measure, count) for count in iteration_counts])
+    runs = [partial(measure, count) for count in iteration_counts]
+    points = concurrently(spark, *runs, threads=training.fits_at_once)
     return literal_rows(spark, points, "iterations int, n_ratings bigint, train_rmse double, objective double")
 
 
