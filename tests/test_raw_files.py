@@ -1,6 +1,7 @@
 """Jobs that start from raw JSON and CSV files. The records, broken ones included, are made up for the tests."""
 
 import csv
+import json
 import random
 
 import pytest
@@ -43,6 +44,14 @@ def test_json_files_become_csv_with_the_superset_of_their_keys(spark, tmp_path):
     assert rows(out.read("json_quarantine")) == [(3, "shop", lines[3])]
 
 
+def test_any_key_can_become_a_column(spark, tmp_path):
+    keys = {"": "_", "a\nb": "a_b_2", "a_b": "a_b", "t`ick": "t`ick", 'q",': 'q",', "É": "É", "é": "é_2", "*": "*"}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/odd name.json").write_text(json.dumps(keys))
+    flatten_json_to_csv(spark, tmp_path / "in", tmp_path)
+    assert csv_records(tmp_path, "odd%20name_csv") == [{header: header for header in keys.values()}]
+
+
 def test_regular_json_is_exported_by_its_inferred_schema(spark, tmp_path):
     (tmp_path / "tips.json").write_text('{"votes": {"so cool": 1}}\n{"text": "a,\\nb", "tags": [1]}\n')
     export_csv(spark, str(tmp_path / "tips.json"), str(tmp_path / "tips_csv"))

@@ -37,6 +37,12 @@ def test_changed_rows_replace_those_with_their_key(spark, tmp_path):
     assert rows(table.read()) == [(1, "a"), (2, "c"), (3, "b")]
 
 
+def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
+    database = Database(spark, tmp_path)
+    database.write("nothing", spark.range(0).selectExpr("'a' as folder", "id"), partition_by=["folder"])
+    assert database.read("nothing").columns == ["folder", "id"]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table reviews"):
         Database(spark, tmp_path).read("reviews")

@@ -1,6 +1,7 @@
 """Strict parsing of numbers written as text, rounding and error measures. Invalid text gives null, never an error."""
 
 from decimal import Decimal
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def rmse(observed: Column, predicted: Column) -> Column:
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two float array columns, in double precision.
 
-    It is spelled out term by term because Spark generates code for that, but interprets array lambdas.
+    It is spelled out term by term because Spark generates code for that, but interprets array lambdas. Brackets keep
+    the expression shallow.
     """
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
+    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(length))
+    return F.expr(" + ".join(f"({' + '.join(some)})" for some in batched(terms, 10)))
 
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:

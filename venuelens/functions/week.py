@@ -6,12 +6,19 @@ Weeks stay arrays through joins and shuffles, and become hourly rows only at the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from venuelens.functions.maps import values_at
+
 WEEK_HOURS = 168
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 GRID_COLUMNS = [f"checkin_info_{hour}_{day}" for day in range(7) for hour in range(24)]
 GRID_KEYS = [f"{hour}-{day}" for day in range(7) for hour in range(24)]
 
 
+def week_from_cells(cells: Column) -> Column:
+    """A week from a sparse map with keys 'H-D'. Missing cells are 0 and other keys are ignored."""
+    return F.transform(values_at(cells, GRID_KEYS), lambda count: F.coalesce(count, F.lit(0)))
+
+
 def shift_week(week: Column | str, hours: Column | str) -> Column:
     """Move every count ``hours`` later (or earlier, if negative); Saturday night wraps to Sunday morning."""
     return F.slice(F.concat(week, week), WEEK_HOURS + 1 - F.pmod(hours, F.lit(WEEK_HOURS)), WEEK_HOURS)

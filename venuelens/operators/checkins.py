@@ -2,12 +2,12 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.maps import values_at
 from venuelens.functions.week import GRID_KEYS, day_of, hour_of, shift_week
 from venuelens.operators.columns import drop_matching
+from venuelens.session import task_count
 
 # A state needs more businesses than this to get hourly check-ins.
 SMALL_STATE_SIZE = 100
@@ -27,11 +27,6 @@ def grid_weeks(grids: DataFrame) -> DataFrame:
     return grids.selectExpr("business_id", f"array({cells}) as week").dropDuplicates(["business_id"])
 
 
-def week_from_cells(cells: str) -> Column:
-    """A week from a sparse map column with keys 'H-D'. Missing cells are 0 and other keys are ignored."""
-    return F.transform(values_at(F.col(cells), GRID_KEYS), lambda count: F.coalesce(count, F.lit(0)))
-
-
 def state_sizes(businesses: DataFrame) -> DataFrame:
     return businesses.groupBy("state").agg(F.count("*").alias("n_businesses"))
 
@@ -65,6 +60,11 @@ def hourly_rows(weeks: DataFrame) -> DataFrame:
     )
 
 
+def dealt_out(weeks: DataFrame, key: str = "business_id") -> DataFrame:
+    """Share weeks among all tasks before they multiply. Adaptive execution would size tasks by the weeks alone."""
+    return weeks.repartition(task_count(weeks.sparkSession), key)
+
+
 def weeks_from_hours(hours: DataFrame) -> DataFrame:
     """The reverse of ``hourly_rows``, for a table that has all 168 rows of each business."""
     cells = F.sort_array(F.collect_list(F.struct("day", "hour", "checkin")))

@@ -27,6 +27,9 @@ SEED = 5
 # ALS holds all ratings of one id in one task. An id with more than this many is fitted as several stand-ins.
 MAX_RATINGS_PER_VECTOR = 1_000_000
 
+# Tasks carry the lineage since the last checkpoint. Spark's default of ten iterations can overflow an executor's stack.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 _RATINGS_PER_BLOCK = 20_000_000
 _FACTORS_PER_NARROW_ROW = 20
 
@@ -127,6 +130,7 @@ class TrainingSet:
             ratingCol="stars",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
         ).fit(self.indexed_ratings)
         users, businesses = (
             side.select(F.lit(kind).alias("kind"), "id", F.col("features").alias("factors"))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import row_id
-from venuelens.operators.checkins import hourly_rows
+from venuelens.operators.checkins import dealt_out, hourly_rows
 from venuelens.operators.joins import lookup
 from venuelens.operators.ranking import top_k
-from venuelens.session import task_count
 
 LIST_LENGTH = 20
 
@@ -59,7 +58,7 @@ def recommendation_checkin_rows(recommendations: DataFrame, weeks: DataFrame) ->
     The rows are shuffled and sorted while they are still one per recommendation, and multiply only on their way out.
     """
     joined = lookup(recommendations, weeks.select("business_id", "week"), "business_id")
-    by_user = joined.repartition(task_count(joined.sparkSession), "user_id").sortWithinPartitions("user_id")
+    by_user = dealt_out(joined, "user_id").sortWithinPartitions("user_id")
     hours = hourly_rows(by_user.select(*recommendations.columns, "week"))
     return hours.withColumn("uid", F.concat_ws("-", "uid", "day", "hour"))
 

@@ -1,5 +1,6 @@
 """From nested JSON exports to flat columns and CSV."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
@@ -119,9 +120,10 @@ def _headers(columns: Sequence[Row]) -> dict[str, dict[str, str]]:
     """For each dataset, the header of each path. Colliding columns stay separate: later ones end in _2, _3, ..."""
     natural = {(column.dataset, column.column_name.lower()) for column in columns}
     headers, taken = {}, set()
-    for dataset, path, name, *_ in columns:
+    for dataset, path, wanted, *_ in columns:
+        name = re.sub(r"[\r\n]", "_", wanted) or "_"
         header, copy = name, 1
-        while (dataset, header.lower()) in taken or (copy > 1 and (dataset, header.lower()) in natural):
+        while (dataset, header.lower()) in taken or (header != wanted and (dataset, header.lower()) in natural):
             copy += 1
             header = f"{name}_{copy}"
         taken.add((dataset, header.lower()))

@@ -31,8 +31,15 @@ def read_deliveries(spark: SparkSession, folder: str, datasets: Sequence[str]) -
 def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The same from a file, a folder of files or a written CSV table, all of one dataset whatever they are called."""
     written = Table(spark, path, "csv").live_parts()
-    lines = text_lines(spark, written[-1].folder if written else path, CSV_FILES)
-    return _as_deliveries(lines.withColumn("dataset", F.lit(dataset)))
+    lines = text_lines(spark, written[-1].folder if written else path, CSV_FILES).withColumn("dataset", F.lit(dataset))
+    return _as_written(lines) if written else _as_deliveries(lines)
+
+
+def _as_written(raw_lines: DataFrame) -> DataFrame:
+    """A CSV table written here needs no preparation: it has one header, one line per record, and no order."""
+    (header,) = raw_lines.select("line").first() or ("",)
+    records = raw_lines.where(F.col("line") != header).withColumn("header", F.lit(header))
+    return records.select(F.monotonically_increasing_id().alias("line_id"), "dataset", "file_name", "header", "line")
 
 
 def _as_deliveries(raw_lines: DataFrame) -> DataFrame:

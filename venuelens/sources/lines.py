@@ -36,7 +36,8 @@ def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """Add ``line_id``, which counts through the files in name order and through each file from the top.
 
     Files are read in splits by many tasks, and the lines are not shuffled: each split's first number follows from the
-    sizes of the splits before it. The lines are landed once, so that both steps see the same splits.
+    sizes of the splits before it, in a window over one row per split. The lines are landed once, so that both steps see
+    the same splits.
     """
     landed = Database(lines.sparkSession).write("lines", lines.withColumn("_read_no", F.monotonically_increasing_id()))
     split = ["file_name", "split_start"]

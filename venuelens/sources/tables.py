@@ -98,7 +98,12 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*partition_by).save(part.folder, self.file_format, **self.options, **options)
         written = self.read_parts([part], rows.schema)
-        return written.select(*rows.columns) if partition_by else written
+        if not partition_by:
+            return written
+        if not files.matching(self.spark, f"{files.literal(part.folder)}/*=*"):
+            # Without rows, a partitioned write leaves no file that records the columns.
+            return self.write(rows.limit(0), kind, label)
+        return written.select(*rows.columns)
 
 
 class Database:

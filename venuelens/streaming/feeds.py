@@ -46,6 +46,8 @@ CATCH_UP = Pace()
 
 def table_stream(data: Database, name: str, pace: Pace) -> DataFrame:
     """The Parquet file or growing folder ``<name>.parquet`` as a stream with its declared schema."""
+    if not files.exists(data.spark, data.plain_path(name)):
+        raise FileNotFoundError(f"there is no {data.plain_path(name)} to follow")
     # A file source insists on a folder unless its path is a pattern.
     pattern = f"{files.literal(data.path)}/{{{name}.parquet}}"
     return data.spark.readStream.schema(SCHEMAS[name]).options(**pace.options).parquet(pattern)

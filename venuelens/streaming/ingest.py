@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators.checkins import hourly_rows, large_states, local_weeks, week_from_cells
+from venuelens.operators.checkins import dealt_out, hourly_rows, large_states, local_weeks
 from venuelens.operators.json_leaves import with_leaves
 from venuelens.operators.json_records import (
     CHECKINS,
@@ -53,8 +53,7 @@ def ingest_checkins_stream(
     zones = checkpointed(read_zones(data).join(large_states(businesses), "state", "left_semi"))
 
     def to_hours(updates: DataFrame) -> DataFrame:
-        weeks = updates.select("business_id", *VERSION, week_from_cells("checkin_info").alias("week"))
-        return hourly_rows(local_weeks(weeks, businesses, zones))
+        return hourly_rows(dealt_out(local_weeks(updates, businesses, zones)))
 
     schema = "business_id string, day int, hour int, checkin int"
     hours = _ingest(data, out, "ingested_checkins", schema, ["business_id", "day", "hour"], CHECKINS, to_hours, pace)
