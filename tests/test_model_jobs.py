@@ -1,6 +1,7 @@
 """The factor model's jobs: exact against the saved factors, and accurate on held-out ratings."""
 
 import itertools
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -155,6 +156,18 @@ def test_new_users_are_folded_in_without_changing_the_others(spark, medium, tmp_
     assert indexes == [(index,) for index in range(len(users))]
 
 
+def test_a_saved_model_is_used_without_fitting_again(spark, small, tmp_path):
+    (tmp_path / "settings.txt").write_text("best_rank : 3\nbest_iteration : 2\nbest_regularizer : 0.1\n")
+    scoring.fit_rating_factors(spark, small, tmp_path, str(tmp_path / "settings.txt"))
+    with mock.patch.object(TrainingSet, "fit", side_effect=AssertionError):
+        assert not scoring.fold_in_new_users(spark, small, tmp_path).isEmpty()
+        assert scoring.fold_in_new_users(spark, small, tmp_path).isEmpty()
+        rescored = scoring.refresh_stored_scores(spark, small, model_dir=tmp_path).where("rescored").toPandas()
+    users, businesses = saved_factors(spark, tmp_path)
+    assert users.shape[1] == 3
+    assert list(rescored.new_score.astype(float)) == list(dot_products(rescored, users, businesses).round(2))
+
+
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, medium):
     training, test = holdout(medium)
     predicted = evaluation.predict_holdout(spark, medium).toPandas()

@@ -78,10 +78,15 @@ class FactorModel:
 
 
 class TrainingSet:
-    """Ratings with integer ids, prepared once for any number of fits."""
+    """Ratings with integer ids, prepared once for any number of fits.
+
+    In ``indexed_ratings``, ``user_id`` and ``business_id`` are the ids' own indexes. ALS sees ``user`` and
+    ``business``, which are the same except that the ratings of a hot id are dealt out by lot among its stand-ins.
+    """
 
     def __init__(self, ratings: DataFrame, max_ratings_per_vector: int = MAX_RATINGS_PER_VECTOR):
-        self.ratings = checkpointed(ratings.select("review_id", "user_id", "business_id", "stars"))
+        lot = F.xxhash64("review_id").alias("lot")
+        self.ratings = checkpointed(ratings.select("user_id", "business_id", "stars", lot))
         counts = by_kind(self.ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
         counts = counts.withColumn("stand_ins", F.ceil(F.col("n_ratings") / max_ratings_per_vector))
         ids = checkpointed(number_ids(counts, F.col("stand_ins")))
@@ -93,7 +98,7 @@ class TrainingSet:
         encoded, stand_ins = self.ratings, []
         for kind in KINDS:
             encoded = encoded.join(of_kind(self.ids, kind, "idx", "stand_ins"), f"{kind}_id")
-            draw = F.pmod(F.xxhash64(F.lit(kind), "review_id"), F.col(f"{kind}_stand_ins"))
+            draw = F.pmod(F.xxhash64(F.lit(kind), "lot"), F.col(f"{kind}_stand_ins"))
             stand_ins.append((F.col(f"{kind}_idx") + draw).cast("int").alias(kind))
         indexes = [F.col(f"{kind}_idx").alias(f"{kind}_id") for kind in KINDS]
         self.indexed_ratings = checkpointed(encoded.select(*indexes, *stand_ins, "stars"))

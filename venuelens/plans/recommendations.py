@@ -30,9 +30,9 @@ _BUSINESS_STATES = Export(BUSINESSES.dataset, BUSINESSES.ids, lambda record: {"s
 _SCORE_DETAILS = """
 SELECT s.user_id, s.business_id, b.city, b.full_address, b.latitude, b.longitude, b.name AS business_name, b.is_open,
        b.review_count, b.stars, b.state, u.name AS user_name, s.score AS user_pred_rating
-FROM stored_scores s
-JOIN users u ON u.user_id = s.user_id
-JOIN businesses b ON b.business_id = s.business_id
+FROM {stored_scores} s
+JOIN {users} u ON u.user_id = s.user_id
+JOIN {businesses} b ON b.business_id = s.business_id
 """
 
 
@@ -72,9 +72,11 @@ def recommendations_checkin(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def denormalise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all stored scores with business and user details to SQL, as ``score_details`` beside its three inputs."""
-    Database(spark, data_dir).register_views("stored_scores", "businesses", "users")
-    details = spark.sql(_SCORE_DETAILS)
-    details.createOrReplaceTempView("score_details")
+    data = Database(spark, data_dir)
+    inputs = {name: data.read(name) for name in ("stored_scores", "businesses", "users")}
+    details = spark.sql(_SCORE_DETAILS, **inputs)
+    for name, rows in {**inputs, "score_details": details}.items():
+        rows.createOrReplaceTempView(name)
     return details
 
 

@@ -161,11 +161,6 @@ class Database:
         if problems:
             raise ValueError(f"unusable input in {self.path}: " + "; ".join(problems))
 
-    def register_views(self, *names: str) -> None:
-        """Make tables available to ``spark.sql`` under their own names."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """A table by its path, whose ending tells the format: header 'csv', all text; 'json' lines; or else Parquet."""

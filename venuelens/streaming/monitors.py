@@ -11,9 +11,8 @@ from venuelens.functions.json import int_at
 from venuelens.functions.time import as_instant, came_too_late, hour_start
 from venuelens.operators.json_records import REVIEWS, Export, check_lines, usable_lines
 from venuelens.operators.top_lists import DEFAULT_STATE
-from venuelens.plans.scoring import fit_on_all_ratings
+from venuelens.plans.scoring import standing_model
 from venuelens.session import checkpointed
-from venuelens.sources.models import MODEL_TABLE, load_model, save_model
 from venuelens.sources.tables import Database
 from venuelens.streaming.feeds import CATCH_UP, Pace, first_sightings, run_export_stream, run_stream, table_stream
 from venuelens.streaming.sinks import AppendingSink, MergingSink
@@ -129,9 +128,7 @@ def predict_reviews_stream(
     The ``model`` in ``out_dir`` is used, so a resumed stream keeps it; if there is none, one is fitted and saved first.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
-    if not out.has(MODEL_TABLE):
-        save_model(fit_on_all_ratings(data), out)
-    model = load_model(out)
+    model = standing_model(data, out)
     schema = "line_id bigint, user_id string, business_id string, stars int, known boolean, prediction double"
     predictions = AppendingSink(out, "review_predictions", schema)
 
