@@ -117,7 +117,7 @@ def _reviews(draw: random.Random) -> list[dict]:
             "stars": _mostly(draw, draw.randint(1, 5), [None, 0, 7], 0.1),
             "review_date": _mostly(draw, f"202{draw.randint(3, 4)}-01-15", [None, "", "2024-02-30", "2024-1-5"]),
             "votes_cool": draw.choice([None, 1]),
-            "loaded_at": START - timedelta(days=draw.choice([1, 2, 300]), hours=draw.randint(0, 24)),
+            "loaded_at": START - timedelta(days=_mostly(draw, 1, [300], 0.05), hours=draw.randint(0, 48)),
         }
         for number in range(900)
     ]
@@ -146,7 +146,8 @@ def _json_record(draw: random.Random, dataset: str) -> dict:
         return {key: _mostly(draw, values[key], ODD_JSON_VALUES, 0.1) for key in values if draw.random() > 0.03}
 
     if dataset == "review":
-        ids = {"review_id": f"r{draw.randint(880, 920)}", "user_id": _user_id(draw), "business_id": _business_id(draw)}
+        user = _mostly(draw, _user_id(draw), ["newcomer", "Newcomer"], 0.3)
+        ids = {"review_id": f"r{draw.randint(880, 920)}", "user_id": user, "business_id": _business_id(draw)}
         return spoiled(**ids, stars=draw.randint(1, 5), date="2024-06-01", votes=spoiled(cool=1, funny=2, useful=3))
     if dataset == "user":
         return spoiled(user_id=_user_id(draw), name=draw.choice(ODD_TEXTS), member_since="2020-01\n")

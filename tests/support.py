@@ -61,6 +61,7 @@ def run_sql(folder, sql: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(frame: DataFrame, folder, sql: str) -> None:
     columns, expected = run_sql(folder, sql)
     assert frame.columns == columns
+    assert expected, "the input gives this statement nothing to find"
     assert_same_rows(rows(frame), expected)
 
 

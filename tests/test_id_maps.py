@@ -37,15 +37,17 @@ def test_results_do_not_depend_on_the_layout_of_the_input(spark, odd, reshuffled
     assert rows(job(spark, odd)) == rows(job(spark, reshuffled))
 
 
-def test_a_later_load_is_numbered_after_the_first_and_only_once(spark, medium, tmp_path):
-    numbered, reviews = ratings.extend_id_maps(spark, medium, tmp_path), read_pandas(medium, "reviews")
+@pytest.mark.parametrize("data", ["medium", "odd"])
+def test_a_later_load_is_numbered_after_the_first_and_only_once(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    numbered, reviews = ratings.extend_id_maps(spark, folder, tmp_path), read_pandas(folder, "reviews")
     for kind, ids in numbered.toPandas().groupby("kind"):
         old_ids = set(reviews[reviews.loaded_at < "2024-01-01"][f"{kind}_id"])
         assert sorted(ids.id) == sorted(set(reviews[f"{kind}_id"]))
         assert sorted(ids.idx) == list(range(len(ids)))
         assert set(ids[ids.load_no == 1].id) == set(ids[ids.idx < len(old_ids)].id) == old_ids != set(ids.id)
 
-    again = ratings.add_load(Database(spark, tmp_path), "growing_id_maps", Database(spark, medium).read("reviews"), 2)
+    again = ratings.add_load(Database(spark, tmp_path), "growing_id_maps", Database(spark, folder).read("reviews"), 2)
     assert rows(again) == rows(numbered)
 
 

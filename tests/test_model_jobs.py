@@ -1,4 +1,7 @@
-"""The factor model's jobs: exact against the saved factors, and accurate on held-out ratings."""
+"""The factor model's jobs: exact against the saved factors, and accurate on held-out ratings.
+
+The stars of the odd tables are random, so accuracy is checked only on the others.
+"""
 
 import itertools
 from unittest import mock
@@ -26,6 +29,23 @@ from venuelens.sources.tables import Database
 PAIR = ["user_id", "business_id"]
 
 
+@pytest.fixture(scope="module", params=["medium", "odd"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def learnable(folder, medium) -> bool:
+    return folder == medium
+
+
+@pytest.fixture(scope="module")
+def model_dir(spark, folder, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("model"))
+    scoring.fit_rating_factors(spark, folder, path)
+    return path
+
+
 def saved_factors(spark, folder) -> tuple[pd.DataFrame, pd.DataFrame]:
     vectors = load_model(Database(spark, folder)).vectors
     return factor_matrix(vectors, "user"), factor_matrix(vectors, "business")
@@ -39,7 +59,8 @@ def assert_users_are_optimal(ratings: pd.DataFrame, users: pd.DataFrame, busines
     for user, own in ratings.groupby("user_id"):
         traits = businesses.loc[own.business_id].to_numpy()
         system = traits.T @ traits + 0.1 * len(own) * np.eye(traits.shape[1])
-        assert users.loc[user].to_numpy() == pytest.approx(np.linalg.solve(system, traits.T @ own.stars), abs=1e-4)
+        optimum = np.linalg.solve(system, traits.T @ own.stars)
+        assert users.loc[user].to_numpy() == pytest.approx(optimum, rel=1e-6, abs=1e-4)
 
 
 def holdout(folder) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -49,18 +70,29 @@ def holdout(folder) -> tuple[pd.DataFrame, pd.DataFrame]:
     return training, test[test.user_id.isin(training.user_id) & test.business_id.isin(training.business_id)]
 
 
-def test_the_saved_model_fits_the_ratings(spark, medium, tmp_path):
-    fitted, ratings = scoring.fit_rating_factors(spark, medium, tmp_path), pandas_ratings(medium)
-    users, businesses = factor_matrix(fitted, "user"), factor_matrix(fitted, "business")
+def share_of_true_neighbours(found: pd.DataFrame, businesses: pd.DataFrame) -> float:
+    assert len(found) == len(found.drop_duplicates(["business_id", "neighbour_id"])) == 10 * len(businesses)
+    assert (found.business_id != found.neighbour_id).all()
+    gaps = businesses.loc[found.business_id].to_numpy() - businesses.loc[found.neighbour_id].to_numpy()
+    np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
+
+    matrix = businesses.to_numpy()
+    tenth = [np.partition(np.linalg.norm(matrix - vector, axis=1), 10)[10] for vector in matrix]
+    return (found.distance <= found.business_id.map(pd.Series(tenth, businesses.index)) + 1e-9).mean()
+
+
+def test_the_saved_model_fits_the_ratings(spark, folder, model_dir, learnable):
+    model, ratings = load_model(Database(spark, model_dir)), pandas_ratings(folder)
+    users, businesses = saved_factors(spark, model_dir)
     counts = [(kind, *count) for kind in ("business", "user") for count in ratings.groupby(f"{kind}_id").size().items()]
-    assert rows(fitted, "kind", "id", "n_ratings") == counts
+    assert rows(model.vectors, "kind", "id", "n_ratings") == counts
     assert_users_are_optimal(ratings, users, businesses)
 
-    reloaded = load_model(Database(spark, tmp_path))
-    predicted = reloaded.predict(ratings_of(Database(spark, medium).read("reviews"))).toPandas()
-    assert reloaded.settings == Settings(12, 20, 0.1) and len(predicted) == len(ratings)
+    predicted = model.predict(ratings_of(Database(spark, folder).read("reviews"))).toPandas()
+    assert model.settings == Settings(12, 20, 0.1) and len(predicted) == len(ratings)
     assert predicted.prediction.to_numpy() == pytest.approx(dot_products(predicted, users, businesses))
-    assert root_mean_square(predicted.prediction - predicted.stars) < 0.5 * ratings.stars.std()
+    if learnable:
+        assert root_mean_square(predicted.prediction - predicted.stars) < 0.5 * ratings.stars.std()
 
 
 def test_hot_ids_are_split_for_fitting_and_keep_all_their_ratings(spark, medium):
@@ -92,22 +124,23 @@ def test_scoring_follows_the_parameter_file_and_a_rerun_replaces_the_table(spark
     assert rows(Database(spark, tmp_path).read("user_pred_ratings")) == [(*row[:2], 0) for row in first] != first
 
 
-def test_stored_scores_are_replaced_only_where_the_model_knows_both_ids(spark, medium):
-    merged, ratings = scoring.refresh_stored_scores(spark, medium), pandas_ratings(medium)
-    assert rows(merged, *PAIR, "old_score") == sorted(read_pandas(medium, "stored_scores").itertuples(index=False))
+def test_stored_scores_are_replaced_only_where_the_model_knows_both_ids(spark, folder, learnable):
+    merged, ratings = scoring.refresh_stored_scores(spark, folder), pandas_ratings(folder)
+    assert rows(merged, *PAIR, "old_score") == sorted(read_pandas(folder, "stored_scores").itertuples(index=False))
     merged = merged.toPandas()
     assert merged.rescored.equals(merged.user_id.isin(ratings.user_id) & merged.business_id.isin(ratings.business_id))
     assert (merged.rescored | (merged.new_score == merged.old_score)).all()
-    matched = merged.merge(ratings)
-    assert root_mean_square(matched.new_score.astype(float) - matched.stars) < 0.55 * ratings.stars.std()
+    if learnable:
+        matched = merged.merge(ratings)
+        assert root_mean_square(matched.new_score.astype(float) - matched.stars) < 0.55 * ratings.stars.std()
 
 
-def test_all_users_get_their_best_businesses_in_each_state(spark, medium, tmp_path):
-    found = scoring.recommend_all_users(spark, medium, tmp_path)
-    users, businesses = saved_factors(spark, tmp_path)
+def test_all_users_get_their_best_businesses_in_each_state(spark, folder, model_dir):
+    found = scoring.recommend_all_users(spark, folder, model_dir=model_dir)
+    users, businesses = saved_factors(spark, model_dir)
     scores = (users @ businesses.T * 100).round().stack().rename_axis(PAIR).reset_index(name="hundredths")
-    scores = scores.merge(read_pandas(medium, "businesses")[["business_id", "state"]].fillna({"state": "(none)"}))
-    scores = scores[scores.user_id.isin(read_pandas(medium, "users").user_id)]
+    scores = scores.merge(read_pandas(folder, "businesses")[["business_id", "state"]].fillna({"state": "(none)"}))
+    scores = scores[scores.user_id.isin(read_pandas(folder, "users").user_id)]
     ranked = scores.sort_values(["hundredths", "business_id"], ascending=[False, True])
     ranked["rn"] = ranked.groupby(["user_id", "state"]).cumcount() + 1
     comparable = found.selectExpr(*PAIR, "int(user_pred_rating * 100)", "coalesce(state, '(none)')", "rn")
@@ -116,11 +149,9 @@ def test_all_users_get_their_best_businesses_in_each_state(spark, medium, tmp_pa
     )
 
 
-@pytest.mark.parametrize("data", ["medium", "odd"])
-def test_unseen_recommendations_are_the_best_open_and_unreviewed_businesses(spark, request, tmp_path, data):
-    folder = request.getfixturevalue(data)
-    found = rows(scoring.recommend_unseen(spark, folder, tmp_path), "user_id", "rn", "business_id")
-    users, businesses = saved_factors(spark, tmp_path)
+def test_unseen_recommendations_are_the_best_open_and_unreviewed_businesses(spark, folder, model_dir):
+    found = rows(scoring.recommend_unseen(spark, folder, model_dir=model_dir), "user_id", "rn", "business_id")
+    users, businesses = saved_factors(spark, model_dir)
     still_open = read_pandas(folder, "businesses").query("is_open == True")
     businesses = businesses[businesses.index.isin(still_open.business_id)]
     reviewed = read_pandas(folder, "reviews").groupby("user_id").business_id.unique()
@@ -132,28 +163,26 @@ def test_unseen_recommendations_are_the_best_open_and_unreviewed_businesses(spar
     assert found == expected
 
 
-def test_nearly_all_true_factor_neighbours_are_found(spark, tables, tmp_path):
-    found = scoring.factor_neighbours(spark, str(tables / "sf0.1"), tmp_path).toPandas()
-    _, businesses = saved_factors(spark, tmp_path)
-    assert len(found) == len(found.drop_duplicates(["business_id", "neighbour_id"])) == 10 * len(businesses)
-    assert (found.business_id != found.neighbour_id).all()
-    gaps = businesses.loc[found.business_id].to_numpy() - businesses.loc[found.neighbour_id].to_numpy()
-    np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
+def test_the_neighbours_in_a_small_catalogue_are_all_true(spark, folder, model_dir):
+    found = scoring.factor_neighbours(spark, folder, model_dir=model_dir).toPandas()
+    assert share_of_true_neighbours(found, saved_factors(spark, model_dir)[1]) == 1
 
-    matrix = businesses.to_numpy()
-    tenth = [np.partition(np.linalg.norm(matrix - vector, axis=1), 10)[10] for vector in matrix]
-    assert (found.distance <= found.business_id.map(pd.Series(tenth, businesses.index)) + 1e-9).mean() > 0.97
+
+def test_the_neighbours_in_a_catalogue_of_several_cells_are_nearly_all_true(spark, tables, tmp_path):
+    found = scoring.factor_neighbours(spark, str(tables / "sf0.1"), tmp_path).toPandas()
+    assert share_of_true_neighbours(found, saved_factors(spark, tmp_path)[1]) > 0.97
 
 
-def test_new_users_are_folded_in_without_changing_the_others(spark, medium, tmp_path):
-    folded, old_ratings = scoring.fold_in_new_users(spark, medium, tmp_path).toPandas(), pandas_ratings(medium)
+def test_new_users_are_folded_in_without_changing_the_others(spark, folder, learnable, tmp_path):
+    folded, old_ratings = scoring.fold_in_new_users(spark, folder, tmp_path).toPandas(), pandas_ratings(folder)
     users, businesses = saved_factors(spark, tmp_path)
     assert len(folded) > 0 and set(users.index) - set(old_ratings.user_id) == set(folded.user_id)
     assert_users_are_optimal(pd.concat([old_ratings, folded]), users, businesses)
     assert folded.fitted.to_numpy() == pytest.approx(dot_products(folded, users, businesses))
-    assert root_mean_square(folded.fitted - folded.stars) < 0.5
     indexes = rows(Database(spark, tmp_path).read("model").where("kind = 'user'"), "idx")
     assert indexes == [(index,) for index in range(len(users))]
+    if learnable:
+        assert root_mean_square(folded.fitted - folded.stars) < 0.5
 
 
 def test_a_saved_model_is_used_without_fitting_again(spark, small, tmp_path):
@@ -168,39 +197,42 @@ def test_a_saved_model_is_used_without_fitting_again(spark, small, tmp_path):
     assert list(rescored.new_score.astype(float)) == list(dot_products(rescored, users, businesses).round(2))
 
 
-def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, medium):
-    training, test = holdout(medium)
-    predicted = evaluation.predict_holdout(spark, medium).toPandas()
+def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, folder, learnable):
+    training, test = holdout(folder)
+    predicted = evaluation.predict_holdout(spark, folder).toPandas()
     assert sorted(predicted.review_id) == sorted(test.review_id)
 
     mean = training.stars.mean()
     by_user, by_business = (test[key].map(training.groupby(key).stars.mean()) for key in PAIR)
     baselines = [root_mean_square(guess - test.stars) for guess in (mean, by_business, by_user + by_business - mean)]
     error = root_mean_square(predicted.prediction - predicted.stars)
-    assert 0.45 < error / baselines[0] < 0.85
-    assert rows(evaluation.compare_recommenders(spark, medium)) == [pytest.approx((len(test), *baselines, error), 1e-4)]
+    assert rows(evaluation.compare_recommenders(spark, folder)) == [pytest.approx((len(test), *baselines, error), 1e-4)]
+    if learnable:
+        assert 0.45 < error / baselines[0] < 0.85
 
 
-def test_the_backtest_reports_each_later_month(spark, medium):
-    ratings = pandas_ratings(medium)
+def test_the_backtest_reports_each_later_month(spark, folder, learnable):
+    ratings = pandas_ratings(folder)
     dates = pd.to_datetime(ratings.review_date, format="%Y-%m-%d", errors="coerce")
     ratings = ratings[dates.dt.strftime("%Y-%m-%d") == ratings.review_date]
     past, later = ratings[ratings.review_date < "2024"], ratings[ratings.review_date >= "2024"]
 
-    report = rows(evaluation.temporal_backtest(spark, medium))
+    report = rows(evaluation.temporal_backtest(spark, folder))
     for row, (month, own) in zip(report, later.groupby(later.review_date.str[:7]), strict=True):
         scored = own[own.user_id.isin(past.user_id) & own.business_id.isin(past.business_id)]
         mean_error = root_mean_square(scored.stars - past.stars.mean())
         assert row[:4] == (month, len(own), len(scored), pytest.approx(mean_error))
-        assert len(scored) < 200 or row[4] < 0.85 * mean_error
+        if learnable and len(scored) >= 200:
+            assert row[4] < 0.85 * mean_error
 
 
-def test_more_iterations_lower_the_objective(spark, medium):
-    curve, ratings = evaluation.training_curve(spark, medium).toPandas(), pandas_ratings(medium)
+def test_more_iterations_lower_the_objective(spark, folder, learnable):
+    curve, ratings = evaluation.training_curve(spark, folder).toPandas(), pandas_ratings(folder)
     assert list(curve.iterations) == [1, 2, 5, 10, 15, 20] and set(curve.n_ratings) == {len(ratings)}
     assert curve.objective.is_monotonic_decreasing
     assert (curve.objective > curve.n_ratings * curve.train_rmse**2).all()
-    assert curve.train_rmse.iloc[-1] < min(curve.train_rmse.iloc[0], 0.5 * ratings.stars.std())
+    if learnable:
+        assert curve.train_rmse.iloc[-1] < min(curve.train_rmse.iloc[0], 0.5 * ratings.stars.std())
 
 
 @pytest.mark.parametrize(

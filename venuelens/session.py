@@ -32,6 +32,8 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_PARTITIONS_PER_CORE = 4
+
 # The least input that is worth a parsing task of its own, and the most that Spark gives to one task of a scan.
 _PARSING_TASK_BYTES = 128 << 10
 _SCAN_TASK_BYTES = 128 << 20
@@ -44,7 +46,11 @@ def build_session(app_name: str = "venuelens", master: str | None = None, settin
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    for key, value in SQL_DEFAULTS.items():
+    """Apply ``SQL_DEFAULTS`` and, on a cluster too large for Spark's 200 shuffle partitions, a number that suits it."""
+    defaults, partitions = dict(SQL_DEFAULTS), _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    if partitions > 200:
+        defaults["spark.sql.shuffle.partitions"] = str(partitions)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
