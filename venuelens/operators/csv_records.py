@@ -1,6 +1,6 @@
 """Validating and typing the records of CSV deliveries."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -95,14 +95,19 @@ def check_records(records: DataFrame, layout: Layout) -> DataFrame:
 
     Only rejected records keep their ``line``.
     """
-    texts = {name: _non_empty(_field(layout.header_names.get(name, name))) for name in layout.columns}
-    misshapen = ~F.array_size("fields").eqNullSafe(F.array_size("names")) | F.col("fields").isNull()
-    named = with_evaluated(_with_fields(records), misshapen=misshapen, **texts)
+    named = with_evaluated(_with_fields(records), misshapen=_misshapen(), **_texts(layout))
     typed = named.withColumns({name: parser(F.col(name)) for name, parser in layout.columns.items()})
-    reason = F.when(F.col("misshapen"), "shape").when(_any_null(layout.ids), "key")
-    judged = typed.withColumn("reason", reason.when(_any_null(layout.numbers), "number"))
-    judged = judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return judged.select(*QUARANTINE_COLUMNS, *layout.columns)
+    bad_value = _bad_value(layout, {name: F.col(name) for name in layout.columns})
+    return _with_reason(typed, F.col("misshapen"), bad_value).select(*QUARANTINE_COLUMNS, *layout.columns)
+
+
+def check_mixed_records(records: DataFrame) -> DataFrame:
+    """The same without the typed columns, for the records of all layouts in one pass."""
+    bad_values = []
+    for layout in LAYOUTS.values():
+        values = {name: layout.columns[name](written) for name, written in _texts(layout).items()}
+        bad_values.append(F.when(F.col("dataset") == layout.dataset, _bad_value(layout, values)))
+    return _with_reason(_with_fields(records), _misshapen(), F.coalesce(*bad_values)).select(*QUARANTINE_COLUMNS)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -152,5 +157,21 @@ def _non_empty(value: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def _any_null(names) -> Column:
-    return reduce(or_, [F.col(name).isNull() for name in names], F.lit(False))
+def _texts(layout: Layout) -> dict[str, Column]:
+    return {name: _non_empty(_field(layout.header_names.get(name, name))) for name in layout.columns}
+
+
+def _misshapen() -> Column:
+    return F.col("fields").isNull() | ~F.array_size("fields").eqNullSafe(F.array_size("names"))
+
+
+def _bad_value(layout: Layout, values: Mapping[str, Column]) -> Column:
+    def any_null(names: Sequence[str]) -> Column:
+        return reduce(or_, [values[name].isNull() for name in names], F.lit(False))
+
+    return F.when(any_null(layout.ids), "key").when(any_null(layout.numbers), "number")
+
+
+def _with_reason(records: DataFrame, misshapen: Column, bad_value: Column) -> DataFrame:
+    checked = records.withColumn("reason", F.when(misshapen, "shape").otherwise(bad_value))
+    return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))

@@ -127,7 +127,7 @@ class TrainingSet:
         blocks = block_count(self.n_ratings)
         fitted = ALS(
             rank=settings.rank,
-            maxIter=settings.iterations,
+            maxIter=settings.iterations - 1 if self.has_hot_ids else settings.iterations,
             regParam=settings.regulariser,
             seed=SEED,
             userCol="user",
@@ -143,7 +143,7 @@ class TrainingSet:
         )
         model = FactorModel(users.union(businesses), settings, self.n_ids)
         if self.has_hot_ids:
-            # A hot id has only its first stand-in's vector so far. One exact iteration brings in all its ratings.
+            # A hot id has only its first stand-in's vector so far. The last iteration brings in all its ratings.
             for kind in reversed(KINDS):
                 solved = checkpointed(solve_vectors(self.indexed_ratings, model, kind).drop("n_ratings"))
                 model = replace(model, vectors=model.vectors.where(F.col("kind") != kind).union(solved))

@@ -4,13 +4,13 @@ Fields are picked by the names in each file's header. A record is rejected if it
 of fields ('shape'), lacks an id ('key'), or has a missing or invalid number ('number').
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.time import utc_now
-from venuelens.operators.csv_records import LAYOUTS, QUARANTINE_COLUMNS, check_records, rejected_records, table_rows
+from venuelens.operators.csv_records import LAYOUTS, check_mixed_records, check_records, rejected_records, table_rows
 from venuelens.operators.merge import upsert
 from venuelens.session import cached, concurrently
 from venuelens.sources.deliveries import read_csv_files, read_deliveries
@@ -74,12 +74,8 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes ``csv_quarantine``, divided by dataset, and the accepted and rejected counts per file as ``csv_file_counts``.
     """
     records = read_deliveries(spark, data_dir, [layout.dataset for layout in LAYOUTS.values()])
-    verdicts = [
-        check_records(records.where(F.col("dataset") == layout.dataset), layout).select(*QUARANTINE_COLUMNS)
-        for layout in LAYOUTS.values()
-    ]
     out = Database(spark, out_dir)
-    with cached(reduce(DataFrame.union, verdicts)) as checked:
+    with cached(check_mixed_records(records)) as checked:
         counts = checked.groupBy("dataset", "file_name").agg(
             F.count_if(F.col("reason").isNull()).alias("n_accepted"), F.count("reason").alias("n_rejected")
         )

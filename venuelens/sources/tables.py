@@ -38,6 +38,8 @@ def changed_by(*keys: str) -> str:
 
 
 class Part(NamedTuple):
+    """One finished write. Its ``label`` says what it came from, so that a restart can recognise it."""
+
     number: int
     kind: str
     label: str
@@ -49,6 +51,8 @@ class Part(NamedTuple):
 
 
 class Table:
+    """A folder of parts in one file format. One job writes to it at a time; any number may read."""
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path

@@ -17,6 +17,8 @@ from venuelens.sources.tables import APPENDED, FULL, Database, Part, changed_by
 
 
 class Sink:
+    """A table with a declared schema, which reads as empty before its first batch."""
+
     def __init__(self, database: Database, name: str, schema: str):
         self.table = database.table(name)
         self.schema = schema
@@ -40,11 +42,15 @@ class Sink:
 
 
 class ReplacingSink(Sink):
+    """A table that each batch writes anew."""
+
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         self._write_once(rows, FULL, batch_no)
 
 
 class AppendingSink(Sink):
+    """A table that each batch adds to."""
+
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add a batch's rows, and return them as they were first written."""
         return self._write_once(rows, APPENDED, batch_no)
