@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from tests.support import pandas_ratings, read_pandas, rows
+from tests.support import frame, pandas_ratings, read_pandas, rows
+from venuelens.operators.ratings import number_new_ids
 from venuelens.plans import ratings
 from venuelens.sources.tables import Database
 
@@ -51,6 +52,12 @@ def test_a_later_load_is_numbered_after_the_first_and_only_once(spark, request,
     assert rows(again) == rows(numbered)
 
 
+def test_new_ids_come_after_the_highest_index_of_a_dictionary_with_gaps(spark):
+    dictionary = frame(spark, "kind string, id string, idx int", [("user", "hot", 0), ("user", "old", 2)])
+    seen = frame(spark, "kind string, id string", [("user", "old"), ("user", "new"), ("business", "old")])
+    assert rows(number_new_ids(dictionary, seen)) == [("business", "old", 0), ("user", "new", 3)]
+
+
 def test_encoded_ratings_decode_to_their_own_ids(spark, odd, tmp_path):
     decoded, columns = ratings.encode_ratings(spark, odd, tmp_path), ["review_id", "user_id", "business_id", "stars"]
     assert rows(decoded, *columns) == sorted(pandas_ratings(odd)[columns].itertuples(index=False))

@@ -72,9 +72,9 @@ def number_ids(ids: DataFrame, width: Column | None = None) -> DataFrame:
 def number_new_ids(dictionary: DataFrame, ids: DataFrame) -> DataFrame:
     """Those of the distinct ``kind, id`` rows that a dictionary lacks, with an ``idx`` that carries on from its own."""
     new_ids = checkpointed(ids.join(dictionary, ["kind", "id"], "left_anti"))
-    size_of_each_kind = F.broadcast(dictionary.groupBy("kind").agg(F.count("*").alias("size")))
-    numbered = number_ids(new_ids).join(size_of_each_kind, "kind", "left")
-    return numbered.withColumn("idx", _index(F.col("idx") + F.zeroifnull("size"))).drop("size")
+    one_row_per_kind = F.broadcast(dictionary.groupBy("kind").agg((F.max("idx").cast("bigint") + 1).alias("first")))
+    numbered = number_ids(new_ids).join(one_row_per_kind, "kind", "left")
+    return numbered.withColumn("idx", _index(F.col("idx") + F.zeroifnull("first"))).drop("first")
 
 
 def encode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

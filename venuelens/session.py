@@ -27,6 +27,9 @@ START_SETTINGS = {
 SQL_DEFAULTS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress well, so split sooner than Spark would.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A JSON key written twice keeps its last value instead of spoiling the line.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # No streaming result waits for the watermark, so batches without data have nothing to do.
