@@ -101,12 +101,13 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Deal out rows that are costly to parse, if their source is too small for its scan to occupy every core.
 
-    A large source is read by many tasks anyway, and is not shuffled.
+    A large source, or one with a file for every core, is read by many tasks anyway, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size // _PARSING_TASK_BYTES)
-    return rows.repartition(tasks, unique_column) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
+    few_tasks = tasks > 1 and size < cores * _SCAN_TASK_BYTES and len(rows._jdf.inputFiles()) < tasks
+    return rows.repartition(tasks, unique_column) if few_tasks else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable, threads: int = 8) -> list:
