@@ -10,10 +10,11 @@ from venuelens.llm import decontamination, queries, queries_sql
 from venuelens.llm.decontamination import drop_contaminated, find_overlaps
 
 ITEMS = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text):
-    return tuple(re.findall(decontamination.WORD, re.sub("[A-Z]", lambda match: match[0].lower(), text or "")))
+    return tuple(re.findall(WORD, re.sub("[A-Z]", lambda match: match[0].lower(), text or "")))
 
 
 def plain_overlaps(docs, items):
@@ -42,6 +43,7 @@ def overlaps(spark, docs, items):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_every_occurrence_is_found_for_items_of_any_length(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "_BLOCK_WORDS", 17)
     draw = random.Random(0)
 
     def babble(n_words):

@@ -20,10 +20,11 @@ from venuelens.llm.rows import keyed_rows, with_copies
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.session import checkpointed
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # A k-gram's mark is its hash with the position in the low bits, so that the least mark says both.
 _POSITION = (1 << 31) - 1
+_BLOCK_WORDS = 1024
 _BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 128
 _SIEVE_WORDS = 1 << 22
@@ -44,27 +45,13 @@ class _Scheme(NamedTuple):
         """How far before its chosen k-gram a run may start."""
         return self.span - self.gram
 
-    def mark(self, position: str) -> str:
-        gram = ", ".join(_elements("words", position, range(self.gram)))
-        return f"((xxhash64({gram}) & {~_POSITION}L) | {position})"
+    def mark(self, hashes: list[str], position: str) -> str:
+        """The mark of the k-gram that starts with the first of these words' hashes."""
+        return f"((xxhash64({', '.join(hashes[: self.gram])}) & {~_POSITION}L) | {position})"
 
     def fingerprint(self, mark: str) -> str:
         return f"(({mark} & {~_POSITION}L) | {self.span})"
 
-    def marks(self) -> str:
-        every = f"transform(sequence(0, size(words) - {self.gram}), i -> {self.mark('i')})"
-        return f"CASE WHEN size(words) >= {self.span} THEN {every} END AS marks{self.span}"
-
-    def chosen(self) -> str:
-        """The marks that some run chooses, each with the words that a window around it may cover."""
-        run = ", ".join(_elements(f"marks{self.span}", "i", range(self.reach + 1)))
-        least = f"transform(sequence(0, size(words) - {self.span}), i -> {f'least({run})' if self.reach else run})"
-        placed = f"transform(array_distinct({least}), m -> struct(m AS mark, int(m & {_POSITION}) AS position))"
-        context = ", ".join(_elements("words", "p.position", range(-self.reach, self.longest)))
-        fields = f"{self.fingerprint('p.mark')} AS fingerprint, p.position - {self.reach} AS origin"
-        described = f"transform({placed}, p -> struct({fields}, array({context}) AS context))"
-        return f"CASE WHEN marks{self.span} IS NULL THEN array() ELSE {described} END"
-
 
 def find_overlaps(
     docs: DataFrame,
@@ -100,9 +87,9 @@ def find_overlaps(
     extended = hits.select("*", F.posexplode_outer("shapes").alias("number", "shape")).selectExpr(
         "doc",
         "first AND zeroifnull(number) = 0 AS first",
-        "origin + shape.skip AS start",
+        "origin + lead - shape.lead AS start",
         "shape.length",
-        "concat_ws(' ', slice(context, shape.skip + 1, shape.length)) AS window",
+        "if(shape.lead <= lead, concat_ws(' ', slice(context, lead - shape.lead + 1, shape.length)), NULL) AS window",
     )
     return _per_document(extended.join(windows, ["window", "length"], "left"))
 
@@ -121,14 +108,18 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
 
 
-def _elements(array: str, position: str, offsets: range) -> list[str]:
-    return [f"get({array}, {position} + {offset})" for offset in offsets]
+def _words_at(position: str, offsets: range) -> list[str]:
+    return [f"get(words, {position} + {offset})" for offset in offsets]
+
+
+def _least(values: list[str]) -> str:
+    return f"least({', '.join(values)}, NULL)"
 
 
 def _windows(benchmark: DataFrame, item_id: str, text: str, window_words: int) -> DataFrame:
     """Each distinct window, its length in words, and the items that have it."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), _words(whole_text(text)).alias("words"))
-    window = f"concat_ws(' ', {', '.join(_elements('words', 'i', range(window_words)))})"
+    window = f"concat_ws(' ', {', '.join(_words_at('i', range(window_words)))})"
     windows = items.where("size(words) > 0").selectExpr(
         "item",
         f"least(size(words), {window_words}) AS length",
@@ -148,14 +139,15 @@ def _schemes(lengths: list[int]) -> list[_Scheme]:
 
 
 def _anchors(windows: DataFrame, schemes: list[_Scheme]) -> DataFrame:
-    """Each benchmark fingerprint, and the few shapes (words of context to skip, length) of the windows around it."""
+    """Each benchmark fingerprint, and the few shapes (words before it, length) of the windows around it."""
 
     def anchored(scheme: _Scheme) -> DataFrame:
         own = windows.where(F.col("length").between(*scheme)).select("length", F.split("window", " ").alias("words"))
-        marks = ", ".join(scheme.mark(str(position)) for position in range(scheme.reach + 1))
-        return own.selectExpr("length", f"array_min(array({marks})) AS mark").selectExpr(
+        hashes = [f"xxhash64({word})" for word in _words_at("0", range(scheme.span))]
+        marks = [scheme.mark(hashes[position:], str(position)) for position in range(scheme.reach + 1)]
+        return own.selectExpr("length", f"{_least(marks)} AS mark").selectExpr(
             f"{scheme.fingerprint('mark')} AS fingerprint",
-            f"struct({scheme.reach} - int(mark & {_POSITION}) AS skip, length) AS shape",
+            f"struct(int(mark & {_POSITION}) AS lead, length) AS shape",
         )
 
     anchors = reduce(DataFrame.union, map(anchored, schemes))
@@ -163,14 +155,40 @@ def _anchors(windows: DataFrame, schemes: list[_Scheme]) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, schemes: list[_Scheme]) -> DataFrame:
-    """A row for each fingerprint of each document, with the words around it from ``origin`` on; one at least."""
+    """A row for each fingerprint of each document, and one at least.
+
+    Its context are the words from ``origin``, the first run that chooses it, and ``lead`` of them precede its k-gram.
+    """
+    longest = schemes[-1].longest
     split = docs.select("doc_id", F.xxhash64("text").alias("hash"), _words("text").alias("words"))
-    marked = split.selectExpr(
-        "struct(doc_id, hash, bigint(size(words)) AS n_words) AS doc", "words", *[scheme.marks() for scheme in schemes]
+    # Spark generates code for rows but interprets array lambdas. So every position is a row, within its block of words.
+    blocks = split.selectExpr("*", f"explode(sequence(0, greatest(size(words) - 1, 0), {_BLOCK_WORDS})) AS block")
+    blocks = blocks.selectExpr(
+        "struct(doc_id, hash, bigint(size(words)) AS n_words) AS doc",
+        "block",
+        f"slice(words, block + 1, {_BLOCK_WORDS + longest}) AS words",
+    )
+    runs = blocks.selectExpr("*", f"explode(sequence(0, least(size(words), {_BLOCK_WORDS - 1}))) AS i")
+
+    # The hashes and marks start one word early, to tell what the run before has chosen.
+    hashes = {f"hash{n}": F.expr(f"xxhash64({word})") for n, word in enumerate(_words_at("i", range(-1, longest)))}
+    marks, choices = {}, []
+    for scheme in schemes:
+        own = {f"mark{scheme.span}_{n}": scheme.mark(list(hashes)[n:], f"(i + {n - 1})") for n in range(scheme.reach + 2)}
+        marks |= {name: F.expr(sql) for name, sql in own.items()}
+        before, chosen = _least(list(own)[:-1]), _least(list(own)[1:])
+        is_new = f"i + {scheme.span} <= size(words) AND (i = 0 OR {chosen} != {before})"
+        choices.append(f"if({is_new}, {scheme.fingerprint(chosen)}, NULL) AS fingerprint, {chosen} AS mark")
+    listed = ", ".join(f"struct({choice})" for choice in choices)
+    chosen = runs.withColumns(hashes).withColumns(marks).selectExpr(*runs.columns, f"posexplode(array({listed}))")
+    return chosen.where("col.fingerprint IS NOT NULL OR block + i + pos = 0").selectExpr(
+        "doc",
+        "block + i + pos = 0 AS first",
+        "col.fingerprint",
+        "block + i AS origin",
+        f"int(col.mark & {_POSITION}) - i AS lead",
+        f"slice(words, i + 1, {schemes[-1].reach + longest}) AS context",
     )
-    chosen = ", ".join(scheme.chosen() for scheme in schemes)
-    rows = marked.selectExpr("doc", f"posexplode_outer(concat({chosen})) AS (number, print)")
-    return rows.selectExpr("doc", "zeroifnull(number) = 0 AS first", "print.*")
 
 
 def _sieve(prints: DataFrame, anchors: DataFrame) -> DataFrame:
