@@ -19,6 +19,7 @@ from tests.support import (
     run_sql,
     write_table,
 )
+from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import Settings, TrainingSet
 from venuelens.operators.ratings import ratings_of, training_and_test
 from venuelens.plans import evaluation, scoring
@@ -95,19 +96,37 @@ def test_the_saved_model_fits_the_ratings(spark, folder, model_dir, learnable):
         assert root_mean_square(predicted.prediction - predicted.stars) < 0.5 * ratings.stars.std()
 
 
-def test_hot_ids_are_split_for_fitting_and_keep_all_their_ratings(spark, medium):
+def test_hot_ids_and_the_number_of_blocks_do_not_change_the_model(spark, medium, monkeypatch):
     training, test = holdout(medium)
-    prepared = TrainingSet(training_and_test(ratings_of(Database(spark, medium).read("reviews")))[0], 60)
-    vectors = prepared.fit().vectors
-    users, businesses = factor_matrix(vectors, "user"), factor_matrix(vectors, "business")
-
-    assert training.business_id.value_counts().max() > 500
-    assert prepared.indexed_ratings.toPandas().business.value_counts().max() < 100
+    ratings = training_and_test(ratings_of(Database(spark, medium).read("reviews")))[0]
+    whole = TrainingSet(ratings).fit().vectors
+    monkeypatch.setattr(factor_model, "_MOST_BLOCK_RATINGS", 1000)
+    monkeypatch.setattr(alternation, "_SYSTEMS_AT_ONCE", 50)
+    prepared = TrainingSet(ratings, hot_ratings=30)
+    split = prepared.fit().vectors
+    users, businesses = factor_matrix(split, "user"), factor_matrix(split, "business")
+
+    # A hot id's block holds one entry for each hot id that it has met, and no others.
+    n_hot = max((training[key].value_counts() > 30).sum() for key in PAIR)
+    assert training.business_id.value_counts().max() > 500 and 30 < n_hot < 50 and prepared.n_blocks > 4
+    assert max(np.bincount(block.owner).max() for block in prepared.blocks.collect()) <= n_hot
+    pd.testing.assert_frame_equal(users, factor_matrix(whole, "user"), atol=1e-5)
+    pd.testing.assert_frame_equal(businesses, factor_matrix(whole, "business"), atol=1e-5)
     assert_users_are_optimal(training, users, businesses)
     error = root_mean_square(dot_products(test, users, businesses) - test.stars)
     assert error < 0.85 * root_mean_square(training.stars.mean() - test.stars)
 
 
+def test_models_fitted_side_by_side_equal_those_fitted_alone(spark, small):
+    training = TrainingSet(ratings_of(Database(spark, small).read("reviews")))
+    grid = [Settings(2, 1, 1.0), Settings(5, 2, 0.0), Settings(3, 2, 0.1)]
+    first, second = training.errors(grid, training.indexed(training.ratings.selectExpr("*", "'all' as subset")))
+    assert list(first) == grid[:1]
+    for settings, errors in (first | second).items():
+        alone = training.fit(settings).predict(training.ratings).toPandas()
+        assert errors == {"all": pytest.approx(root_mean_square(alone.prediction - alone.stars))}
+
+
 def test_each_rated_account_gets_a_score_for_every_rated_business(spark, medium, tmp_path, capsys):
     predicted, ratings = scoring.predict_ratings(spark, medium, tmp_path), pandas_ratings(medium)
     accounts = set(read_pandas(medium, "scoring_users").user_id) & set(ratings.user_id)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_PARTS = r"\A *([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def finite(number: Column) -> Column:
@@ -26,8 +27,12 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_whole_part(text: Column) -> Column:
-    """A decimal number cut toward zero, if that fits 32 bits."""
-    return parse_decimal(text).try_cast("int")
+    """A decimal number cut toward zero, if that fits 32 bits. The digits are cut as text, so that none is rounded."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    n_whole = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    cut = F.concat(sign, F.rpad(digits, n_whole.cast("int"), F.lit("0"))).try_cast("int")
+    return F.when(text.rlike(DECIMAL), F.when((digits == "") | (n_whole < 1), 0).when(n_whole <= 10, cut))
 
 
 def parse_boolean(text: Column) -> Column:
@@ -47,13 +52,13 @@ def rmse(observed: Column, predicted: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two float array columns, in double precision.
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The dot product of ``length`` components of two float array columns, in double precision.
 
     It is spelled out term by term because Spark generates code for that, but interprets array lambdas. Brackets keep
     the expression shallow.
     """
-    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(length))
+    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(start, start + length))
     return F.expr(" + ".join(f"({' + '.join(some)})" for some in batched(terms, 10)))
 
 

@@ -1,20 +1,22 @@
 """Matrix factorisation of ratings by alternating least squares (ALS), for text ids.
 
 The model has no biases, and each vector's penalty is weighted by its number of ratings (Zhou et al., "Large-scale
-Parallel Collaborative Filtering for the Netflix Prize", 2008), which is what Spark ML's explicit ALS fits.
+Parallel Collaborative Filtering for the Netflix Prize", 2008). ``alternation`` does the fitting.
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.numbers import dot
+from venuelens.functions.numbers import dot, rmse
+from venuelens.operators.alternation import Run, alternate, rating_blocks
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.matrices import as_lists, to_matrix
 from venuelens.operators.ratings import KINDS, by_kind, encode_ids, number_ids, of_kind
@@ -22,16 +24,13 @@ from venuelens.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SEED = 5
+# No task holds all ratings of an id that has more than this many.
+HOT_RATINGS = 1_000_000
 
-# ALS holds all ratings of one id in one task. An id with more than this many is fitted as several stand-ins.
-MAX_RATINGS_PER_VECTOR = 1_000_000
-
-# Tasks carry the lineage since the last checkpoint. Spark's default of ten iterations can overflow an executor's stack.
-_ITERATIONS_PER_CHECKPOINT = 5
-
-_RATINGS_PER_BLOCK = 20_000_000
+# A block is worth a task from the first number of ratings on, and fits one easily up to the second.
+_LEAST_BLOCK_RATINGS, _MOST_BLOCK_RATINGS = 10_000, 500_000
 _FACTORS_PER_NARROW_ROW = 20
+_SIDES = ("user_factors", "business_factors")
 
 
 class Settings(NamedTuple):
@@ -65,11 +64,15 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``prediction``. Rows whose user or business has no factors are dropped, or kept with a null."""
+        paired = self.with_factors(pairs, keep_unknown)
+        return paired.withColumn("prediction", dot(*_SIDES, self.settings.rank)).drop(*_SIDES)
+
+    def with_factors(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Add ``user_factors`` and ``business_factors``."""
         vectors = broadcast_if_small(self.vectors, self.size * max(1, self.settings.rank / _FACTORS_PER_NARROW_ROW))
         for kind in KINDS:
             pairs = pairs.join(of_kind(vectors, kind, "factors"), f"{kind}_id", "left" if keep_unknown else "inner")
-        sides = [f"{kind}_factors" for kind in KINDS]
-        return pairs.withColumn("prediction", dot(*sides, self.settings.rank)).drop(*sides)
+        return pairs
 
     def penalty(self) -> DataFrame:
         """One row with the regularisation term of the objective."""
@@ -78,86 +81,52 @@ class FactorModel:
 
 
 class TrainingSet:
-    """Ratings with integer ids, prepared once for any number of fits.
+    """Ratings with integer ids, cut into blocks once for any number of fits."""
 
-    In ``indexed_ratings``, ``user_id`` and ``business_id`` are the ids' own indexes. ALS sees ``user`` and
-    ``business``, which are the same except that the ratings of a hot id are dealt out by lot among its stand-ins.
-    """
-
-    def __init__(self, ratings: DataFrame, max_ratings_per_vector: int = MAX_RATINGS_PER_VECTOR):
-        lot = F.xxhash64("review_id").alias("lot")
-        self.ratings = checkpointed(ratings.select("user_id", "business_id", "stars", lot))
-        counts = by_kind(self.ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
-        counts = counts.withColumn("stand_ins", F.ceil(F.col("n_ratings") / max_ratings_per_vector))
-        ids = checkpointed(number_ids(counts, F.col("stand_ins")))
-        self.n_ids, both_kinds, most_stand_ins = ids.agg(F.count("*"), F.sum("n_ratings"), F.max("stand_ins")).first()
-        self.n_ratings = (both_kinds or 0) // 2
-        self.has_hot_ids = (most_stand_ins or 0) > 1
+    def __init__(self, ratings: DataFrame, hot_ratings: int = HOT_RATINGS):
+        self.ratings = checkpointed(ratings.select("user_id", "business_id", "stars"))
+        ids = checkpointed(number_ids(by_kind(self.ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))))
+        self.n_ids, both_kinds = ids.agg(F.count("*"), F.zeroifnull(F.sum("n_ratings"))).first()
+        self.n_ratings = both_kinds // 2
         self.ids = broadcast_if_small(ids, self.n_ids)
 
-        encoded, stand_ins = self.ratings, []
+        pairs = self.ratings.groupBy("user_id", "business_id")
+        pairs = pairs.agg(F.count("*").alias("weight"), F.sum("stars").alias("stars"))
         for kind in KINDS:
-            encoded = encoded.join(of_kind(self.ids, kind, "idx", "stand_ins"), f"{kind}_id")
-            draw = F.pmod(F.xxhash64(F.lit(kind), "lot"), F.col(f"{kind}_stand_ins"))
-            stand_ins.append((F.col(f"{kind}_idx") + draw).cast("int").alias(kind))
-        indexes = [F.col(f"{kind}_idx").alias(f"{kind}_id") for kind in KINDS]
-        self.indexed_ratings = checkpointed(encoded.select(*indexes, *stand_ins, "stars"))
-
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits to run side by side. Each holds a copy of the ratings, so only enough to keep cores busy."""
-        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
-        return min(8, math.ceil(4 * cores / block_count(self.n_ratings)))
+            pairs = pairs.join(of_kind(self.ids, kind, "idx", "n_ratings"), f"{kind}_id")
+        one_per_core = min(ratings.sparkSession.sparkContext.defaultParallelism, self.n_ratings / _LEAST_BLOCK_RATINGS)
+        self.n_blocks = math.ceil(max(1, one_per_core, self.n_ratings / _MOST_BLOCK_RATINGS))
+        self.blocks = rating_blocks(pairs, ids, self.n_blocks, hot_ratings)
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         """Fit a model whose vectors are safe in the shared folder."""
-        by_index = self.fit_indexed(settings).vectors.withColumnRenamed("id", "idx")
-        vectors = checkpointed(by_index.join(self.ids.drop("stand_ins"), ["kind", "idx"]))
-        return FactorModel(vectors, settings, self.n_ids)
+        [model] = self.snapshots(settings, [settings.iterations])
+        return model
 
     def indexed(self, pairs: DataFrame) -> DataFrame:
         """The rows whose user and business occur in training, with their indexes in place of their ids."""
         return encode_ids(pairs, self.ids).withColumnsRenamed({f"{kind}_idx": f"{kind}_id" for kind in KINDS})
 
-    def fit_indexed(self, settings: Settings) -> FactorModel:
-        """Fit a bare model that predicts ``indexed`` rows, which is enough to measure its error."""
-        if self.n_ratings == 0:
-            no_vectors = self.ids.selectExpr("kind", "idx as id", "cast(null as array<float>) as factors")
-            return FactorModel(no_vectors, settings)
-        blocks = block_count(self.n_ratings)
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations - 1 if self.has_hot_ids else settings.iterations,
-            regParam=settings.regulariser,
-            seed=SEED,
-            userCol="user",
-            itemCol="business",
-            ratingCol="stars",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(self.indexed_ratings)
-        users, businesses = (
-            side.select(F.lit(kind).alias("kind"), "id", F.col("features").alias("factors"))
-            for kind, side in zip(KINDS, (fitted.userFactors, fitted.itemFactors), strict=True)
-        )
-        model = FactorModel(users.union(businesses), settings, self.n_ids)
-        if self.has_hot_ids:
-            # A hot id has only its first stand-in's vector so far. The last iteration brings in all its ratings.
-            for kind in reversed(KINDS):
-                solved = checkpointed(solve_vectors(self.indexed_ratings, model, kind).drop("n_ratings"))
-                model = replace(model, vectors=model.vectors.where(F.col("kind") != kind).union(solved))
-        return model
-
-
-def block_count(n_ratings: int) -> int:
-    """How many blocks ALS cuts each side into: a power of two, to share out evenly over cores.
-
-    Every block sends to every other, so the count grows with the square root of the data until blocks would outgrow a
-    task. It ignores the size of the cluster because the random start, and so the model, depends on it.
-    """
-    wanted = max(2, min(math.sqrt(n_ratings) / 150, 1024), n_ratings / _RATINGS_PER_BLOCK)
-    return 2 ** math.ceil(math.log2(wanted))
+    def snapshots(self, settings: Settings, iteration_counts: Collection[int]) -> Iterator[FactorModel]:
+        """One fit as it stands after each of these numbers of iterations."""
+        run = Run(settings.rank, settings.regulariser)
+        for done, vectors in alternate(self.blocks, self.n_blocks, [run], list(iteration_counts)):
+            named = checkpointed(vectors.join(self.ids, ["kind", "idx"]))
+            yield FactorModel(named, settings._replace(iterations=done), self.n_ids)
+
+    def errors(self, grid: Collection[Settings], held_out: DataFrame) -> Iterator[dict[Settings, dict[str, float]]]:
+        """The error of all settings on each ``subset`` of some ``indexed`` ratings, in rising order of iterations.
+
+        All ranks and regularisers advance together, and settings that differ only in iterations are one fit.
+        """
+        runs = sorted({Run(settings.rank, settings.regulariser) for settings in grid})
+        *starts, width = accumulate((run.rank for run in runs), initial=0)
+        errors = [rmse(F.col("stars"), dot(*_SIDES, run.rank, start)) for run, start in zip(runs, starts, strict=True)]
+        for done, vectors in alternate(self.blocks, self.n_blocks, runs, [settings.iterations for settings in grid]):
+            paired = FactorModel(vectors.withColumnRenamed("idx", "id"), Settings(width), self.n_ids).with_factors(held_out)
+            measured = paired.groupBy("subset").agg(*errors).collect()
+            reached = enumerate((Settings(rank, done, regulariser) for rank, regulariser in runs), 1)
+            yield {settings: {row.subset: row[i] for row in measured} for i, settings in reached if settings in grid}
 
 
 def solve_vectors(ratings: DataFrame, model: FactorModel, kind: str) -> DataFrame:

@@ -60,12 +60,12 @@ def of_kind(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     return rows.where(F.col("kind") == kind).select(*renamed)
 
 
-def number_ids(ids: DataFrame, width: Column | None = None) -> DataFrame:
-    """Add ``idx``, which numbers the distinct ids of each kind densely from 0. Each id takes up ``width`` numbers.
+def number_ids(ids: DataFrame) -> DataFrame:
+    """Add ``idx``, which numbers the distinct ids of each kind densely from 0.
 
     The numbering depends on the set of ids alone, and no task sees more than a small share of them.
     """
-    numbered = sum_before(ids, "idx", F.lit(1) if width is None else width, ["kind"], hash_chunk("id"), ["id"])
+    numbered = sum_before(ids, "idx", F.lit(1), ["kind"], hash_chunk("id"), ["id"])
     return numbered.withColumn("idx", _index(F.col("idx")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.numbers import rmse
 from venuelens.functions.time import strict_date
-from venuelens.operators.factor_model import DEFAULT_SETTINGS, TrainingSet
+from venuelens.operators.factor_model import DEFAULT_SETTINGS, FactorModel, TrainingSet
 from venuelens.operators.ratings import bias_prediction, ratings_of, training_and_test, with_training_means
 from venuelens.session import concurrently
 from venuelens.sources.literals import literal_rows
@@ -73,14 +73,13 @@ def training_curve(
     """Show how the training error and the penalised objective fall with more iterations from the same start."""
     training = TrainingSet(ratings_of(Database(spark, data_dir).read("reviews")))
 
-    def measure(iterations: int) -> tuple:
-        model = training.fit(DEFAULT_SETTINGS._replace(iterations=iterations))
+    def measure(model: FactorModel) -> tuple:
         error = rmse(F.col("stars"), F.col("prediction"))
         objective = F.count("*") * error * error + model.penalty().scalar()
-        return iterations, *model.predict(training.ratings).agg(F.count("*"), error, objective).first()
+        return model.settings.iterations, *model.predict(training.ratings).agg(F.count("*"), error, objective).first()
 
-    runs = [partial(measure, count) for count in iteration_counts]
-    points = concurrently(spark, *runs, threads=training.fits_at_once)
+    models = training.snapshots(DEFAULT_SETTINGS, iteration_counts)
+    points = concurrently(spark, *[partial(measure, model) for model in models])
     return literal_rows(spark, points, "iterations int, n_ratings bigint, train_rmse double, objective double")
 
 
