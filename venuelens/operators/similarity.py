@@ -21,6 +21,9 @@ MIN_COMMON_RATERS = 3
 # A user with more ratings than this is *busy*: too many to be multiplied with one another in one piece.
 BUSY_RATINGS = 512
 
+# The side of a tile in which many rows each walk the same long list.
+_WALKED_ROWS = 2048
+
 
 def common_rater_cosines(
     ratings: DataFrame, min_common: int = MIN_COMMON_RATERS, busy_ratings: int = BUSY_RATINGS
@@ -93,9 +96,17 @@ def rated_neighbours(targets: DataFrame, ratings: DataFrame, neighbours: DataFra
     sized = lookup(targets, own.groupBy("user_id").agg(F.count("*").alias("n_rated")), "user_id")
     sized = lookup(sized, neighbours.groupBy("business_id").agg(F.count("*").alias("n_similar")), "business_id")
     sized = checkpointed(sized.select(*targets.columns, (F.col("n_rated") <= F.col("n_similar")).alias("by_user")))
-    by_user = sized.where("by_user").join(own, "user_id").join(neighbours, ["business_id", "neighbour_id"])
-    by_business = sized.where("not by_user").join(neighbours, "business_id").join(own, ["user_id", "neighbour_id"])
-    return by_user.unionByName(by_business).drop("by_user")
+    by_user, by_business = concurrently(
+        targets.sparkSession,
+        partial(_walk, Side(sized.where("by_user"), "business_id", _WALKED_ROWS), own, "user_id"),
+        partial(_walk, Side(sized.where("not by_user"), "user_id", _WALKED_ROWS), neighbours, "business_id"),
+    )
+    by_user = by_user.join(neighbours, ["business_id", "neighbour_id"])
+    return by_user.unionByName(by_business.join(own, ["user_id", "neighbour_id"])).drop("by_user")
+
+
+def _walk(targets: Side, lists: DataFrame, key: str) -> DataFrame:
+    return tiled_join(targets, Side(lists, "neighbour_id", _WALKED_ROWS), [key])
 
 
 def _catalogue(ratings: DataFrame, min_raters: int) -> DataFrame:
@@ -198,9 +209,10 @@ def _dot_products(pairs: DataFrame, unit: DataFrame, catalogue: DataFrame) -> Da
     """``x, y, similarity``, by walking the raters of each pair's smaller item and looking them up in the larger."""
     for side in "xy":
         pairs = pairs.join(catalogue.selectExpr(f"item as {side}", f"n_raters as n_{side}"), side)
+    pairs = checkpointed(pairs.selectExpr("if(n_x <= n_y, x, y) as x", "if(n_x <= n_y, y, x) as y"))
+    raters = Side(unit.toDF("user_id", "x", "weight_x"), "user_id", _WALKED_ROWS)
     return (
-        pairs.selectExpr("if(n_x <= n_y, x, y) as x", "if(n_x <= n_y, y, x) as y")
-        .join(unit.toDF("user_id", "x", "weight_x"), "x")
+        tiled_join(Side(pairs, "y", _WALKED_ROWS), raters, ["x"])
         .join(unit.toDF("user_id", "y", "weight_y"), ["user_id", "y"])
         .groupBy("x", "y")
         .agg(F.round(F.sum(F.col("weight_x") * F.col("weight_y")), 9).alias("similarity"))
