@@ -64,11 +64,16 @@ def test_bounds_cover_the_real_positions_of_each_document_and_of_all(spark, docu
     ]
 
 
-def test_documents_are_read_from_files(spark, tmp_path):
-    (tmp_path / "town.kml").write_text(PLACES)
+def test_files_are_read_in_the_encoding_that_they_declare(spark, tmp_path):
+    (tmp_path / "town.kml").write_text(PLACES, "latin-1")
+    (tmp_path / "plans.kml").write_text(OVERLAYS, "utf-16")
     (tmp_path / "cut.xml").write_text(PLACES[:-9])
-    assert read_placemarks(spark, tmp_path, tmp_path / "out").count() == 3
-    assert rows(Database(spark, tmp_path / "out").read("unparsed_documents"), "file_name") == [("cut.xml",)]
+    (tmp_path / "picture.kml").write_bytes(bytes(range(255, 0, -1)))
+    (tmp_path / "unknown.xml").write_text('<?xml version="1.0" encoding="made-up"?><kml/>')
+    assert rows(read_placemarks(spark, tmp_path, tmp_path / "out"), "name") == [("",), ("",), ("Café & Bar",)]
+    unparsed = rows(Database(spark, tmp_path / "out").read("unparsed_documents"), "file_name")
+    assert unparsed == [("cut.xml",), ("picture.kml",), ("unknown.xml",)]
+    assert read_overlays(spark, tmp_path).count() == map_document_bounds(spark, tmp_path).count() == 2
 
 
 def test_placemarks_agree_with_a_dom_parser(spark, medium):

@@ -22,7 +22,7 @@ _KINDS = {bool: "boolean", list: "list", type(None): "null", int: "number", floa
 
 
 def with_leaves(lines: DataFrame, with_text: bool = True) -> DataFrame:
-    """Add ``leaves``, an array of (path, kind, text) that is null unless ``line`` is one JSON object.
+    """Add ``leaves``, an array of (path, kind, text) that is null unless ``line`` is one JSON object in UTF-8.
 
     ``kind`` is 'boolean', 'list', 'null', 'number' or 'string'. ``text`` is the string itself or compact JSON for other
     values. It is null for null, and throughout if it is not wanted.
@@ -32,7 +32,7 @@ def with_leaves(lines: DataFrame, with_text: bool = True) -> DataFrame:
     def walk(texts: pa.Array) -> pa.Array:
         return _walk_batch(texts.to_pylist(), with_text)
 
-    return with_evaluated(spread(lines, "line_id"), leaves=walk("line"))
+    return with_evaluated(spread(lines, "line_id"), leaves=walk(F.try_validate_utf8("line")))
 
 
 def describe_columns(walked: DataFrame) -> DataFrame:

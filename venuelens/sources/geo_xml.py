@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from venuelens.functions.numbers import parse_decimal
 from venuelens.operators.columns import with_evaluated
 from venuelens.session import ship_with_tasks, spread
-from venuelens.sources.lines import text_lines
+from venuelens.sources.lines import whole_files
 from venuelens.sources.tables import Database
 
 ship_with_tasks(__name__)
@@ -32,19 +32,20 @@ _FEATURES = pa.struct({tag: pa.list_(pa.struct(dict.fromkeys(texts, pa.string())
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``map_id, body`` from the folder's ``map_documents`` table, or else from its .kml and .xml files.
 
-    The id of a file is a hash of its name, which is given as well.
+    The id of a file is a hash of its name, which is given as well. Its body is bytes, in the encoding that it declares.
     """
     data = Database(spark, folder)
     if data.has("map_documents"):
         return spread(data.read("map_documents"), "map_id")
-    texts = text_lines(spark, data.path, "*.{kml,xml}", wholetext=True)
-    return texts.select(F.xxhash64("file_name").alias("map_id"), "file_name", F.col("line").alias("body"))
+    found = whole_files(spark, data.path, "*.{kml,xml}")
+    return found.select(F.xxhash64("file_name").alias("map_id"), "file_name", F.col("content").alias("body"))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by ``features``, which is null for a missing or ill-formed document."""
     parse = F.arrow_udf(_parse_batch, from_arrow_type(_FEATURES))
-    return with_evaluated(documents, features=parse("body")).drop("body")
+    body = F.col("body") if dict(documents.dtypes)["body"] == "binary" else F.try_validate_utf8("body")
+    return with_evaluated(documents, features=parse(body)).drop("body")
 
 
 def placemarks(parsed: DataFrame) -> DataFrame:
@@ -78,10 +79,10 @@ def _parse_batch(bodies: pa.Array) -> pa.Array:
     return pa.array([_features(body) for body in bodies.to_pylist()], _FEATURES)
 
 
-def _features(body: str | None) -> dict | None:
+def _features(body: str | bytes | None) -> dict | None:
     try:
         root = ElementTree.fromstring(body or "")
-    except ElementTree.ParseError:
+    except (ElementTree.ParseError, LookupError, ValueError):
         return None
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]

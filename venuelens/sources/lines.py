@@ -32,6 +32,14 @@ def text_lines(spark: SparkSession, path: str, name_pattern: str, stream: bool =
     )
 
 
+def whole_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    """``file_name, content``: the bytes of all matching files at or below a path."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    found = spark.read.load(files.literal(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return found.select(_relative_name(spark, path).alias("file_name"), "content")
+
+
 def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """Add ``line_id``, which counts through the files in name order and through each file from the top.
 
