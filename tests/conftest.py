@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Over TCP, every Python task waits 40 ms for a delayed acknowledgement.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -19,6 +19,8 @@ from venuelens.plans import (
     ratings_sql,
     recommendations,
     recommendations_sql,
+    serving,
+    serving_sql,
     similarity,
     similarity_sql,
     upserts,
@@ -56,6 +58,7 @@ BATCH_JOBS = {
     similarity.item_based_recommendations: similarity_sql.ITEM_BASED_RECOMMENDATIONS,
     recommendations.top_recommendations: recommendations_sql.RECOMMENDATIONS,
     recommendations.recommendations_checkin: recommendations_sql.RECOMMENDATION_CHECKINS,
+    recommendations.publish_delivered_checkins: recommendations_sql.DELIVERED_CHECKINS,
     recommendations.denormalise_scores: recommendations_sql.SCORE_DETAILS,
     recommendations.refresh_recommendations: recommendations_sql.TOP_LIST_CHANGES,
     recommendations.recommendation_reach: recommendations_sql.RECOMMENDATION_REACH,
@@ -66,6 +69,8 @@ BATCH_JOBS = {
     pages.recommendation_markers: pages_sql.MARKERS,
     pages.rating_chart_axes: pages_sql.CHART_AXES,
     pages.state_map_views: pages_sql.MAP_VIEWS,
+    pages.default_map_centres: pages_sql.DEFAULT_MAP_CENTRES,
+    serving.serve_published_pages: serving_sql.SERVED_PAGES,
     maps.load_map_points: maps_sql.MAP_POINTS,
     maps.map_point_bounds: maps_sql.MAP_POINT_BOUNDS,
     maps.map_point_clusters: maps_sql.MAP_POINT_CLUSTERS,

@@ -7,12 +7,14 @@ import random
 import pytest
 
 from tests.support import rows, settings, write_table
+from venuelens.plans import exports
 from venuelens.plans.checkins import normalise_checkins
 from venuelens.plans.exports import export_csv, flatten_json_to_csv
 from venuelens.plans.loads import RejectedRecordError, load_table
 from venuelens.plans.maps import load_map_points
 from venuelens.sources import deliveries
 from venuelens.sources.tables import Database
+from venuelens.streaming.ingest import json_columns_stream
 
 USERS = 'name,fans,user_id\r\n"Lee, ""Al""",1,u1\r\nKim,2,\r\n"two\nlines",3,u2\r\nshort\r\nBo,4,u1\r\n'
 
@@ -22,7 +24,12 @@ def csv_records(folder, table: str) -> list[dict]:
     return [record for text in texts for record in csv.DictReader(text.splitlines())]
 
 
-def test_json_files_become_csv_with_the_superset_of_their_keys(spark, tmp_path):
+@pytest.fixture(params=[exports.WIDE_COLUMNS, 1], ids=["columns", "joined text"])
+def either_writer(request, monkeypatch):
+    monkeypatch.setattr(exports, "WIDE_COLUMNS", request.param)
+
+
+def test_json_files_become_csv_with_the_superset_of_their_keys(spark, tmp_path, either_writer):
     lines = [
         r'{"id": 1, "a": {"b c": "x\r\ny", "empty": {}}, "tags": ["é", {"k": null}]}',
         '{"id": 2, "a": true, "a_bc": 2.5, "gone": null}',
@@ -44,14 +51,36 @@ def test_json_files_become_csv_with_the_superset_of_their_keys(spark, tmp_path):
     assert rows(out.read("json_quarantine")) == [(3, "shop", lines[3])]
 
 
-def test_any_key_can_become_a_column(spark, tmp_path):
+def test_any_key_can_become_a_column(spark, tmp_path, either_writer):
     keys = {"": "_", "a\nb": "a_b_2", "a_b": "a_b", "t`ick": "t`ick", 'q",': 'q",', "É": "É", "é": "é_2", "*": "*"}
+    keys |= {"K": "K", "k": "k.2", "k_2": "k_2", "#": "#", "back\\slash": "back\\slash"}
     (tmp_path / "in").mkdir()
     (tmp_path / "in/odd name.json").write_text(json.dumps(keys))
     flatten_json_to_csv(spark, tmp_path / "in", tmp_path)
     assert csv_records(tmp_path, "odd%20name_csv") == [{header: header for header in keys.values()}]
 
 
+def test_datasets_may_have_any_number_of_columns(spark, tmp_path):
+    widths = {"a": 7000, "b": 7000, "c": 25_000, "narrow": 1}
+    (tmp_path / "in").mkdir()
+    for dataset, width in widths.items():
+        (tmp_path / f"in/{dataset}.json").write_text(json.dumps({f"k{n}": n for n in range(width)}) + "\n{}")
+    assert flatten_json_to_csv(spark, tmp_path / "in", tmp_path).count() == sum(widths.values())
+    for dataset, width in widths.items():
+        empty, full = sorted(csv_records(tmp_path, f"{dataset}_csv"), key=lambda record: record["k0"])
+        assert full == {f"k{n}": str(n) for n in range(width)} and empty == dict.fromkeys(full, "")
+
+
+def test_a_line_that_is_cut_inside_a_character_is_quarantined(spark, tmp_path):
+    broken = [b'{"name": "Caf\xc3', b'{"name": "Caf\xe9"}']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/shop.json").write_bytes(b"\n".join([*broken, '{"name": "Café"}'.encode()]))
+    assert rows(flatten_json_to_csv(spark, tmp_path / "in", tmp_path), "text_value") == [("Café",)]
+    assert rows(Database(spark, tmp_path).read("json_quarantine").selectExpr("binary(line)")) == [(b,) for b in broken]
+    for job in exports.discover_json_columns, json_columns_stream:
+        assert rows(job(spark, tmp_path / "in"), "path", "n_lines") == [("name", 1)]
+
+
 def test_regular_json_is_exported_by_its_inferred_schema(spark, tmp_path):
     (tmp_path / "tips.json").write_text('{"votes": {"so cool": 1}}\n{"text": "a,\\nb", "tags": [1]}\n')
     export_csv(spark, str(tmp_path / "tips.json"), str(tmp_path / "tips_csv"))
@@ -71,13 +100,18 @@ def test_records_are_rejoined_across_line_breaks_and_file_splits(spark, tmp_path
     assert [row[1:] for row in found] == [("a b+c%.csv", "h1,h2,h3,h4", record) for record in records]
 
 
-def test_a_quote_that_never_closes_is_quarantined_whole_but_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_RECORD_LINES", 3)
-    swallowed = ['u1,"open', *[f"u{number},x" for number in range(2, 9)]]
-    (tmp_path / "users.csv").write_text("\n".join(["user_id,name", "u0,x", *swallowed]))
-    assert rows(load_table(spark, str(tmp_path / "users.csv"), str(tmp_path), "users"), "user_id") == [("u0",)]
-    pieces = [line for _, line in rows(Database(spark, tmp_path).read("users_rejected"), "line_id", "line")]
-    assert len(pieces) == 3 and "\n".join(pieces) == "\n".join(swallowed)
+@pytest.mark.parametrize("later_name", ["plain", '""', '"Lee, Al"', '"two\nlines"'])
+def test_a_quote_that_never_closes_costs_one_line(spark, tmp_path, later_name):
+    good = [f"u{number},{later_name if number == 500 else 'x'}" for number in range(1001)]
+    (tmp_path / "users.csv").write_text("\n".join(["user_id,name", good[0], 'stray,"open', *good[1:]]))
+    assert load_table(spark, str(tmp_path / "users.csv"), str(tmp_path), "users").count() == 1001
+    assert rows(Database(spark, tmp_path).read("users_rejected"), "line") == [('stray,"open',)]
+
+
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    name = "line\n" * 110_000
+    (tmp_path / "users.csv").write_text(f'user_id,name\nu0,"{name}"')
+    assert rows(load_table(spark, str(tmp_path / "users.csv"), str(tmp_path), "users"), "name") == [(name,)]
 
 
 def test_a_load_keeps_the_last_good_record_and_sets_aside_the_bad(spark, tmp_path):
@@ -119,6 +153,8 @@ def test_map_points_are_read_from_files_and_dropped_records_are_counted(spark, t
     points = load_map_points(spark, tmp_path, tmp_path / "out")
     assert rows(points, "title", "stars", "latitude") == [("Al's,\nDiner - 4.50", 4.5, 1.0), ("Bare - ", None, None)]
     assert rows(Database(spark, tmp_path / "out").read("map_point_files")) == [("points-1.csv", 2, 3)]
+    rejected = Database(spark, tmp_path / "out").read("map_points_rejected")
+    assert rows(rejected, "line") == [("",), (",,,",), ('b"ad,1,1,1',)]
 
 
 def test_checkins_are_normalised_from_csv_files(spark, tmp_path):

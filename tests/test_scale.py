@@ -1,6 +1,7 @@
 """The plans have the shape that large, skewed tables need."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -41,13 +42,23 @@ def test_a_user_lookup_is_pushed_into_the_scan(spark, small):
     assert "EqualTo(user_id,someone)" in final_plan(views.look_up_user(spark, small, "users", "someone"))
 
 
+def test_a_lookup_in_a_published_table_opens_one_file(spark, medium, tmp_path):
+    user = recommendations.recommendations_checkin(spark, medium, tmp_path).first().user_id
+    for name in ("recommendations", "recommendations_checkin"):
+        whole = Database(spark, tmp_path).read(name)
+        with settings(spark, AS_IF_LARGE):
+            found = views.look_up_user(spark, tmp_path, name, user)
+        assert len(found.inputFiles()) == 1 < len(whole.inputFiles())
+        assert rows(found) == rows(whole.where(whole.user_id == user))
+
+
 @pytest.mark.parametrize(
     "job",
     [checkins.checkin_coverage, evaluation.baseline_predictions, maps.marker_clusters, maps.nearby_businesses],
     ids=lambda job: job.__name__,
 )
 def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, odd, job):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE), mock.patch("venuelens.operators.joins.BROADCAST_ROWS", -1):
         shuffled = job(spark, odd)
         assert "Broadcast" not in final_plan(shuffled)
     assert rows(shuffled) == rows(job(spark, odd))

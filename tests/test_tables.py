@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
 from venuelens.session import concurrently, shared_folder
-from venuelens.sources.tables import APPENDED, FULL, Database, changed_by
+from venuelens.sources.tables import APPENDED, FOLDER, FULL, Database, changed_by
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -37,6 +37,21 @@ def test_changed_rows_replace_those_with_their_key(spark, tmp_path):
     assert rows(table.read()) == [(1, "a"), (2, "c"), (3, "b")]
 
 
+def test_compaction_keeps_the_parts_few_and_the_rows_as_they_were(spark, tmp_path):
+    table = Database(spark, tmp_path).table("names")
+
+    def write(kind: str, records: list[tuple]) -> None:
+        table.write(frame(spark, "id int, name string", records).withColumn(FOLDER, F.expr("string(id % 2)")), kind)
+
+    write(FULL, [(number, "old") for number in range(4)])
+    for change in [(0, None)], [(1, "a")], [], [(1, "b"), (1, "c")], [(2, "d")], [(2, None)], [(4, "e")]:
+        write(changed_by("id"), change)
+        table.compact(every=2)
+    assert len(table.live_parts()) == 4
+    assert rows(table.read()) == [(1, "b"), (1, "c"), (3, "old"), (4, "e")]
+    assert rows(table.read(folders={"0"})) == [(4, "e")] and rows(table.read(folders={"none"})) == []
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     database = Database(spark, tmp_path)
     database.write("nothing", spark.range(0).selectExpr("'a' as folder", "id"), partition_by=["folder"])

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from venuelens.plans import (
     ratings,
     recommendations,
     scoring,
+    serving,
     similarity,
     tuning,
     upserts,
@@ -32,15 +34,15 @@ from venuelens.streaming.feeds import CATCH_UP, Pace
 
 _JOB_MODULES = (
     *(exports, loads, upserts, checkins, ratings, tuning, scoring, evaluation, similarity),
-    *(recommendations, pages, maps, audits, views, end_to_end, alerts, changes, ingest, monitors),
+    *(recommendations, pages, serving, maps, audits, views, end_to_end, alerts, changes, ingest, monitors),
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules whose first parameter is the session."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -49,14 +51,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    parser = _parser(modules)
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("venuelens").setLevel(logging.INFO)
     name, settings = arguments.pop("job"), dict(arguments.pop("conf"))
     try:
-        _run(build_session(f"venuelens {name}", settings=settings), jobs()[name], **arguments)
+        _run(build_session(f"venuelens {name}", settings=settings), jobs(modules)[name], **arguments)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"{name}: {problem}\n")
 
@@ -77,10 +79,10 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], save_to: str | None
         result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("venuelens", description="Rating, recommendation, check-in and map jobs on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("venuelens", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         manual = inspect.getdoc(job).replace("``", "'")
         summary = manual.split("\n\n")[0].replace("%", "%%")
         command = commands.add_parser(

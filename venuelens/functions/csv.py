@@ -34,6 +34,17 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_OPEN)
 
 
+def closes_badly(line: Column) -> Column:
+    """Whether a line, if it started inside a quoted field, would have more than a comma after the closing quote."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?!,|\r?\z)')
+
+
+def as_field(text: Column) -> Column:
+    """A text of one line as it is written in a record."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\x00]|\A\z'), quoted).otherwise(text)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -27,11 +27,6 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.call_function("div", since_epoch, F.expr("interval '0.000001' second"))
 
 
-def as_instant(ts: Column | str) -> Column:
-    """The instant that a zoneless UTC timestamp stands for. Watermarks accept nothing else."""
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def came_too_late() -> Column:
     """Whether a ping was received more than an hour after the time that its device gave it."""
     return epoch_micros("received_at") - epoch_micros("ts") > ALLOWED_DELAY_MICROS

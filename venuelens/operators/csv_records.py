@@ -124,7 +124,7 @@ def table_rows(checked: DataFrame, layout: Layout) -> DataFrame:
 
 
 def check_points(records: DataFrame) -> DataFrame:
-    """Every record of a file of places as a labelled point; ``dropped`` marks the broken and the empty ones.
+    """Every record of a file of places as a labelled point. Broken and empty ones are ``dropped`` and keep their line.
 
     These files are written by hand, so fields are trimmed, missing ones are empty and extra ones are ignored.
     """
@@ -142,6 +142,7 @@ def check_points(records: DataFrame) -> DataFrame:
         parse_decimal(F.col("lon")).alias("longitude"),
         marker_title(name, "stars").alias("title"),
         "dropped",
+        F.when(F.col("dropped"), F.col("line")).alias("line"),
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.session import checkpointed
+
 BROADCAST_ROWS = 200_000
 
 
@@ -27,3 +29,9 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
 def broadcast_if_small(narrow_rows: DataFrame, n_rows: float) -> DataFrame:
     """Broadcast a table of a few short columns if its counted size allows; otherwise leave it to a shuffle join."""
     return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROWS else narrow_rows
+
+
+def counted_for_join(narrow_rows: DataFrame) -> DataFrame:
+    """Store and count an aggregate that is probably tiny, such as one row per state, and broadcast it if it is."""
+    stored = checkpointed(narrow_rows)
+    return broadcast_if_small(stored, stored.count())

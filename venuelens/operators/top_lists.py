@@ -7,6 +7,7 @@ from venuelens.functions.text import row_id
 from venuelens.operators.checkins import dealt_out, hourly_rows
 from venuelens.operators.joins import lookup
 from venuelens.operators.ranking import top_k
+from venuelens.operators.tiles import Side, tiled_join
 
 LIST_LENGTH = 20
 
@@ -52,6 +53,27 @@ def recommendation_rows(lists: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
+def with_places(recommendations: DataFrame) -> DataFrame:
+    """Add ``rn`` to published rows: their place, from 1, on the list of their user and state."""
+    order = [F.desc("user_pred_rating"), "business_id"]
+    return top_k(recommendations, ["user_id", "business_state"], order, LIST_LENGTH)
+
+
+def published_entries(recommendations: DataFrame) -> DataFrame:
+    """The reverse of ``recommendation_rows``: list entries with their businesses' own columns."""
+    own = [name for name in recommendations.columns if name.startswith("business_") and name != "business_id"]
+    names = {name: name.removeprefix("business_") for name in own} | {"business_open": "is_open"}
+    return with_places(recommendations).drop("uid").withColumnsRenamed(names | {"user_pred_rating": "score"})
+
+
+def delivered_checkin_rows(recommendations: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Each stored recommendation with every loaded record of its business, which may have many of both."""
+    records = checkins.select("business_id", "line_id", "day", "hour", "checkin")
+    joined = tiled_join(Side(recommendations, "user_id", 2048), Side(records, "line_id", 2048), ["business_id"])
+    hours = joined.select(*recommendations.columns, *records.columns[1:])
+    return hours.withColumn("uid", F.concat_ws("-", "uid", "line_id"))
+
+
 def recommendation_checkin_rows(recommendations: DataFrame, weeks: DataFrame) -> DataFrame:
     """168 rows for each recommendation whose business has a week, grouped by user.
 
@@ -77,9 +99,3 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(~same)
         .select("user_id", "business_id", kind.alias("change_kind"), "old_state", "old_rn", "new_state", "new_rn")
     )
-
-
-def apply_list_changes(lists: DataFrame, changes: DataFrame, new: DataFrame) -> DataFrame:
-    """Delete every changed entry and insert its row from ``new``, if it has one. Applying twice alters nothing."""
-    entry = ["user_id", "business_id"]
-    return lists.join(changes, entry, "left_anti").unionByName(new.join(changes, entry, "left_semi"))

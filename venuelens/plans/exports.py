@@ -1,26 +1,29 @@
 """From nested JSON exports to flat columns and CSV."""
 
-import re
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.functions.csv import as_field
 from venuelens.functions.json import boolean_at, int_at, list_length_at, string_at
 from venuelens.functions.maps import values_at
 from venuelens.functions.text import column_name, or_empty, single_line
 from venuelens.operators.columns import as_csv_cells, with_evaluated
 from venuelens.operators.json_leaves import describe_columns, with_leaves
 from venuelens.operators.json_records import parse_lines
-from venuelens.session import checkpointed, concurrently
+from venuelens.session import checkpointed, concurrently, task_count
+from venuelens.sources.deliveries import read_path
 from venuelens.sources.exports import read_exports
-from venuelens.sources.literals import literal_rows
-from venuelens.sources.tables import Database, Table, read_path
+from venuelens.sources.tables import FOLDER, Database, Table
 
-# As many columns as Spark's CSV reader accepts by default. More means that keys are being used as data.
-MAX_CSV_COLUMNS = 20_480
+# A dataset with more columns than this is written from joined text, because Spark plans so many columns slowly.
+WIDE_COLUMNS = 2000
+
+_NOT_OBJECTS = "quarantine"
 
 
 def flatten_json_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,22 +51,26 @@ def flatten_json_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 def write_flat_csv(lines: DataFrame, out: Database) -> DataFrame:
     """Write the CSV of every dataset, the quarantine and the collisions, and return the lines with their leaves."""
     is_object = F.col("leaves").isNotNull()
-    walked = checkpointed(
-        with_leaves(lines).select("line_id", "dataset", "leaves", F.when(~is_object, F.col("line")).alias("line"))
-    )
-    # Of paths that share a column, the one with the fewest spaces comes first and keeps the name.
-    described = describe_columns(walked).orderBy("dataset", "column_name", F.length("path"), "path")
-    columns = described.take(MAX_CSV_COLUMNS + 1)
-    if len(columns) > MAX_CSV_COLUMNS:
-        raise ValueError(f"the exports have more than {MAX_CSV_COLUMNS} columns; discover_json_columns lists them")
-    headers = _headers(columns)
-    collisions = [(c.dataset, c.path, c.column_name, headers[c.dataset][c.path]) for c in columns if c.collides]
-    report = literal_rows(out.spark, collisions, "dataset string, path string, column_name string, header string")
+    walked = with_leaves(lines).select("line_id", "dataset", "leaves", F.when(~is_object, F.col("line")).alias("line"))
+    landed = Database(out.spark).table("leaves", remember=True)
+    walked = landed.write(walked.withColumn(FOLDER, F.when(is_object, F.md5("dataset")).otherwise(_NOT_OBJECTS)))
+    columns = checkpointed(_with_headers(describe_columns(walked)))
+
+    def write_dataset(dataset: str, width: int, first_columns: list[Row]) -> None:
+        objects = landed.read(walked.schema, {hashlib.md5(dataset.encode()).hexdigest()})
+        if width <= WIDE_COLUMNS:
+            _write_columns(objects, sorted(first_columns), flat_csv(out, dataset))
+        else:
+            _write_joined_text(objects, columns.where(F.col("dataset") == dataset), width, flat_csv(out, dataset))
+
+    first_columns = F.collect_list(F.when(F.col("position") < WIDE_COLUMNS, F.struct("position", "path", "header")))
+    datasets = columns.groupBy("dataset").agg(F.count("*"), first_columns).collect()
+    collisions = columns.where("collides").select("dataset", "path", "column_name", "header")
     concurrently(
         out.spark,
-        *[partial(_write_dataset, walked.where(is_object), name, header, out) for name, header in headers.items()],
-        partial(out.write, "json_quarantine", walked.where(~is_object).drop("leaves")),
-        partial(out.write, "column_collisions", report),
+        *[partial(write_dataset, *dataset) for dataset in datasets],
+        partial(out.write, "json_quarantine", landed.read(walked.schema, {_NOT_OBJECTS}).drop("leaves")),
+        partial(out.write, "column_collisions", collisions),
     )
     return walked
 
@@ -97,17 +104,25 @@ def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_businesses_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the businesses as ``businesses_csv``, one line per record, and return them as read back from it."""
-    texts = ("business_id", "name", "full_address", "city", "state", "open_text")
+    """Export the businesses as ``businesses_csv``, one line per record, and return them as read back from it.
+
+    Line breaks become spaces. Only in an id, which must stay as it is, they and '%' are written as %0D, %0A and %25.
+    """
+    texts = ("name", "full_address", "city", "state", "open_text")
     numbers = {"latitude": "double", "longitude": "double", "stars": "double", "review_count": "int"}
     businesses = Database(spark, data_dir).read("businesses").withColumnRenamed("is_open", "open_text")
     table = Database(spark, out_dir).table("businesses_csv", "csv")
-    read_back = table.write(as_csv_cells(businesses.select(*texts, *numbers)))
+    escaped = F.col("business_id")
+    for character in "%\r\n":
+        escaped = F.replace(escaped, F.lit(character), F.lit(quote(character)))
+    read_back = table.write(as_csv_cells(businesses.select(escaped.alias("business_id"), *texts, *numbers)))
     expected, found = concurrently(spark, businesses.count, read_back.count)
     if found != expected:
         raise RuntimeError(f"wrote {expected} businesses to {table.path} but read back {found}")
     return read_back.select(
-        *[or_empty(name).alias(name) for name in texts], *[F.col(name).cast(to) for name, to in numbers.items()]
+        F.url_decode(F.replace(or_empty("business_id"), F.lit("+"), F.lit("%2B"))).alias("business_id"),
+        *[or_empty(name).alias(name) for name in texts],
+        *[F.col(name).cast(to) for name, to in numbers.items()],
     )
 
 
@@ -116,24 +131,51 @@ def export_csv(spark: SparkSession, input_path: str, output_path: str) -> DataFr
     return Table(spark, output_path, "csv").write(as_csv_cells(read_path(spark, input_path)))
 
 
-def _headers(columns: Sequence[Row]) -> dict[str, dict[str, str]]:
-    """For each dataset, the header of each path. Colliding columns stay separate: later ones end in _2, _3, ..."""
-    natural = {(column.dataset, column.column_name.lower()) for column in columns}
-    headers, taken = {}, set()
-    for dataset, path, wanted, *_ in columns:
-        name = re.sub(r"[\r\n]", "_", wanted) or "_"
-        header, copy = name, 1
-        while (dataset, header.lower()) in taken or (header != wanted and (dataset, header.lower()) in natural):
-            copy += 1
-            header = f"{name}_{copy}"
-        taken.add((dataset, header.lower()))
-        headers.setdefault(dataset, {})[path] = header
-    return headers
+def _with_headers(columns: DataFrame) -> DataFrame:
+    """Add each column's ``position`` from 0 and its ``header``.
+
+    Of paths that share a name, the one with the fewest spaces keeps it. Later ones end in _2, _3, ... or, if another
+    column is called that, in .2, .3, ...
+    """
+    named = columns.withColumn("name", F.regexp_replace("column_name", r"[\r\n]|\A\z", "_")).repartition("dataset")
+    renamed, order = F.col("name") != F.col("column_name"), ("column_name", F.length("path"), "path")
+    numbered = named.withColumns(
+        {
+            "position": F.row_number().over(Window.partitionBy("dataset").orderBy(*order)) - 1,
+            "copy": F.row_number().over(Window.partitionBy("dataset", F.lower("name")).orderBy(renamed, *order)),
+        }
+    )
+    ending = F.nullif("copy", F.lit(1)).cast("string")
+    n_wanting = F.count("*").over(Window.partitionBy("dataset", F.lower(F.concat_ws("_", "name", ending))))
+    header = F.when(n_wanting == 1, F.concat_ws("_", "name", ending)).otherwise(F.concat_ws(".", "name", ending))
+    return numbered.withColumn("header", header)
 
 
-def _write_dataset(objects: DataFrame, dataset: str, header: dict[str, str], out: Database) -> None:
+def _write_columns(objects: DataFrame, columns: Sequence[Row], table: Table) -> None:
     texts = F.map_from_arrays("leaves.path", F.transform("leaves.text", lambda text: single_line(text)))
-    records = with_evaluated(objects.where(F.col("dataset") == dataset), cells=values_at(texts, list(header)))
+    records = with_evaluated(objects, cells=values_at(texts, [column.path for column in columns]))
     # A lone empty cell is written as "", because a blank line would not be a record.
-    cells = [f"cells[{i}]" for i in range(len(header))] if len(header) > 1 else ["coalesce(cells[0], '')"]
-    flat_csv(out, dataset).write(records.selectExpr(*cells).toDF(*header.values()))
+    cells = [f"cells[{i}]" for i in range(len(columns))] if len(columns) > 1 else ["coalesce(cells[0], '')"]
+    table.write(records.selectExpr(*cells).toDF(*[column.header for column in columns]))
+
+
+def _write_joined_text(objects: DataFrame, columns: DataFrame, width: int, table: Table) -> None:
+    """Write the same lines as ``_write_columns``, but each as one text, with the header first in every file."""
+
+    def cells(text: Column) -> Column:
+        cell = F.struct(F.zeroifnull("position").alias("at"), as_field(text).alias("field"))
+        return F.sort_array(F.collect_list(cell)).alias("cells")
+
+    def with_commas(cell: Column, index: Column) -> Column:
+        return F.concat_ws("", F.repeat(F.lit(","), cell.at - F.zeroifnull(F.get("cells", index - 1).at)), cell.field)
+
+    n_files = task_count(table.spark)
+    leaves = objects.select("line_id", F.inline_outer("leaves")).join(columns.select("path", "position"), "path", "left")
+    records = leaves.groupBy("line_id").agg(cells(single_line("text")))
+    records = records.select(F.pmod(F.hash("line_id"), F.lit(n_files)).alias("file"), "line_id", "cells")
+    headers = columns.agg(cells(F.col("header")))
+    headers = headers.select(F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))), F.lit(None), "cells")
+    ordered = records.union(headers).repartitionById(n_files, "file").sortWithinPartitions("line_id")
+    rest = F.repeat(F.lit(","), width - 1 - F.element_at("cells", -1).at)
+    lines = ordered.select(F.concat_ws("", F.transform("cells", with_commas), rest).alias("line"))
+    table.write(lines, header=False, quote="", escapeQuotes=False, sep="\r\r")

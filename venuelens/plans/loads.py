@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.time import utc_now
 from venuelens.operators.csv_records import LAYOUTS, check_mixed_records, check_records, rejected_records, table_rows
-from venuelens.operators.merge import upsert
 from venuelens.session import cached, concurrently
 from venuelens.sources.deliveries import read_csv_files, read_deliveries
+from venuelens.sources.merging import merge_into
 from venuelens.sources.tables import Database
 
 
@@ -34,8 +34,8 @@ def load_table(
     if merge and LAYOUTS[table].key is None:
         raise ValueError(f"the records of {table} have no id to merge by")
     out = Database(spark, database)
-    stored = out.read(table, as_stored=True) if merge and out.has(table) else None
-    return _load(read_csv_files(spark, input_path, LAYOUTS[table].dataset), out, table, strict, stored)
+    stored_in = out if merge and out.has(table) else None
+    return _load(read_csv_files(spark, input_path, LAYOUTS[table].dataset), out, table, strict, stored_in)
 
 
 def load_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -89,18 +89,18 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
     records = read_deliveries(spark, data_dir, [LAYOUTS[table].dataset])
-    return _load(records, Database(spark, out_dir), table, False, Database(spark, data_dir).read(table, as_stored=True))
+    return _load(records, Database(spark, out_dir), table, False, Database(spark, data_dir))
 
 
-def _load(records: DataFrame, out: Database, table: str, strict: bool, stored: DataFrame | None = None) -> DataFrame:
+def _load(records: DataFrame, out: Database, table: str, strict: bool, stored_in: Database | None = None) -> DataFrame:
     layout = LAYOUTS[table]
     with cached(check_records(records, layout)) as checked:
         rejected = rejected_records(checked)
         if strict and (first := rejected.orderBy("line_id").first()):
             raise RejectedRecordError(f"record {first.line_id}, in {first.file_name}, has a bad {first.reason}")
         rows = table_rows(checked, layout)
-        if stored is not None:
-            delivered = rows.withColumn("loaded_at", utc_now())
-            rows = upsert(stored.dropDuplicates([layout.key]), delivered, layout.key)
-        writes = partial(out.write, table, rows), partial(out.write, f"{table}_rejected", rejected)
-        return concurrently(out.spark, *writes)[0]
+        write = partial(out.write, table, rows)
+        if stored_in is not None:
+            stored, delivered = stored_in.read(table, as_stored=True), rows.withColumn("loaded_at", utc_now())
+            write = partial(merge_into, stored_in, out, table, stored, delivered, layout.key)
+        return concurrently(out.spark, write, partial(out.write, f"{table}_rejected", rejected))[0]

@@ -20,16 +20,18 @@ _POSITION = ("latitude", "longitude")
 def load_map_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load quoted CSV files of places as ``map_points``, and count each file's dropped records in ``map_point_files``.
 
-    Only broken and empty records are dropped. A number that cannot be read is null.
+    Only broken and empty records are dropped, and ``map_points_rejected`` keeps them. A number that cannot be read is
+    null.
     """
     out = Database(spark, out_dir)
     with cached(check_points(read_deliveries(spark, data_dir, ["points"]))) as checked:
         report = checked.groupBy("file_name").agg(
             F.count_if(~F.col("dropped")).alias("n_points"), F.count_if("dropped").alias("n_dropped")
         )
-        points = checked.where(~F.col("dropped")).drop("dropped")
-        writes = partial(out.write, "map_points", points), partial(out.write, "map_point_files", report)
-        return concurrently(spark, *writes)[0]
+        points = checked.where(~F.col("dropped")).drop("dropped", "line")
+        rejected = checked.where("dropped").select("line_id", "file_name", "line")
+        tables = {"map_points": points, "map_point_files": report, "map_points_rejected": rejected}
+        return concurrently(spark, *[partial(out.write, name, rows) for name, rows in tables.items()])[0]
 
 
 def map_point_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

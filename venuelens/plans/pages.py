@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from venuelens.functions.geo import bounding_box, on_globe
 from venuelens.functions.numbers import finite
 from venuelens.functions.text import marker_info, marker_title, short_number
-from venuelens.operators.checkins import hourly_rows
+from venuelens.operators.checkins import hourly_rows, state_sizes
 from venuelens.operators.joins import lookup
-from venuelens.operators.top_lists import DEFAULT_STATE, top_lists, with_details
+from venuelens.operators.top_lists import DEFAULT_STATE, published_entries, top_lists, with_details
 from venuelens.plans.checkins import published_weeks
-from venuelens.plans.recommendations import stored_top_lists
+from venuelens.plans.recommendations import read_scores, stored_top_lists
 from venuelens.sources.tables import Database
-from venuelens.sources.zones import read_zones
+from venuelens.sources.zones import built_in_zones, read_zones
 
 _SHOWN = ("name", "review_count", "state", "full_address", "is_open", "city", "stars", "latitude", "longitude")
 
@@ -108,6 +108,15 @@ def state_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def default_map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say where each state's map opens without a ``state_zones`` table, and which states with businesses have no centre."""
+    centre = ["centre_latitude", "centre_longitude"]
+    listed = built_in_zones(spark).select("state", *centre).dropna()
+    both = state_sizes(Database(spark, data_dir).read("businesses")).unionByName(listed, allowMissingColumns=True)
+    n_businesses = F.zeroifnull(F.max("n_businesses")).alias("n_businesses")
+    return both.groupBy("state").agg(n_businesses, *[F.max(name).alias(name) for name in centre])
+
+
 def page_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every user whether their page is complete ('ok'), or has 'no_recommendations' or 'no_checkins'.
 
@@ -126,10 +135,13 @@ def page_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detailed_lists(data: Database) -> DataFrame:
+    """The top lists of the folder's stored scores or, if it has none, those that are published there."""
+    if not data.has("stored_scores") and data.has("recommendations"):
+        return published_entries(data.read("recommendations"))
     return with_details(stored_top_lists(data), data.read("businesses"))
 
 
 def _requested_lists(data: Database, requests: DataFrame) -> DataFrame:
     """The top lists of just the users who asked."""
-    scores = lookup(data.read("stored_scores"), requests.select("user_id").distinct(), "user_id", "left_semi")
+    scores = lookup(read_scores(data), requests.select("user_id").distinct(), "user_id", "left_semi")
     return top_lists(scores, data.read("businesses"), data.read("users"))

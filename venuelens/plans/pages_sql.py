@@ -1,6 +1,7 @@
 """The page data, in DuckDB SQL."""
 
 from venuelens.plans.common_sql import BOUNDING_BOX, LOCAL_CELLS, ON_GLOBE, TOP_LISTS
+from venuelens.sources.zones import MAP_CENTRES
 
 SERVED_LISTS = f"""
 WITH {TOP_LISTS}
@@ -52,3 +53,11 @@ SELECT user_id, count(*)::INT AS n_businesses,
        to_json(map(list(business_id ORDER BY business_id), list(counts ORDER BY business_id)))::VARCHAR AS payload
 FROM top_lists JOIN charts USING (business_id) GROUP BY ALL
 """
+
+DEFAULT_MAP_CENTRES = f"""
+WITH centres(state, centre_latitude, centre_longitude) AS (
+    VALUES {", ".join(f"('{state}', {north}::DOUBLE, {east}::DOUBLE)" for state, (north, east) in MAP_CENTRES.items())}
+)
+SELECT state, count(business_id) AS n_businesses, centre_latitude, centre_longitude
+FROM businesses FULL JOIN centres USING (state) GROUP BY ALL
+"""

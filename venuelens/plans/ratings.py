@@ -35,9 +35,12 @@ def build_id_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def extend_id_maps(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, second_load_from: str = "2024-01-01"
 ) -> DataFrame:
-    """Number the ids of two successive loads of reviews in ``growing_id_maps``, never renumbering an earlier one."""
+    """Number the ids of two successive loads of reviews in ``growing_id_maps``, never renumbering an earlier one.
+
+    Reviews without a time of loading belong to the second load.
+    """
     reviews = Database(spark, data_dir).read("reviews")
-    in_first_load = F.col("loaded_at") < F.lit(second_load_from).cast("timestamp_ntz")
+    in_first_load = (F.col("loaded_at") < F.lit(second_load_from).cast("timestamp_ntz")).eqNullSafe(True)
     add = partial(add_load, Database(spark, out_dir), "growing_id_maps")
     add(reviews.where(in_first_load), 1)
     return add(reviews.where(~in_first_load), 2)

@@ -10,22 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.json import string_at
-from venuelens.operators.joins import lookup
+from venuelens.operators.checkins import large_states
+from venuelens.operators.joins import join_null_safe
 from venuelens.operators.json_records import BUSINESSES, Export, check_lines, latest_versions
 from venuelens.operators.merge import upsert
 from venuelens.operators.top_lists import (
-    apply_list_changes,
+    delivered_checkin_rows,
     list_changes,
     recommendation_checkin_rows,
     recommendation_rows,
     top_lists,
 )
 from venuelens.plans.checkins import published_weeks
+from venuelens.plans.loads import load_checkins
 from venuelens.session import checkpointed, concurrently
 from venuelens.sources.exports import read_exports
 from venuelens.sources.tables import Database
 
-_BUSINESS_STATES = Export(BUSINESSES.dataset, BUSINESSES.ids, lambda record: {"state": string_at(record, "state")})
+_BUSINESS_MOVES = Export(
+    BUSINESSES.dataset, BUSINESSES.ids, lambda record: BUSINESSES.columns(record) | {"state": string_at(record, "state")}
+)
 
 _SCORE_DETAILS = """
 SELECT s.user_id, s.business_id, b.city, b.full_address, b.latitude, b.longitude, b.name AS business_name, b.is_open,
@@ -36,8 +40,19 @@ JOIN {businesses} b ON b.business_id = s.business_id
 """
 
 
+def read_scores(data: Database) -> DataFrame:
+    """The folder's ``stored_scores`` or, if it has only those, the predictions that the scoring job wrote there."""
+    if data.has("stored_scores") or not data.has("user_pred_ratings"):
+        return data.read("stored_scores")
+    return predicted_scores(data)
+
+
+def predicted_scores(out: Database) -> DataFrame:
+    return out.read("user_pred_ratings").withColumnRenamed("user_pred_rating", "score")
+
+
 def stored_top_lists(data: Database) -> DataFrame:
-    return top_lists(data.read("stored_scores"), data.read("businesses"), data.read("users"))
+    return top_lists(read_scores(data), data.read("businesses"), data.read("users"))
 
 
 def publish_recommendations(lists: DataFrame, businesses: DataFrame, out: Database) -> DataFrame:
@@ -55,6 +70,13 @@ def top_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_recommendations(stored_top_lists(data), data.read("businesses"), Database(spark, out_dir))
 
 
+def publish_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write ``recommendations`` from the ``user_pred_ratings`` that the scoring job has written to ``out_dir``."""
+    data, out = Database(spark, data_dir), Database(spark, out_dir)
+    businesses = data.read("businesses")
+    return publish_recommendations(top_lists(predicted_scores(out), businesses, data.read("users")), businesses, out)
+
+
 def recommendations_checkin(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``recommendations``, then ``recommendations_checkin``: each of them with its 168 local hourly check-ins.
 
@@ -70,6 +92,19 @@ def recommendations_checkin(spark: SparkSession, data_dir: str, out_dir: str | N
     return publish_checkins(recommendations, weeks, out)
 
 
+def publish_delivered_checkins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the hourly check-in deliveries, and write each recommendation with its business's records, without grids.
+
+    Writes ``checkins`` and ``recommendations``, and their join as ``recommendations_checkin``. Repeated records all
+    stay, days and hours are taken as delivered, and entries without records are missing from the join.
+    """
+    out = Database(spark, out_dir)
+    written = concurrently(spark, *[partial(job, spark, data_dir, out.path) for job in (top_recommendations, load_checkins)])
+    joined = out.write_for_lookup("recommendations_checkin", delivered_checkin_rows(*written), "user_id")
+    entry = ("business_id", "business_name", "business_state", "user_name", "user_pred_rating")
+    return joined.select("user_id", "line_id", *entry, "day", "hour", "checkin")
+
+
 def denormalise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all stored scores with business and user details to SQL, as ``score_details`` beside its three inputs."""
     data = Database(spark, data_dir)
@@ -81,26 +116,38 @@ def denormalise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the top lists up to date with businesses that JSON exports add or move, and return what changed.
+    """Bring ``recommendations`` up to date with businesses that JSON exports add or move, and return what changed.
 
-    Writes the lists as they were to ``top_lists``, the differences to ``top_list_changes``, and then applies those to
-    ``top_lists``. Only the users with a score for an added or moved business are ranked again.
+    Only the users with a score for such a business are ranked again, and only their rows are written. If ``out_dir``
+    has no ``recommendations`` yet, the lists as they were are published first. A ``recommendations_checkin`` there is
+    kept in step. The differences go to ``top_list_changes``. Running the job again alters nothing.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
-    scores, users = data.read("stored_scores"), data.read("users")
-    before = data.read("businesses").select("business_id", "state")
+    scores, users, before = read_scores(data), data.read("users"), data.read("businesses")
+
+    def find_moves() -> DataFrame:
+        exported = latest_versions(check_lines(read_exports(spark, data_dir), _BUSINESS_MOVES), _BUSINESS_MOVES)
+        moves = join_null_safe(exported, before.select("business_id", "state"), ["business_id", "state"], "left_anti")
+        return checkpointed(moves)
 
-    def rank_again() -> DataFrame:
-        checked = check_lines(read_exports(spark, data_dir), _BUSINESS_STATES)
-        moves = checkpointed(latest_versions(checked, _BUSINESS_STATES).select(*before.columns).subtract(before))
-        affected = scores.join(moves, "business_id", "left_semi").select("user_id").distinct()
-        their_scores = lookup(scores, affected, "user_id", "left_semi")
-        return checkpointed(top_lists(their_scores, upsert(before, moves, "business_id"), users))
+    def publish_if_missing() -> None:
+        if not out.table("recommendations").exists():
+            top_recommendations(spark, data_dir, out.path)
 
-    old, new = concurrently(spark, partial(out.write, "top_lists", top_lists(scores, before, users)), rank_again)
-    changes = out.write("top_list_changes", list_changes(old.join(new, "user_id", "left_semi"), new))
-    out.write_for_lookup("top_lists", apply_list_changes(old, changes, new), "user_id")
-    return changes
+    moves, _ = concurrently(spark, find_moves, publish_if_missing)
+    after = upsert(before, moves, "business_id").drop("origin")
+    affected = checkpointed(scores.join(moves, "business_id", "left_semi").select("user_id").distinct())
+    their_scores = scores.join(affected, "user_id", "left_semi")
+    new = checkpointed(top_lists(their_scores, after, users))
+
+    def apply_changes() -> None:
+        rows = checkpointed(recommendation_rows(new, after))
+        out.replace_keys("recommendations", affected, rows)
+        if out.table("recommendations_checkin").exists():
+            _refresh_checkins(data, out, after, affected, rows)
+
+    changes = list_changes(top_lists(their_scores, before, users), new)
+    return concurrently(spark, partial(out.write, "top_list_changes", changes), apply_changes)[0]
 
 
 def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +167,18 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.zeroifnull(name).alias(name) for name in ("n_scored", "n_listed", "n_first")]
     reach = data.read("businesses").join(scored, "business_id", "left").join(listed, "business_id", "left")
     return reach.select("business_id", "state", *counts, "mean_rank")
+
+
+def _refresh_checkins(data: Database, out: Database, businesses: DataFrame, users: DataFrame, rows: DataFrame) -> None:
+    """Give these users' new ``rows`` their check-ins, from the same source as the rest of the table."""
+    name = "recommendations_checkin"
+    if "line_id" in out.read(name).columns:
+        out.replace_keys(name, users, delivered_checkin_rows(rows, out.read("checkins")))
+        return
+    weeks = published_weeks(data, businesses)
+    states = large_states(data.read("businesses")).union(large_states(businesses)).groupBy("state").count()
+    if states.where("count = 1").isEmpty():
+        out.replace_keys(name, users, recommendation_checkin_rows(rows, weeks))
+    else:
+        # A state that has become large or small changes the charts of users whose lists stay the same.
+        publish_checkins(out.read("recommendations"), weeks, out)

@@ -1,6 +1,7 @@
 """The results of the recommendation jobs, in DuckDB SQL."""
 
 from venuelens.plans.common_sql import LOCAL_CELLS, TOP_LISTS, json_value, winning_lines
+from venuelens.plans.loads_sql import LOADED_CHECKINS
 
 RECOMMENDATIONS = f"""
 WITH {TOP_LISTS}
@@ -49,3 +50,8 @@ SELECT business_id, b.state, count(user_id) AS n_scored, count(rn) AS n_listed,
        avg(rn) AS mean_rank
 FROM businesses b LEFT JOIN scored USING (business_id) LEFT JOIN top_lists USING (user_id, business_id) GROUP BY ALL
 """
+
+DELIVERED_CHECKINS = f"""
+SELECT user_id, line_id, business_id, business_name, business_state, user_name, user_pred_rating, day, hour, checkin
+FROM ({RECOMMENDATIONS}) JOIN ({LOADED_CHECKINS}) USING (business_id)
+"""

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.sources.literals import literal_rows
 from venuelens.sources.tables import Database
 
 
 def look_up_user(spark: SparkSession, data_dir: str, table: str, user_id: str) -> DataFrame:
-    """Fetch one user's rows of 'users', 'recommendations', 'recommendations_checkin' or any table keyed by user."""
-    return Database(spark, data_dir).read(table, as_stored=True).where(F.col("user_id") == F.lit(user_id))
+    """Fetch one user's rows of 'users', 'recommendations', 'recommendations_checkin' or any table keyed by user.
+
+    Of a published table, only the folder of the user's bucket is read.
+    """
+    user = literal_rows(spark, [(user_id,)], "user_id string")
+    return Database(spark, data_dir).look_up(table, user).where(F.col("user_id") == F.lit(user_id))
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:

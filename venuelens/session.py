@@ -32,8 +32,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A JSON key written twice keeps its last value instead of spoiling the line.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # No streaming result waits for the watermark, so batches without data have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A task that writes to only a few partitions of a table need not sort its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 _PARTITIONS_PER_CORE = 4

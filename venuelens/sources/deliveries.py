@@ -1,23 +1,22 @@
 """CSV deliveries: header files, raw or already landed record by record in a ``csv_lines`` table."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from venuelens.functions.csv import ends_inside_quotes
+from venuelens.functions.csv import closes_badly, ends_inside_quotes
 from venuelens.operators.joins import lookup
 from venuelens.operators.running import max_before, sum_before
 from venuelens.session import checkpointed, spread
+from venuelens.sources import files
 from venuelens.sources.lines import number_lines, text_lines
-from venuelens.sources.tables import Database, Table
+from venuelens.sources.tables import CSV_OPTIONS, Database, Table
 
 CSV_FILES = "*.csv*"
 
-# A quote that is never closed makes one record of the rest of its file. It is kept in pieces of this many lines, which
-# a task can hold and which a load rejects as malformed.
-MAX_RECORD_LINES = 100_000
-
 
 def read_deliveries(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
     """``line_id, dataset, file_name, header, line`` from the folder's ``csv_lines`` table, or else its CSV files."""
@@ -30,14 +29,44 @@ def read_deliveries(spark: SparkSession, folder: str, datasets: Sequence[str]) -
 
 def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The same from a file, a folder of files or a written CSV table, all of one dataset whatever they are called."""
+    lines = _csv_lines(spark, path).withColumn("dataset", F.lit(dataset))
+    return _as_written(lines) if Table(spark, path, "csv").exists() else _as_deliveries(lines)
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """A table by its path, whose ending tells the format: header 'csv', all text; 'json' lines; or else Parquet."""
+    file_format = next((ending for ending in ("csv", "json") if path.rstrip("/").endswith(ending)), "parquet")
+    if file_format == "csv":
+        return _as_columns(read_csv_files(spark, path, ""), path)
+    table = Table(spark, path, file_format)
+    return table.read() if table.exists() else spark.read.load(files.literal(path), file_format)
+
+
+def _as_columns(records: DataFrame, path: str) -> DataFrame:
+    """One text column for each name in the header, which all files must share. Blank lines are no records."""
+    header = _first_line(_csv_lines(records.sparkSession, path)).removesuffix("\r")
+    names = [name or f"_c{position}" for position, name in enumerate(next(csv.reader([header])))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    options = {key: str(value) for key, value in CSV_OPTIONS.items()} | {"maxColumns": str(2 * len(names) + 1024)}
+    other_header = F.raise_error(F.concat("file_name", F.lit(f" has another header than the other files in {path}")))
+    line = F.when(F.col("header") == header, F.col("line")).otherwise(other_header)
+    fields = F.from_csv(line, F.lit(schema.json()), options).alias("fields")
+    return records.where(F.col("line") != "").select(fields).select("fields.*")
+
+
+def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     written = Table(spark, path, "csv").live_parts()
-    lines = text_lines(spark, written[-1].folder if written else path, CSV_FILES).withColumn("dataset", F.lit(dataset))
-    return _as_written(lines) if written else _as_deliveries(lines)
+    return text_lines(spark, written[-1].folder if written else path, CSV_FILES)
+
+
+def _first_line(raw_lines: DataFrame) -> str:
+    (line,) = raw_lines.where(F.col("split_start") == 0).select("line").first() or ("",)
+    return line
 
 
 def _as_written(raw_lines: DataFrame) -> DataFrame:
     """A CSV table written here needs no preparation: it has one header, one line per record, and no order."""
-    (header,) = raw_lines.select("line").first() or ("",)
+    header = _first_line(raw_lines)
     records = raw_lines.where(F.col("line") != header).withColumn("header", F.lit(header))
     return records.select(F.monotonically_increasing_id().alias("line_id"), "dataset", "file_name", "header", "line")
 
@@ -58,20 +87,28 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     Spark's multi-line CSV reader gives a whole file to one task. Here each line is judged alone, for both states in
     which it might start: it either leaves the quoting state as it is, flips it, or settles it whatever came before.
     The state at any line then follows from the last settling line and the number of flips since.
+
+    Lines are joined only up to a proper closing quote. A quote that finds none leaves its line to be rejected alone.
     """
     columns = ["line_id", "dataset", "file_name", "line"]
     opens, stays_open = (ends_inside_quotes(F.col("line"), starts_inside) for starts_inside in (False, True))
     if lines.where(opens).isEmpty():
         return lines.select(*columns)
 
+    # A line that would close a field badly belongs to no earlier line, so it starts outside quotes in either state.
+    apart = closes_badly(F.col("line"))
+    stays_open = F.when(apart, opens).otherwise(stays_open)
     in_file_order = (["file_name"], F.col("split_start"), ["line_id"])
     lines = checkpointed(sum_before(lines, "flips", (opens & ~stays_open).cast("int"), *in_file_order))
     settling = F.when(opens == stays_open, F.struct("line_id", (opens.cast("int") + F.col("flips")).alias("parity")))
     lines = checkpointed(max_before(lines, "settled", settling, *in_file_order))
-    start_id = F.when((F.zeroifnull("settled.parity") + F.col("flips")) % 2 == 0, F.col("line_id"))
-    lines = max_before(lines, "earlier_start", start_id, *in_file_order)
-    lines_before = (F.col("line_id") - F.coalesce(start_id, "earlier_start")) % MAX_RECORD_LINES
-    records = lines.groupBy("dataset", "file_name", (F.col("line_id") - lines_before).alias("start_id")).agg(
+    starts = apart | ((F.zeroifnull("settled.parity") + F.col("flips")) % 2 == 0)
+    lines = max_before(lines, "earlier_start", F.when(starts, F.col("line_id")), *in_file_order)
+    lines = checkpointed(lines.select(*columns, F.when(~starts, F.col("earlier_start")).alias("start_id")))
+    continued = lines.where(F.isnotnull("start_id"))
+    closed = continued.where(~stays_open).select("start_id", F.col("start_id").alias("record_id"))
+    lines = continued.join(closed, "start_id", "left").unionByName(lines.where(F.isnull("start_id")), True)
+    records = lines.groupBy("dataset", "file_name", F.coalesce("record_id", "line_id").alias("first_id")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("line")
     )
-    return checkpointed(records.withColumnRenamed("start_id", "line_id").select(*columns))
+    return checkpointed(records.withColumnRenamed("first_id", "line_id").select(*columns))

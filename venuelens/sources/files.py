@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching(spark, literal(path)))
 
 
+def version(spark: SparkSession, path: str, name_pattern: str = "*") -> str:
+    """A digest of the names, sizes and times of the files at or below a path; empty if there is no such path."""
+    if not exists(spark, path):
+        return ""
+    listing = spark.read.load(literal(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 @lru_cache(maxsize=1)
 def _hadoop(context: SparkContext) -> tuple:
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

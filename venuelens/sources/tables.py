@@ -4,22 +4,29 @@ Every write goes to a new numbered sub-folder, a *part*, which counts once Spark
 A table is its last full part with the rows appended or changed since. So readers never see half a write, a stopped job
 leaves the old table intact, a job may read the table that it replaces, and nothing is renamed or deleted, which suits
 object stores as well as HDFS.
+
+Rows that are written with a column ``FOLDER`` are partitioned by it. Readers don't see that column, and may name the
+folders that they want.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelens.operators.ranking import newest
 from venuelens.schemas import SCHEMAS, schema_problems
-from venuelens.session import configure, fresh_folder
+from venuelens.session import configure, fresh_folder, task_count
 from venuelens.sources import files
 
 FULL, APPENDED = "full", "appended"
+FOLDER = "_folder"
+COMPACT_EVERY = 50
+
+_PART_AND_FOLDER = rf"/([0-9]+)\.[^/]*/(?:{FOLDER}=([^/]*)/)?[^/]*$"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, and padding is part of a field. On reading, every
 # file's header must name the columns that are asked for.
@@ -32,9 +39,12 @@ CSV_OPTIONS = {
 }
 
 
-def changed_by(*keys: str) -> str:
-    """The kind of a part whose rows replace the earlier ones that are equal in these non-null columns."""
-    return "-".join(["changed", *keys])
+def changed_by(*keys: str, version: Sequence[str] = ()) -> str:
+    """The kind of a part whose rows replace all earlier ones that are equal in these non-null columns.
+
+    A row with nothing but its key only deletes. Among changes, the highest ``version`` wins, and then the latest part.
+    """
+    return "+".join(["-".join(["changed", *keys]), *version])
 
 
 class Part(NamedTuple):
@@ -47,67 +57,146 @@ class Part(NamedTuple):
 
     @property
     def keys(self) -> list[str]:
-        return self.kind.split("-")[1:]
+        return self.kind.split("+")[0].split("-")[1:]
+
+    @property
+    def version(self) -> list[str]:
+        return self.kind.split("+")[1:]
+
+    @property
+    def first(self) -> int:
+        """The number of the first part that this one stands for: its own, unless it compacts earlier ones."""
+        compacted = re.fullmatch(r"from([0-9]+)", self.label)
+        return 0 if self.kind == FULL else int(compacted[1]) if compacted else self.number
 
 
 class Table:
-    """A folder of parts in one file format. One job writes to it at a time; any number may read."""
+    """A folder of parts in one file format. One job writes to it at a time; any number may read.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    A writer that lives long, such as a stream, may ``remember`` the parts instead of listing them again and again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", remember: bool = False):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.options = CSV_OPTIONS if file_format == "csv" else {}
+        self._remembered = _live(self._newest_first()) if remember else None
 
     def parts(self) -> list[Part]:
         """All finished parts, oldest first."""
-        parts = []
-        pattern = f"{files.literal(self.path)}/[0-9]*.*.*.*.{self.file_format}/_SUCCESS"
-        for marker in files.matching(self.spark, pattern):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, *_ = folder.rsplit("/", 1)[1].split(".")
-            parts.append(Part(int(number), kind, label, folder))
-        return parts
+        return sorted(self._newest_first())
 
     def live_parts(self) -> list[Part]:
-        """The last full part and all later ones. Earlier ones are history, which a retention rule may expire."""
-        parts = self.parts()
-        return parts[max((i for i, part in enumerate(parts) if part.kind == FULL), default=0) :]
+        """Those that no later one stands for. The others are history, which a retention rule may expire."""
+        return _live(self._newest_first()) if self._remembered is None else self._remembered
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return bool(self.live_parts())
+
+    def version(self) -> str:
+        return " ".join(part.folder.rsplit("/", 1)[1] for part in self.live_parts())
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or just those in some ``folders``. No file of any other folder is opened."""
         parts = self.live_parts()
         if not parts:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self.read_parts([part for part in parts if not part.keys], schema)
-        if changes := [part for part in parts if part.keys]:
-            keys, versions = changes[0].keys, self.read_parts(changes, schema)
-            latest = newest(versions.withColumn("_file", F.col("_metadata.file_path")), keys, ["_file"])
-            return latest.drop("_file").unionByName(rows.join(versions, keys, "left_anti"))
-        return rows
+        plain, changes = [part for part in parts if not part.keys], [part for part in parts if part.keys]
+        if not changes:
+            return self.read_parts(plain, schema, folders)
+        keys, versions = changes[0].keys, self.read_parts(changes, schema, folders)
+        latest = _latest(versions, changes).where(" OR ".join(f"`{c}` IS NOT NULL" for c in versions.drop(*keys).columns))
+        if not plain:
+            return latest
+        return latest.unionByName(self.read_parts(plain, schema, folders).join(versions, keys, "left_anti"))
+
+    def read_parts(
+        self, parts: Sequence[Part], schema: StructType | str | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        paths = [part.folder for part in parts]
+        if folders is not None:
+            paths = [path for part in parts for name, path in self._folders(part).items() if name in folders]
+            if not (paths or schema):
+                schema = self.read_parts(parts[-1:]).schema
+        options = self.options | {"recursiveFileLookup": len(paths) > 1}
+        return self.spark.read.load(list(map(files.literal, paths)), self.file_format, schema, **options).drop(FOLDER)
 
-    def read_parts(self, parts: Sequence[Part], schema: StructType | str | None = None) -> DataFrame:
-        folders = [files.literal(part.folder) for part in parts]
-        return self.spark.read.load(folders, self.file_format, schema, **self.options)
+    def folders(self) -> set[str]:
+        return {name for part in self.live_parts() for name in self._folders(part)}
 
     def write(
         self, rows: DataFrame, kind: str = FULL, label: str = "job", partition_by: Sequence[str] = (), **options
     ) -> DataFrame:
         """Add a part, by default one that replaces the table, and return its rows as written."""
-        number = max((part.number for part in self.parts()), default=0) + 1
+        partition_by = [FOLDER] if FOLDER in rows.columns else partition_by
+        number = max((part.number for part in self.live_parts()), default=0) + 1
         attempt = uuid.uuid4().hex[:8]
         part = Part(number, kind, label, f"{self.path}/{number:09d}.{kind}.{label}.{attempt}.{self.file_format}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).save(part.folder, self.file_format, **self.options, **options)
-        written = self.read_parts([part], rows.schema)
-        if not partition_by:
-            return written
-        if not files.matching(self.spark, f"{files.literal(part.folder)}/*=*"):
+        writer.partitionBy(*partition_by).save(part.folder, self.file_format, **self.options | options)
+        rows = rows.drop(FOLDER)
+        if partition_by and not files.matching(self.spark, f"{files.literal(part.folder)}/*=*"):
             # Without rows, a partitioned write leaves no file that records the columns.
-            return self.write(rows.limit(0), kind, label)
-        return written.select(*rows.columns)
+            rows.limit(0).write.save(part.folder, self.file_format, "append", **self.options)
+        if self._remembered is not None:
+            self._remembered = _live(reversed([*self._remembered, part]))
+        written = self.read_parts([part], rows.schema)
+        return written.select(*rows.columns) if written.columns != rows.columns else written
+
+    def compact(self, every: int = COMPACT_EVERY, schema: str | None = None) -> None:
+        """Make one part of the last ``every``, if they stand for equally many writes.
+
+        Like the digits of a counter, the parts stay few, and a row is rewritten only a few times in all.
+        """
+        while len(last := self.live_parts()[-every:]) == every > 1:
+            if len({(part.kind, part.number - part.first) for part in last}) > 1:
+                return
+            rows = self.read_parts(last, schema)
+            if any(map(self._folders, last)):
+                rows = rows.withColumn(FOLDER, F.regexp_extract("_metadata.file_path", _PART_AND_FOLDER, 2))
+            rows = _latest(rows, last) if last[0].keys else rows
+            self.write(rows.hint("rebalance", *{FOLDER} & set(rows.columns)), last[0].kind, f"from{last[0].first}")
+
+    def _newest_first(self) -> Iterator[Part]:
+        for folder in reversed(files.matching(self.spark, f"{files.literal(self.path)}/[0-9]*.*.*.*.{self.file_format}")):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, label, *_ = folder.rsplit("/", 1)[1].split(".")
+                yield Part(int(number), kind, label, folder)
+
+    def _folders(self, part: Part) -> dict[str, str]:
+        paths = files.matching(self.spark, f"{files.literal(part.folder)}/{FOLDER}=*")
+        return {path.rpartition("=")[2]: path for path in paths}
+
+
+def _live(newest_first: Iterator[Part]) -> list[Part]:
+    live = []
+    for part in newest_first:
+        if not live or part.number < live[-1].first:
+            live.append(part)
+            if part.first <= 1:
+                break
+    return live[::-1]
+
+
+def _latest(versions: DataFrame, changes: Sequence[Part]) -> DataFrame:
+    """Of the rows just read from these changes, those that no other replaces."""
+    if len(changes) == 1:
+        return versions
+    numbered = versions.withColumn("_part", F.regexp_extract("_metadata.file_path", _PART_AND_FOLDER, 1))
+    newest_first = Window.partitionBy(*changes[0].keys).orderBy(*map(F.desc, [*changes[0].version, "_part"]))
+    return numbered.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_part", "_age")
+
+
+def arranged_for_lookup(rows: DataFrame, key: str) -> DataFrame:
+    """The rows sorted by key, with one task for each hash bucket that ``write_for_lookup`` will make."""
+    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
+
+
+def _bucket(label: str) -> Column | None:
+    """The folder of a row in a table whose full part has this label, if that was written for lookup."""
+    layout = re.fullmatch(r"by-(\w+)-([0-9]+)", label)
+    return F.pmod(F.hash(layout[1]), F.lit(int(layout[2]))).cast("string") if layout else None
 
 
 class Database:
@@ -118,8 +207,8 @@ class Database:
         self.spark = configure(spark)
         self.path = str(path).rstrip("/") if path else fresh_folder(spark)
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, f"{self.path}/{name}", file_format)
+    def table(self, name: str, file_format: str = "parquet", remember: bool = False) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", file_format, remember)
 
     def plain_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -146,13 +235,30 @@ class Database:
         return self.table(name).write(rows, partition_by=partition_by)
 
     def write_for_lookup(self, name: str, rows: DataFrame, key: str, arranged: bool = False) -> DataFrame:
-        """Replace a table, laid out so that a filter on ``key`` skips nearly all of it.
+        """Replace a table, partitioned by a hash bucket of ``key`` and sorted by it, for ``look_up``.
 
-        All rows of a key lie side by side in one file, and Bloom filters rule out the other row groups. Rows that
-        are ``arranged`` like that already are not shuffled again.
+        There are as many buckets as the session has tasks. Rows that are ``arranged`` already are not shuffled again.
         """
-        rows = rows if arranged else rows.repartition(key).sortWithinPartitions(key)
-        return self.table(name).write(rows, **{f"parquet.bloom.filter.enabled#{key}": True})
+        rows, label = rows if arranged else arranged_for_lookup(rows, key), f"by-{key}-{task_count(self.spark)}"
+        return self.table(name).write(rows.withColumn(FOLDER, _bucket(label)), label=label)
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The buckets of a table that may hold the keys in this one column; all of it, if it has no such buckets."""
+        table, bucket = self.table(name), self._bucket_of(name, keys.columns[0])
+        if bucket is None:
+            return self.read(name, as_stored=True)
+        return table.read(folders={folder for (folder,) in keys.select(bucket).distinct().collect()})
+
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """In a table written for lookup, replace all rows of these distinct keys. The files of the others stay."""
+        (key,), table = keys.columns, self.table(name)
+        changes = arranged_for_lookup(rows.unionByName(keys, allowMissingColumns=True), key)
+        table.compact()
+        table.write(changes.withColumn(FOLDER, self._bucket_of(name, key)), changed_by(key))
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table may have. It is empty if there is no such table."""
+        return self.table(name).version() or files.version(self.spark, self.plain_path(name))
 
     def check_schemas(self, *names: str) -> None:
         """Raise ValueError, naming every problem, unless all these tables exist with the expected columns."""
@@ -165,12 +271,6 @@ class Database:
         if problems:
             raise ValueError(f"unusable input in {self.path}: " + "; ".join(problems))
 
-
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """A table by its path, whose ending tells the format: header 'csv', all text; 'json' lines; or else Parquet."""
-    file_format = next((ending for ending in ("csv", "json") if path.rstrip("/").endswith(ending)), "parquet")
-    table = Table(spark, path, file_format)
-    if table.exists():
-        return table.read()
-    # CSV written here has one line per record. CSV from elsewhere may have line breaks inside quotes.
-    return spark.read.load(files.literal(path), file_format, multiLine=file_format == "csv", **table.options)
+    def _bucket_of(self, name: str, key: str) -> Column | None:
+        label = next((part.label for part in self.table(name).live_parts()), "")
+        return _bucket(label) if label.startswith(f"by-{key}-") else None

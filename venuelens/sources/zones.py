@@ -1,6 +1,6 @@
-"""The states' offsets from the clock on which check-ins are exported."""
+"""The states' offsets from the clock on which check-ins are exported, and the centres of their maps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.schemas import SCHEMAS
 from venuelens.sources.literals import literal_rows
@@ -22,10 +22,27 @@ HOUR_OFFSETS = {
     "BW": 9,
 }
 
+# The latitude and longitude at which each state's map opens.
+MAP_CENTRES = {
+    "AZ": (33.6392, -111.88148),
+    "BW": (48.9917, 8.37562),
+    "EDH": (55.9497942, -3.1905734),
+    "IL": (40.124499, -88.187988),
+    "NC": (35.1517973, -80.9507926),
+    "NV": (36.047815, -115.244075),
+    "ON": (43.463111971, -80.526572458),
+    "PA": (40.404148, -79.918819),
+    "QC": (45.5364653, -73.6146713),
+    "SC": (35.0959529, -80.9340765),
+    "WI": (43.0390563, -89.4610552),
+}
+
 
 def read_zones(data: Database) -> DataFrame:
-    """The folder's ``state_zones`` table, or else the built-in offsets, which have no map centres."""
-    if data.has("state_zones"):
-        return data.read("state_zones")
-    zones = [(state, offset, None, None) for state, offset in HOUR_OFFSETS.items()]
-    return literal_rows(data.spark, zones, SCHEMAS["state_zones"])
+    """The folder's ``state_zones`` table, or else the built-in zones."""
+    return data.read("state_zones") if data.has("state_zones") else built_in_zones(data.spark)
+
+
+def built_in_zones(spark: SparkSession) -> DataFrame:
+    zones = [(state, offset, *MAP_CENTRES.get(state, (None, None))) for state, offset in HOUR_OFFSETS.items()]
+    return literal_rows(spark, zones, SCHEMAS["state_zones"])

@@ -10,7 +10,9 @@ from venuelens.plans.recommendations import stored_top_lists
 from venuelens.session import checkpointed
 from venuelens.sources.tables import Database
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_stream, table_stream
-from venuelens.streaming.sinks import AppendingSink, MergingSink
+from venuelens.streaming.sinks import Sink
+
+PING_ORDER = ("ts", "ping_id")
 
 
 def favourite_alerts(pings: DataFrame, users: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def proximity_alerts_stream(
     """Append to ``proximity_alerts`` whenever a user is near a favourite. Late pings count, repeated ones once."""
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     schema = "ping_id bigint, fav_idx int, user_id string, ts timestamp_ntz, distance_m double, message string"
-    alerts, users = AppendingSink(out, "proximity_alerts", schema), data.read("users")
+    alerts, users = Sink(out, "proximity_alerts", schema, pace, dated_by="ts"), data.read("users")
 
     def handle(pings: DataFrame, batch_no: int) -> None:
-        alerts.append_new(favourite_alerts(pings, users), batch_no, ["ping_id"])
+        alerts.append(alerts.unseen(favourite_alerts(pings, users).select(*alerts.columns), ["ping_id"]), batch_no)
 
     run_stream(table_stream(data, "pings", pace).drop("received_at"), handle, out, "proximity_alerts", pace)
     return alerts.read()
@@ -42,11 +44,11 @@ def latest_alert_stream(
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     schema = "user_id string, ping_id bigint, ts timestamp_ntz, fav_idx int, message string"
-    current = MergingSink(out, "latest_alerts", schema, ["user_id"], _latest_per_user, pace.compact_every)
-    users = data.read("users")
+    current, users = Sink(out, "latest_alerts", schema, pace), data.read("users")
 
     def handle(pings: DataFrame, batch_no: int) -> None:
-        current.merge(_latest_per_user(favourite_alerts(pings, users)), batch_no)
+        latest = latest_per_user(favourite_alerts(pings, users), "fav_idx", "message")
+        current.offer(latest, batch_no, ["user_id"], PING_ORDER)
 
     run_stream(table_stream(data, "pings", pace).drop("received_at"), handle, out, "latest_alerts", pace)
     return current.read()
@@ -61,21 +63,22 @@ def recommendation_alerts_stream(
         "ping_id bigint, user_id string, business_id string, user_pred_rating decimal(10,2), "
         "distance_m double, n_nearby int"
     )
-    alerts = AppendingSink(out, "recommendation_alerts", schema)
+    alerts = Sink(out, "recommendation_alerts", schema, pace, dated_by="ts")
     listed = with_details(stored_top_lists(data), data.read("businesses"))
     places = checkpointed(listed.select("user_id", "business_id", "score", "latitude", "longitude"))
     best = F.min(F.struct(-F.col("score"), "business_id", F.col("score").alias("user_pred_rating"), "distance_m"))
 
     def handle(pings: DataFrame, batch_no: int) -> None:
-        nearby = near_own_places(pings, places).distinct().groupBy("ping_id", "user_id")
+        nearby = near_own_places(pings, places).distinct().groupBy("ping_id", "user_id", "ts")
         chosen = nearby.agg(best.alias("best"), F.count("*").cast("int").alias("n_nearby"))
-        alerts.append_new(chosen.select("*", "best.*"), batch_no, ["ping_id"])
+        alerts.append(alerts.unseen(chosen.select("*", "best.*"), ["ping_id"]), batch_no)
 
-    run_stream(table_stream(data, "pings", pace).drop("ts", "received_at"), handle, out, "recommendation_alerts", pace)
+    run_stream(table_stream(data, "pings", pace).drop("received_at"), handle, out, "recommendation_alerts", pace)
     return alerts.read()
 
 
-def _latest_per_user(alerts: DataFrame) -> DataFrame:
+def latest_per_user(alerts: DataFrame, *columns: str) -> DataFrame:
+    """Each user's last ping in event order, with the highest of its values in these columns."""
     # Unlike a window, an aggregate still combines on the map side when it directly follows a join on the same key.
-    latest = F.max(F.struct("ts", "ping_id", "fav_idx", "message")).alias("latest")
+    latest = F.max(F.struct(*PING_ORDER, *columns)).alias("latest")
     return alerts.groupBy("user_id").agg(latest).select("user_id", "latest.*")

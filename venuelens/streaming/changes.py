@@ -1,27 +1,25 @@
 """Notifications for when the favourite on a user's display changes.
 
-Pings arrive in the order received, up to an hour after their time. So everything before the *frontier*, an hour before
-the latest arrival, is settled. Only the matches since the frontier, and each user's last one before it, are carried
-from batch to batch.
+A new match can alter only what follows it. So a batch works out its users' changes again from the day of its earliest
+match, starting from what was on display then, and writes the differences. Files may come in any order.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions.time import ALLOWED_DELAY_MICROS, MINUTE_MICROS, came_too_late, epoch_micros
+from venuelens.functions.time import MINUTE_MICROS, came_too_late, epoch_micros
+from venuelens.operators.joins import counted_for_join, lookup
 from venuelens.operators.proximity import favourite_places, near_own_places
-from venuelens.operators.ranking import newest
 from venuelens.operators.running import max_before
 from venuelens.schemas import SCHEMAS
 from venuelens.session import checkpointed, concurrently
 from venuelens.sources.tables import Database
+from venuelens.streaming.alerts import PING_ORDER, latest_per_user
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_stream, table_stream
-from venuelens.streaming.sinks import AppendingSink, ReplacingSink
+from venuelens.streaming.sinks import Sink
 
-_BEFORE_ALL_PINGS = -(2**62)
-_PING = ("ping_id", "user_id", "ts")
 _SHOWN = "ping_id bigint, user_id string, ts timestamp_ntz, fav_idx int"
 
 
@@ -30,54 +28,54 @@ def alert_changes_stream(
 ) -> DataFrame:
     """Notify a user only when the favourite on display changes, in event order, although pings come out of order.
 
-    Settled changes are appended to ``alert_changes``. When the stream stops, the last hour's changes are written as
-    they stand to ``open_alert_changes``; they are part of the result, and a resumed stream may still revise them. Pings
-    that came over an hour late, or when their time was settled already, are set aside in ``late_pings``.
+    Every batch adds its changes to ``alert_changes`` at once. A ping that arrives out of order may revise or withdraw
+    the change after it. Pings that came over an hour late are set aside in ``late_pings``.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     favourites = favourite_places(data.read("users"))
-    changes = AppendingSink(out, "alert_changes", f"{_SHOWN}, previous_idx int")
-    late = AppendingSink(out, "late_pings", f"{SCHEMAS['pings']}, reason string")
-    carried = ReplacingSink(out, "carried_alerts", f"{_SHOWN}, frontier bigint")
-    time = epoch_micros("ts")
-
-    def handle(pings: DataFrame, batch_no: int) -> None:
-        # What is carried on is written last, so it marks a batch as done.
-        if carried.part_of(batch_no):
-            return
-        earlier = carried.read()
-        (settled,) = earlier.select("frontier").first() or (_BEFORE_ALL_PINGS,)
-        reason = F.when(came_too_late(), "too_late").when(time < settled, "behind_frontier")
-        frontier, shown, _ = concurrently(
-            spark,
-            partial(_next_frontier, pings, settled),
-            partial(_shown_favourites, pings.where(reason.isNull()), favourites, earlier),
-            partial(late.append_new, pings.withColumn("reason", reason).dropna(subset="reason"), batch_no, ["ping_id"]),
+    changes = Sink(out, "alert_changes", f"{_SHOWN}, previous_idx int", pace, dated_by="ts")
+    shown = Sink(out, "shown_favourites", _SHOWN, pace, dated_by="ts")
+    on_display = Sink(out, "favourites_on_display", _SHOWN, pace)
+    late = Sink(out, "late_pings", SCHEMAS["pings"], pace, dated_by="received_at")
+
+    def revise(new: DataFrame, batch_no: int) -> None:
+        first_day = min(map(int, shown.days_of(new)), default=None)
+        days = {day for day in shown.table.folders() if first_day is not None and int(day) >= first_day}
+        users = counted_for_join(new.select("user_id").distinct())
+        matches, published, displays = (
+            rows.join(users, "user_id", "left_semi") for rows in (shown.read(days), changes.read(days), on_display.read())
         )
-        changes.append(_display_changes(shown).where((time >= settled) & (time < frontier)), batch_no)
-        on_display = newest(shown.where(time < frontier), ["user_id"], ["ts", "ping_id"])
-        carried.replace(on_display.union(shown.where(time >= frontier)).withColumn("frontier", frontier), batch_no)
+        current = checkpointed(_display_changes(matches, _opening_displays(published, displays)))
+        altered = current.select(*published.columns).subtract(published)
+        changes.replace(altered, batch_no, ["ping_id"], published.join(current, "ping_id", "left_anti"))
 
-    run_stream(table_stream(data, "pings", pace), handle, out, "alert_changes", pace)
-    still_open = _display_changes(carried.read()).where(time >= F.col("frontier"))
-    return changes.read().union(out.write("open_alert_changes", still_open.select(*changes.columns)))
+    def notify(pings: DataFrame, batch_no: int) -> None:
+        matches = near_own_places(pings, favourites).groupBy("ping_id", "user_id", "ts")
+        new = shown.append(shown.unseen(matches.agg(F.max("fav_idx").alias("fav_idx")), ["ping_id"]), batch_no)
+        revise(new, batch_no)
+        on_display.offer(latest_per_user(new, "fav_idx"), batch_no, ["user_id"], PING_ORDER)
 
+    def handle(pings: DataFrame, batch_no: int) -> None:
+        set_aside = partial(late.append, late.unseen(pings.where(came_too_late()), ["ping_id"]), batch_no)
+        concurrently(spark, partial(notify, pings.where(~came_too_late()), batch_no), set_aside)
 
-def _next_frontier(pings: DataFrame, frontier: int) -> Column:
-    reached = F.max(epoch_micros("received_at")) - ALLOWED_DELAY_MICROS
-    return F.lit(pings.agg(F.greatest(reached, F.lit(frontier))).first()[0]).cast("bigint")
+    run_stream(table_stream(data, "pings", pace), handle, out, "alert_changes", pace)
+    return changes.read()
 
 
-def _shown_favourites(pings: DataFrame, favourites: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each matching ping once, new or carried, with the last of the favourites that are near it."""
-    matches = near_own_places(pings, favourites).select(*_PING, "fav_idx").union(earlier.drop("frontier"))
-    return checkpointed(matches.groupBy(*_PING).agg(F.max("fav_idx").alias("fav_idx")))
+def _opening_displays(changes: DataFrame, displays: DataFrame) -> DataFrame:
+    """``opening_idx``, what each user saw before the first of these changes or, without any, sees still."""
+    candidates = changes.selectExpr("user_id", "0 as unchanged", *PING_ORDER, "previous_idx")
+    candidates = candidates.union(displays.selectExpr("user_id", "1", *PING_ORDER, "fav_idx"))
+    earliest = F.min(F.struct("unchanged", *PING_ORDER, "previous_idx"))
+    return candidates.groupBy("user_id").agg(earliest["previous_idx"].alias("opening_idx"))
 
 
-def _display_changes(shown: DataFrame) -> DataFrame:
-    """The pings that show another favourite than their user's ping before, which is ``previous_idx``."""
+def _display_changes(shown: DataFrame, openings: DataFrame) -> DataFrame:
+    """The pings that show another favourite than their user saw before, which is ``previous_idx``."""
     # A user's pings are ordered a minute at a time, so a shared account does not end up in one task.
     chunk = F.floor(epoch_micros("ts") / MINUTE_MICROS)
-    ordered = max_before(shown, "before", F.struct("ts", "ping_id", "fav_idx"), ["user_id"], chunk, ["ts", "ping_id"])
-    compared = ordered.withColumn("previous_idx", F.col("before.fav_idx")).drop("before")
+    ordered = max_before(shown, "before", F.struct(*PING_ORDER, "fav_idx"), ["user_id"], chunk, PING_ORDER)
+    previous = F.coalesce("before.fav_idx", "opening_idx").alias("previous_idx")
+    compared = lookup(ordered, openings, "user_id", "left").select(*shown.columns, previous)
     return compared.where(~F.col("fav_idx").eqNullSafe(F.col("previous_idx")))

@@ -4,17 +4,16 @@ Joins with fixed tables are made inside the micro-batch, where adaptive executio
 is switched off in a stateful streaming plan.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from venuelens.schemas import SCHEMAS
 from venuelens.sources import files
 from venuelens.sources.exports import JSON_FILES, as_exports
 from venuelens.sources.lines import text_lines
-from venuelens.sources.tables import Database
+from venuelens.sources.tables import COMPACT_EVERY, Database
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,13 +25,13 @@ class Pace(NamedTuple):
     """How a stream takes in its files.
 
     By default it handles all that have arrived in one batch, and stops. With an ``interval`` such as '1 minute' it runs
-    until it is stopped. Files are taken in the order in which they were written. Tables with one row per key are
-    rewritten in one piece every ``compact_every`` batches.
+    until it is stopped. Files are taken in the order in which they were written. What ``compact_every`` batches have
+    added to a table is rewritten as one part, and so on for as many of those parts.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    compact_every: int = 50
+    compact_every: int = COMPACT_EVERY
 
     @property
     def options(self) -> dict[str, str | int]:
@@ -45,7 +44,13 @@ CATCH_UP = Pace()
 
 
 def table_stream(data: Database, name: str, pace: Pace) -> DataFrame:
-    """The Parquet file or growing folder ``<name>.parquet`` as a stream with its declared schema."""
+    """The Parquet file or growing folder ``<name>.parquet`` as a stream with its declared schema.
+
+    A table that a job has written takes the place of that file for all readers. Its rows may be replaced, which a
+    stream cannot follow, so it is refused.
+    """
+    if data.table(name).exists():
+        raise ValueError(f"{data.path}/{name} is a written table; a stream needs files that arrive in {name}.parquet")
     if not files.exists(data.spark, data.plain_path(name)):
         raise FileNotFoundError(f"there is no {data.plain_path(name)} to follow")
     # A file source insists on a folder unless its path is a pattern.
@@ -53,23 +58,6 @@ def table_stream(data: Database, name: str, pace: Pace) -> DataFrame:
     return data.spark.readStream.schema(SCHEMAS[name]).options(**pace.options).parquet(pattern)
 
 
-def first_sightings(stream: DataFrame, time_column: str, memory: str) -> DataFrame:
-    """Drop the rows that repeat an earlier one in all but their time. A row is remembered for at least ``memory``.
-
-    Spark sends every copy of a row to the one task that holds its state, so copies are thinned out beforehand.
-    """
-    keys = stream.drop(time_column).columns
-    ordered = stream.select(*keys, time_column)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            once = pa.table(batch).group_by(keys, use_threads=False).aggregate([(time_column, "max")])
-            yield from once.rename_columns(batch.schema.names).to_batches()
-
-    thinned = ordered.mapInArrow(thin, ordered.schema)
-    return thinned.withWatermark(time_column, memory).dropDuplicatesWithinWatermark(keys)
-
-
 def run_stream(stream: DataFrame, handle: BatchHandler, out: Database, name: str, pace: Pace) -> None:
     """Give each micro-batch and its number to ``handle``. A batch that was cut short comes again after a restart."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out.path}/checkpoints/{name}")
@@ -83,7 +71,7 @@ def run_stream(stream: DataFrame, handle: BatchHandler, out: Database, name: str
 
 def run_export_stream(data: Database, handle: BatchHandler, out: Database, name: str, pace: Pace) -> None:
     """The same for JSON exports, whether they are landed in ``json_lines.parquet`` or arrive as raw files."""
-    if files.exists(data.spark, data.plain_path("json_lines")):
+    if data.has("json_lines"):
         run_stream(table_stream(data, "json_lines", pace), handle, out, name, pace)
     else:
         raw = text_lines(data.spark, data.path, JSON_FILES, stream=True, **pace.options)

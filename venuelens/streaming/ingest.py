@@ -17,12 +17,11 @@ from venuelens.operators.json_records import (
     latest_versions,
     problem_lines,
 )
-from venuelens.operators.ranking import newest
 from venuelens.session import cached, checkpointed, concurrently
 from venuelens.sources.tables import Database
 from venuelens.sources.zones import read_zones
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_export_stream
-from venuelens.streaming.sinks import AppendingSink, MergingSink
+from venuelens.streaming.sinks import Sink
 
 _VERSION = "exported_at timestamp_ntz, line_id bigint"
 
@@ -36,7 +35,7 @@ def ingest_reviews_stream(
         "votes_cool int, votes_funny int, votes_useful int"
     )
     data, out = Database(spark, data_dir), Database(spark, out_dir)
-    reviews = _ingest(data, out, "ingested_reviews", schema, ["review_id"], REVIEWS, lambda rows: rows, pace)
+    reviews = _ingest(data, out, "ingested_reviews", schema, REVIEWS, lambda rows: rows, pace)
     return reviews.drop("exported_at")
 
 
@@ -56,7 +55,7 @@ def ingest_checkins_stream(
         return hourly_rows(dealt_out(local_weeks(updates, businesses, zones)))
 
     schema = "business_id string, day int, hour int, checkin int"
-    hours = _ingest(data, out, "ingested_checkins", schema, ["business_id", "day", "hour"], CHECKINS, to_hours, pace)
+    hours = _ingest(data, out, "ingested_checkins", schema, CHECKINS, to_hours, pace)
     return hours.drop(*VERSION)
 
 
@@ -74,12 +73,12 @@ def json_columns_stream(
     def combine(sightings: DataFrame) -> DataFrame:
         return sightings.groupBy("dataset", "path").agg(*[total(name).alias(name) for name, total in totals.items()])
 
-    known = MergingSink(out, "known_columns", schema, ["dataset", "path"], combine, pace.compact_every)
+    known = Sink(out, "known_columns", schema, pace)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         paths = with_leaves(lines, with_text=False).withColumn("path", F.explode("leaves.path"))
         sightings = paths.select("dataset", "path", F.lit(1), "line_id", "exported_at", "exported_at")
-        known.merge(combine(sightings.toDF(*known.columns)), batch_no)
+        known.merge(sightings.toDF(*known.columns), batch_no, ["dataset", "path"], combine)
 
     run_export_stream(data, handle, out, "known_columns", pace)
     return known.read()
@@ -90,21 +89,19 @@ def _ingest(
     out: Database,
     name: str,
     schema: str,
-    keys: list[str],
     export: Export,
     to_rows: Callable[[DataFrame], DataFrame],
     pace: Pace,
 ) -> DataFrame:
     """Merge the rows made of each batch's winning lines into a table, and quarantine the lines that are no updates."""
-    latest = partial(newest, keys=keys, version=VERSION)
-    table = MergingSink(out, name, f"{schema}, {_VERSION}", keys, latest, pace.compact_every)
-    quarantine = AppendingSink(out, f"{name}_quarantine", f"{_VERSION}, problem string, line string")
+    table = Sink(out, name, f"{schema}, {_VERSION}", pace)
+    quarantine = Sink(out, f"{name}_quarantine", f"{_VERSION}, problem string, line string", pace)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         with cached(check_lines(lines, export)) as checked:
             concurrently(
                 data.spark,
-                partial(table.merge, to_rows(latest_versions(checked, export)), batch_no),
+                partial(table.offer, to_rows(latest_versions(checked, export)), batch_no, [export.key], VERSION),
                 partial(quarantine.append, problem_lines(checked), batch_no),
             )
 

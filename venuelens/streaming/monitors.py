@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.geo import CLUSTER_PIXELS, OPENING_ZOOM, on_map, pixel_x, pixel_y
 from venuelens.functions.json import int_at
-from venuelens.functions.time import as_instant, came_too_late, hour_start
+from venuelens.functions.time import came_too_late, hour_start
 from venuelens.operators.json_records import REVIEWS, Export, check_lines, usable_lines
 from venuelens.operators.top_lists import DEFAULT_STATE
 from venuelens.plans.scoring import standing_model
 from venuelens.session import checkpointed
 from venuelens.sources.tables import Database
-from venuelens.streaming.feeds import CATCH_UP, Pace, first_sightings, run_export_stream, run_stream, table_stream
-from venuelens.streaming.sinks import AppendingSink, MergingSink
-
-# How long a ping or a user is remembered in its cell. An hour's pings arrive within two hours of each other; the
-# further day allows for device clocks that run ahead and for files that are delivered out of order.
-DENSITY_MEMORY = "26 hours"
+from venuelens.streaming.feeds import CATCH_UP, Pace, run_export_stream, run_stream, table_stream
+from venuelens.streaming.sinks import Sink
 
 _SCORABLE = Export(REVIEWS.dataset, ("user_id", "business_id"), lambda record: {"stars": int_at(record, "stars")})
 
@@ -29,34 +25,30 @@ def ping_density_stream(
 ) -> DataFrame:
     """Count pings and distinct users per hour and map cell in ``ping_density``, leaving out pings over an hour late.
 
-    Each ping leaves two marks in its cell, one for itself and one for its user. Once repeated marks are dropped, both
-    counts are plain sums. State is keyed by mark, so a crowded cell spreads over all tasks, and a watermark expires it.
+    Each ping leaves two marks in its cell, one for itself and one for its user. ``density_marks`` keeps every mark once,
+    however late a repeat comes, and both counts are plain sums of the new ones. So a crowded cell spreads over all tasks.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     cell = ["hour_start", "cell_x", "cell_y"]
     schema = "hour_start timestamp_ntz, cell_x bigint, cell_y bigint, n_pings bigint, n_users bigint"
     add_up = partial(_sums, keys=cell, columns=["n_pings", "n_users"])
-    density = MergingSink(out, "ping_density", schema, cell, add_up, pace.compact_every)
+    density = Sink(out, "ping_density", schema, pace, dated_by="hour_start")
+    seen = Sink(out, "density_marks", f"{schema}, mark string", pace, dated_by="hour_start")
     marks = (
         table_stream(data, "pings", pace)
         .where(on_map() & ~came_too_late())
         .select(
-            as_instant("received_at").alias("received"),
             hour_start("ts").alias("hour_start"),
             F.floor(pixel_x(OPENING_ZOOM) / CLUSTER_PIXELS).alias("cell_x"),
             F.floor(pixel_y(OPENING_ZOOM) / CLUSTER_PIXELS).alias("cell_y"),
-            F.expr("stack(2, string(ping_id), 1, 0, user_id, 0, 1) as (mark, n_pings, n_users)"),
+            F.expr("stack(2, string(ping_id), 1L, 0L, user_id, 0L, 1L) as (mark, n_pings, n_users)"),
         )
     )
 
-    def handle(new_marks: DataFrame, batch_no: int) -> None:
-        if density.part_of(batch_no):
-            # The counts were written before a stop, but the batch must still be read for its state to be saved.
-            new_marks.write.format("noop").mode("append").save()
-        else:
-            density.merge(add_up(new_marks), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        density.merge(seen.append(seen.unseen(batch, seen.columns), batch_no), batch_no, cell, add_up)
 
-    run_stream(first_sightings(marks, "received", DENSITY_MEMORY), handle, out, "ping_density", pace)
+    run_stream(marks, handle, out, "ping_density", pace)
     return density.read()
 
 
@@ -69,10 +61,10 @@ def score_error_stream(
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     scores = data.read("stored_scores")
-    log = AppendingSink(out, "rating_errors", "load_date date, review_id string, error double")
+    log = Sink(out, "rating_errors", "load_date date, review_id string, error double", pace, dated_by="load_date")
     schema = "load_date date, n_ratings bigint, n_matched bigint, squared_error double"
     add_up = partial(_sums, keys=["load_date"], columns=["n_ratings", "n_matched", "squared_error"])
-    days = MergingSink(out, "daily_score_errors", schema, ["load_date"], add_up, pace.compact_every)
+    days = Sink(out, "daily_score_errors", schema, pace)
     ratings = (
         table_stream(data, "reviews", pace)
         .where(F.col("stars").isNotNull())
@@ -83,7 +75,7 @@ def score_error_stream(
         matched = log.unseen(batch, ["load_date", "review_id"]).join(scores, ["user_id", "business_id"], "left")
         new = log.append(matched.withColumn("error", (F.col("score") - F.col("stars")).cast("double")), batch_no)
         sums = new.groupBy("load_date").agg(F.count("*"), F.count("error"), F.sum(F.col("error") * F.col("error")))
-        days.merge(sums.toDF(*days.columns), batch_no)
+        days.merge(sums.toDF(*days.columns), batch_no, ["load_date"], add_up)
 
     run_stream(ratings, handle, out, "daily_score_errors", pace)
     return days.read().withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_matched"))).drop("squared_error")
@@ -94,7 +86,8 @@ def request_outcomes_stream(
 ) -> DataFrame:
     """Append to ``request_outcomes`` whether each requested page can be shown ('ok'), or the first reason why not."""
     data, out = Database(spark, data_dir), Database(spark, out_dir)
-    outcomes = AppendingSink(out, "request_outcomes", "request_id bigint, outcome string, user_name string")
+    schema = "request_id bigint, outcome string, user_name string"
+    outcomes = Sink(out, "request_outcomes", schema, pace, dated_by="requested_at")
     located = data.read("stored_scores").join(data.read("businesses"), "business_id")
     pages = checkpointed(located.select("user_id", "state", F.lit(True).alias("has_page")).distinct())
     accounts = checkpointed(
@@ -115,7 +108,7 @@ def request_outcomes_stream(
         looked_up = outcomes.unseen(requests, ["request_id"]).join(accounts, "user_id", "left")
         outcomes.append(looked_up.join(pages, ["user_id", "state"], "left").withColumn("outcome", outcome), batch_no)
 
-    stream = table_stream(data, "page_requests", pace).select("request_id", "user_id", "state")
+    stream = table_stream(data, "page_requests", pace).drop("business_id")
     run_stream(stream.fillna({"state": DEFAULT_STATE}), handle, out, "request_outcomes", pace)
     return outcomes.read()
 
@@ -130,7 +123,7 @@ def predict_reviews_stream(
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     model = standing_model(data, out)
     schema = "line_id bigint, user_id string, business_id string, stars int, known boolean, prediction double"
-    predictions = AppendingSink(out, "review_predictions", schema)
+    predictions = Sink(out, "review_predictions", schema, pace)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
         scored = model.predict(usable_lines(check_lines(lines, _SCORABLE)), keep_unknown=True)

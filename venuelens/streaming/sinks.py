@@ -1,96 +1,82 @@
-"""Tables that take each micro-batch exactly once.
+"""Tables that take each micro-batch exactly once, at a cost that follows the batch and not the table's history.
 
 Every part is labelled with its batch number, so a batch that comes again after a restart is recognised. A table is its
-stream's memory as well, so no streaming state grows with it. Where the first key column rises as events arrive, a batch
-reads only the few row groups within its own range of that column.
+stream's memory as well, so there is no streaming state, and nothing is ever forgotten. Tables of events have a folder
+per day, and a batch reads only the days that it has rows of.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuelens.session import checkpointed
 from venuelens.sources.literals import literal_rows
-from venuelens.sources.tables import APPENDED, FULL, Database, Part, changed_by
+from venuelens.sources.tables import APPENDED, FOLDER, Database, Part, changed_by
+from venuelens.streaming.feeds import Pace
 
 
 class Sink:
-    """A table with a declared schema, which reads as empty before its first batch."""
-
-    def __init__(self, database: Database, name: str, schema: str):
-        self.table = database.table(name)
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-
-    def read(self) -> DataFrame:
-        return self.table.read(self.schema) if self.table.exists() else literal_rows(self.table.spark, [], self.schema)
-
-    def part_of(self, batch_no: int) -> Part | None:
-        return next((part for part in self.table.parts() if part.label == f"batch{batch_no}"), None)
-
-    def _write_once(self, rows: DataFrame, kind: str, batch_no: int) -> DataFrame:
-        if part := self.part_of(batch_no):
-            return self.table.read_parts([part], self.schema)
-        return self.table.write(rows.select(*self.columns), kind, f"batch{batch_no}")
-
-    def _stored_in_range_of(self, batch: DataFrame, column: str) -> DataFrame:
-        low, high = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        data_type = batch.schema[column].dataType
-        return self.read().where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+    """A table with a declared schema, which reads as empty before its first batch.
 
+    Rows are filed under the day of their column ``dated_by``, if one is named. That column need not be stored.
+    """
 
-class ReplacingSink(Sink):
-    """A table that each batch writes anew."""
+    def __init__(self, database: Database, name: str, schema: str, pace: Pace, dated_by: str | None = None):
+        self.table = database.table(name, remember=True)
+        self.schema, self.pace, self.dated_by = schema, pace, dated_by
+        self.columns = StructType.fromDDL(schema).names
 
-    def replace(self, rows: DataFrame, batch_no: int) -> None:
-        self._write_once(rows, FULL, batch_no)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        if not self.table.exists():
+            return literal_rows(self.table.spark, [], self.schema)
+        return self.table.read(self.schema, days)
 
+    def days_of(self, rows: DataFrame) -> set[str] | None:
+        """The folders that these rows belong in, which are numbers of days since 1970; None in an undated table."""
+        return {day for (day,) in rows.select(self._day()).distinct().collect()} if self.dated_by else None
 
-class AppendingSink(Sink):
-    """A table that each batch adds to."""
+    def part_of(self, batch_no: int) -> Part | None:
+        return next((part for part in self.table.live_parts() if part.label == f"batch{batch_no}"), None)
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add a batch's rows, and return them as they were first written."""
-        return self._write_once(rows, APPENDED, batch_no)
+        return self._write_once(self._filed(rows), APPENDED, batch_no)
 
     def unseen(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
         """The distinct rows whose key the table does not have yet, however long ago a copy arrived."""
         if not self.table.exists():
             return events.distinct()
         events = checkpointed(events.distinct())
-        return events.join(self._stored_in_range_of(events, key[0]), list(key), "left_anti")
+        return events.join(self.read(self.days_of(events)), list(key), "left_anti")
 
-    def append_new(self, rows: DataFrame, batch_no: int, key: Sequence[str]) -> DataFrame:
-        return self.append(self.unseen(rows.select(*self.columns), key), batch_no)
+    def replace(self, rows: DataFrame, batch_no: int, key: Sequence[str], deleted: DataFrame) -> None:
+        """Put these rows in the place of any with their key, and take out the keys of the ``deleted`` rows."""
+        only_keys = self._filed(deleted).drop(*set(self.columns) - set(key))
+        self._write_once(self._filed(rows).unionByName(only_keys, allowMissingColumns=True), changed_by(*key), batch_no)
 
+    def offer(self, rows: DataFrame, batch_no: int, key: Sequence[str], version: Sequence[str]) -> None:
+        """Add one version of each of some keys, without reading the table. Readers get each key's highest."""
+        self._write_once(self._filed(rows), changed_by(*key, version=version), batch_no)
 
-class MergingSink(Sink):
-    """A table with one row per key. ``combine`` reduces any rows to one per key, whatever their order or grouping.
+    def merge(self, rows: DataFrame, batch_no: int, key: list[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine rows with the stored ones of their keys. ``combine`` reduces any rows to one per key."""
+        combined = combine(rows).select(*self.columns)
+        if self.table.exists():
+            batch = checkpointed(combined)
+            combined = combine(batch.unionByName(self.read(self.days_of(batch)).join(batch, key, "left_semi")))
+        self._write_once(self._filed(combined), changed_by(*key), batch_no)
 
-    A batch writes only the rows of the keys that it touches. The whole table is rewritten every ``compact_every``
-    batches, to keep it quick to read.
-    """
+    def _day(self) -> Column:
+        return F.zeroifnull(F.unix_date(F.col(self.dated_by).cast("date"))).cast("string").alias(FOLDER)
 
-    def __init__(
-        self,
-        database: Database,
-        name: str,
-        schema: str,
-        keys: list[str],
-        combine: Callable[[DataFrame], DataFrame],
-        compact_every: int,
-    ):
-        super().__init__(database, name, schema)
-        self.keys, self.combine, self.compact_every = keys, combine, compact_every
-
-    def merge(self, combined_rows: DataFrame, batch_no: int) -> None:
-        if not self.table.exists():
-            self._write_once(combined_rows, FULL, batch_no)
-            return
-        batch = checkpointed(combined_rows.select(*self.columns))
-        touched = self._stored_in_range_of(batch, self.keys[0]).join(batch, self.keys, "left_semi")
-        self._write_once(self.combine(batch.unionByName(touched)), changed_by(*self.keys), batch_no)
-        if len(self.table.live_parts()) > self.compact_every:
-            self.table.write(self.read())
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, self._day()) if self.dated_by else rows.select(*self.columns)
+
+    def _write_once(self, rows: DataFrame, kind: str, batch_no: int) -> DataFrame:
+        if part := self.part_of(batch_no):
+            return self.table.read_parts([part], self.schema)
+        # Only earlier batches are compacted, and those never come again.
+        self.table.compact(self.pace.compact_every, self.schema)
+        return self.table.write(rows.hint("rebalance", FOLDER) if self.dated_by else rows, kind, f"batch{batch_no}")
