@@ -41,8 +41,12 @@ def parse_boolean(text: Column) -> Column:
 
 
 def two_places(number: Column) -> Column:
-    """A predicted rating as it is stored: rounded half-even to two places, and not clipped to the star scale."""
-    hundredths = F.rint(number * 100).cast("bigint")
+    """A predicted rating as it is stored: rounded half-even to two places, and not clipped to the star scale.
+
+    One that the type cannot hold, which takes a review of absurdly many stars, is stored as the nearest that it can.
+    """
+    rounded = F.rint(number * 100)
+    hundredths = F.when(F.abs(rounded) < 1e10, rounded).otherwise(F.sign(number) * (1e10 - 1)).cast("bigint")
     return (hundredths * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
 
 
