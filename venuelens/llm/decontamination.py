@@ -84,12 +84,14 @@ def find_overlaps(
         prints = _sieve(prints, anchors)
     # Each document's first row goes on even without a hit, so that the corpus need not be read again for the others.
     hits = prints.join(anchors, "fingerprint", "left").where("first OR shapes IS NOT NULL")
+    window = "concat_ws(' ', slice(context, lead - shape.lead + 1, shape.length))"
     extended = hits.select("*", F.posexplode_outer("shapes").alias("number", "shape")).selectExpr(
         "doc",
         "first AND zeroifnull(number) = 0 AS first",
         "origin + lead - shape.lead AS start",
         "shape.length",
-        "if(shape.lead <= lead, concat_ws(' ', slice(context, lead - shape.lead + 1, shape.length)), NULL) AS window",
+        # Rows without a window get a key that matches nothing and, unlike null, does not crowd one task.
+        f"if(shape.lead <= lead, {window}, concat('#', doc.hash)) AS window",
     )
     return _per_document(extended.join(windows, ["window", "length"], "left"))
 
