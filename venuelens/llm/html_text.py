@@ -163,6 +163,7 @@ def _measure(elements: list[_Element]) -> None:
     upwards = list(zip(reversed(elements), reversed(own), strict=True))
     for element, characters in upwards:
         element.characters += characters
+        element.headline |= element.tag in ("h1", "main")
         if element.tag == "a":
             element.link_characters, element.links = element.characters, element.links + 1
         if parent := element.parent:
@@ -170,7 +171,7 @@ def _measure(elements: list[_Element]) -> None:
             parent.link_characters += element.link_characters
             parent.tags += element.tags
             parent.links += element.links
-            parent.headline |= element.headline or element.tag in ("h1", "main")
+            parent.headline |= element.headline
     for element, characters in upwards:
         element.density = _density(element.characters, element.link_characters, element.tags - 1, element.links, body)
         # Text that lies directly in a container counts as one more child.
@@ -196,6 +197,8 @@ def _density(characters: int, link_characters: int, tags: int, links: int, body:
 
 def _wraps_page(element: _Element, body: _Element) -> bool:
     """Forms, and names such as 'with-sidebar', are also put around whole articles."""
+    if element.tag in ("article", "main"):
+        return element.headline
     return element.tag not in _FURNITURE and element.headline and 2 * element.characters > body.characters
 
 
