@@ -45,12 +45,14 @@ def site(spark, tmp_path_factory) -> str:
         ("nowhere", None, None, None, None, 0.0, 0.0),
     ]
     plain = [(f"o{number:02}", None, None, None, "ON") for number in (*range(2, 50), *range(51, 100), 999)]
-    write(folder, "businesses", described + plain + [(f"a{number:02}", None, None, None, "AZ") for number in range(100)])
+    plain += [(f"a{number:02}", None, None, None, "AZ") for number in range(100)]
+    write(folder, "businesses", described + plain)
     write(folder, "users", [("ada", "Ada"), ("bo", "Bo"), ("cy", "Cy")])
     scores = [("ada", f"o{number:02}", 3) for number in range(21)] + [("ada", "o50", 5), ("ada", "nowhere", 1)]
     write(folder, "stored_scores", [*scores, ("bo", "a00", 2), ("cy", "gone", 5), ("stranger", "o00", 5)])
     grid = {"business_id": "o00", "checkin_info_22_6": 4, "checkin_info_0_0": 0, "checkin_info_5_2": 4}
-    write_table(folder, "checkin_grids", [grid, grid, {"business_id": "o20"}, {"business_id": "a00", "checkin_info_0_0": 1}])
+    grids = [grid, grid, {"business_id": "o20"}, {"business_id": "a00", "checkin_info_0_0": 1}]
+    write_table(folder, "checkin_grids", grids)
     requests = [("ada", None, "o00"), ("ada", "AZ", "o20"), ("bo", "AZ", "a00"), ("cy",), ("Ada",), ("",), (None,)]
     write(folder, "page_requests", [(number, None, *request) for number, request in enumerate(requests)] * 2)
     reviews = [("r1", "ada", "o00", 5), ("r2", "ada", "o00", 3), ("r3", "ada", "o01", 2), ("r4", "cy", "gone", 1)]
@@ -135,7 +137,8 @@ def test_denormalised_scores_are_not_cut(spark, site):
 
 def test_two_ratings_of_a_pair_count_twice_in_the_error(spark, site):
     expected = [("all", None, 4, math.sqrt(21 / 4), 7 / 4), ("state", None, 1, 4.0, 4.0)]
-    assert_same_rows(rows(audits.stored_score_rmse(spark, site)), [*expected, ("state", "ON", 3, math.sqrt(5 / 3), 1.0)])
+    expected.append(("state", "ON", 3, math.sqrt(5 / 3), 1.0))
+    assert_same_rows(rows(audits.stored_score_rmse(spark, site)), expected)
 
 
 def test_top_list_quality(spark, site):
@@ -153,7 +156,8 @@ def test_sampled_users_go_by_code_point_and_need_stars(spark, site):
 
 
 def test_reviews_without_a_time_of_loading_are_numbered_in_the_second_load(spark, site):
-    assert rows(ratings.extend_id_maps(spark, site).groupBy("kind", "load_no").count()) == [("business", 2, 4), ("user", 2, 4)]
+    sizes = ratings.extend_id_maps(spark, site).groupBy("kind", "load_no").count()
+    assert rows(sizes) == [("business", 2, 4), ("user", 2, 4)]
 
 
 def test_a_day_needs_two_points_and_a_written_zero_is_one(spark, site):
@@ -189,13 +193,15 @@ def test_attributes_of_the_wrong_type_are_null(spark, tmp_path):
 
 def test_exported_businesses_keep_their_ids_exactly(spark, tmp_path):
     ids = ["a\nb", "a b", "a%0Ab+"]
-    write(tmp_path, "businesses", [(business, ' "x",\\ ', "1\r\n2", None, "É", 0.1, None, 4.5, 3, True) for business in ids])
+    details = (' "x",\\ ', "1\r\n2", None, "É", 0.1, None, 4.5, 3, True)
+    write(tmp_path, "businesses", [(business, *details) for business in ids])
     expected = [(business, ' "x",\\ ', "1  2", "", "É", "true", 0.1, None, 4.5, 3) for business in ids]
     assert rows(exports.export_businesses_csv(spark, tmp_path)) == expected
 
 
 def test_a_rejected_review_never_hides_an_accepted_one(spark, tmp_path):
-    lines = "1,r,u,b,0,0,0,old", " +9 ,r,u,b,1,2,-3,", "3.0,r,u,b,0,0,0,x", "3,r,,b,0,0,0,x", "3,r,u,b,0,0,0", "2,R,u,b,0,0,0,x"
+    rejected = "3.0,r,u,b,0,0,0,x", "3,r,,b,0,0,0,x", "3,r,u,b,0,0,0"
+    lines = "1,r,u,b,0,0,0,old", " +9 ,r,u,b,1,2,-3,", *rejected, "2,R,u,b,0,0,0,x"
     loaded = [("R", "u", "b", 2, "x", 0, 0, 0), ("r", "u", "b", 9, None, 1, 2, -3)]
     assert rows(loads.load_reviews(spark, deliver(tmp_path, "review", REVIEW_HEADER, *lines))) == loaded
     write(tmp_path, "reviews", [("r", "x", "x", 1, "stored"), ("s", "u", "b", 5), ("s", "u", "b", 5)])
@@ -217,7 +223,8 @@ def test_business_deliveries(spark, tmp_path):
 
 def test_checkins_are_cut_toward_zero_digit_by_digit(spark, tmp_path):
     accepted = {"3.0": 3, "-2.7": -2, "2.99999999999999999": 2, "2147483647.9999999": 2147483647, " +.25e2 ": 25}
-    accepted |= {"-2147483648.9": -2147483648, "0e999999999999": 0, "7e-999999999999": 0, "0012E3": 12_000, "-0.001e3": -1}
+    accepted |= {"-2147483648.9": -2147483648, "0e999999999999": 0, "7e-999999999999": 0}
+    accepted |= {"0012E3": 12_000, "-0.001e3": -1}
     lines = [f"b,9,99,{count}" for count in [*accepted, "3.0", "2147483648", "1e999999999999", "", "many"]]
     loaded = loads.load_checkins(spark, deliver(tmp_path, "checkin", "business_id,day,hour,checkin", *lines))
     assert rows(loaded, "line_id", "checkin") == list(enumerate([*accepted.values(), 3]))
@@ -238,7 +245,8 @@ def test_delivered_checkins_reach_every_recommendation_of_their_business(spark,
 def test_boxes_of_places_do_not_wrap(spark, tmp_path):
     deliver(tmp_path, "points", "id, lat,lon", "a, 1 ,179,extra", "b,-2,-179", "b,-2,-179", "c,91,0", 'd"x,5,5')
     corners = [("NE", 1.0, 179.0), ("SE", -2.0, 179.0), ("SW", -2.0, -179.0), ("NW", 1.0, -179.0)]
-    assert rows(maps.map_point_bounds(spark, tmp_path)) == [("f.csv", n, *corner, 3) for n, corner in enumerate(corners, 1)]
+    expected = [("f.csv", number, *corner, 3) for number, corner in enumerate(corners, 1)]
+    assert rows(maps.map_point_bounds(spark, tmp_path)) == expected
 
 
 def test_markers_fall_into_cells_of_fifty_pixels(spark, tmp_path):
@@ -263,11 +271,12 @@ def test_passes_are_strictly_within_a_kilometre(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def tastes(spark, tmp_path_factory) -> str:
-    """Three users rate a, b and c with vectors of lengths 3, 3 and 6. Only two rate d, and a fourth user rates only a."""
+    """Three users rate a, b and c with vectors of lengths 3, 3 and 6. Two of them rate d, and a fourth rates only a."""
     vectors = {"a": (1, 2, 2, 5), "b": (2, 1, 2), "c": (2, 4, 4), "d": (5, 5)}
     rated = [(f"u{user}", business, stars) for business, own in vectors.items() for user, stars in enumerate(own)]
     ids = [name for name in map(str, range(100)) if fold(name) <= 5]
-    folder = write(tmp_path_factory.mktemp("tastes"), "reviews", [(ids[i], *rating) for i, rating in enumerate(rated)] * 2)
+    reviews = [(ids[number], *rating) for number, rating in enumerate(rated)]
+    folder = write(tmp_path_factory.mktemp("tastes"), "reviews", reviews * 2)
     return write(folder, "businesses", [("a", "A", None, None, "ON"), ("b", "B", None, None, "ON"), ("c", "C")])
 
 

@@ -120,7 +120,8 @@ def _pack(entries: pa.Table, n_blocks: int) -> pa.Table:
     entries = entries.sort_by([("idx", "ascending"), ("other", "ascending")])
     ids, firsts, owner = np.unique(entries["idx"].to_numpy(), return_index=True, return_inverse=True)
     real = entries["weight"].to_numpy() > 0
-    other, far, weight, stars = (entries[name].to_numpy()[real] for name in ("other", "other_is_far", "weight", "stars"))
+    names = "other", "other_is_far", "weight", "stars"
+    other, far, weight, stars = (entries[name].to_numpy()[real] for name in names)
     owner, hot = owner[real].astype(np.int32), np.flatnonzero(entries["hot"].to_numpy()[firsts])
     asked = (other[~far] % n_blocks).astype(np.int64) * len(ids) + owner[~far]
     everywhere = np.arange(n_blocks)[:, None] * len(ids) + hot
@@ -146,7 +147,10 @@ def _start(ids: np.ndarray, runs: Sequence[Run]) -> np.ndarray:
     return np.hstack(units).astype(np.float32)
 
 
-def _half_step(stored: pa.Table, incoming: pa.Table, runs: Sequence[Run], n_blocks: int, report: str | None) -> pa.Table:
+def _half_step(
+    stored: pa.Table, incoming: pa.Table, runs: Sequence[Run], n_blocks: int, report: str | None
+) -> pa.Table:
+    """One block's messages. Finished businesses pass through the users' half-step, so that both sides end together."""
     messages = _on(incoming, _BUSINESSES).to_batches()
     if len(stored):
         block = _unpack(stored, 0)
@@ -163,7 +167,8 @@ def _solve(block: _Block, incoming: pa.Table, runs: Sequence[Run]) -> np.ndarray
     order = np.argsort(senders)
     source, hot = order[np.searchsorted(senders[order], block.other)], np.searchsorted(block.ids, hot_ids)
     bounds = np.searchsorted(block.owner, np.arange(len(block.ids) + 1))
-    by_run = zip(runs, _columns(known, [r for r, _ in runs]), _columns(parts, [r * (r + 1) for r, _ in runs]), strict=True)
+    ranks = [run.rank for run in runs]
+    by_run = zip(runs, _columns(known, ranks), _columns(parts, [rank * (rank + 1) for rank in ranks]), strict=True)
 
     solved = []
     for (rank, regulariser), others, far in by_run:
@@ -180,7 +185,7 @@ def _solve(block: _Block, incoming: pa.Table, runs: Sequence[Run]) -> np.ndarray
 
 
 def _solutions(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
-    """Absurdly large stars can drown the penalty in rounding and leave a system singular. It gets its shortest solution."""
+    """Absurdly many stars can drown the penalty in rounding. A system left singular gets its shortest solution."""
     try:
         return np.linalg.solve(matrices, right_sides)
     except np.linalg.LinAlgError:

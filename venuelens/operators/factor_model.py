@@ -123,7 +123,8 @@ class TrainingSet:
         *starts, width = accumulate((run.rank for run in runs), initial=0)
         errors = [rmse(F.col("stars"), dot(*_SIDES, run.rank, start)) for run, start in zip(runs, starts, strict=True)]
         for done, vectors in alternate(self.blocks, self.n_blocks, runs, [settings.iterations for settings in grid]):
-            paired = FactorModel(vectors.withColumnRenamed("idx", "id"), Settings(width), self.n_ids).with_factors(held_out)
+            end_to_end = FactorModel(vectors.withColumnRenamed("idx", "id"), Settings(width), self.n_ids)
+            paired = end_to_end.with_factors(held_out)
             measured = paired.groupBy("subset").agg(*errors).collect()
             reached = enumerate((Settings(rank, done, regulariser) for rank, regulariser in runs), 1)
             yield {settings: {row.subset: row[i] for row in measured} for i, settings in reached if settings in grid}

@@ -170,7 +170,8 @@ def _write_joined_text(objects: DataFrame, columns: DataFrame, width: int, table
         return F.concat_ws("", F.repeat(F.lit(","), cell.at - F.zeroifnull(F.get("cells", index - 1).at)), cell.field)
 
     n_files = task_count(table.spark)
-    leaves = objects.select("line_id", F.inline_outer("leaves")).join(columns.select("path", "position"), "path", "left")
+    leaves = objects.select("line_id", F.inline_outer("leaves"))
+    leaves = leaves.join(columns.select("path", "position"), "path", "left")
     records = leaves.groupBy("line_id").agg(cells(single_line("text")))
     records = records.select(F.pmod(F.hash("line_id"), F.lit(n_files)).alias("file"), "line_id", "cells")
     headers = columns.agg(cells(F.col("header")))

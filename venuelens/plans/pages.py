@@ -109,7 +109,7 @@ def state_map_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say where each state's map opens without a ``state_zones`` table, and which states with businesses have no centre."""
+    """Say where each state's map opens without a ``state_zones`` table, and which states in use have no centre."""
     centre = ["centre_latitude", "centre_longitude"]
     listed = built_in_zones(spark).select("state", *centre).dropna()
     both = state_sizes(Database(spark, data_dir).read("businesses")).unionByName(listed, allowMissingColumns=True)

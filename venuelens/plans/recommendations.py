@@ -28,7 +28,9 @@ from venuelens.sources.exports import read_exports
 from venuelens.sources.tables import Database
 
 _BUSINESS_MOVES = Export(
-    BUSINESSES.dataset, BUSINESSES.ids, lambda record: BUSINESSES.columns(record) | {"state": string_at(record, "state")}
+    BUSINESSES.dataset,
+    BUSINESSES.ids,
+    lambda record: BUSINESSES.columns(record) | {"state": string_at(record, "state")},
 )
 
 _SCORE_DETAILS = """
@@ -99,7 +101,8 @@ def publish_delivered_checkins(spark: SparkSession, data_dir: str, out_dir: str
     stay, days and hours are taken as delivered, and entries without records are missing from the join.
     """
     out = Database(spark, out_dir)
-    written = concurrently(spark, *[partial(job, spark, data_dir, out.path) for job in (top_recommendations, load_checkins)])
+    jobs = top_recommendations, load_checkins
+    written = concurrently(spark, *[partial(job, spark, data_dir, out.path) for job in jobs])
     joined = out.write_for_lookup("recommendations_checkin", delivered_checkin_rows(*written), "user_id")
     entry = ("business_id", "business_name", "business_state", "user_name", "user_pred_rating")
     return joined.select("user_id", "line_id", *entry, "day", "hour", "checkin")

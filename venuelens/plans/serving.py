@@ -52,7 +52,8 @@ def serve_pages(spark: SparkSession, data_dir: str, site_dir: str) -> DataFrame:
         .when(F.isnull("charted"), "no_checkins")
         .otherwise("ok")
     )
-    page = {"user_name": F.col("name"), "business_ids": F.coalesce("business_ids", F.array()), "checkins": F.col("week")}
+    listed = F.coalesce("business_ids", F.array())
+    page = {"user_name": F.col("name"), "business_ids": listed, "checkins": F.col("week")}
     shown = [F.when(outcome == "ok", value).alias(name) for name, value in page.items()]
     return answers.select("request_id", outcome.alias("outcome"), *shown)
 

@@ -106,7 +106,8 @@ class Table:
         if not changes:
             return self.read_parts(plain, schema, folders)
         keys, versions = changes[0].keys, self.read_parts(changes, schema, folders)
-        latest = _latest(versions, changes).where(" OR ".join(f"`{c}` IS NOT NULL" for c in versions.drop(*keys).columns))
+        has_values = " OR ".join(f"`{name}` IS NOT NULL" for name in versions.drop(*keys).columns)
+        latest = _latest(versions, changes).where(has_values)
         if not plain:
             return latest
         return latest.unionByName(self.read_parts(plain, schema, folders).join(versions, keys, "left_anti"))
@@ -159,7 +160,8 @@ class Table:
             self.write(rows.hint("rebalance", *{FOLDER} & set(rows.columns)), last[0].kind, f"from{last[0].first}")
 
     def _newest_first(self) -> Iterator[Part]:
-        for folder in reversed(files.matching(self.spark, f"{files.literal(self.path)}/[0-9]*.*.*.*.{self.file_format}")):
+        pattern = f"{files.literal(self.path)}/[0-9]*.*.*.*.{self.file_format}"
+        for folder in reversed(files.matching(self.spark, pattern)):
             if files.exists(self.spark, f"{folder}/_SUCCESS"):
                 number, kind, label, *_ = folder.rsplit("/", 1)[1].split(".")
                 yield Part(int(number), kind, label, folder)

@@ -43,7 +43,8 @@ def alert_changes_stream(
         days = {day for day in shown.table.folders() if first_day is not None and int(day) >= first_day}
         users = counted_for_join(new.select("user_id").distinct())
         matches, published, displays = (
-            rows.join(users, "user_id", "left_semi") for rows in (shown.read(days), changes.read(days), on_display.read())
+            rows.join(users, "user_id", "left_semi")
+            for rows in (shown.read(days), changes.read(days), on_display.read())
         )
         current = checkpointed(_display_changes(matches, _opening_displays(published, displays)))
         altered = current.select(*published.columns).subtract(published)

@@ -25,8 +25,8 @@ def ping_density_stream(
 ) -> DataFrame:
     """Count pings and distinct users per hour and map cell in ``ping_density``, leaving out pings over an hour late.
 
-    Each ping leaves two marks in its cell, one for itself and one for its user. ``density_marks`` keeps every mark once,
-    however late a repeat comes, and both counts are plain sums of the new ones. So a crowded cell spreads over all tasks.
+    Each ping leaves two marks in its cell, one for itself and one for its user. ``density_marks`` keeps each mark once,
+    however late a repeat comes, and both counts are sums of the new ones. So a crowded cell spreads over all tasks.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     cell = ["hour_start", "cell_x", "cell_y"]
