@@ -25,7 +25,8 @@ def plain_examples(rows, part_bytes=1 << 18):
         for perspective in {role for role, _ in turns} - {"system"} or [None]:
             rendered, spans = "", []
             for role, text in turns:
-                rendered += "<|im_start|>" + {perspective: "assistant", "system": "system"}.get(role, f"user name={role}")
+                header = {perspective: "assistant", "system": "system"}.get(role, f"user name={role}")
+                rendered += f"<|im_start|>{header}"
                 start = len(rendered) + 1
                 rendered += f"\n{text}<|im_end|>\n"
                 spans += [(start, len(rendered) - 1)] * (role == perspective)
@@ -41,7 +42,8 @@ def examples(result):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    rows = [(1, 0, "system", "Be brief"), (1, 1, "ana", "Hi 😀"), (1, 2, "bo", "Yo"), (1, 3, "cy", "Hm"), (1, 4, "ana", "Bye")]
+    said = [("system", "Be brief"), ("ana", "Hi 😀"), ("bo", "Yo"), ("cy", "Hm"), ("ana", "Bye")]
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
     result = rotate_perspectives(table(spark, rows, TURNS), template=Template("[", ":", "]", ".", " "))
     views = {row.perspective: row for row in result.collect()}
     assert views.keys() == {"ana", "bo", "cy"}

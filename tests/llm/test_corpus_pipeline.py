@@ -28,11 +28,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path, li
     encoded = corpus_pipeline.run(spark, data, str(tmp_path / "out")).collect()
 
     out, documents = Database(spark, tmp_path / "out"), Database(spark, data).read("documents")
-    for name, rows in {"language_id": clean + copies + leaks, "near_dedup": clean + leaks, "decontamination": clean}.items():
+    kept = {"language_id": clean + copies + leaks, "near_dedup": clean + leaks, "decontamination": clean}
+    for name, rows in kept.items():
         assert out.read(name).dtypes == documents.dtypes
         assert bag(out.read(name), "doc_id", "text", "lang") == Counter(rows)
-    assert Counter((row.doc_id, struct.unpack(f"<{row.n_tokens}I", row.token_ids), row.decoded_sha256) for row in encoded) == {
-        (doc_id, tuple(library.encode(text).ids), hashlib.sha256(text.encode()).hexdigest()): 1 for doc_id, text, _ in clean
+    found = [(row.doc_id, struct.unpack(f"<{row.n_tokens}I", row.token_ids), row.decoded_sha256) for row in encoded]
+    assert Counter(found) == {
+        (doc_id, tuple(library.encode(text).ids), hashlib.sha256(text.encode()).hexdigest()): 1
+        for doc_id, text, _ in clean
     }
 
 

@@ -61,7 +61,8 @@ def test_unseen_documents_are_identified(spark, model):
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
-    [(language, score)] = judged(spark, [prose(100_000, 0, SYLLABLES["ab"]) + prose(300_000, 0, SYLLABLES["cd"])], model)
+    mixed = prose(100_000, 0, SYLLABLES["ab"]) + prose(300_000, 0, SYLLABLES["cd"])
+    [(language, score)] = judged(spark, [mixed], model)
     assert language == "cd" and score == pytest.approx(0.75, abs=0.05)
 
 

@@ -27,7 +27,7 @@ def plain_groups(prints, max_distance=3):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
-    smallest = {value: min((i for i, other in named if other in group), default=None) for value, group in groups.items()}
+    smallest = {value: min((i for i, other in named if other in groups[value]), default=None) for value in groups}
     return Counter((doc_id, value, smallest[value]) for doc_id, value in prints)
 
 
@@ -53,7 +53,8 @@ def test_no_link_is_lost_in_crowded_tiles(spark, monkeypatch, max_distance, segm
     for _ in range(500):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 6))))
     prints = list(enumerate(draw.sample(values, len(values))))
-    signed = literal_rows(spark, [(i, value - (value >> 63 << 64)) for i, value in prints], "doc_id long, fingerprint long")
+    rows = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints]
+    signed = literal_rows(spark, rows, "doc_id long, fingerprint long")
     assert unsigned(simhash.group_fingerprints(signed, max_distance, segments)) == plain_groups(prints, max_distance)
 
 
@@ -82,4 +83,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_groups_of_the_documents(spark, small):
     rows = pq.read_table(f"{small}/documents.parquet").to_pylist()
     groups = plain_groups([(row["doc_id"], plain_fingerprint(row["text"])) for row in rows])
-    assert bag(queries.near_duplicates(spark, small)) == Counter((i, f"{value:016x}", root) for i, value, root in groups)
+    expected = Counter((doc_id, f"{value:016x}", smallest) for doc_id, value, smallest in groups)
+    assert bag(queries.near_duplicates(spark, small)) == expected

@@ -59,7 +59,8 @@ def fit_forest(rows: DataFrame, features: Sequence[str], label: str, settings: B
     n_rows, n_true, *found = rows.agg(F.count("*"), F.count_if(label), *quantiles).first()
     cuts = {feature: sorted(set(values or [])) for feature, values in zip(features, found, strict=True)}
     bins = [" + ".join(["0", *(_as_sql(Split(name, cut, 0.0, 1.0)) for cut in own)]) for name, own in cuts.items()]
-    binned = rows.select(*features, F.col(label).cast("int").alias("_label"), F.array(*map(F.expr, bins)).alias("_bins"))
+    labels = F.col(label).cast("int").alias("_label")
+    binned = rows.select(*features, labels, F.array(*map(F.expr, bins)).alias("_bins"))
 
     forest = Forest(math.log((n_true + 0.5) / (n_rows - n_true + 0.5)), [])
     if 0 < n_true < n_rows:

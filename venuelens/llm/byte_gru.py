@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 WINDOW = 64
 
-# No UTF-8 text holds this byte. It fills up a text's last window, and its keep gate is wide open so that it does nothing.
+# No UTF-8 text holds this byte. It fills up a text's last window, and its keep gate is wide open, so it does nothing.
 _PADDING = 0xFF
 _WIDE_OPEN = 40.0
 _RESET, _KEEP, _PROPOSAL = range(3)
@@ -71,7 +71,7 @@ def byte_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def train(windows: np.ndarray, classes: np.ndarray, hidden: int, steps: int, seed: int) -> Network:
-    """Fit a network with Adam. Every class from 0 to the highest must have a window, and all are drawn equally often."""
+    """Fit a network with Adam. Every class up to the highest must have a window, and all are drawn equally often."""
     random = np.random.default_rng(seed)
     sizes = np.bincount(classes)
     network = untrained(len(sizes), hidden, random)

@@ -87,7 +87,8 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 def _message(turn: Column) -> Column:
     own, system = turn.speaker.eqNullSafe(F.col("perspective")), turn.speaker == SYSTEM
     role = F.when(own, "assistant").when(system, SYSTEM).otherwise("user")
-    return F.struct(role.alias("role"), F.when(~own & ~system, turn.speaker).alias("name"), turn.content.alias("content"))
+    name = F.when(~own & ~system, turn.speaker)
+    return F.struct(role.alias("role"), name.alias("name"), turn.content.alias("content"))
 
 
 def _header(message: Column, template: Template) -> Column:

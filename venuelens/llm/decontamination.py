@@ -176,7 +176,8 @@ def _fingerprints(docs: DataFrame, schemes: list[_Scheme]) -> DataFrame:
     hashes = {f"hash{n}": F.expr(f"xxhash64({word})") for n, word in enumerate(_words_at("i", range(-1, longest)))}
     marks, choices = {}, []
     for scheme in schemes:
-        own = {f"mark{scheme.span}_{n}": scheme.mark(list(hashes)[n:], f"(i + {n - 1})") for n in range(scheme.reach + 2)}
+        grams = range(scheme.reach + 2)
+        own = {f"mark{scheme.span}_{n}": scheme.mark(list(hashes)[n:], f"(i + {n - 1})") for n in grams}
         marks |= {name: F.expr(sql) for name, sql in own.items()}
         before, chosen = _least(list(own)[:-1]), _least(list(own)[1:])
         is_new = f"i + {scheme.span} <= size(words) AND (i = 0 OR {chosen} != {before})"

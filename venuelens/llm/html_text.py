@@ -24,12 +24,15 @@ ship_with_tasks(__name__)
 
 # HTML elements by their part in a page. All others flow within a line of text.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTAINERS = set("article body center div form main section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr ul".split()
+    "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr"
+    " ul".split()
 )
 _BLOCKS = _FURNITURE | _CONTAINERS | _HEADINGS | _TEXT_BLOCKS
 
@@ -157,7 +160,7 @@ def _hidden(attributes: dict[str, str]) -> bool:
 
 
 def _measure(elements: list[_Element]) -> None:
-    """Fill in counts, densities, density sums, and the container of greatest sum in each subtree, from the leaves up."""
+    """From the leaves up, fill in counts, densities, their sums, and the container of greatest sum in each subtree."""
     body = elements[0]
     own = [sum(len(item.strip()) for item in element.content if isinstance(item, str)) for element in elements]
     upwards = list(zip(reversed(elements), reversed(own), strict=True))

@@ -142,7 +142,7 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) ->
             found = hashing.buckets(_matrix(values, hashing.width), n_probes)
             return as_lists(found.ravel(), np.full(len(values), found[0].size))
 
-        return checkpointed(rows.select("*", F.xxhash64("id", "vector").alias("row"), buckets("vector").alias("buckets")))
+        return checkpointed(rows.withColumns({"row": F.xxhash64("id", "vector"), "buckets": buckets("vector")}))
 
     filed = with_buckets(vectors, 1).select("id", "vector", "row", F.explode("buckets").alias("bucket"))
     filed = filed.withColumn("cell", F.shiftright("bucket", cell_bits))
@@ -187,7 +187,7 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Tabl
 
 
 class _Contest:
-    """Scores queries against block after block of vectors, and remembers what a score must reach to be among the best."""
+    """Scores queries against block after block of vectors, and remembers each query's best scores so far."""
 
     def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
         self._queries, self._ids, self._k = queries, ids, k

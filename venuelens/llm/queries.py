@@ -1,13 +1,24 @@
 """Each operator applied to its table in a folder.
 
-The tables are documents (doc_id, text, lang), benchmark (item_id, text), pages (page_id, url, html), embeddings (vec_id,
+Tables: documents (doc_id, text, lang), benchmark (item_id, text), pages (page_id, url, html), embeddings (vec_id,
 embedding) and conversations (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import bpe, chat, decontamination, html_text, language, nearest, sharding, simhash, token_counts, urls
+from venuelens.llm import (
+    bpe,
+    chat,
+    decontamination,
+    html_text,
+    language,
+    nearest,
+    sharding,
+    simhash,
+    token_counts,
+    urls,
+)
 from venuelens.llm.vocabulary import load_vocabulary
 from venuelens.session import spread
 from venuelens.sources.tables import Database
@@ -21,7 +32,7 @@ URL_RULES = (
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by the longest rule that fits, or else by trees that learn from the ruled URLs."""
+    """Allow or block every page's URL: by the longest rule that fits, or else by trees that learn from the rules."""
     pages = Database(spark, data_dir).read("pages")
     return urls.filter_urls(pages, URL_RULES, urls.fit_url_model(urls.label_by_rules(pages, URL_RULES)))
 

@@ -1,4 +1,4 @@
-"""Applying an operator's decisions to whole rows, whatever their columns are called and whether or not ids are unique."""
+"""Applying an operator's decisions to whole rows, whatever their columns are called, and even if their ids repeat."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -83,7 +83,7 @@ def _encode_chunks(docs: DataFrame, vocabulary: Vocabulary, stride: int, overlap
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up each document's chunks, less what lies beyond the splices. A document has few chunks, and they are tiny."""
+    """Add up each document's chunks, less what lies beyond the splices. Its rows here are few, and hold no text."""
     following = F.lead("seams.head").over(Window.partitionBy("doc").orderBy("chunk"))
     paired = chunks.select("doc", "copies", "seams.*", following.alias("next_head"))
     paired = paired.withColumn("splice", F.array_min(F.array_intersect("tail.offset", "next_head.offset")))

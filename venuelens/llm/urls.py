@@ -15,7 +15,7 @@ from venuelens.session import checkpointed
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
-_CHARACTER_COUNTS = "transform(array_distinct(split(url, '')), c -> length(url) - length(replace(url, c)))"
+_CHARACTER_SHARES = "transform(array_distinct(split(url, '')), c -> 1 - length(replace(url, c)) / length(url))"
 
 # Lexical features, as SQL over url, host, path and query.
 _FEATURES = {
@@ -25,7 +25,7 @@ _FEATURES = {
     "host_depth": "regexp_count(host, '[^.]+')",
     "path_depth": "regexp_count(path, '[^/]+')",
     "digit_ratio": "regexp_count(url, '[0-9]') / greatest(length(url), 1)",
-    "entropy": f"if(url = '', 0, aggregate({_CHARACTER_COUNTS}, 0D, (s, n) -> s - n * log2(n / length(url))) / length(url))",
+    "entropy": f"if(url = '', 0, aggregate({_CHARACTER_SHARES}, 0D, (bits, share) -> bits - share * log2(share)))",
     "n_parameters": "regexp_count(query, '[^&;]+')",
     "query_length": "length(query)",
 }

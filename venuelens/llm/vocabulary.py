@@ -43,7 +43,7 @@ def symbols(piece: str) -> str:
 
 
 class Vocabulary(NamedTuple):
-    """Token ids, the merges in order of priority, special tokens, and the code points of letters, numbers and spaces."""
+    """Token ids, merges in order of priority, special tokens, and the code points of letters, numbers and spaces."""
 
     ids: dict[str, int]
     merges: list[tuple[str, str]]
@@ -53,7 +53,7 @@ class Vocabulary(NamedTuple):
     def token_bytes(self) -> list[bytes]:
         """What each id decodes to. Unused ids decode to nothing."""
         byte_of = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
-        known = {token_id: token.translate(byte_of) for token, token_id in self.ids.items() if token not in self.special}
+        known = {self.ids[token]: token.translate(byte_of) for token in self.ids.keys() - self.special.keys()}
         spelled = {token_id: token.encode("latin-1") for token_id, token in known.items()}
         spelled |= {token_id: token.encode() for token, token_id in self.special.items()}
         return [spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)]
