@@ -33,8 +33,8 @@ def test_changed_rows_replace_those_with_their_key(spark, tmp_path):
     table = Database(spark, tmp_path).table("names")
     for kind, records in (FULL, [(1, "a"), (2, "a")]), (changed_by("id"), [(2, "c"), (3, "c")]), (changed_by("id"), []):
         table.write(frame(spark, "id int, name string", records), kind)
-    table.write(frame(spark, "id int, name string", [(3, "b")]), changed_by("id"))
-    assert rows(table.read()) == [(1, "a"), (2, "c"), (3, "b")]
+    table.write(frame(spark, "id int, name string", [(3, "b"), (4, None)]), changed_by("id"))
+    assert rows(table.read()) == [(1, "a"), (2, "c"), (3, "b"), (4, None)]
 
 
 def test_compaction_keeps_the_parts_few_and_the_rows_as_they_were(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_compaction_keeps_the_parts_few_and_the_rows_as_they_were(spark, tmp_pat
 
     write(FULL, [(number, "old") for number in range(4)])
     for change in [(0, None)], [(1, "a")], [], [(1, "b"), (1, "c")], [(2, "d")], [(2, None)], [(4, "e")]:
-        write(changed_by("id"), change)
+        write(changed_by("id", deleting=True), change)
         table.compact(every=2)
     assert len(table.live_parts()) == 4
     assert rows(table.read()) == [(1, "b"), (1, "c"), (3, "old"), (4, "e")]

@@ -123,7 +123,8 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Only the users with a score for such a business are ranked again, and only their rows are written. If ``out_dir``
     has no ``recommendations`` yet, the lists as they were are published first. A ``recommendations_checkin`` there is
-    kept in step. The differences go to ``top_list_changes``. Running the job again alters nothing.
+    kept in step. The differences go to ``top_list_changes``. Running the job again alters nothing. Moves are found by
+    comparing with the stored businesses, so run it before ``upsert_businesses`` merges the same exports.
     """
     data, out = Database(spark, data_dir), Database(spark, out_dir)
     scores, users, before = read_scores(data), data.read("users"), data.read("businesses")

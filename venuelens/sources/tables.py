@@ -26,6 +26,7 @@ FULL, APPENDED = "full", "appended"
 FOLDER = "_folder"
 COMPACT_EVERY = 50
 
+_DELETING = "revised"
 _PART_AND_FOLDER = rf"/([0-9]+)\.[^/]*/(?:{FOLDER}=([^/]*)/)?[^/]*$"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, and padding is part of a field. On reading, every
@@ -39,12 +40,13 @@ CSV_OPTIONS = {
 }
 
 
-def changed_by(*keys: str, version: Sequence[str] = ()) -> str:
+def changed_by(*keys: str, version: Sequence[str] = (), deleting: bool = False) -> str:
     """The kind of a part whose rows replace all earlier ones that are equal in these non-null columns.
 
-    A row with nothing but its key only deletes. Among changes, the highest ``version`` wins, and then the latest part.
+    Among changes, the highest ``version`` wins, and then the latest part. In a ``deleting`` one, a row with nothing but
+    its key is not a row of the table, and only takes the earlier ones out.
     """
-    return "+".join(["-".join(["changed", *keys]), *version])
+    return "+".join(["-".join([_DELETING if deleting else "changed", *keys]), *version])
 
 
 class Part(NamedTuple):
@@ -106,8 +108,9 @@ class Table:
         if not changes:
             return self.read_parts(plain, schema, folders)
         keys, versions = changes[0].keys, self.read_parts(changes, schema, folders)
-        has_values = " OR ".join(f"`{name}` IS NOT NULL" for name in versions.drop(*keys).columns)
-        latest = _latest(versions, changes).where(has_values)
+        latest = _latest(versions, changes)
+        if changes[0].kind.startswith(_DELETING):
+            latest = latest.dropna("all", subset=latest.drop(*keys).columns)
         if not plain:
             return latest
         return latest.unionByName(self.read_parts(plain, schema, folders).join(versions, keys, "left_anti"))
@@ -252,11 +255,12 @@ class Database:
         return table.read(folders={folder for (folder,) in keys.select(bucket).distinct().collect()})
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """In a table written for lookup, replace all rows of these distinct keys. The files of the others stay."""
+        """In a written table, replace all rows of these distinct keys. The files of the others stay."""
         (key,), table = keys.columns, self.table(name)
         changes = arranged_for_lookup(rows.unionByName(keys, allowMissingColumns=True), key)
+        bucket = self._bucket_of(name, key)
         table.compact()
-        table.write(changes.withColumn(FOLDER, self._bucket_of(name, key)), changed_by(key))
+        table.write(changes if bucket is None else changes.withColumn(FOLDER, bucket), changed_by(key, deleting=True))
 
     def version(self, name: str) -> str:
         """A text that changes whenever the table may have. It is empty if there is no such table."""

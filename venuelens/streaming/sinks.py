@@ -54,7 +54,8 @@ class Sink:
     def replace(self, rows: DataFrame, batch_no: int, key: Sequence[str], deleted: DataFrame) -> None:
         """Put these rows in the place of any with their key, and take out the keys of the ``deleted`` rows."""
         only_keys = self._filed(deleted).drop(*set(self.columns) - set(key))
-        self._write_once(self._filed(rows).unionByName(only_keys, allowMissingColumns=True), changed_by(*key), batch_no)
+        changes = self._filed(rows).unionByName(only_keys, allowMissingColumns=True)
+        self._write_once(changes, changed_by(*key, deleting=True), batch_no)
 
     def offer(self, rows: DataFrame, batch_no: int, key: Sequence[str], version: Sequence[str]) -> None:
         """Add one version of each of some keys, without reading the table. Readers get each key's highest."""
