@@ -71,14 +71,18 @@ def byte_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def train(windows: np.ndarray, classes: np.ndarray, hidden: int, steps: int, seed: int) -> Network:
-    """Fit a network with Adam. Every class up to the highest must have a window, and all are drawn equally often."""
+    """Fit a network with Adam. Every class up to the highest must have a window, and all are drawn equally often.
+
+    Most windows are cut short at random, so that the network also learns to judge short texts.
+    """
     random = np.random.default_rng(seed)
     sizes = np.bincount(classes)
     network = untrained(len(sizes), hidden, random)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     batches = random.choice(len(windows), (steps, _WINDOWS_PER_STEP), p=1 / (sizes[classes] * len(sizes)))
     for step, batch in enumerate(batches, 1):
-        slopes = gradient(network, windows[batch], classes[batch])
+        kept = np.arange(WINDOW) < random.integers(2, WINDOW + WINDOW // 4, (len(batch), 1))
+        slopes = gradient(network, np.where(kept, windows[batch], _PADDING), classes[batch])
         clip = 1 / max(1, sum(float(np.square(slope).sum()) for slope in slopes) ** 0.5)
         rate = _LEARNING_RATE * min(1, 2 - 2 * (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(network, slopes, moments, strict=True):

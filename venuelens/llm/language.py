@@ -48,11 +48,11 @@ def fit_languages(
     depend on how the rows are partitioned. Many or closely related languages call for more ``hidden`` units and steps.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(label).cast("string").alias("lang"), whole_text(text))
-    rows = rows.toDF("id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter("text"))
+    rows = rows.toDF("id", "lang", "text").where(F.col("lang").isNotNull())
     sizes = dict(rows.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
     if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"{label} has over {_MOST_LANGUAGES} values, so it cannot be a column of languages")
-    sample = _sample(rows, sizes, sample_documents, seed).collect() if sizes else []
+    sample = _sample(rows.where(_has_letter("text")), sizes, sample_documents, seed).collect() if sizes else []
     languages = sorted({row.lang for row in sample})
     if not languages:
         return LanguageModel([], None)
