@@ -14,24 +14,29 @@ from venuelens.sources.tables import Database
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that have no letter or no likely language."""
-    return language.keep_languages(spread(docs, "doc_id"), queries.fit_without_held_out(docs))
+    return language.keep_languages(_prepared(spark, docs), queries.fit_without_held_out(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group that SimHash links."""
-    configure(spark)
-    return simhash.drop_near_duplicates(spread(docs, "doc_id"), shingle_words=3, max_distance=3)
+    return simhash.drop_near_duplicates(_prepared(spark, docs), shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one."""
     benchmark = Database(spark, sf_dir).read("benchmark")
-    return decontamination.drop_contaminated(spread(docs, "doc_id"), benchmark, window_words=10)
+    return decontamination.drop_contaminated(_prepared(spark, docs), benchmark, window_words=10)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, n_tokens, digests of the ids and of the text that they decode to, and the packed token_ids."""
-    return queries.with_digests(bpe.round_trip(spread(docs, "doc_id"), load_vocabulary()))
+    return queries.with_digests(bpe.round_trip(_prepared(spark, docs), load_vocabulary()))
+
+
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage may be run on its own, in any session, and on a table of too few files to occupy the cores."""
+    configure(spark)
+    return spread(docs, "doc_id")
 
 
 STAGES = [

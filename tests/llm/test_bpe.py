@@ -99,7 +99,7 @@ def test_any_ids_decode_as_the_library_does(spark, vocabulary, library):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary):
     # A text that is corrupted on purpose.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert bpe.round_trip(broken, vocabulary).first().decoded == "a\ufffdb"
+    assert broken.select(bpe.decode(bpe.encode("text", vocabulary), vocabulary)).first() == ("a\ufffdb",)
 
 
 def test_digests_of_the_documents(spark, small, library):

@@ -10,6 +10,7 @@ Ids are packed as little-endian unsigned 32-bit integers, which is how training
 
 import math
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -36,37 +37,24 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id
     Every row gives one row, also if it is repeated or its id is null. A null text is empty and has no tokens. Texts
     of any length are encoded whole, other columns are ignored, and an empty table gives an empty one.
     """
-    encoded = docs.select(F.col(id_column).alias("doc_id"), encode(text, vocabulary).alias("token_ids"))
-    n_tokens = (F.length("token_ids") / _ID_BYTES).cast("long").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "token_ids", decode("token_ids", vocabulary).alias("decoded"))
-
-
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """A text's packed ids. Special tokens that it spells out get their own ids, and none is added."""
 
     def start():
-        splitter = Splitter(vocabulary)
-        special = {token: _pack([token_id]) for token, token_id in vocabulary.special.items()}
-        packed = PieceCache(PrefixEncoder(vocabulary).encode, special).__getitem__
+        encoder, decoder = _encoder(vocabulary), _decoder(vocabulary)
+        return lambda texts: pa.StructArray.from_arrays([ids := encoder(texts), decoder(ids)], ["token_ids", "decoded"])
 
-        def encode_one(value: str) -> bytes:
-            return b"".join([b"".join(map(packed, pieces)) for pieces in splitter.stretches(value)])
+    both = text_udf(start, "struct<token_ids binary, decoded string>")(whole_text(text))
+    encoded = docs.select(F.col(id_column).alias("doc_id"), both.alias("both"))
+    return encoded.select("doc_id", (F.length("both.token_ids") / _ID_BYTES).cast("long").alias("n_tokens"), "both.*")
 
-        return lambda texts: pa.array([encode_one(value) for value in texts.to_pylist()], pa.binary())
 
-    return text_udf(start, "binary")(whole_text(text))
+def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A text's packed ids. Special tokens that it spells out get their own ids, and none is added."""
+    return text_udf(lambda: _encoder(vocabulary), "binary")(whole_text(text))
 
 
 def decode(packed_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of packed ids, with special tokens. Null and unknown ids give nothing; broken UTF-8 gives U+FFFD."""
-    spellings = pa.array([*vocabulary.token_bytes(), b""], pa.binary())
-
-    def decode_all(values: pa.Array) -> pa.Array:
-        ids, sizes = _unpack(values)
-        joined = pc.binary_join(as_lists(spellings.take(np.minimum(ids, len(spellings) - 1)), sizes), b"")
-        return pa.array([value.decode(errors="replace") for value in joined.to_pylist()], pa.string())
-
-    return text_udf(lambda: decode_all, "string")(packed_ids)
+    return text_udf(lambda: _decoder(vocabulary), "string")(packed_ids)
 
 
 def unpacked(packed_ids: Column | str) -> Column:
@@ -79,6 +67,28 @@ def unpacked(packed_ids: Column | str) -> Column:
     return text_udf(lambda: unpack_all, "array<int>")(packed_ids)
 
 
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    splitter = Splitter(vocabulary)
+    special = {token: _pack([token_id]) for token, token_id in vocabulary.special.items()}
+    packed = PieceCache(PrefixEncoder(vocabulary).encode, special).__getitem__
+
+    def encode_one(text: str) -> bytes:
+        return b"".join([b"".join(map(packed, pieces)) for pieces in splitter.stretches(text)])
+
+    return lambda texts: pa.array([encode_one(text) for text in texts.to_pylist()], pa.binary())
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    spellings = pa.array([*vocabulary.token_bytes(), b""], pa.binary())
+
+    def decode_all(values: pa.Array) -> pa.Array:
+        ids, sizes = _unpack(values)
+        joined = pc.binary_join(as_lists(spellings.take(np.minimum(ids, len(spellings) - 1)), sizes), b"")
+        return pa.array([value.decode(errors="replace") for value in joined.to_pylist()], pa.string())
+
+    return decode_all
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
