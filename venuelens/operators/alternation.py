@@ -9,6 +9,7 @@ number of blocks and what counts as hot change the work, and never the model.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuelens.operators.matrices import as_lists
+from venuelens.operators.ratings import KINDS
 from venuelens.session import checkpointed, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
@@ -30,7 +33,7 @@ _SYSTEMS_AT_ONCE = 2048
 _LEAST_REGULARISER = 1e-9
 
 # What a message holds: vectors for a block to solve with, parts of normal equations, or a side's finished vectors.
-_VECTORS, _EQUATIONS, _USERS, _BUSINESSES = "vectors", "equations", "user", "business"
+_VECTORS, _EQUATIONS, _USERS, _BUSINESSES = "vectors", "equations", *KINDS
 _MESSAGES = "block int, topic string, ids array<int>, payload binary"
 
 
@@ -42,7 +45,7 @@ class Run(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Ids in order with their numbers of ratings, entries in order of owner, and which vector goes to which block."""
+    """Ids by rising number of entries, the entries in order of their owners, and which vector goes to which block."""
 
     ids: np.ndarray
     n_ratings: np.ndarray
@@ -87,7 +90,8 @@ def alternate(
 ) -> Iterator[tuple[int, DataFrame]]:
     """At each of these numbers of iterations, yield it and ``kind, idx, factors`` of all ids. Users are solved last."""
     tasks = _tasks(blocks, n_blocks)
-    sides = {kind: blocks.where(F.col("kind") == kind) for kind in (_USERS, _BUSINESSES)}
+    sides = {kind: blocks.where(F.col("kind") == kind).repartitionById(tasks, "block") for kind in KINDS}
+    schema = StructType.fromDDL(_MESSAGES)
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_unpack(batch, row) for batch in batches for row in range(len(batch))):
@@ -97,10 +101,10 @@ def alternate(
         def solve(stored: pa.Table, incoming: pa.Table) -> pa.Table:
             return _half_step(stored, incoming, runs, n_blocks, kind if report else None)
 
-        own = sides[kind].repartitionById(tasks, "block").toDF(*blocks.columns).groupBy("block")
-        return own.cogroup(messages.repartitionById(tasks, "block").groupBy("block")).applyInArrow(solve, _MESSAGES)
+        own = sides[kind].toDF(*blocks.columns).groupBy("block")
+        return own.cogroup(messages.repartitionById(tasks, "block").groupBy("block")).applyInArrow(solve, schema)
 
-    messages, finished = sides[_USERS].mapInArrow(begin, _MESSAGES), F.col("topic").isin(_USERS, _BUSINESSES)
+    messages, finished = sides[_USERS].mapInArrow(begin, schema), F.col("topic").isin(_USERS, _BUSINESSES)
     for iteration in range(1, max(stops) + 1):
         for kind in (_BUSINESSES, _USERS):
             messages = half_step(messages, kind, iteration in stops)
@@ -117,8 +121,10 @@ def _tasks(rows: DataFrame, n_blocks: int) -> int:
 
 
 def _pack(entries: pa.Table, n_blocks: int) -> pa.Table:
-    entries = entries.sort_by([("idx", "ascending"), ("other", "ascending")])
-    ids, firsts, owner = np.unique(entries["idx"].to_numpy(), return_index=True, return_inverse=True)
+    _, owner, sizes = np.unique(entries["idx"].to_numpy(), return_inverse=True, return_counts=True)
+    entries = entries.take(np.lexsort((entries["other"].to_numpy(), owner, sizes[owner])))
+    firsts = np.diff(entries["idx"].to_numpy(), prepend=-1) != 0
+    ids, owner = entries["idx"].to_numpy()[firsts], np.cumsum(firsts) - 1
     real = entries["weight"].to_numpy() > 0
     names = "other", "other_is_far", "weight", "stars"
     other, far, weight, stars = (entries[name].to_numpy()[real] for name in names)
@@ -193,14 +199,15 @@ def _solutions(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
 
 
 def _equations(bounds: np.ndarray, vectors: np.ndarray, source: np.ndarray, weight: np.ndarray, stars: np.ndarray):
-    """The normal equations, right side last, of each run of entries. Equally long runs are one matrix product."""
+    """The normal equations, right side last, of each run of entries. Equally long neighbours are one product."""
     sizes, rank = np.diff(bounds), vectors.shape[1]
+    own = slice(bounds[0], bounds[-1])
+    scale = np.sqrt(weight[own])[:, None]
+    terms = np.hstack([vectors[source[own]] * scale, stars[own, None] / scale])
     systems = np.empty((len(sizes), rank, rank + 1))
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        entries = bounds[alike, None] + np.arange(size)
-        own = vectors[source[entries]].astype(np.float64)
-        systems[alike] = own.swapaxes(1, 2) @ np.dstack([own * weight[entries, None], stars[entries]])
+    for first, end in pairwise(np.flatnonzero(np.diff(sizes, prepend=-1, append=-1))):
+        alike = terms[bounds[first] - own.start : bounds[end] - own.start].reshape(end - first, sizes[first], rank + 1)
+        np.matmul(alike[:, :, :rank].swapaxes(1, 2), alike, out=systems[first:end])
     return systems
 
 

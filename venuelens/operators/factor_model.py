@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 HOT_RATINGS = 1_000_000
 
 # A block is worth a task from the first number of ratings on, and fits one easily up to the second.
-_LEAST_BLOCK_RATINGS, _MOST_BLOCK_RATINGS = 10_000, 500_000
+_LEAST_BLOCK_RATINGS, _MOST_BLOCK_RATINGS = 30_000, 500_000
 _FACTORS_PER_NARROW_ROW = 20
 _SIDES = ("user_factors", "business_factors")
 

@@ -35,7 +35,7 @@ SQL_DEFAULTS = {
     # Ten thousand long texts in one Arrow batch would take hundreds of megabytes outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A task that writes to only a few partitions of a table need not sort its rows by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 _PARTITIONS_PER_CORE = 4
