@@ -170,8 +170,7 @@ def _half_step(
 def _solve(block: _Block, incoming: pa.Table, runs: Sequence[Run]) -> np.ndarray:
     senders, known = _opened(_on(incoming, _VECTORS), np.float32, sum(run.rank for run in runs))
     hot_ids, parts = _opened(_on(incoming, _EQUATIONS), np.float64, sum(run.rank * (run.rank + 1) for run in runs))
-    order = np.argsort(senders)
-    source, hot = order[np.searchsorted(senders[order], block.other)], np.searchsorted(block.ids, hot_ids)
+    source, hot = _places(block.other, senders), _places(hot_ids, block.ids)
     bounds = np.searchsorted(block.owner, np.arange(len(block.ids) + 1))
     ranks = [run.rank for run in runs]
     by_run = zip(runs, _columns(known, ranks), _columns(parts, [rank * (rank + 1) for rank in ranks]), strict=True)
@@ -190,6 +189,11 @@ def _solve(block: _Block, incoming: pa.Table, runs: Sequence[Run]) -> np.ndarray
     return np.hstack(solved)
 
 
+def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids)
+    return order[np.searchsorted(ids[order], wanted)]
+
+
 def _solutions(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
     """Absurdly many stars can drown the penalty in rounding. A system left singular gets its shortest solution."""
     try:
