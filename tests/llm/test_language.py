@@ -87,6 +87,15 @@ def test_filtering_keeps_whole_rows(spark, model):
     assert keep_languages(table(spark, [], LABELLED), model).collect() == []
 
 
+def test_a_low_score_rejects_a_long_text_but_not_a_short_one(spark, model):
+    network = model.network
+    undecided = model._replace(network=network._replace(output=0 * network.output, bias=0 * network.bias))
+    docs = table(spark, [(1, "kato"), (2, "kato " * 20), (3, "1 2 3")])
+    assert bag(keep_languages(docs, undecided), "doc_id") == {(1,): 1}
+    assert keep_languages(docs, undecided, short_bytes=0).collect() == []
+    assert keep_languages(docs, undecided, wanted=["ef"]).collect() == []
+
+
 def test_without_labels_nothing_is_learned_or_rejected(spark):
     model = fit_languages(table(spark, [], LABELLED))
     assert judged(spark, ["words"], model) == [("und", 0.0)]

@@ -87,17 +87,21 @@ def keep_languages(
     text: str = "text",
     wanted: Sequence[str] | None = None,
     min_score: float = 0.4,
+    short_bytes: int = WINDOW,
 ) -> DataFrame:
     """The rows, unchanged, that are in a ``wanted`` language (by default any learned one) with at least ``min_score``.
 
     Texts that are null or have no letter go. Repeated rows stay or go together. The default score lets a document
-    quote another language at length. A model that has learned nothing rejects nothing that has a letter.
+    quote another language at length. A word or two may belong to several languages without being junk, so a text under
+    ``short_bytes`` goes by its likeliest language whatever the score. A model that has learned nothing rejects nothing
+    that has a letter.
     """
     if not model.languages:
         return docs.where(_has_letter(text))
     wanted = [language for language in model.languages if language != UNDETERMINED] if wanted is None else list(wanted)
-    judged = docs.select(F.struct("*").alias("row"), identify_language(text, model).alias("found"))
-    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
+    needed = F.when(F.octet_length(text) < short_bytes, 0.0).otherwise(min_score).alias("needed")
+    judged = docs.select(F.struct("*").alias("row"), identify_language(text, model).alias("found"), needed)
+    return judged.where(F.col("found.lang_pred").isin(wanted)).where("found.score >= needed").select("row.*")
 
 
 def _has_letter(text: Column | str) -> Column:
