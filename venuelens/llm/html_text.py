@@ -10,9 +10,10 @@ furniture, by tag, role, class or id, count towards their ancestors' statistics
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +30,7 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTAINERS = set("article body center div form main section td".split())
+_EMPHASIS = set("b big code em font i s small span strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = set(
     "address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table th tr"
@@ -46,6 +48,8 @@ _FURNITURE_WORDS = set(
     " contentinfo cookie cookies dialog footer header masthead menu nav navbar navigation newsletter notice pagination"
     " popup promo related search share sidebar social sponsor sponsored subscribe".split()
 )
+# After one of these words, a name says what an element has or lacks, as in 'page-with-sidebar', and not what it is.
+_ATTRIBUTE_WORDS = {"has", "no", "with", "without"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,6 +86,8 @@ class _Element:
     tag: str
     parent: "_Element | None"
     furniture: bool = False
+    heads_article: bool = False
+    is_link: bool = False
     content: list = field(default_factory=list)
     characters: int = 0
     link_characters: int = 0
@@ -100,7 +106,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         body = _Element("body", None)
         self.elements, self._current, self._blocks = [body], body, [body]
-        self._open, self._unseen = Counter(), None
+        # For each tag's open elements, how many blocks were open once they started.
+        self._open, self._unseen = defaultdict(list), None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
@@ -111,22 +118,28 @@ class _TreeBuilder(HTMLParser):
                 break
             self.handle_endtag(block)
         attributes = {name: value or "" for name, value in attrs}
-        element = _Element(tag, self._current, tag in _FURNITURE or tag == "form" or _named_furniture(tag, attributes))
+        parts = _furniture_parts(tag, attributes)
+        heads_article = parts == {"header"} and bool(self._open["article"])
+        element = _Element(tag, self._current, bool(parts), heads_article, tag == "a" and "href" in attributes)
         visible = not (self._unseen or tag in _UNSEEN or _hidden(attributes))
         if visible:
             self._current.content.append(element)
             self.elements.append(element)
         if tag not in _EMPTY:
             self._current, self._unseen = element, None if visible else self._unseen or element
-            self._open[tag] += 1
             if tag in _BLOCKS:
                 self._blocks.append(element)
+            self._open[tag].append(len(self._blocks))
 
     def handle_endtag(self, tag: str) -> None:
-        n_open = self._open[tag]
-        while n_open and self._open[tag] == n_open:
+        """End the latest such element and all within it. As in a browser, the end of mere emphasis ends no block."""
+        depths = self._open[tag]
+        n_open = len(depths)
+        if n_open and depths[-1] < len(self._blocks) and tag in _EMPHASIS and not self._unseen:
+            return
+        while n_open and len(depths) == n_open:
             ended, self._current = self._current, self._current.parent
-            self._open[ended.tag] -= 1
+            self._open[ended.tag].pop()
             if ended is self._blocks[-1]:
                 self._blocks.pop()
             if ended is self._unseen:
@@ -147,12 +160,14 @@ class _TreeBuilder(HTMLParser):
         super().close()
 
 
-def _named_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """The id of a heading or a link repeats its words, and says nothing of its part in the page."""
-    if not attributes or tag in _HEADINGS or tag not in _BLOCKS:
-        return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+def _furniture_parts(tag: str, attributes: dict[str, str]) -> set[str]:
+    """What furniture an element says it is. The id of a heading or a link only repeats its words, and says nothing."""
+    parts = {tag} if tag in _FURNITURE or tag == "form" else set()
+    if attributes and tag in _BLOCKS and tag not in _HEADINGS:
+        for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+            words = takewhile(lambda word: word not in _ATTRIBUTE_WORDS, map(str.lower, _NAME_WORD.findall(name)))
+            parts |= _FURNITURE_WORDS.intersection(words)
+    return parts
 
 
 def _hidden(attributes: dict[str, str]) -> bool:
@@ -167,7 +182,7 @@ def _measure(elements: list[_Element]) -> None:
     for element, characters in upwards:
         element.characters += characters
         element.headline |= element.tag in ("h1", "main")
-        if element.tag == "a":
+        if element.is_link:
             element.link_characters, element.links = element.characters, element.links + 1
         if parent := element.parent:
             parent.characters += element.characters
@@ -232,6 +247,20 @@ def _regions(body: _Element) -> list[_Element]:
     return regions
 
 
+def _headings(header: _Element) -> list[_Element]:
+    """The title in an article's own header, without the bylines, dates and buttons around it."""
+    headings, pending = [], header.content[::-1]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, str) or item.furniture and not item.heads_article:
+            continue
+        if item.tag in _HEADINGS:
+            headings.append(item)
+        else:
+            pending += reversed(item.content)
+    return headings
+
+
 def _blocks(region: _Element) -> list[str]:
     blocks, pending = [[]], [region]
     while pending:
@@ -240,6 +269,8 @@ def _blocks(region: _Element) -> list[str]:
             blocks.append([])
         elif isinstance(item, str):
             blocks[-1].append(item)
+        elif item.furniture and item.heads_article:
+            pending += [None, *reversed(_headings(item))]
         elif item.tag in _BLOCKS:
             pending += [None] if item.furniture else [None, *reversed(item.content), None]
         else:
