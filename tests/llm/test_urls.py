@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import bag, runs_python, table
 from venuelens.llm import queries, urls
 from venuelens.llm.boosting import Boosting, Split, fit_forest
+from venuelens.operators import joins
 from venuelens.sources.literals import literal_rows
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
@@ -75,6 +76,22 @@ def test_trees_judge_unseen_urls(spark):
     assert model.affixes.agg(F.max("n")).first()[0] == 3001
 
 
+def test_many_top_folders_do_not_shuffle_urls_by_their_suffixes(spark, monkeypatch):
+    addresses = [f"http://site.com/folder{i % 20}/{i}.html" for i in range(100)]
+    model = urls.fit_url_model(table(spark, [(url, True) for url in addresses], LABELLED))
+    pages = literal_rows(spark, list(enumerate(addresses)), PAGES)
+    expected = bag(urls.filter_urls(pages, [], model))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        featured = urls._with_features(urls._parse(pages), model.affixes, model.n_affixes)
+        assert featured._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
+        assert bag(featured, "host_suffix_count", "file_suffix_count", "section_count") == {(100, 100, 5): 100}
+        assert bag(urls.filter_urls(pages, [], model)) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_tree_takes_the_best_split_and_a_newton_step(spark):
     rows = [(float(x), 1.0, x >= 10) for x in range(19)] + [(None, None, True), (3.0, 1.0, None)]
     rows = literal_rows(spark, rows, "x double, flat double, y boolean")

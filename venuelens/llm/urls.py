@@ -51,11 +51,11 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The trees, and the stored statistics of the affixes with their counted number."""
+    """The trees, and the stored statistics of the affixes with the counted number of each kind."""
 
     forest: Forest
     affixes: DataFrame
-    n_affixes: int
+    n_affixes: dict[str, int]
 
 
 def filter_urls(
@@ -96,10 +96,11 @@ def fit_url_model(
     Rows with a null label are left out. A model that has seen no label allows everything.
     """
     rows = labelled.select(whole_text(url).alias("url"), F.col(label).cast("boolean").alias("blocked")).dropna()
-    keys = _parse(rows).select("blocked", F.explode(F.array(*map(_affix_key, _AFFIXES))).alias("affix"))
-    affixes = keys.groupBy("affix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    by_kind = F.create_map(*[part for name in _AFFIXES for part in (F.lit(name), _affix_key(name))])
+    keys = _parse(rows).select("blocked", F.explode(by_kind).alias("kind", "affix"))
+    affixes = keys.groupBy("kind", "affix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
     affixes = checkpointed(affixes.where(F.col("n") >= _LEAST_AFFIX_COUNT))
-    n_affixes = affixes.count()
+    n_affixes = dict(affixes.groupBy("kind").count().collect())
     sample = rows.distinct().orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_urls)
     features = [*_FEATURES, *(f"{name}_{statistic}" for name in _AFFIXES for statistic in ("count", "block_rate"))]
     training = checkpointed(_with_features(_parse(sample), affixes, n_affixes).select(*features, "blocked"))
@@ -133,11 +134,13 @@ def _affix_key(name: str) -> Column:
     return F.xxhash64(F.lit(name), F.expr(_AFFIXES[name]))
 
 
-def _with_features(parsed: DataFrame, affixes: DataFrame, n_affixes: int) -> DataFrame:
+def _with_features(parsed: DataFrame, affixes: DataFrame, n_affixes: dict[str, int]) -> DataFrame:
+    """Each kind is joined by its own size, so that countless top folders do not shuffle URLs by a few hot suffixes."""
     rows = parsed.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
     n, n_blocked = F.zeroifnull("n"), F.zeroifnull("n_blocked")
     for name in _AFFIXES:
-        rows = rows.withColumn("affix", _affix_key(name)).join(broadcast_if_small(affixes, n_affixes), "affix", "left")
+        own = broadcast_if_small(affixes.where(F.col("kind") == name).drop("kind"), n_affixes.get(name, 0))
+        rows = rows.withColumn("affix", _affix_key(name)).join(own, "affix", "left")
         rows = rows.withColumns({f"{name}_count": n, f"{name}_block_rate": (n_blocked + 1) / (n + 2)})
         rows = rows.drop("affix", "n", "n_blocked")
     return rows
