@@ -74,6 +74,21 @@ def test_a_query_with_too_few_candidates_meets_all_vectors(spark):
     assert recall(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, plan=sparse), matrix) == 1
 
 
+def test_copies_and_scores_that_differ_in_the_last_bit_rank_as_by_brute_force(spark):
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=16) * (1 + 3e-16 * random.integers(-2, 3, size=(600, 16)))
+    matrix[::2] = matrix[0]
+    matrix[300::2] *= 1 + 3e-16
+    vectors, one_bucket = as_table(spark, matrix), SearchPlan(Hashing(16, 0, 1, 0), 1, 1.0, 600)
+    found = sorted(nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, plan=one_bucket).collect())
+    expected = []
+    for query in range(0, 600, 20):
+        scores = np.vecdot(matrix[query], matrix)
+        best = [other for other in np.argsort(-scores, kind="stable") if other != query][:20]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    assert found == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0]), (3, [2.0]), (2, [0.0, 1.0] + [9.0] * 3000), (1, [-1.0, 0.0])]

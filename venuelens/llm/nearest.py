@@ -5,7 +5,8 @@ scored against them exactly. How many buckets it probes is fitted to the data, b
 sample of queries against brute force.
 
 Buckets are dealt into cells, and a query travels to a cell once however many of its buckets lie there. Crowded cells
-are cut into tiles. A tile sends on only each query's best.
+are cut into tiles. A tile sends on only each query's best. Equal vectors tie for every query, so those that could only
+lose the tie are combined away, before the shuffle and again in each tile.
 """
 
 import logging
@@ -31,6 +32,7 @@ _ROWS_PER_BUCKET = 32
 _MOST_PROBES = 256
 _COMPONENTS_PER_TILE = 1 << 21
 _LISTS_PER_MERGE = 1024
+_RUNS_PER_PLACE = 4
 _NEIGHBOURS = "array<struct<distance double, id long>>"
 
 
@@ -62,6 +64,8 @@ def nearest_neighbours(
     """
     plan = plan or plan_search(queries, vectors, k, id_column, vector)
     queries, vectors = _usable(queries, id_column, vector), _usable(vectors, id_column, vector)
+    if vectors.groupBy("id").count().where("count > 1").count():
+        vectors = checkpointed(vectors.distinct())
     lists = _search(queries, vectors, k, plan)
     if plan.hashing.bits:
         lists = checkpointed(lists.where(F.size("best") == k))
@@ -130,28 +134,32 @@ def _true_neighbours(sample: pa.Table, vectors: DataFrame, k: int, width: int) -
 
 
 def _search(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) -> DataFrame:
-    """id and best, the sorted list of (negated score, id) of each query that finds anything."""
+    """id and best, the sorted list of (negated score, id) of each query that finds any of these distinct rows."""
     hashing, probes, _, n_vectors = plan
     tile_rows = max(1, _COMPONENTS_PER_TILE // hashing.width)
     # A cell is a run of buckets that fills about half a tile.
     cell_bits = max(0, hashing.bits - math.ceil(math.log2(max(1, 2 * n_vectors / tile_rows))))
 
-    def with_buckets(rows: DataFrame, n_probes: int) -> DataFrame:
-        @F.arrow_udf("array<long>")
-        def buckets(values: pa.Array) -> pa.Array:
-            found = hashing.buckets(_matrix(values, hashing.width), n_probes)
-            return as_lists(found.ravel(), np.full(len(values), found[0].size))
+    @F.arrow_udf("array<long>")
+    def probed(values: pa.Array) -> pa.Array:
+        return _buckets(values, hashing, probes)
 
-        return checkpointed(rows.withColumns({"row": F.xxhash64("id", "vector"), "buckets": buckets("vector")}))
+    def file_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = _without_outranked_copies(batch, k, hashing.width)
+            yield batch.append_column("buckets", _buckets(batch["vector"], hashing, 1))
 
-    filed = with_buckets(vectors, 1).select("id", "vector", "row", F.explode("buckets").alias("bucket"))
+    # Hashing twice, to size the cells and to fill them, is cheaper than storing a copy of all vectors.
+    row = F.xxhash64("id", "vector").alias("row")
+    filed = vectors.mapInArrow(file_all, f"{vectors.schema.toDDL()}, buckets array<long>")
+    filed = filed.select("id", "vector", row, F.explode("buckets").alias("bucket"))
     filed = filed.withColumn("cell", F.shiftright("bucket", cell_bits))
     cells = F.array_distinct(F.transform("buckets", lambda bucket: F.shiftright(bucket, cell_bits)))
     inside = F.filter("buckets", lambda bucket: F.shiftright(bucket, cell_bits) == F.col("cell"))
-    asking = with_buckets(queries.distinct(), probes).withColumn("cell", F.explode(cells)).withColumn("buckets", inside)
+    asking = checkpointed(queries.distinct().select("*", row, probed("vector").alias("buckets")))
     lists = tiled_apply(
-        Side(asking, "row", tile_rows),
-        Side(filed.withColumn("place", F.monotonically_increasing_id()), "place", tile_rows),
+        Side(asking.withColumn("cell", F.explode(cells)).withColumn("buckets", inside), "row", tile_rows),
+        Side(filed, "row", tile_rows),
         ["cell"],
         lambda left, right: _rerank(left, right, k, hashing.width),
         f"id long, best {_NEIGHBOURS}",
@@ -163,10 +171,21 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) ->
     return lists.groupBy("id").agg(merged)
 
 
+def _buckets(vectors: pa.Array, hashing: Hashing, probes: int) -> pa.Array:
+    found = hashing.buckets(_matrix(vectors, hashing.width), probes)
+    return as_lists(found.ravel(), np.full(len(vectors), found[0].size))
+
+
+def _without_outranked_copies(rows: pa.RecordBatch | pa.Table, k: int, width: int) -> pa.RecordBatch | pa.Table:
+    """Of equal vectors, only the ``k`` smallest ids can reach a list, and one more if the query is among them."""
+    values = np.column_stack([_matrix(rows["vector"], width), pc.list_value_length(rows["vector"])])
+    _, vector = np.unique(values.view(f"V{values.itemsize * (width + 1)}").ravel(), return_inverse=True)
+    return rows.take(_first(vector, rows["id"].to_numpy(), np.zeros(len(rows)), k + 1))
+
+
 def _rerank(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Table:
     """Each query's best among the entries of one tile that lie in the buckets which it probes."""
-    keys = np.column_stack([entries["bucket"].to_numpy(), entries["row"].to_numpy()])
-    entries = entries.take(np.unique(keys, axis=0, return_index=True)[1])
+    entries = _without_outranked_copies(entries, k, width).sort_by("bucket")
     matrix, ids = _matrix(entries["vector"], width), entries["id"].to_numpy()
     buckets, starts, sizes = np.unique(entries["bucket"].to_numpy(), return_index=True, return_counts=True)
     wanted = pc.list_flatten(queries["buckets"]).to_numpy()
@@ -187,24 +206,35 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Tabl
 
 
 class _Contest:
-    """Scores queries against block after block of vectors, and remembers each query's best scores so far."""
+    """Scores queries against block after block of vectors, and remembers what each query's best are sure to reach.
+
+    A matrix product finds the contenders, with room for its rounding. Its last bits depend on the block's shape, so the
+    contenders are scored again pair by pair, and ties come out alike in every task.
+    """
 
     def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
         self._queries, self._ids, self._k = queries, ids, k
-        self._best = np.full((len(ids), k), -np.inf)
+        self._assured = np.full((len(ids), k), -np.inf)
+        self._rounding = 2 * queries.shape[1] * np.finfo(float).eps * np.abs(queries).sum(axis=1, keepdims=True)
 
     def entries(self, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Query, row of ``vectors`` and score of at most k contenders for each of the ``asking`` queries."""
+        k, largest = self._k, np.abs(vectors).max()
+        run = max(1, len(ids) // (k * _RUNS_PER_PLACE))
         for part in row_slices(len(asking), len(ids)):
             own = asking[part]
-            # Unlike a matrix product, this gives a pair the same last bit wherever it is scored.
-            scores = np.vecdot(self._queries[own, None], vectors)
-            other = self._ids[own, None] != ids
-            scores[~other] = -np.inf
-            self._best[own] = np.partition(np.hstack([self._best[own], scores]), -self._k)[:, -self._k :]
-            query, row = np.nonzero(other & (scores >= self._best[own, :1]))
-            best = _first(query, ids[row], scores[query, row], self._k)
-            yield own[query[best]], row[best], scores[query[best], row[best]]
+            rough, slack = self._queries[own] @ vectors.T, self._rounding[own] * largest
+            itself = self._ids[own, None] == ids
+            rough[itself] = -np.inf
+            peaks = rough if run == 1 else np.maximum.reduceat(rough, np.arange(0, len(ids), run), axis=1)
+            known = np.hstack([self._assured[own], np.fmax(peaks - slack, -np.inf)])
+            self._assured[own] = assured = np.partition(known, -k)[:, -k:]
+            query, row = np.divmod(np.flatnonzero(~(itself | (rough < assured[:, :1] - slack))), len(ids))
+            query, scores = own[query], np.empty(len(row))
+            for pairs in row_slices(len(row), vectors.shape[1]):
+                scores[pairs] = np.vecdot(self._queries[query[pairs]], vectors[row[pairs]])
+            best = _first(query, ids[row], scores, k)
+            yield query[best], row[best], scores[best]
 
 
 def _first(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
