@@ -80,6 +80,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert result.dtypes == docs.dtypes and bag(result, "doc_id", "text") == Counter(kept)
 
 
+def test_dropping_near_duplicates_shuffles_no_text(spark):
+    docs = literal_rows(spark, [(1, prose(99, 1)), (2, prose(99, 1)), (3, prose(99, 3))], "doc_id long, text string")
+    result = simhash.drop_near_duplicates(docs)
+    assert "Exchange hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+    assert bag(result, "doc_id") == {(1,): 1, (3,): 1}
+
+
 def test_groups_of_the_documents(spark, small):
     rows = pq.read_table(f"{small}/documents.parquet").to_pylist()
     groups = plain_groups([(row["doc_id"], plain_fingerprint(row["text"])) for row in rows])

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.batches import whole_text
-from venuelens.llm.rows import keyed_rows, with_copies
-from venuelens.operators.joins import broadcast_if_small
+from venuelens.llm.rows import keyed_rows, with_copies, with_suspects, without_keys
 from venuelens.session import checkpointed
 
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
@@ -27,7 +26,6 @@ _POSITION = (1 << 31) - 1
 _BLOCK_WORDS = 1024
 _BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 128
-_SIEVE_WORDS = 1 << 22
 
 
 class _Scheme(NamedTuple):
@@ -81,7 +79,7 @@ def find_overlaps(
     if sum(sizes.values()) <= _BROADCAST_BYTES:
         anchors, windows = F.broadcast(anchors), F.broadcast(windows)
     else:
-        prints = _sieve(prints, anchors)
+        prints = with_suspects(prints, anchors, "fingerprint").where("first OR suspect").drop("suspect")
     # Each document's first row goes on even without a hit, so that the corpus need not be read again for the others.
     hits = prints.join(anchors, "fingerprint", "left").where("first OR shapes IS NOT NULL")
     window = "concat_ws(' ', slice(context, lead - shape.lead + 1, shape.length))"
@@ -103,7 +101,7 @@ def drop_contaminated(
     rows = keyed_rows(docs, id_column, text)
     overlaps = find_overlaps(rows, benchmark, "key", "text", **options)
     tainted = checkpointed(overlaps.where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct())
-    return rows.join(broadcast_if_small(tainted, tainted.count()), "key", "left_anti").select("row.*")
+    return without_keys(rows, tainted, tainted.count()).select("row.*")
 
 
 def _words(text: Column | str) -> Column:
@@ -194,15 +192,6 @@ def _fingerprints(docs: DataFrame, schemes: list[_Scheme]) -> DataFrame:
     )
 
 
-def _sieve(prints: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Spare the shuffle nearly all fingerprints that a large benchmark lacks, with a bitmap of fixed size."""
-    word = F.expr(f"pmod(shiftright(fingerprint, 37), {_SIEVE_WORDS})")
-    bit = F.expr("shiftleft(1L, int(shiftright(fingerprint, 31) & 63))")
-    bitmap = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    sieved = prints.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return sieved.where(F.col("first") | (F.col("bits").bitwiseAND(bit) != 0)).drop("word", "bits")
-
-
 def _per_document(candidates: DataFrame) -> DataFrame:
     found = candidates.groupBy("doc").agg(
         F.count_if("first").alias("copies"),

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.operators.joins import BROADCAST_ROWS
+
 _COPIES_AT_ONCE = 1 << 18
+_SIEVE_WORDS = 1 << 22
 
 
 def keyed_rows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -12,6 +15,32 @@ def keyed_rows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(key.alias("key"), F.col(text).alias("text"), F.struct("*").alias("row"))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The ``keyed_rows`` whose key is none of these stored and counted ones.
+
+    A few keys are broadcast. Of more, only a sieve is, and just the rows that it suspects are shuffled to an exact
+    join. The rows are then read twice, which costs less than shuffling every text.
+    """
+    if n_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), "key", "left_anti")
+    sieved = with_suspects(rows, keys, "key")
+    cleared = sieved.where("suspect").join(keys, "key", "left_anti")
+    return sieved.where("NOT suspect").unionByName(cleared).drop("suspect")
+
+
+def with_suspects(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Add suspect, which is true if the value of ``column`` occurs in ``members``, and seldom otherwise.
+
+    The rows are not shuffled. They meet a broadcast Bloom filter of at most ``_SIEVE_WORDS`` longs, in which a member
+    sets three bits of one. With twenty million members, it suspects about one other value in a hundred.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({column}), 18), {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {low}) & 63))" for low in (0, 6, 12)))
+    sieve = members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    sieved = rows.withColumn("word", word).join(F.broadcast(sieve), "word", "left")
+    return sieved.withColumn("suspect", F.col("bits").bitwiseAND(bits).eqNullSafe(bits)).drop("word", "bits")
+
+
 def with_copies(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its column ``copies`` says, numbered from 0 in copy. Billions need little memory."""
     last = F.col(copies) - 1

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from venuelens.llm.batches import slices_by_size, text_udf, whole_text
 from venuelens.llm.components import EDGES, connected_components, star_edges, unite
-from venuelens.llm.rows import keyed_rows
+from venuelens.llm.rows import keyed_rows, without_keys
 from venuelens.operators.joins import broadcast_if_small, lookup
 from venuelens.operators.ranking import top_k
 from venuelens.operators.tiles import Side, tiled_apply
@@ -62,12 +62,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the smallest id, null last. Its content settles a tie."""
+    """Exactly one row of each group, unchanged: that with the smallest id, null last. Its content settles a tie.
+
+    The groups are found on keys and fingerprints. Texts are filtered where they are read, by ``without_keys``.
+    """
     rows = keyed_rows(docs, id_column, text)
     groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
-    one_per_key = top_k(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return one_per_key.join(keepers, "key").select("row.*")
+    keys = groups.selectExpr("doc_id AS key", "doc_id = component_id AS stays").groupBy("key", "stays").count()
+    surplus = checkpointed(keys.where("NOT stays OR count > 1"))
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("stays")).first()
+    kept = without_keys(rows, surplus.select("key"), n_surplus).select("row")
+    if n_repeated:
+        repeated = rows.join(broadcast_if_small(surplus.where("stays").select("key"), n_repeated), "key", "left_semi")
+        kept = kept.union(top_k(repeated, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1).select("row"))
+    return kept.select("row.*")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, segments: int = 2) -> DataFrame:
