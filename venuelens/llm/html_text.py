@@ -52,6 +52,9 @@ _FURNITURE_WORDS = set(
 _ATTRIBUTE_WORDS = {"has", "no", "with", "without"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Eight significant ones already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A further region needs this share of the main one's density sum.
 _LEAST_REGION_SHARE = 0.25
@@ -61,7 +64,8 @@ def main_text(html: Column | str) -> Column:
     """The article of a whole page, as blocks in page order parted by blank lines. Nothing is shuffled.
 
     Character references are decoded, and white space within a block, line breaks included, becomes one space. Markup
-    may be broken or nested to any depth. A page that is null or has no article gives the empty string.
+    may be broken or nested to any depth. A reference beyond Unicode gives U+FFFD, and a leading byte order mark is not
+    text. A page that is null or has no article gives the empty string.
     """
 
     def of_pages(pages: pa.Array) -> pa.Array:
@@ -73,7 +77,7 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     """``main_text`` of one page."""
     parser = _TreeBuilder()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix(_BYTE_ORDER_MARK)))
     parser.close()
     _measure(parser.elements)
     return "\n\n".join(block for region in _regions(parser.elements[0]) for block in _blocks(region))
@@ -112,7 +116,8 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
-        while tag in _BLOCKS and not self._unseen:
+        # A hidden block may lack its end tag too. But a block within a button, say, ends nothing around the button.
+        while tag in _BLOCKS and (not self._unseen or self._current is self._blocks[-1]):
             block = self._blocks[-1].tag
             if block != "p" and block not in _HEADINGS and block not in _ENDED_BY.get(tag, ()):
                 break
