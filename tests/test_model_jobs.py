@@ -117,6 +117,14 @@ def test_hot_ids_and_the_number_of_blocks_do_not_change_the_model(spark, medium,
     assert error < 0.85 * root_mean_square(training.stars.mean() - test.stars)
 
 
+@pytest.mark.parametrize("rank", [1, 200])
+def test_users_are_optimal_with_more_ratings_than_factors_and_with_fewer(spark, small, rank):
+    ratings = pandas_ratings(small)
+    assert ratings.groupby("user_id").business_id.nunique().between(1, 199).all()
+    vectors = TrainingSet(ratings_of(Database(spark, small).read("reviews"))).fit(Settings(rank, 1)).vectors
+    assert_users_are_optimal(ratings, factor_matrix(vectors, "user"), factor_matrix(vectors, "business"))
+
+
 def test_models_fitted_side_by_side_equal_those_fitted_alone(spark, small):
     training = TrainingSet(ratings_of(Database(spark, small).read("reviews")))
     grid = [Settings(2, 1, 1.0), Settings(5, 2, 0.0), Settings(3, 2, 0.1)]

@@ -45,7 +45,7 @@ class Run(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Ids by rising number of entries, the entries in order of their owners, and which vector goes to which block."""
+    """Ids by rising number of entries and hot ones last, their entries in that order, and where each vector goes."""
 
     ids: np.ndarray
     n_ratings: np.ndarray
@@ -122,7 +122,7 @@ def _tasks(rows: DataFrame, n_blocks: int) -> int:
 
 def _pack(entries: pa.Table, n_blocks: int) -> pa.Table:
     _, owner, sizes = np.unique(entries["idx"].to_numpy(), return_inverse=True, return_counts=True)
-    entries = entries.take(np.lexsort((entries["other"].to_numpy(), owner, sizes[owner])))
+    entries = entries.take(np.lexsort((entries["other"].to_numpy(), owner, sizes[owner], entries["hot"].to_numpy())))
     firsts = np.diff(entries["idx"].to_numpy(), prepend=-1) != 0
     ids, owner = entries["idx"].to_numpy()[firsts], np.cumsum(firsts) - 1
     real = entries["weight"].to_numpy() > 0
@@ -177,15 +177,17 @@ def _solve(block: _Block, incoming: pa.Table, runs: Sequence[Run]) -> np.ndarray
 
     solved = []
     for (rank, regulariser), others, far in by_run:
-        solved.append(np.empty((len(block.ids), rank), np.float32))
-        for first in range(0, len(block.ids), _SYSTEMS_AT_ONCE):
+        entries = others, source, block.weight, block.stars
+        penalties = max(regulariser, _LEAST_REGULARISER) * block.n_ratings
+        n_sparse = np.flatnonzero(np.diff(bounds) >= rank).min(initial=hot.min(initial=len(block.ids)))
+        vectors = [_sparse_solutions(bounds[: n_sparse + 1], penalties, *entries)]
+        for first in range(n_sparse, len(block.ids), _SYSTEMS_AT_ONCE):
             some = slice(first, first + _SYSTEMS_AT_ONCE)
-            systems = _equations(bounds[first : some.stop + 1], others, source, block.weight, block.stars)
+            systems = _equations(bounds[first : some.stop + 1], *entries)
             mine = (hot >= first) & (hot < some.stop)
             np.add.at(systems, hot[mine] - first, far[mine].reshape(-1, rank, rank + 1))
-            diagonal = np.arange(rank)
-            systems[:, diagonal, diagonal] += max(regulariser, _LEAST_REGULARISER) * block.n_ratings[some, None]
-            solved[-1][some] = _solutions(systems[:, :, :rank], systems[:, :, rank:])[:, :, 0]
+            vectors.append(_solutions(systems[:, :, :rank], penalties[some], systems[:, :, rank:])[:, :, 0])
+        solved.append(np.vstack(vectors, dtype=np.float32))
     return np.hstack(solved)
 
 
@@ -194,25 +196,52 @@ def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(ids[order], wanted)]
 
 
-def _solutions(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
-    """Absurdly many stars can drown the penalty in rounding. A system left singular gets its shortest solution."""
+def _sparse_solutions(bounds: np.ndarray, penalties: np.ndarray, vectors: np.ndarray, *entries: np.ndarray):
+    """The vectors of ids with fewer entries than factors, which in a long tail are most.
+
+    As (X'X + pI)^-1 X'y equals X'(XX' + pI)^-1 y, their systems need only one unknown per entry.
+    """
+    solved = np.empty((len(bounds) - 1, vectors.shape[1]))
+    for some, terms in _alike_terms(bounds, vectors, *entries):
+        known, stars = terms[:, :, :-1], terms[:, :, -1:]
+        shares = _solutions(known @ known.swapaxes(1, 2), penalties[some], stars)
+        solved[some] = (shares.swapaxes(1, 2) @ known)[:, 0]
+    return solved
+
+
+def _solutions(matrices: np.ndarray, penalties: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    """Solve, with the penalties added to the diagonals in place.
+
+    Absurdly many stars can drown a penalty in rounding. A system left singular gets its shortest solution.
+    """
+    diagonal = np.arange(matrices.shape[1])
+    matrices[:, diagonal, diagonal] += penalties[:, None]
     try:
         return np.linalg.solve(matrices, right_sides)
     except np.linalg.LinAlgError:
         return np.linalg.pinv(matrices, hermitian=True) @ right_sides
 
 
-def _equations(bounds: np.ndarray, vectors: np.ndarray, source: np.ndarray, weight: np.ndarray, stars: np.ndarray):
+def _equations(bounds: np.ndarray, vectors: np.ndarray, *entries: np.ndarray) -> np.ndarray:
     """The normal equations, right side last, of each run of entries. Equally long neighbours are one product."""
+    rank = vectors.shape[1]
+    systems = np.empty((len(bounds) - 1, rank, rank + 1))
+    for some, terms in _alike_terms(bounds, vectors, *entries):
+        np.matmul(terms[:, :, :rank].swapaxes(1, 2), terms, out=systems[some])
+    return systems
+
+
+def _alike_terms(
+    bounds: np.ndarray, vectors: np.ndarray, source: np.ndarray, weight: np.ndarray, stars: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Neighbouring runs of equally many entries, and their weighted vectors, stars last, by run and entry."""
     sizes, rank = np.diff(bounds), vectors.shape[1]
     own = slice(bounds[0], bounds[-1])
     scale = np.sqrt(weight[own])[:, None]
     terms = np.hstack([vectors[source[own]] * scale, stars[own, None] / scale])
-    systems = np.empty((len(sizes), rank, rank + 1))
     for first, end in pairwise(np.flatnonzero(np.diff(sizes, prepend=-1, append=-1))):
-        alike = terms[bounds[first] - own.start : bounds[end] - own.start].reshape(end - first, sizes[first], rank + 1)
-        np.matmul(alike[:, :, :rank].swapaxes(1, 2), alike, out=systems[first:end])
-    return systems
+        alike = terms[bounds[first] - own.start : bounds[end] - own.start]
+        yield slice(first, end), alike.reshape(end - first, sizes[first], rank + 1)
 
 
 def _outgoing(block: _Block, vectors: np.ndarray, runs: Sequence[Run], n_blocks: int) -> list[pa.RecordBatch]:

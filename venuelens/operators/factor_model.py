@@ -81,9 +81,12 @@ class FactorModel:
 
 
 class TrainingSet:
-    """Ratings with integer ids, cut into blocks once for any number of fits."""
+    """Ratings with integer ids, cut into blocks once for any number of fits.
 
-    def __init__(self, ratings: DataFrame, hot_ratings: int = HOT_RATINGS):
+    The more fits are to run ``side_by_side``, the fewer ratings make a block worth a core.
+    """
+
+    def __init__(self, ratings: DataFrame, hot_ratings: int = HOT_RATINGS, side_by_side: int = 1):
         self.ratings = checkpointed(ratings.select("user_id", "business_id", "stars"))
         ids = checkpointed(number_ids(by_kind(self.ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))))
         self.n_ids, both_kinds = ids.agg(F.count("*"), F.zeroifnull(F.sum("n_ratings"))).first()
@@ -94,7 +97,8 @@ class TrainingSet:
         pairs = pairs.agg(F.count("*").alias("weight"), F.sum("stars").alias("stars"))
         for kind in KINDS:
             pairs = pairs.join(of_kind(self.ids, kind, "idx", "n_ratings"), f"{kind}_id")
-        one_per_core = min(ratings.sparkSession.sparkContext.defaultParallelism, self.n_ratings / _LEAST_BLOCK_RATINGS)
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        one_per_core = min(cores, side_by_side * self.n_ratings / _LEAST_BLOCK_RATINGS)
         self.n_blocks = math.ceil(max(1, one_per_core, self.n_ratings / _MOST_BLOCK_RATINGS))
         self.blocks = rating_blocks(pairs, ids, self.n_blocks, hot_ratings)
 
