@@ -136,9 +136,19 @@ class _TreeBuilder(HTMLParser):
                 self._blocks.append(element)
             self._open[tag].append(len(self._blocks))
 
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _EMPTY:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        """End the latest such element and all within it. As in a browser, the end of mere emphasis ends no block."""
+        """End the latest such element and all within it.
+
+        As in a browser, the end of mere emphasis ends no block, and a stray </br> or </p> still parts the text.
+        """
         depths = self._open[tag]
+        if tag in ("br", "p") and not depths:
+            self.handle_starttag(tag, [])
         n_open = len(depths)
         if n_open and depths[-1] < len(self._blocks) and tag in _EMPHASIS and not self._unseen:
             return
