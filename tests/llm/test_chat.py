@@ -22,7 +22,7 @@ def plain_examples(rows, part_bytes=1 << 18):
             offset += len((role + text).encode()) + 64
     examples = {}
     for key, turns in parts.items():
-        for perspective in {role for role, _ in turns} - {"system"} or [None]:
+        for perspective in {role for *_, role, _ in conversations[key[0]]} - {"system"} or [None]:
             rendered, spans = "", []
             for role, text in turns:
                 header = {perspective: "assistant", "system": "system"}.get(role, f"user name={role}")
@@ -41,6 +41,17 @@ def examples(result):
     return found
 
 
+def concatenated(found):
+    """Each participant's parts in order as a single part, with the spans moved along by the text before them."""
+    whole = {}
+    for conv_id, part, perspective in sorted(found, key=lambda key: key[1]):
+        text, spans, n_loss = found[conv_id, part, perspective]
+        before, earlier, n_earlier = whole.get((conv_id, 0, perspective), ("", [], 0))
+        moved = [(start + len(before), end + len(before)) for start, end in spans]
+        whole[conv_id, 0, perspective] = before + text, earlier + moved, n_earlier + n_loss
+    return whole
+
+
 def test_each_participant_is_the_assistant_once(spark):
     said = [("system", "Be brief"), ("ana", "Hi 😀"), ("bo", "Yo"), ("cy", "Hm"), ("ana", "Bye")]
     rows = [(1, turn, *message) for turn, message in enumerate(said)]
@@ -77,6 +88,18 @@ def test_a_huge_conversation_continues_in_parts_and_loses_no_turn(spark):
     assert max(len(text) for text, _, _ in found.values()) < 2000
 
 
+def test_the_parts_of_each_participant_concatenate_to_the_whole_dialogue(spark):
+    rows = [(1, 0, "system", "Be brief"), (1, 1, "user", "why 😀 " * 100), (1, 2, "assistant", "Because")]
+    rows += [(None, turn, "rare" if turn == 20 else f"speaker {turn % 2}", f"turn {turn}") for turn in range(40)]
+    rows += [(2, turn, f"speaker {turn}", "one of a crowd") for turn in range(70)]
+    rows += [(3, turn, "system", "nobody speaks " * 30) for turn in range(3)]
+    rows += [(4, 0, "system", "rule " * 100), (4, 1, "ana", "Fine"), (5, 0, "ana", "short")]
+    turns = table(spark, rows, TURNS)
+    found = examples(rotate_perspectives(turns, part_bytes=300))
+    assert concatenated(found) == examples(rotate_perspectives(turns)) == plain_examples(rows)
+    assert found == plain_examples(rows, part_bytes=300)
+
+
 def test_examples_of_the_conversations(spark, medium):
     rows = [tuple(row.values()) for row in pq.read_table(f"{medium}/conversations.parquet").to_pylist()]
     assert examples(queries.chat_examples(spark, medium)) == plain_examples(rows)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from venuelens.llm.batches import whole_text
 from venuelens.operators.joins import broadcast_if_small, join_null_safe
 from venuelens.operators.running import sum_before
+from venuelens.operators.tiles import Side, tiled_join
 from venuelens.session import checkpointed
 
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 
 _TURN_OVERHEAD_BYTES = 64
+_TILE_PARTS, _TILE_PARTICIPANTS = 8, 32
 
 
 class Template(NamedTuple):
@@ -45,8 +47,11 @@ def rotate_perspectives(
     from lengths, so a content that imitates the template cannot move them.
 
     A conversation over ``part_bytes`` continues in further parts, cut between turns, and no turn is lost or shortened.
-    The participants of a part are all who speak in it but 'system', which keeps its role; if nobody else speaks, the
-    part has one row with a null perspective and no spans.
+    Every participant gets every part, also those in which they are silent. Their parts in order concatenate to the
+    uncut messages and text, and spans count from the start of their own part. Part numbers rise, but may leave gaps.
+
+    The participants are all who speak in the conversation but 'system', which keeps its role; if nobody else speaks,
+    each part has one row with a null perspective and no spans.
 
     A null text is empty, a null speaker is 'unknown', and null conversation ids form one conversation. Turns without a
     number come last, ties go by speaker and text, and exact repeats count once. Other columns are ignored, and an empty
@@ -58,30 +63,53 @@ def rotate_perspectives(
         whole_text(F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))).alias("speaker"),
         whole_text(text).alias("content"),
     )
-    parts = _in_parts(turns.select(F.col(conversation).alias("conv_id"), turn.alias("turn")), part_bytes)
-    dialogues = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = dialogues.withColumn("perspective", F.explode_outer(participants))
+    views = _views(turns.select(F.col(conversation).alias("conv_id"), turn.alias("turn")), part_bytes)
     views = views.select("conv_id", "part", "perspective", F.transform("turns", _message).alias("messages"))
     rendered = views.select("*", _text(template).alias("text"), _loss_spans(template).alias("loss_spans"))
     n_loss = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return rendered.withColumn("n_loss_chars", n_loss)
 
 
-def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add part. Only conversations that may need several are sorted, by ranges that even split tied turns."""
+def _views(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """conv_id, part, turns and perspective. Only conversations that may need several parts are sorted and joined."""
     size = F.octet_length("turn.content").cast("long") + F.octet_length("turn.speaker") + _TURN_OVERHEAD_BYTES
     sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
     long_ids = checkpointed(sizes.where(F.col("size") > part_bytes).drop("size"))
-    whole = turns.withColumn("part", F.lit(0).cast("long"))
     if not (n_long := long_ids.count()):
-        return whole
+        return _whole_views(turns)
     long_ids = broadcast_if_small(long_ids, n_long)
-    ranges = join_null_safe(turns, long_ids, ["conv_id"], "left_semi").distinct().repartitionByRange("conv_id", "turn")
+    short, long = (join_null_safe(turns, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return _whole_views(short).unionByName(_views_in_parts(long, size, part_bytes))
+
+
+def _whole_views(turns: DataFrame) -> DataFrame:
+    dialogues = _gathered(turns.withColumn("part", F.lit(0).cast("long")))
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    return dialogues.withColumn("perspective", F.explode_outer(participants))
+
+
+def _views_in_parts(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
+    """Sort by ranges that even split tied turns, and pair every part with every participant of its conversation."""
+    ranges = turns.distinct().repartitionByRange("conv_id", "turn")
     ranges = checkpointed(ranges.withColumn("range", F.spark_partition_id()))
     placed = sum_before(ranges, "offset", size, ["conv_id"], F.col("range"), ["turn"])
-    cut = placed.select("conv_id", "turn", F.expr(f"offset div {part_bytes}").alias("part"))
-    return join_null_safe(whole, long_ids, ["conv_id"], "left_anti").unionByName(cut)
+    parts = _gathered(placed.withColumn("part", F.expr(f"offset div {part_bytes}")))
+    # Within a struct, a null id joins like any other.
+    key = F.struct("conv_id").alias("key")
+    parts = Side(checkpointed(parts.select("*", key)), "part", _TILE_PARTS)
+    participants = checkpointed(_participants(ranges).select(key, "perspective"))
+    return tiled_join(parts, Side(participants, "perspective", _TILE_PARTICIPANTS), ["key"]).drop("key")
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+
+def _participants(turns: DataFrame) -> DataFrame:
+    """conv_id and perspective, which is null for a conversation in which only 'system' speaks."""
+    speakers = turns.select("conv_id", F.nullif("turn.speaker", F.lit(SYSTEM)).alias("perspective")).distinct()
+    anyone = speakers.groupBy("conv_id").agg(F.max("perspective").alias("perspective"))
+    return speakers.where(F.isnotnull("perspective")).unionByName(anyone.where(F.isnull("perspective")))
 
 
 def _message(turn: Column) -> Column:
