@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import takewhile
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -56,9 +56,6 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BYTE_ORDER_MARK = "\ufeff"
 
-# A further region needs this share of the main one's density sum.
-_LEAST_REGION_SHARE = 0.25
-
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page, as blocks in page order parted by blank lines. Nothing is shuffled.
@@ -246,22 +243,51 @@ def _regions(body: _Element) -> list[_Element]:
     path = [body.densest]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold, least_sum = min(element.density for element in path), _LEAST_REGION_SHARE * path[0].density_sum
+    threshold = min(element.density for element in path)
     # A dense section does not stand for the article that it is part of.
     main = next((element for element in path if element.tag == "article"), path[0])
-    regions, pending, above = [], [body], set(path)
+    surroundings = {main, main.parent, *(element for element in path if element.tag == "main")}
+    regions, pending, above = [], [(body, False)], set(path)
     while pending:
-        element = pending.pop()
-        if element is main or element not in above and element is element.densest:
+        element, near = pending.pop()
+        near |= element in surroundings
+        wraps_boxes = element.densest not in (None, element) and element.tag not in ("article", "section")
+        if element is not main and (element in above or wraps_boxes):
+            children = reversed(_children(element, body))
+            pending += [(child, near) for child in children if not child.furniture and child.density >= threshold]
+        elif near or not _is_bare_box(element):
             regions.append(element)
-            continue
-        for child in reversed(element.content):
-            if isinstance(child, _Element) and child.densest and not child.furniture and child.density >= threshold:
-                if child.densest.density_sum >= least_sum and (child in above or child.densest.tags > 1):
-                    pending.append(child)
     return regions
 
 
+def _children(element: _Element, body: _Element) -> list[_Element]:
+    """What an element holds, with each run of loose text and inline markup as a paragraph of its own."""
+    children = []
+    for inline, items in groupby(element.content, _is_inline):
+        children += [_paragraph(list(items), element, body)] if inline else items
+    return children
+
+
+def _is_inline(item: _Element | str) -> bool:
+    return isinstance(item, str) or item.tag not in _BLOCKS and not item.densest
+
+
+def _paragraph(content: list, parent: _Element, body: _Element) -> _Element:
+    characters = link_characters = tags = links = 0
+    for item in content:
+        if isinstance(item, str):
+            characters += len(item.strip())
+        else:
+            characters, link_characters = characters + item.characters, link_characters + item.link_characters
+            tags, links = tags + item.tags, links + item.links
+    return _Element("p", parent, content=content, density=_density(characters, link_characters, tags, links, body))
+
+
+def _is_bare_box(element: _Element) -> bool:
+    """A layout box without any markup. Away from the article, it is a footer that does not say that it is one."""
+    return element.tag in ("center", "div", "td") and element.tags == 1
+
+
 def _headings(header: _Element) -> list[_Element]:
     """The title in an article's own header, without the bylines, dates and buttons around it."""
     headings, pending = [], header.content[::-1]
