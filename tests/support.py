@@ -3,7 +3,7 @@
 import itertools
 import math
 from collections.abc import Callable
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -115,6 +115,16 @@ def factor_matrix(vectors: DataFrame, kind: str) -> pd.DataFrame:
     return pd.DataFrame([row.factors for row in found], [row.id for row in found]).sort_index()
 
 
+def shuffle_files(spark) -> dict[str, int]:
+    """The size of every shuffle file of a local session."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name] = path.stat().st_size
+    return sizes
+
+
 def root_mean_square(errors) -> float:
     return math.sqrt(np.mean(np.square(np.asarray(errors, dtype=float))))
 
