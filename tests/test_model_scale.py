@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tests.support import factor_matrix, settings, shuffle_files
 from venuelens.operators import factor_model
 from venuelens.operators.factor_model import Settings, TrainingSet
+from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
+from venuelens.sources.tables import Database
 
 
 def random_ratings(spark, count: int, n_ids: int):
@@ -40,3 +42,14 @@ def test_pieces_do_not_change_the_model(spark, monkeypatch):
     split = prepared.fit(Settings(4, 2)).vectors
     for kind in ("user", "business"):
         pd.testing.assert_frame_equal(factor_matrix(split, kind), factor_matrix(whole, kind), atol=1e-6)
+
+
+def new_shuffle_bytes(spark, before: dict[str, int]) -> int:
+    return sum(size for name, size in shuffle_files(spark).items() if name not in before)
+
+
+def test_trials_keep_no_shuffled_copy_of_the_ratings(spark, no_broadcasts, tmp_path):
+    ratings = random_ratings(spark, 5000, 1000).selectExpr("*", "concat_ws('-', user_id, business_id) as review_id")
+    before = shuffle_files(spark)
+    [trial] = run_trials(ratings.distinct(), [Settings(2, 1)], Database(spark, tmp_path).table("trials"))
+    assert trial.validation_rmse > 0 and new_shuffle_bytes(spark, before) < 2000
