@@ -53,3 +53,10 @@ def test_trials_keep_no_shuffled_copy_of_the_ratings(spark, no_broadcasts, tmp_p
     before = shuffle_files(spark)
     [trial] = run_trials(ratings.distinct(), [Settings(2, 1)], Database(spark, tmp_path).table("trials"))
     assert trial.validation_rmse > 0 and new_shuffle_bytes(spark, before) < 2000
+
+
+def test_a_finished_fit_leaves_the_disks_free_for_the_next(spark, no_broadcasts):
+    ratings, before = random_ratings(spark, 5000, 1000).distinct(), shuffle_files(spark)
+    model = TrainingSet(ratings).fit(Settings(2, 1))
+    assert new_shuffle_bytes(spark, before) < 2000
+    assert model.vectors.count() == model.size
