@@ -1,10 +1,13 @@
 """What fitting and using the factor model asks of disks and memory."""
 
+import tracemalloc
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.support import factor_matrix, settings, shuffle_files
-from venuelens.operators import factor_model
+from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import Settings, TrainingSet
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
@@ -60,3 +63,18 @@ def test_a_finished_fit_leaves_the_disks_free_for_the_next(spark, no_broadcasts)
     model = TrainingSet(ratings).fit(Settings(2, 1))
     assert new_shuffle_bytes(spark, before) < 2000
     assert model.vectors.count() == model.size
+
+
+def test_the_equations_of_a_much_rated_id_take_little_memory():
+    draw, count = np.random.default_rng(0), 300_000
+    vectors, source = draw.normal(size=(1000, 12)).astype(np.float32), draw.integers(1000, size=count)
+    weight, stars = np.ones(count, np.int64), draw.uniform(1, 5, count)
+    tracemalloc.start()
+    try:
+        [system] = alternation._equations(np.array([0, count]), vectors, source, weight, stars)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    known = vectors[source].astype(float)
+    np.testing.assert_allclose(system, known.T @ np.column_stack([known, stars]))
+    assert peak < 4 << 20
