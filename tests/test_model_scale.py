@@ -1,6 +1,8 @@
 """What fitting and using the factor model asks of disks and memory."""
 
+import re
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -78,3 +80,19 @@ def test_the_equations_of_a_much_rated_id_take_little_memory():
     known = vectors[source].astype(float)
     np.testing.assert_allclose(system, known.T @ np.column_stack([known, stars]))
     assert peak < 4 << 20
+
+
+def test_repeated_pairs_are_not_shuffled_by_their_text_ids(spark):
+    with mock.patch.object(factor_model, "rating_blocks") as cut:
+        TrainingSet(random_ratings(spark, 500, 5))
+    pairs = cut.call_args.args[0]
+    weights = [pair.weight for pair in pairs.collect()]
+    assert (len(weights), sum(weights)) == (25, 500)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, business_id", pairs._jdf.queryExecution().toString())
+
+
+def test_ids_that_share_a_hash_stay_apart(spark):
+    ratings = random_ratings(spark, 500, 5)
+    with mock.patch.object(F, "xxhash64", lambda name: F.length(name).cast("bigint")):
+        encoded = TrainingSet(ratings).encoded
+    assert (encoded.count(), encoded.select("user_idx", "business_idx").distinct().count()) == (500, 25)
