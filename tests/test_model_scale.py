@@ -6,9 +6,10 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import factor_matrix, settings, shuffle_files
+from tests.support import factor_matrix, rows, settings, shuffle_files
 from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import Settings, TrainingSet
 from venuelens.plans.tuning import run_trials
@@ -96,3 +97,11 @@ def test_ids_that_share_a_hash_stay_apart(spark):
     with mock.patch.object(F, "xxhash64", lambda name: F.length(name).cast("bigint")):
         encoded = TrainingSet(ratings).encoded
     assert (encoded.count(), encoded.select("user_idx", "business_idx").distinct().count()) == (500, 25)
+
+
+@pytest.mark.parametrize("keep_unknown", [False, True])
+def test_many_pairs_are_shuffled_once_and_without_vectors(spark, keep_unknown):
+    model, pairs = TrainingSet(random_ratings(spark, 300, 20)).fit(Settings(3, 1)), random_ratings(spark, 900, 25)
+    predicted, columns = model.predict(pairs, keep_unknown, many=True), [*pairs.columns, "prediction"]
+    assert rows(predicted, *columns) == rows(model.predict(pairs, keep_unknown), *columns)
+    assert predicted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3

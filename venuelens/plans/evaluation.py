@@ -72,13 +72,15 @@ def training_curve(
 ) -> DataFrame:
     """Show how the training error and the penalised objective fall with more iterations from the same start."""
     training = TrainingSet(ratings_of(Database(spark, data_dir).read("reviews")))
+    ratings = training.encoded.selectExpr("user_idx as user_id", "business_idx as business_id", "stars")
 
     def measure(model: FactorModel) -> tuple:
         error = rmse(F.col("stars"), F.col("prediction"))
         objective = F.count("*") * error * error + model.penalty().scalar()
-        return model.settings.iterations, *model.predict(training.ratings).agg(F.count("*"), error, objective).first()
+        totals = model.predict(ratings, many=True).agg(F.count("*"), error, objective)
+        return model.settings.iterations, *totals.first()
 
-    models = training.snapshots(DEFAULT_SETTINGS, iteration_counts)
+    models = training.snapshots(DEFAULT_SETTINGS, iteration_counts, indexed=True)
     points = concurrently(spark, *[partial(measure, model) for model in models])
     return literal_rows(spark, points, "iterations int, n_ratings bigint, train_rmse double, objective double")
 
