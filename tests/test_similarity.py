@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, frame, pandas_ratings, rows
+from tests.support import assert_same_rows, frame, pandas_ratings, rows, shuffle_files
 from venuelens.operators.similarity import common_rater_cosines, strong_cosines
 from venuelens.plans.similarity import approx_similar_businesses
 from venuelens.session import checkpointed
@@ -73,3 +73,21 @@ def test_strong_cosines_are_found_and_never_misreported(spark, ratings, busy_rat
 def test_similar_businesses_are_found_by_sampling(spark, medium):
     means = pandas_ratings(medium).groupby(["user_id", "business_id"]).stars.mean().rename("rating").reset_index()
     assert_nearly_all_found(rows(approx_similar_businesses(spark, medium)), whole_vector_cosines(means, 5), 0.3)
+
+
+@pytest.mark.parametrize("busy_ratings", [1000, 8])
+def test_popular_businesses_do_not_change_the_cosines(spark, monkeypatch, ratings, busy_ratings):
+    given = checkpointed(frame(spark, SCHEMA, ratings.itertuples(index=False)))
+    expected = rows(common_rater_cosines(given))
+    monkeypatch.setattr("venuelens.operators.similarity.POPULAR_RATERS", 7)
+    assert 10 < (ratings.business_id.value_counts() > 7).sum() < 70
+    assert_same_rows(rows(common_rater_cosines(given, busy_ratings=busy_ratings)), expected)
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    columns = "string(id div 200) user_id", "string(pmod(xxhash64(id), 4000)) business_id"
+    given = checkpointed(spark.range(20_000).selectExpr(*columns).distinct().selectExpr("*", "4d rating"))
+    before, cosines = shuffle_files(spark), common_rater_cosines(given)
+    assert cosines.collect()
+    n_pairs = 100 * 200 * 199 / 2
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 3 * n_pairs

@@ -24,6 +24,11 @@ BUSY_RATINGS = 512
 # The side of a tile in which many rows each walk the same long list.
 _WALKED_ROWS = 2048
 
+# An item with more raters than this is *popular*: its pairs are not left to one task. Popular items are numbered last.
+POPULAR_RATERS = 20_000
+_FIRST_POPULAR = 1 << 62
+_PAIRS_PER_TASK = 1_000_000
+
 
 def common_rater_cosines(
     ratings: DataFrame, min_common: int = MIN_COMMON_RATERS, busy_ratings: int = BUSY_RATINGS
@@ -32,11 +37,14 @@ def common_rater_cosines(
 
     The cosine is taken over the common raters only, and is null for a zero length.
     """
-    busy, catalogue = concurrently(
-        ratings.sparkSession, partial(_busy_raters, ratings, busy_ratings), partial(_catalogue, ratings, min_common)
+    (busy, tasks), catalogue = concurrently(
+        ratings.sparkSession, partial(_workload, ratings, busy_ratings), partial(_catalogue, ratings, min_common)
     )
     entries = ratings.join(catalogue, "business_id").select("user_id", "item", "rating")
-    sums = _ordinary_sums(entries) if busy is None else _sums_around(busy, entries, min_common, busy_ratings)
+    if busy is None:
+        sums = _ordinary_sums(entries, tasks)
+    else:
+        sums = _sums_around(busy, entries, min_common, busy_ratings, tasks)
     similarity = F.try_divide("product", F.sqrt("squares_x") * F.sqrt("squares_y")).alias("similarity")
     return _named(sums.where(F.col("n_common") >= min_common).select("x", "y", "n_common", similarity), catalogue)
 
@@ -60,8 +68,8 @@ def strong_cosines(
     )
     thinned = unit.where(F.col("rating").isNotNull()).drop("weight")
 
-    busy = _busy_raters(thinned, busy_ratings)
-    sums = _ordinary_sums(thinned) if busy is None else _sums_around(busy, thinned, 2, busy_ratings)
+    busy, tasks = _workload(thinned, busy_ratings)
+    sums = _ordinary_sums(thinned, tasks) if busy is None else _sums_around(busy, thinned, 2, busy_ratings, tasks)
     candidates = sums.where(F.col("product") >= threshold / 2).select("x", "y")
     if busy is not None:
         both = candidates.union(_pairs_by_one_rater(thinned, threshold, busy_ratings))
@@ -114,7 +122,8 @@ def _catalogue(ratings: DataFrame, min_raters: int) -> DataFrame:
     length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
     vectors = ratings.groupBy("business_id").agg(F.count("*").alias("n_raters"), length)
     kept = vectors.where(F.col("n_raters") >= min_raters)
-    return checkpointed(kept.withColumn("item", F.monotonically_increasing_id()))
+    first = F.when(F.col("n_raters") > POPULAR_RATERS, _FIRST_POPULAR).otherwise(0)
+    return checkpointed(kept.withColumn("item", first + F.monotonically_increasing_id()))
 
 
 def _named(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -126,21 +135,45 @@ def _named(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     return pairs.select(*ids, *values)
 
 
-def _busy_raters(ratings: DataFrame, busy_ratings: int) -> DataFrame | None:
-    """The busy users with their number of ratings, ``load``; None if there are none."""
-    loads = ratings.groupBy("user_id").agg(F.count("*").alias("load"))
-    busy = checkpointed(loads.where(F.col("load") > busy_ratings))
-    return busy if busy.count() else None
+def _workload(ratings: DataFrame, busy_ratings: int) -> tuple[DataFrame | None, int]:
+    """The busy users with their number of ratings, ``load``, or None if there are none; and the tasks for the pairs."""
+    loads = checkpointed(ratings.groupBy("user_id").agg(F.count("*").alias("load")))
+    pairs = F.col("load") * F.least("load", F.lit(busy_ratings)) / 2
+    most, n_pairs = loads.agg(F.max("load"), F.sum(pairs)).fillna(0).first()
+    tasks = max(task_count(ratings.sparkSession), math.ceil(n_pairs / _PAIRS_PER_TASK))
+    return checkpointed(loads.where(F.col("load") > busy_ratings)) if most > busy_ratings else None, tasks
 
 
-def _ordinary_sums(entries: DataFrame) -> DataFrame:
+def _ordinary_sums(entries: DataFrame, tasks: int) -> DataFrame:
     """The sums over the common raters of items ``x`` and ``y`` when no user is busy: a sparse matrix product."""
-    by_user = entries.repartition(task_count(entries.sparkSession), "user_id")
-    x_side, y_side = (by_user.toDF("user_id", side, f"rating_{side}") for side in "xy")
-    return x_side.join(y_side.hint("merge"), "user_id").where("x < y").groupBy("x", "y").agg(*_sums())
+    by_user = entries.repartition(task_count(entries.sparkSession), "user_id").groupBy("user_id")
+    rated = by_user.agg(F.sort_array(F.collect_list(F.struct("item", "rating"))).alias("rated"))
+    lists = checkpointed(rated.selectExpr("rated.item as items", "rated.rating as ratings"))
+    partners = lists.selectExpr("*", "posexplode(items) as (place, x)").selectExpr(
+        "x",
+        "ratings[place] as rating_x",
+        "slice(items, place + 2, size(items)) as items",
+        "slice(ratings, place + 2, size(items)) as ratings",
+    )
+    return _summed(partners, tasks)
+
+
+def _summed(partners: DataFrame, tasks: int, *carried: str) -> DataFrame:
+    """The sums of each pair, from a row for each ``rating_x`` of an ``x`` with its rater's later ``items, ratings``.
+
+    Most pairs have a single rater, so adding them up before a shuffle would save nothing. Instead the lists are
+    shuffled by ``x``, and become pairs only in the task that adds them up. The pairs of a popular ``x`` do repeat.
+    """
 
+    def sums(lists: DataFrame) -> DataFrame:
+        pairs = lists.selectExpr("x", "rating_x", *carried, "inline(arrays_zip(items, ratings)) as (y, rating_y)")
+        return pairs.groupBy("x", "y", *carried).agg(*_sums())
 
-def _sums_around(busy: DataFrame, entries: DataFrame, min_common: int, tile_rows: int) -> DataFrame:
+    popular = F.col("x") >= _FIRST_POPULAR
+    return sums(partners.where(~popular).repartition(tasks, "x")).union(sums(partners.where(popular)))
+
+
+def _sums_around(busy: DataFrame, entries: DataFrame, min_common: int, tile_rows: int, tasks: int) -> DataFrame:
     """The same sums, just as exact, for the pairs with at least ``min_common`` raters when some users are busy.
 
     Pairing up all that a busy user rated is quadratic, and nearly all in vain. So each item holds back up to
@@ -162,16 +195,23 @@ def _sums_around(busy: DataFrame, entries: DataFrame, min_common: int, tile_rows
         entries.join(holders.select("item", "cut", F.size("held").alias("n_held")), "item", "left")
         .fillna({"cut": 0, "n_held": 0})
         .where(F.col("load") <= F.col("cut"))
-        .select("user_id", "item", "rating", "cut", "n_held")
+        .select("user_id", "item", "rating", "cut", "n_held", "load")
     )
 
+    share = F.pmod(F.xxhash64("item"), F.floor(F.col("load") / tile_rows) + 1).alias("share")
+    lists = offered.groupBy("user_id", share).agg(F.collect_list(F.struct("cut", "item", "rating")).alias("rated"))
+    sides = Side(offered.drop("load"), "item", tile_rows), Side(checkpointed(lists), "share", 1)
+
     # Of a pair, x is the item with the lower cut. Any common rater whom the join misses is then held back by x.
-    sides = [Side(offered.toDF("user_id", s, f"rating_{s}", f"cut_{s}", f"n_held_{s}"), s, tile_rows) for s in "xy"]
-    pairs = (
+    later = F.expr("filter(rated, y -> cut < y.cut or (cut = y.cut and item < y.item))")
+    partners = (
         tiled_join(*sides, ["user_id"])
-        .where("cut_x < cut_y or (cut_x = cut_y and x < y)")
-        .groupBy("x", "y", "n_held_x")
-        .agg(*_sums())
+        .withColumn("later", later)
+        .select("item", "rating", "n_held", "later.item", "later.rating")
+        .toDF("x", "rating_x", "n_held_x", "items", "ratings")
+    )
+    pairs = (
+        _summed(partners, tasks, "n_held_x")
         .where(F.col("n_common") + F.col("n_held_x") >= min_common)
         .join(holders.selectExpr("item as x", "held"), "x", "left")
     )
