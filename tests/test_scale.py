@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows, settings
 from venuelens.operators.joins import lookup
-from venuelens.plans import checkins, evaluation, maps, recommendations, views
+from venuelens.plans import checkins, evaluation, maps, recommendations, similarity, views
 from venuelens.session import checkpointed, spread
 from venuelens.sources.tables import Database
 
@@ -76,3 +76,9 @@ def test_results_survive_the_loss_of_everything_that_executors_hold_in_memory(sp
     for held in spark.sparkContext._jsc.getPersistentRDDs().values():
         held.unpersist(True)
     assert rows(predictions.select("*")) == before
+
+
+def test_votes_for_similar_businesses_are_added_up_and_ranked_without_being_shuffled(spark, odd):
+    plan = final_plan(similarity.item_based_recommendations(spark, odd))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
+    assert not re.search(r"hashpartitioning\(user_id#\d+, business_id", plan)

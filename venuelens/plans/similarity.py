@@ -8,6 +8,7 @@ counts, however many businesses they rated.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.operators.joins import lookup
 from venuelens.operators.ranking import top_k
 from venuelens.operators.ratings import pair_ratings, ratings_of, training_and_test
 from venuelens.operators.similarity import (
@@ -18,11 +19,13 @@ from venuelens.operators.similarity import (
     strong_cosines,
 )
 from venuelens.operators.top_lists import LIST_LENGTH
-from venuelens.session import checkpointed
+from venuelens.session import checkpointed, task_count
 from venuelens.sources.tables import Database
 
 N_NEIGHBOURS = 20
 
+_VOTING_RATINGS_PER_TASK = 100_000
+
 
 def item_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``item_similarity``: the similarity of every pair of businesses that share enough raters."""
@@ -72,12 +75,24 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     A candidate scores similarity times rating, summed over the ``n_sources`` rated businesses that lead to it.
     """
     ratings = checkpointed(_user_ratings(Database(spark, data_dir)))
-    closest = checkpointed(closest_neighbours(neighbours_of(common_rater_cosines(ratings)), N_NEIGHBOURS))
-    votes = ratings.join(closest, "business_id").selectExpr("user_id", "neighbour_id", "similarity * rating")
-    # A rating takes part as a null vote, which rules its business out without a further join.
+    # Until the lists are cut, businesses go by numbers that are ordered as their ids are.
+    ids = checkpointed(ratings.select("business_id").distinct()).orderBy("business_id")
+    numbers = checkpointed(ids.withColumn("number", F.monotonically_increasing_id()))
+    numbered = ratings.join(numbers, "business_id").selectExpr("user_id", "number as business_id", "rating")
+    ratings = checkpointed(numbered)
+    closest = closest_neighbours(neighbours_of(common_rater_cosines(ratings)), N_NEIGHBOURS)
+    near = closest.groupBy("business_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("near"))
+    near = near.select("business_id", "near.neighbour_id", "near.similarity")
+
+    # A rating travels to its user's task as one row, and only there becomes a vote for each neighbour.
+    tasks = max(task_count(spark), ratings.count() // _VOTING_RATINGS_PER_TASK)
+    sources = lookup(ratings, near, "business_id", "left").repartition(tasks, "user_id")
+    # It also takes part as a null vote, which rules its business out without a further join.
+    voted = F.concat(F.coalesce("neighbour_id", F.array()), F.array("business_id"))
+    votes = F.inline(F.arrays_zip(voted, F.coalesce("similarity", F.array()))).alias("business_id", "similarity")
     candidates = (
-        ratings.selectExpr("user_id", "business_id", "double(null) as vote")
-        .union(votes)
+        sources.select("user_id", "rating", votes)
+        .withColumn("vote", F.col("similarity") * F.col("rating"))
         .groupBy("user_id", "business_id")
         .agg(
             F.count("*").cast("int").alias("n_sources"),
@@ -88,7 +103,8 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", F.round("score", 9))
     )
     lists = top_k(candidates, ["user_id"], [F.desc("score"), "business_id"], LIST_LENGTH)
-    return lists.select("user_id", "business_id", "rn", "n_sources", "score")
+    named = lists.withColumnRenamed("business_id", "number").join(numbers, "number")
+    return named.select("user_id", "business_id", "rn", "n_sources", "score")
 
 
 def approx_similar_businesses(
