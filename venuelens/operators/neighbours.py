@@ -2,6 +2,7 @@
 
 Space is divided into the cells of a few pivot businesses. A first search in a business's own cell gives it a radius,
 the distance to its k-th neighbour there. A second search visits only the cells whose border lies inside that radius.
+Those may be dozens, so nearby cells form a region, and a business is sent once to each region with the cells to visit.
 """
 
 import math
@@ -10,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.matrices import as_lists, first_k, row_slices, shortlist, to_matrix
@@ -23,6 +24,7 @@ ship_with_tasks(__name__)
 # The pivots are broadcast, so their number is bounded. Beyond it cells grow, and are searched in several tiles.
 MAX_PIVOTS = 16_384
 
+_MOST_REGION_CELLS = 64
 _NEIGHBOURS = "business_id string, rn int, neighbour_id string, distance double"
 _ROUNDING_ERROR = 1e-9
 
@@ -35,7 +37,9 @@ def nearest_neighbours(vectors: DataFrame, k: int, reach: float = 1.0, cell_rows
     """
     n_pivots = min(MAX_PIVOTS, math.ceil(vectors.count() / cell_rows))
     drawn = vectors.select("factors").distinct().orderBy(F.xxhash64("factors")).limit(n_pivots).collect()
-    pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row.factors for row in drawn]))
+    context = vectors.sparkSession.sparkContext
+    region_cells = min(_MOST_REGION_CELLS, max(1, len(drawn) // context.defaultParallelism))
+    pivots = context.broadcast(_by_region(np.array([row.factors for row in drawn]), region_cells))
 
     @F.arrow_udf("int")
     def home_cell(factors: pa.Array) -> pa.Array:
@@ -49,17 +53,32 @@ def nearest_neighbours(vectors: DataFrame, k: int, reach: float = 1.0, cell_rows
     # Of many businesses with the same vector, only the smallest k + 1 ids can be anyone's neighbour.
     candidates = checkpointed(top_k(housed, ["factors"], ["business_id"], k + 1).drop("rn"))
 
-    def search(visits: DataFrame) -> DataFrame:
-        sides = Side(visits, "business_id", cell_rows), Side(candidates, "business_id", 4 * cell_rows)
-        return tiled_apply(*sides, ["cell"], lambda left, right: _nearest_in_tile(left, right, k), _NEIGHBOURS)
+    def search(visitors: DataFrame, n_cells: int) -> DataFrame:
+        def region_of(cell: Column) -> Column:
+            return F.floor(cell / n_cells)
 
-    at_home = checkpointed(search(housed.withColumn("radius", F.lit(math.inf))))
+        visits = visitors.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
+        visits = visits.withColumn("cells", F.filter("cells", lambda cell: region_of(cell) == F.col("region")))
+        placed, tile_rows = candidates.withColumn("region", region_of(F.col("cell"))), n_cells * cell_rows
+        sides = Side(visits.drop("cell"), "business_id", tile_rows), Side(placed, "business_id", 4 * tile_rows)
+        return tiled_apply(*sides, ["region"], lambda left, right: _nearest_in_tile(left, right, k), _NEIGHBOURS)
+
+    at_home = checkpointed(search(housed.withColumns({"radius": F.lit(math.inf), "cells": F.array("cell")}), 1))
     radii = at_home.where(F.col("rn") == k).groupBy("business_id").agg(F.min("distance").alias("radius"))
     balls = housed.join(radii, "business_id", "left").fillna({"radius": math.inf})
-    away = search(checkpointed(balls.withColumn("cell", F.explode(other_cells("factors", "cell", "radius")))))
+    away = search(checkpointed(balls.withColumn("cells", other_cells("factors", "cell", "radius"))), region_cells)
     return top_k(at_home.union(away), ["business_id"], ["distance", "neighbour_id"], k)
 
 
+def _by_region(pivots: np.ndarray, size: int) -> np.ndarray:
+    """The pivots in runs of ``size`` that lie close together, by halving them along their widest direction."""
+    if len(pivots) <= size:
+        return pivots
+    ordered = pivots[np.argsort(pivots[:, pivots.var(axis=0).argmax()])]
+    cut = math.ceil(len(pivots) / size / 2) * size
+    return np.vstack([_by_region(half, size) for half in np.split(ordered, [cut])])
+
+
 def _closeness_to(others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from points to minus half their squared distances to the others, up to a constant per point."""
     extended = np.vstack([others.T, -(others * others).sum(axis=1) / 2])
@@ -86,9 +105,20 @@ def _other_cells(points: np.ndarray, homes: np.ndarray, radii: np.ndarray, pivot
     return as_lists(np.concatenate(cells).astype(np.int32), np.concatenate(sizes))
 
 
-def _nearest_in_tile(visits: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    if not (visits.num_rows and cell.num_rows):
+def _nearest_in_tile(visits: pa.Table, region: pa.Table, k: int) -> pa.Table:
+    if not (visits.num_rows and region.num_rows):
         return pa.table({})
+    cells, homes = visits["cells"].combine_chunks(), region["cell"].to_numpy()
+    visitors, visited = pc.list_parent_indices(cells).to_numpy(), pc.list_flatten(cells).to_numpy()
+    visits = visits.drop_columns("cells").combine_chunks()
+    found = [
+        _nearest_in_cell(visits.take(visitors[visited == cell]), region.filter(homes == cell), k)
+        for cell in np.intersect1d(visited, homes)
+    ]
+    return pa.concat_tables(found) if found else pa.table({})
+
+
+def _nearest_in_cell(visits: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     cell = cell.sort_by("business_id")
     points, others, radii = to_matrix(visits["factors"]), to_matrix(cell["factors"]), visits["radius"].to_numpy()
     itself = pc.index_in(visits["business_id"], cell["business_id"].combine_chunks()).fill_null(-1).to_numpy()
