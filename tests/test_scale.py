@@ -5,9 +5,9 @@ from unittest import mock
 
 import pytest
 
-from tests.support import rows, settings
+from tests.support import rows, settings, shuffle_files
 from venuelens.operators.joins import lookup
-from venuelens.plans import checkins, evaluation, maps, recommendations, similarity, views
+from venuelens.plans import checkins, evaluation, maps, recommendations, serving, similarity, views
 from venuelens.session import checkpointed, spread
 from venuelens.sources.tables import Database
 
@@ -82,3 +82,14 @@ def test_votes_for_similar_businesses_are_added_up_and_ranked_without_being_shuf
     plan = final_plan(similarity.item_based_recommendations(spark, odd))
     assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
     assert not re.search(r"hashpartitioning\(user_id#\d+, business_id", plan)
+
+
+def test_published_hours_are_sifted_and_not_sorted_on_their_way_to_the_clicks(spark):
+    keys = "string(id div 1680) as user_id", "string(id div 168) as business_id"
+    hours = spark.range(168_000).selectExpr(*keys, "int(id % 168 div 24) day", "int(id % 24) hour", "int(id) checkin")
+    clicks, before = spark.range(166, 170).selectExpr(*keys), shuffle_files(spark)
+    with settings(spark, AS_IF_LARGE):
+        weeks = serving._clicked_weeks(hours, clicks)
+        assert "SortMergeJoin" not in final_plan(weeks)
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 50_000
+    assert rows(weeks) == [("0", "0", list(range(168))), ("0", "1", list(range(168, 336)))]

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.week import week_from_cells
-from venuelens.operators.joins import broadcast_if_small, lookup
+from venuelens.operators.joins import broadcast_if_small, lookup, with_keys_in
 from venuelens.operators.top_lists import DEFAULT_STATE
 from venuelens.plans.recommendations import recommendations_checkin
-from venuelens.session import checkpointed, concurrently
+from venuelens.session import checkpointed, concurrently, task_count
 from venuelens.sources.tables import Database
 
 _PUBLISHED = ("recommendations", "recommendations_checkin")
 _CLICK = ["user_id", "business_id"]
+_WEEKS_PER_TASK = 4096
 
 
 def serve_published_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,8 +36,8 @@ def serve_pages(spark: SparkSession, data_dir: str, site_dir: str) -> DataFrame:
     accounts = data.read("users").select("user_id", "name", F.lit(True).alias("known"))
     askers = checkpointed(requests.select("user_id").distinct().join(accounts, "user_id"))
     ids = broadcast_if_small(askers.select("user_id"), askers.count())
-    tables = concurrently(spark, *[partial(site.look_up, name, ids) for name in _PUBLISHED])
-    entries, hours = (rows.join(ids, "user_id", "left_semi") for rows in tables)
+    entries, hours = concurrently(spark, *[partial(site.look_up, name, ids) for name in _PUBLISHED])
+    entries = entries.join(ids, "user_id", "left_semi")
 
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("user_pred_rating"), "business_id")))["business_id"]
     lists = entries.groupBy("user_id", F.col("business_state").alias("state")).agg(best_first.alias("business_ids"))
@@ -60,7 +61,11 @@ def serve_pages(spark: SparkSession, data_dir: str, site_dir: str) -> DataFrame:
 
 def _clicked_weeks(hours: DataFrame, requests: DataFrame) -> DataFrame:
     """Delivered check-ins may name an hour twice, which adds up, or not at all, which is 0."""
-    clicked = lookup(hours, requests.select(*_CLICK).distinct(), _CLICK, "left_semi")
-    cells = clicked.groupBy(*_CLICK, F.concat_ws("-", "hour", "day").alias("cell")).agg(F.sum("checkin").alias("n"))
+    clicks = checkpointed(requests.select(*_CLICK).dropna().distinct())
+    # Hours compress so well that adaptive execution would give one task far too many.
+    tasks = max(task_count(hours.sparkSession), clicks.count() // _WEEKS_PER_TASK)
+    clicked = with_keys_in(hours, clicks).withColumn("task", F.pmod(F.hash(*_CLICK), F.lit(tasks)))
+    cells = clicked.repartitionById(tasks, "task").withColumn("cell", F.concat_ws("-", "hour", "day"))
+    cells = cells.groupBy("task", *_CLICK, "cell").agg(F.sum("checkin").alias("n"))
     counts = F.map_from_entries(F.collect_list(F.struct("cell", F.col("n").try_cast("int"))))
-    return cells.groupBy(*_CLICK).agg(week_from_cells(counts).alias("week"))
+    return cells.groupBy("task", *_CLICK).agg(week_from_cells(counts).alias("week")).drop("task")
