@@ -24,9 +24,10 @@ def random_ratings(spark, count: int, n_ids: int):
 
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
-    """Joins shuffle, as those of large tables do."""
+    """Joins shuffle, and Spark builds no Bloom filter of a small side, as with large tables."""
     monkeypatch.setattr("venuelens.operators.joins.BROADCAST_ROWS", -1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}
+    with settings(spark, large):
         yield
 
 
