@@ -106,3 +106,9 @@ def test_many_pairs_are_shuffled_once_and_without_vectors(spark, keep_unknown):
     predicted, columns = model.predict(pairs, keep_unknown, many=True), [*pairs.columns, "prediction"]
     assert rows(predicted, *columns) == rows(model.predict(pairs, keep_unknown), *columns)
     assert predicted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
+def test_a_long_tail_of_ids_is_cut_into_small_pieces(spark):
+    once_each = spark.range(30_000).selectExpr("string(id) user_id", "string(id) business_id", "3 stars")
+    sizes = [size for (size,) in rows(TrainingSet(once_each, side_by_side=9).blocks.select(F.size("owner")))]
+    assert sizes == [10_000] * 6
