@@ -112,3 +112,15 @@ def test_a_long_tail_of_ids_is_cut_into_small_pieces(spark):
     once_each = spark.range(30_000).selectExpr("string(id) user_id", "string(id) business_id", "3 stars")
     sizes = [size for (size,) in rows(TrainingSet(once_each, side_by_side=9).blocks.select(F.size("owner")))]
     assert sizes == [10_000] * 6
+
+
+def test_ratings_reach_their_blocks_in_a_few_bytes_each(spark, monkeypatch):
+    with mock.patch.object(factor_model, "rating_blocks") as cut:
+        TrainingSet(random_ratings(spark, 50_000, 5000))
+    pairs, *layout = cut.call_args.args
+    pairs, before = checkpointed(pairs), shuffle_files(spark)
+    monkeypatch.setattr(alternation, "settled", checkpointed)
+    monkeypatch.setattr(alternation, "_PAIRS_AT_ONCE", 15_000)
+    blocks = alternation.rating_blocks(pairs, *layout)
+    assert new_shuffle_bytes(spark, before) < 12 * pairs.count()
+    assert blocks.agg(F.sum(F.size("owner"))).first()[0] == 2 * pairs.count()
