@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import factor_matrix, rows, settings, shuffle_files
 from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import Settings, TrainingSet
+from venuelens.operators.ratings import ratings_of
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
 from venuelens.sources.tables import Database
@@ -124,3 +125,27 @@ def test_ratings_reach_their_blocks_in_a_few_bytes_each(spark, monkeypatch):
     blocks = alternation.rating_blocks(pairs, *layout)
     assert new_shuffle_bytes(spark, before) < 12 * pairs.count()
     assert blocks.agg(F.sum(F.size("owner"))).first()[0] == 2 * pairs.count()
+
+
+def random_reviews(spark, count: int, n_ids: int):
+    """Ratings with ids that compress as badly as real ones."""
+    ids = [f"md5(string(pmod(xxhash64(id, '{kind}'), {n_ids}))) as {kind}_id" for kind in ("user", "business")]
+    return checkpointed(spark.range(count).selectExpr("md5(string(id)) as review_id", *ids, "int(id % 5 + 1) as stars"))
+
+
+def test_reviews_without_a_copy_are_not_shuffled(spark):
+    reviews, before = random_reviews(spark, 20_000, 5000), shuffle_files(spark)
+    ratings = ratings_of(reviews.union(reviews.where("review_id like '00%'")))
+    assert rows(ratings) == rows(reviews)
+    assert new_shuffle_bytes(spark, before) < 20 * 20_000
+
+
+@pytest.mark.parametrize("words", [1, 1 << 18])
+def test_only_true_copies_are_dropped_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr("venuelens.operators.joins._BITMAP_WORDS", words)
+    reviews = random_reviews(spark, 300, 20)
+    # Spark's hashes skip nulls, so these two sets of rows have the same ones.
+    no_user = reviews.selectExpr("review_id", "null", "user_id", "stars")
+    no_business = reviews.selectExpr("review_id", "user_id", "null", "stars")
+    different = reviews.union(no_user).union(no_business)
+    assert rows(ratings_of(different.union(different.where("stars = 1")))) == rows(different)
