@@ -1,7 +1,9 @@
 """What fitting and using the factor model asks of disks and memory."""
 
+import json
 import re
 import tracemalloc
+from datetime import datetime
 from unittest import mock
 
 import numpy as np
@@ -9,13 +11,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import factor_matrix, rows, settings, shuffle_files
+from tests.support import factor_matrix, rows, settings, shuffle_files, write_table
 from venuelens.operators import alternation, factor_model
-from venuelens.operators.factor_model import Settings, TrainingSet
+from venuelens.operators.factor_model import FactorModel, Settings, TrainingSet
 from venuelens.operators.ratings import ratings_of
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
+from venuelens.sources.models import save_model
 from venuelens.sources.tables import Database
+from venuelens.streaming.monitors import predict_reviews_stream
 
 
 def random_ratings(spark, count: int, n_ids: int):
@@ -149,3 +153,39 @@ def test_only_true_copies_are_dropped_however_full_the_bitmap_is(spark, monkeypa
     no_business = reviews.selectExpr("review_id", "user_id", "null", "stars")
     different = reviews.union(no_user).union(no_business)
     assert rows(ratings_of(different.union(different.where("stars = 1")))) == rows(different)
+
+
+def shuffled_bytes(spark, action) -> tuple:
+    """An action's result, and the bytes that it shuffled, even if their files are gone."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    spark.range(1).count()
+    last, result = stages().head().stageId(), action()
+    newest_first, total = stages().iterator(), 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+        total += stage.shuffleWriteBytes()
+    return result, total
+
+
+@pytest.fixture
+def large_model(spark, tmp_path):
+    """A folder with 2 MB of saved factors, and the exported reviews of a known user and a new one."""
+    kind, factors = "if(id % 2 = 0, 'user', 'business') kind", "transform(sequence(1, 12), i -> float(rand(1))) factors"
+    vectors = spark.range(40_000).selectExpr(kind, "string(id) id", "int(id / 2) idx", "1L n_ratings", factors)
+    save_model(FactorModel(vectors, Settings()), Database(spark, tmp_path))
+    # These reviews are made up for the test.
+    reviews = [{"review_id": user, "user_id": user, "business_id": "1", "stars": 4} for user in ("0", "new")]
+    export = {"dataset": "review", "exported_at": datetime(2024, 1, 1)}
+    lines = [export | {"line_id": number, "line": json.dumps(review)} for number, review in enumerate(reviews)]
+    return write_table(tmp_path, "json_lines", lines)
+
+
+def test_a_batch_of_reviews_does_not_shuffle_the_whole_model(spark, no_broadcasts, large_model):
+    scored, size = shuffled_bytes(spark, lambda: predict_reviews_stream(spark, large_model, large_model))
+    assert rows(scored, "user_id", "known") == [("0", True), ("new", False)]
+    assert size < 20_000

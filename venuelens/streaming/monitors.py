@@ -12,7 +12,7 @@ from venuelens.functions.time import came_too_late, hour_start
 from venuelens.operators.json_records import REVIEWS, Export, check_lines, usable_lines
 from venuelens.operators.top_lists import DEFAULT_STATE
 from venuelens.plans.scoring import standing_model
-from venuelens.session import checkpointed
+from venuelens.session import cached, checkpointed
 from venuelens.sources.tables import Database
 from venuelens.streaming.feeds import CATCH_UP, Pace, run_export_stream, run_stream, table_stream
 from venuelens.streaming.sinks import Sink
@@ -126,8 +126,9 @@ def predict_reviews_stream(
     predictions = Sink(out, "review_predictions", schema, pace)
 
     def handle(lines: DataFrame, batch_no: int) -> None:
-        scored = model.predict(usable_lines(check_lines(lines, _SCORABLE)), keep_unknown=True)
-        predictions.append(scored.withColumn("known", F.col("prediction").isNotNull()), batch_no)
+        with cached(usable_lines(check_lines(lines, _SCORABLE)).select("line_id", *_SCORABLE.ids, "stars")) as pairs:
+            scored = model.narrowed_to(pairs).predict(pairs, keep_unknown=True)
+            predictions.append(scored.withColumn("known", F.col("prediction").isNotNull()), batch_no)
 
     run_export_stream(data, handle, out, "review_predictions", pace)
     return predictions.read()
