@@ -189,3 +189,12 @@ def test_a_batch_of_reviews_does_not_shuffle_the_whole_model(spark, no_broadcast
     scored, size = shuffled_bytes(spark, lambda: predict_reviews_stream(spark, large_model, large_model))
     assert rows(scored, "user_id", "known") == [("0", True), ("new", False)]
     assert size < 20_000
+
+
+def test_repeated_pairs_are_added_up_without_a_shuffle_of_their_own(spark, no_broadcasts):
+    with mock.patch.object(factor_model, "rating_blocks") as cut:
+        TrainingSet(random_ratings(spark, 500, 5))
+    pairs = cut.call_args.args[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", str(pairs._jdf.queryExecution().executedPlan()))
+    assert shuffles and not any("," in keys for keys in shuffles)
+    assert rows(pairs.agg(F.count("*"), F.sum("weight"), F.sum("stars"))) == [(25, 500, 1500)]
