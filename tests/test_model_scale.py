@@ -15,6 +15,7 @@ from tests.support import factor_matrix, rows, settings, shuffle_files, write_ta
 from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import FactorModel, Settings, TrainingSet
 from venuelens.operators.ratings import ratings_of
+from venuelens.plans.scoring import fold_in_new_users
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
 from venuelens.sources.models import save_model
@@ -198,3 +199,9 @@ def test_repeated_pairs_are_added_up_without_a_shuffle_of_their_own(spark, no_br
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", str(pairs._jdf.queryExecution().executedPlan()))
     assert shuffles and not any("," in keys for keys in shuffles)
     assert rows(pairs.agg(F.count("*"), F.sum("weight"), F.sum("stars"))) == [(25, 500, 1500)]
+
+
+def test_folding_in_shuffles_only_the_vectors_that_new_users_need(spark, no_broadcasts, large_model):
+    [row], size = shuffled_bytes(spark, lambda: fold_in_new_users(spark, large_model, large_model).collect())
+    assert row.user_id == "new" and 3 < row.fitted < 4
+    assert size < 600_000
