@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import factor_matrix, rows, settings, shuffle_files, write_table
 from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import FactorModel, Settings, TrainingSet
-from venuelens.operators.ratings import ratings_of
+from venuelens.operators.ratings import ratings_of, with_training_means
 from venuelens.plans.scoring import fold_in_new_users
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
@@ -205,3 +205,12 @@ def test_folding_in_shuffles_only_the_vectors_that_new_users_need(spark, no_broa
     [row], size = shuffled_bytes(spark, lambda: fold_in_new_users(spark, large_model, large_model).collect())
     assert row.user_id == "new" and 3 < row.fitted < 4
     assert size < 600_000
+
+
+def test_scored_ratings_meet_their_business_means_where_they_lie(spark, no_broadcasts):
+    ratings = random_ratings(spark, 300, 20)
+    scored = with_training_means(TrainingSet(ratings).fit(Settings(2, 1)).predict(ratings), ratings)
+    plan = str(scored._jdf.queryExecution().executedPlan())
+    # The ratings, the businesses' vectors and their means, once each.
+    assert plan.count("Exchange hashpartitioning(business_id") == 3
+    assert scored.dropna().count() == 300
