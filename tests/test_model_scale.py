@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import factor_matrix, rows, settings, shuffle_files, write_table
 from venuelens.operators import alternation, factor_model
 from venuelens.operators.factor_model import FactorModel, Settings, TrainingSet
-from venuelens.operators.ratings import ratings_of, with_training_means
+from venuelens.operators.ratings import ratings_of, training_and_test, with_training_means
+from venuelens.plans import evaluation
 from venuelens.plans.scoring import fold_in_new_users
 from venuelens.plans.tuning import run_trials
 from venuelens.session import checkpointed
@@ -214,3 +215,11 @@ def test_scored_ratings_meet_their_business_means_where_they_lie(spark, no_broad
     # The ratings, the businesses' vectors and their means, once each.
     assert plan.count("Exchange hashpartitioning(business_id") == 3
     assert scored.dropna().count() == 300
+
+
+def test_the_holdout_shuffles_only_hashes_of_its_own_folds(spark, tmp_path):
+    reviews = random_reviews(spark, 20_000, 5000)
+    reviews.union(reviews.where("review_id like '00%'")).write.parquet(str(tmp_path / "reviews.parquet"))
+    parts, size = shuffled_bytes(spark, lambda: list(map(rows, evaluation._holdout(spark, tmp_path))))
+    assert parts == list(map(rows, training_and_test(reviews)))
+    assert size < 16 * 20_000

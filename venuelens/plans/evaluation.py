@@ -86,4 +86,6 @@ def training_curve(
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return training_and_test(ratings_of(Database(spark, data_dir).read("reviews")))
+    """Copies of a review share its fold, so each part looks for them only among its own rows."""
+    training, test = training_and_test(Database(spark, data_dir).read("reviews"))
+    return ratings_of(training), ratings_of(test)
