@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame, in_order, read_pandas, rows
 from venuelens.operators import columns, joins
 from venuelens.operators.merge import upsert
 from venuelens.operators.proximity import within_radius
-from venuelens.operators.running import max_before, sum_before
+from venuelens.operators.running import max_before, sum_before, with_row_numbers
 from venuelens.operators.tiles import Side, dense_matrix, tiled_apply, tiled_join
 from venuelens.plans.maps import marker_clusters
 
@@ -128,3 +128,11 @@ def test_markers_follow_their_nearest_leader_and_leaders_keep_apart(spark, reque
         assert leader == min(close, key=lambda other: (math.dist(pixels[other], (x, y)), other))
         assert size == sizes[leader]
         assert business not in sizes or close == [business]
+
+
+@pytest.mark.parametrize(("largest_int", "number_type"), [(2**31 - 1, "int"), (10, "bigint")])
+def test_row_numbers_run_on_across_empty_partitions(spark, monkeypatch, largest_int, number_type):
+    monkeypatch.setattr("venuelens.operators.running._LARGEST_INT", largest_int)
+    numbered = with_row_numbers(spark.range(0, 100, 1, 10).where("id between 15 and 32 or id > 76"), "number")
+    assert numbered.dtypes == [("id", "bigint"), ("number", number_type)]
+    assert rows(numbered, "number", "id") == list(enumerate([*range(15, 33), *range(77, 100)]))

@@ -6,10 +6,11 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, pandas_ratings, rows, shuffle_files
+from tests.support import assert_same_rows, frame, pandas_ratings, rows, settings, shuffle_files, write_table
 from venuelens.operators.similarity import common_rater_cosines, strong_cosines
-from venuelens.plans.similarity import approx_similar_businesses
+from venuelens.plans.similarity import approx_similar_businesses, item_based_recommendations
 from venuelens.session import checkpointed
 
 SCHEMA = "user_id string, business_id string, rating double"
@@ -91,3 +92,31 @@ def test_pairs_are_not_shuffled_one_by_one(spark):
     assert cosines.collect()
     n_pairs = 100 * 200 * 199 / 2
     assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 3 * n_pairs
+
+
+def test_ratings_leave_their_ids_behind_on_the_way_to_recommendations(spark, tmp_path):
+    n_ratings, id_bytes = 20_000, 128
+    ids = "sha2(string(id % 2000), 512) user_id", "sha2(string(pmod(xxhash64(id), 2000)), 512) business_id"
+    reviews = spark.range(n_ratings).selectExpr("string(id) review_id", *ids, "4 stars")
+    reviews.write.parquet(f"{tmp_path}/reviews.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        recommended, before = item_based_recommendations(spark, str(tmp_path)), shuffle_files(spark)
+        assert recommended.collect()
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < id_bytes * n_ratings
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_recommendations_from_odd_reviews(spark, tmp_path, monkeypatch, hashes_collide):
+    """A null or empty user is a rater like any other; a null business, null stars and a copy count for nothing."""
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda first, *others: F.length(first).cast("long"))
+    rated = {"u": ["a", "b", "c", None], "v": ["a", "b", "c", None], None: ["a", "b", None], "": ["b", "c"]}
+    given = [(user, business, 4) for user, businesses in rated.items() for business in businesses]
+    given += [("", "a", None), ("w", "a", 5), ("w", "a", 2)]
+    reviews = [dict(review_id=str(i), user_id=u, business_id=b, stars=stars) for i, (u, b, stars) in enumerate(given)]
+    found = item_based_recommendations(spark, write_table(tmp_path, "reviews", reviews + reviews[-1:]))
+    assert rows(found) == [(None, "c", 1, 1, 4.0), ("", "a", 1, 1, 4.0), ("w", "b", 1, 1, 3.5)]
+
+
+def test_no_reviews_give_no_recommendations(spark, tmp_path):
+    assert rows(item_based_recommendations(spark, write_table(tmp_path, "reviews", []))) == []

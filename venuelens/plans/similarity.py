@@ -8,9 +8,10 @@ counts, however many businesses they rated.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators.joins import lookup
+from venuelens.operators.joins import lookup, short_key
 from venuelens.operators.ranking import top_k
 from venuelens.operators.ratings import pair_ratings, ratings_of, training_and_test
+from venuelens.operators.running import with_row_numbers
 from venuelens.operators.similarity import (
     closest_neighbours,
     common_rater_cosines,
@@ -75,24 +76,28 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     A candidate scores similarity times rating, summed over the ``n_sources`` rated businesses that lead to it.
     """
     ratings = checkpointed(_user_ratings(Database(spark, data_dir)))
-    # Until the lists are cut, businesses go by numbers that are ordered as their ids are.
-    ids = checkpointed(ratings.select("business_id").distinct()).orderBy("business_id")
-    numbers = checkpointed(ids.withColumn("number", F.monotonically_increasing_id()))
-    numbered = ratings.join(numbers, "business_id").selectExpr("user_id", "number as business_id", "rating")
-    ratings = checkpointed(numbered)
+    # Until the lists are cut, users go by short keys, and businesses by numbers that are ordered as their ids are.
+    users, businesses = (checkpointed(ratings.select(name).distinct()) for name in ("user_id", "business_id"))
+    user_key, business_key = short_key(users), short_key(businesses).alias("key")
+    numbers = with_row_numbers(businesses.orderBy("business_id"), "number")
+    keyed = ratings.select(user_key.alias("user_id"), business_key, "rating")
+    numbered = keyed.join(numbers.select(business_key, "number"), "key")
+    ratings = checkpointed(numbered.selectExpr("user_id", "number as business_id", "rating"))
     closest = closest_neighbours(neighbours_of(common_rater_cosines(ratings)), N_NEIGHBOURS)
-    near = closest.groupBy("business_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("near"))
-    near = near.select("business_id", "near.neighbour_id", "near.similarity")
+    # A similarity has six places, so an int holds it exactly in half the room.
+    neighbour = F.struct("neighbour_id", F.rint(F.col("similarity") * 1e6).cast("int").alias("millionths"))
+    near = closest.groupBy("business_id").agg(F.collect_list(neighbour).alias("near"))
+    near = near.select("business_id", "near.neighbour_id", "near.millionths")
 
     # A rating travels to its user's task as one row, and only there becomes a vote for each neighbour.
     tasks = max(task_count(spark), ratings.count() // _VOTING_RATINGS_PER_TASK)
     sources = lookup(ratings, near, "business_id", "left").repartition(tasks, "user_id")
     # It also takes part as a null vote, which rules its business out without a further join.
     voted = F.concat(F.coalesce("neighbour_id", F.array()), F.array("business_id"))
-    votes = F.inline(F.arrays_zip(voted, F.coalesce("similarity", F.array()))).alias("business_id", "similarity")
+    votes = F.inline(F.arrays_zip(voted, F.coalesce("millionths", F.array()))).alias("business_id", "millionths")
     candidates = (
         sources.select("user_id", "rating", votes)
-        .withColumn("vote", F.col("similarity") * F.col("rating"))
+        .withColumn("vote", F.col("millionths") / 1e6 * F.col("rating"))
         .groupBy("user_id", "business_id")
         .agg(
             F.count("*").cast("int").alias("n_sources"),
@@ -103,7 +108,9 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", F.round("score", 9))
     )
     lists = top_k(candidates, ["user_id"], [F.desc("score"), "business_id"], LIST_LENGTH)
-    named = lists.withColumnRenamed("business_id", "number").join(numbers, "number")
+    lists = lists.withColumnsRenamed({"user_id": "key", "business_id": "number"})
+    # Users get their ids back first, while the lists still lie by user. A task has no more users than ratings.
+    named = lists.join(users.withColumn("key", user_key).hint("shuffle_hash"), "key", "left").join(numbers, "number")
     return named.select("user_id", "business_id", "rn", "n_sources", "score")
 
 
