@@ -93,3 +93,11 @@ def test_published_hours_are_sifted_and_not_sorted_on_their_way_to_the_clicks(sp
         assert "SortMergeJoin" not in final_plan(weeks)
     assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 50_000
     assert rows(weeks) == [("0", "0", list(range(168))), ("0", "1", list(range(168, 336)))]
+
+
+def test_clicked_hours_are_added_up_in_the_tasks_that_join_them(spark):
+    keys = "string(id div 168) as user_id", "'b' as business_id"
+    hours = checkpointed(spark.range(336).selectExpr(*keys, "0 day", "int(id % 24) hour", "1 checkin"))
+    with settings(spark, AS_IF_LARGE):
+        after_join, join, _ = final_plan(serving._clicked_weeks(hours, hours)).partition("ShuffledHashJoin")
+    assert join and "Exchange" not in after_join

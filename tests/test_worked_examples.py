@@ -3,9 +3,11 @@
 import hashlib
 import json
 import math
+import shutil
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -84,6 +86,29 @@ def test_published_pages(spark, site):
     ]
 
 
+def test_only_entries_and_weeks_that_match_are_sent_to_their_join(spark, site):
+    with mock.patch.object(recommendations, "publish_checkins") as publish:
+        recommendations.recommendations_checkin(spark, site)
+    entries, weeks, _ = publish.call_args.args
+    assert rows(entries, "business_id") == rows(weeks, "business_id") == [("o00",)]
+
+
+def test_lists_that_nobody_asks_for_still_decide_outcomes_and_charts(spark, site, tmp_path):
+    """Ada asks for AZ and clicks in ON. Bo's only list is for the null state. Every request comes twice."""
+    folder = shutil.copytree(site, tmp_path / "site")
+    write(folder, "stored_scores", [("ada", "o00", 3), ("bo", "nowhere", 1)])
+    write(folder, "page_requests", [(0, None, "ada", "AZ", "o00"), (1, None, "bo"), (2, None, None, "", "o00")] * 2)
+    expected = [(0, "ok", "Ada", [], LOCAL_WEEK), (1, "no_checkins", *[None] * 3), (2, "invalid_id", *[None] * 3)]
+    assert rows(serving.serve_published_pages(spark, folder)) == expected
+
+
+def test_a_site_without_grids_or_requests_serves_no_pages(spark, site, tmp_path):
+    folder = shutil.copytree(site, tmp_path / "site")
+    for name in ("checkin_grids", "page_requests"):
+        write(folder, name, [])
+    assert rows(serving.serve_published_pages(spark, folder)) == []
+
+
 def test_page_availability(spark, site):
     expected = [("ada", 21, 1, "ok"), ("bo", 1, 0, "no_checkins"), ("cy", 0, 0, "no_recommendations")]
     assert rows(pages.page_availability(spark, site)) == expected

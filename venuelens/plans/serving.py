@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.week import week_from_cells
-from venuelens.operators.joins import broadcast_if_small, lookup, with_keys_in
+from venuelens.operators.joins import broadcast_if_small, likely_in, lookup, with_keys_in
 from venuelens.operators.top_lists import DEFAULT_STATE
 from venuelens.plans.recommendations import recommendations_checkin
 from venuelens.session import checkpointed, concurrently, task_count
@@ -37,14 +37,17 @@ def serve_pages(spark: SparkSession, data_dir: str, site_dir: str) -> DataFrame:
     askers = checkpointed(requests.select("user_id").distinct().join(accounts, "user_id"))
     ids = broadcast_if_small(askers.select("user_id"), askers.count())
     entries, hours = concurrently(spark, *[partial(site.look_up, name, ids) for name in _PUBLISHED])
-    entries = entries.join(ids, "user_id", "left_semi")
 
+    # A user has a list in every state, but only those that are asked for are put together.
+    asked = likely_in(entries.withColumnRenamed("business_state", "state"), requests.select("user_id", "state"))
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("user_pred_rating"), "business_id")))["business_id"]
-    lists = entries.groupBy("user_id", F.col("business_state").alias("state")).agg(best_first.alias("business_ids"))
+    lists = asked.join(ids, "user_id", "left_semi").groupBy("user_id", "state").agg(best_first.alias("business_ids"))
     for flag, rows in {"listed": entries, "charted": hours}.items():
         askers = askers.join(rows.select("user_id", F.lit(True).alias(flag)).distinct(), "user_id", "left")
-    answers = lookup(lookup(requests.distinct(), askers, "user_id", "left"), lists, ["user_id", "state"], "left")
+    answers = lookup(requests.distinct(), askers, "user_id", "left")
     answers = lookup(answers, _clicked_weeks(hours, requests), _CLICK, "left")
+    # Lists are the bulk of the answers, so they join last and are not shuffled once for every request.
+    answers = lookup(answers, lists, ["user_id", "state"], "left")
 
     outcome = (
         F.when(F.col("user_id").isNull() | (F.col("user_id") == ""), "invalid_id")
@@ -64,8 +67,7 @@ def _clicked_weeks(hours: DataFrame, requests: DataFrame) -> DataFrame:
     clicks = checkpointed(requests.select(*_CLICK).dropna().distinct())
     # Hours compress so well that adaptive execution would give one task far too many.
     tasks = max(task_count(hours.sparkSession), clicks.count() // _WEEKS_PER_TASK)
-    clicked = with_keys_in(hours, clicks).withColumn("task", F.pmod(F.hash(*_CLICK), F.lit(tasks)))
-    cells = clicked.repartitionById(tasks, "task").withColumn("cell", F.concat_ws("-", "hour", "day"))
-    cells = cells.groupBy("task", *_CLICK, "cell").agg(F.sum("checkin").alias("n"))
+    cells = with_keys_in(hours, clicks, tasks).withColumn("cell", F.concat_ws("-", "hour", "day"))
+    cells = cells.groupBy(*_CLICK, "cell").agg(F.sum("checkin").alias("n"))
     counts = F.map_from_entries(F.collect_list(F.struct("cell", F.col("n").try_cast("int"))))
-    return cells.groupBy("task", *_CLICK).agg(week_from_cells(counts).alias("week")).drop("task")
+    return cells.groupBy(*_CLICK).agg(week_from_cells(counts).alias("week"))
