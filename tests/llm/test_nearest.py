@@ -1,6 +1,8 @@
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,6 +48,36 @@ def test_probes_start_at_the_own_bucket_and_reach_all():
     assert (probes[:, :, -1:] == hashing.buckets(-vectors)).all()
 
 
+@pytest.mark.parametrize("probes", [2, 5, 11])
+def test_equally_near_buckets_are_probed_in_a_fixed_order(probes):
+    vectors, hashing = np.eye(16), Hashing(width=16, bits=5, tables=3, seed=1)
+    assert (hashing.buckets(vectors, probes) == hashing.buckets(vectors, 32)[:, :, :probes]).all()
+
+
+def reranked_pairs(matrix, k=20) -> int:
+    """How many pairs are scored one by one when ten rows probe 100 buckets, after checking their lists."""
+    ids = np.arange(len(matrix))
+    entries = pa.table({"id": ids, "vector": matrix.tolist(), "bucket": ids % 100})
+    asking = entries[:10].append_column("buckets", pa.array([list(range(100))] * 10))
+    with mock.patch.object(np, "vecdot", wraps=np.vecdot) as scored:
+        lists = nearest._rerank(asking, entries, k, matrix.shape[1])
+    for query, best in zip(range(10), lists["best"].to_pylist(), strict=True):
+        scores = np.vecdot(matrix[query], matrix)
+        expected = [other for other in np.argsort(-scores, kind="stable") if other != query][:k]
+        assert best == [{"distance": -scores[other], "id": other} for other in expected]
+    return sum(len(call.args[0]) for call in scored.call_args_list)
+
+
+def test_contenders_that_later_buckets_overtake_are_not_scored_again():
+    assert reranked_pairs(np.random.default_rng(4).normal(size=(3000, 16))) == 10 * 20
+
+
+def test_a_full_waiting_list_loses_none_of_many_near_copies(monkeypatch):
+    monkeypatch.setattr(nearest, "_MOST_WAITING", 500)
+    random = np.random.default_rng(5)
+    assert reranked_pairs(random.normal(size=16) * (1 + 3e-16 * random.integers(-2, 3, size=(3000, 16)))) > 500
+
+
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(100, 48))[random.integers(100, size=4000)] + 0.3 * random.normal(size=(4000, 48))

embedding_neighbours: score and sort only what can still win

Symptom: The nearest-neighbour search spent 471 Python CPU seconds per GB of vectors.
Evidence: Every bucket's contenders were scored exactly and sorted, though later buckets overtook most of them. Hashing sorted all candidate buckets to keep the best few, and its transform made temporary copies at every level.
Fix: Contenders wait in a bounded list and are scored only if they are still in the running. Hashing sorts just the chosen probes, and rotates small batches between two arrays. Buckets, scores and ties are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 224 -> 156 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5878 -> 926 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 195 -> 57 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 172 -> 191 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 
 _ROTATION_STEPS = 3
 _VALUES_AT_ONCE = 1 << 20
+# A rotation passes over its vectors dozens of times, so they should stay in the processor's cache.
+_COMPONENTS_AT_ONCE = 1 << 15
 
 
 class Hashing(NamedTuple):
@@ -28,7 +30,7 @@ class Hashing(NamedTuple):
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """Bucket numbers by vector, table and nearness: its own bucket first. No number is used by two tables."""
-        step = max(1, _VALUES_AT_ONCE // (2 * self.width * probes))
+        step = max(1, min(_COMPONENTS_AT_ONCE, _VALUES_AT_ONCE // (2 * probes)) // self.width)
         parts = []
         for start in range(0, len(vectors), step):
             units = _units(vectors[start : start + step])
@@ -41,7 +43,7 @@ class Hashing(NamedTuple):
         for axes in self._signed_axes(units, table):
             n_axes = axes.shape[1]
             totals = (scores[:, :, None] + axes[:, None, :]).reshape(len(units), -1)
-            best = totals.argmax(axis=1)[:, None] if probes == 1 else np.argsort(-totals, kind="stable")[:, :probes]
+            best = totals.argmax(axis=1)[:, None] if probes == 1 else _highest(totals, probes)
             buckets = np.take_along_axis(buckets, best // n_axes, 1) * n_axes + best % n_axes
             scores = np.take_along_axis(totals, best, 1)
         return buckets
@@ -61,12 +63,25 @@ def hadamard(vectors: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of every row, in width * log2(width) additions."""
     n_rows, width = vectors.shape
     columns = np.array(vectors.T, order="C")
+    spare = np.empty_like(columns)
     for level in range(width.bit_length() - 1):
-        pairs = columns.reshape(-1, 2, n_rows << level)
-        pairs[:, 0], pairs[:, 1] = pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]
+        pairs, mixed = columns.reshape(-1, 2, n_rows << level), spare.reshape(-1, 2, n_rows << level)
+        np.add(pairs[:, 0], pairs[:, 1], out=mixed[:, 0])
+        np.subtract(pairs[:, 0], pairs[:, 1], out=mixed[:, 1])
+        columns, spare = spare, columns
     return columns.T / width**0.5
 
 
+def _highest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` highest values, best first, with ties to the left. Only those are sorted."""
+    n = min(n, values.shape[1])
+    bar = np.partition(values, -n)[:, [-n]]
+    above, tied = values > bar, values == bar
+    chosen = above | (tied & (tied.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+    order = np.argsort(-values[chosen].reshape(-1, n), kind="stable")
+    return np.take_along_axis(np.nonzero(chosen)[1].reshape(-1, n), order, 1)
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

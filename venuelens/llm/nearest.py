@@ -11,7 +11,7 @@ lose the tie are combined away, before the shuffle and again in each tile.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +33,12 @@ _MOST_PROBES = 256
 _COMPONENTS_PER_TILE = 1 << 21
 _LISTS_PER_MERGE = 1024
 _RUNS_PER_PLACE = 4
+_MOST_WAITING = 1 << 18
 _NEIGHBOURS = "array<struct<distance double, id long>>"
 
+# For each entry: its query's number, its vector's row, and a score.
+_Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class SearchPlan(NamedTuple):
     """The tables, the probes in each, the recall that they reached on the sample, and the number of vectors."""
@@ -126,8 +130,8 @@ def _true_neighbours(sample: pa.Table, vectors: DataFrame, k: int, width: int) -
         contest = _Contest(asking, asking_ids, k)
         for batch in batches:
             matrix, ids = _matrix(batch["vector"], width), batch["id"].to_numpy()
-            for query, row, score in contest.entries(np.arange(len(asking)), matrix, ids):
-                yield batch.take(row).append_column("query", pa.array(query)).append_column("score", pa.array(score))
+            query, row, score = contest.best([(np.arange(len(asking)), slice(0, len(ids)))], matrix, ids)
+            yield batch.take(row).append_column("query", pa.array(query)).append_column("score", pa.array(score))
 
     scored = vectors.mapInArrow(best_of, f"{vectors.schema.toDDL()}, query long, score double")
     return top_k(scored, ["query"], [F.desc("score"), "id"], k).select("query", "vector").toArrow()
@@ -194,14 +198,13 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Tabl
 
     query_ids = queries["id"].to_numpy()
     contest = _Contest(_matrix(queries["vector"], width), query_ids, k)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for bucket, start, size in zip(buckets, starts, sizes, strict=True):
-        asking, own = askers[slice(*np.searchsorted(wanted, [bucket, bucket + 1]))], slice(start, start + size)
-        found += [(query, ids[own][row], score) for query, row, score in contest.entries(asking, matrix[own], ids[own])]
-    query, neighbour, score = map(np.concatenate, zip(*found, strict=True))
-    best = _first(query, neighbour, score, k)
-    answered, lengths = np.unique(query[best], return_counts=True)
-    pairs = pa.StructArray.from_arrays([0 - score[best], neighbour[best]], ["distance", "id"])
+    blocks = (
+        (askers[slice(*np.searchsorted(wanted, [bucket, bucket + 1]))], slice(start, start + size))
+        for bucket, start, size in zip(buckets, starts, sizes, strict=True)
+    )
+    query, row, score = contest.best(blocks, matrix, ids)
+    answered, lengths = np.unique(query, return_counts=True)
+    pairs = pa.StructArray.from_arrays([0 - score, ids[row]], ["distance", "id"])
     return pa.table({"id": query_ids[answered], "best": as_lists(pairs, lengths)})
 
 
@@ -209,7 +212,8 @@ class _Contest:
     """Scores queries against block after block of vectors, and remembers what each query's best are sure to reach.
 
     A matrix product finds the contenders, with room for its rounding. Its last bits depend on the block's shape, so the
-    contenders are scored again pair by pair, and ties come out alike in every task.
+    contenders are scored again pair by pair, and ties come out alike in every task. They wait for that, because later
+    blocks overtake most of them.
     """
 
     def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
@@ -217,8 +221,19 @@ class _Contest:
         self._assured = np.full((len(ids), k), -np.inf)
         self._rounding = 2 * queries.shape[1] * np.finfo(float).eps * np.abs(queries).sum(axis=1, keepdims=True)
 
-    def entries(self, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Query, row of ``vectors`` and score of at most k contenders for each of the ``asking`` queries."""
+    def best(self, blocks: Iterable[tuple[np.ndarray, slice]], vectors: np.ndarray, ids: np.ndarray) -> _Entries:
+        """Each query's at most k best, by query and then from the best down. A block is some queries and their rows."""
+        best, waiting, n_waiting = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), [], 0
+        for asking, own in blocks:
+            for query, row, ceiling in self.entries(asking, vectors[own], ids[own]):
+                waiting.append((query, own.start + row, ceiling))
+                n_waiting += len(query)
+                if n_waiting > _MOST_WAITING:
+                    best, n_waiting = self._admit(waiting, best, vectors, ids), 0
+        return self._admit(waiting, best, vectors, ids) if waiting else best
+
+    def entries(self, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> Iterator[_Entries]:
+        """The contenders of the ``asking`` queries in one block, with the most that each may score."""
         k, largest = self._k, np.abs(vectors).max()
         run = max(1, len(ids) // (k * _RUNS_PER_PLACE))
         for part in row_slices(len(asking), len(ids)):
@@ -230,11 +245,19 @@ class _Contest:
             known = np.hstack([self._assured[own], np.fmax(peaks - slack, -np.inf)])
             self._assured[own] = assured = np.partition(known, -k)[:, -k:]
             query, row = np.divmod(np.flatnonzero(~(itself | (rough < assured[:, :1] - slack))), len(ids))
-            query, scores = own[query], np.empty(len(row))
-            for pairs in row_slices(len(row), vectors.shape[1]):
-                scores[pairs] = np.vecdot(self._queries[query[pairs]], vectors[row[pairs]])
-            best = _first(query, ids[row], scores, k)
-            yield query[best], row[best], scores[best]
+            yield own[query], row, rough[query, row] + slack[query, 0]
+
+    def _admit(self, waiting: list[_Entries], best: _Entries, vectors: np.ndarray, ids: np.ndarray) -> _Entries:
+        """Empty the ``waiting`` list: score those that are not overtaken yet, and merge them with the ``best``."""
+        query, row, ceiling = map(np.concatenate, zip(*waiting, strict=True))
+        waiting.clear()
+        running = ~(ceiling < self._assured[query, 0])
+        query, row, scores = query[running], row[running], np.empty(running.sum())
+        for pairs in row_slices(len(row), vectors.shape[1]):
+            scores[pairs] = np.vecdot(self._queries[query[pairs]], vectors[row[pairs]])
+        query, row, scores = map(np.concatenate, zip(best, (query, row, scores), strict=True))
+        kept = _first(query, ids[row], scores, self._k)
+        return query[kept], row[kept], scores[kept]
 
 
 def _first(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
