@@ -131,6 +131,27 @@ def test_odd_rows(spark):
     assert nearest_neighbours(nothing, vectors).collect() == []
 
 
+def test_odd_single_precision_rows_and_queries_that_share_an_id(spark):
+    unusable = [None, [], [0.0, -0.0], [9.0, None], [9.0, float("nan")], [float("inf")], [9.0, float("-inf")]]
+    schema = "vec_id long, embedding array<float>"
+    vectors = table(spark, [(1, [3.0]), (2, [0.0, 1.0]), (3, [-1.0]), *enumerate(unusable, 4)], schema)
+    asking = table(spark, [(0, [1.0, 0.0, float(last)]) for last in range(6)], schema)
+    found = nearest_neighbours(asking, vectors, k=4, plan=SearchPlan(Hashing(4, 0, 1, 0), 1, 1.0, 3))
+    assert sorted(found.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 0.0), (0, 3, 3, -1.0)]
+
+
+def test_neither_probes_nor_lists_are_searched_once_for_each_element(spark):
+    vectors = as_table(spark, np.eye(8)).checkpoint()
+    found = nearest_neighbours(vectors, vectors, plan=SearchPlan(Hashing(8, 0, 1, 0), 1, 1.0, 8))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "filter(buckets" not in plan and "array_distinct" not in plan
+
+
+def test_probes_are_grouped_by_cell():
+    grouped = nearest._by_cell(pa.array([[9, 0, 3, 8], [8, 11, 10, 9], [12, 8, 4, 0]]), cell_bits=2)
+    assert grouped.to_pylist() == [[[0, 3], [8, 9]], [[8, 9, 10, 11]], [[0], [4], [8], [12]]]
+
+
 def test_neighbours_of_the_embeddings(spark, tables):
     embeddings = pq.read_table(tables / "sf0.1/embeddings.parquet").sort_by("vec_id")
     result = queries.embedding_neighbours(spark, str(tables / "sf0.1"))

embedding_neighbours: walk probes and merged lists only once

Symptom: The nearest-neighbour search spent 502 JVM CPU seconds per GB of vectors.
Evidence: The two costliest JVM stages ran quadratic array expressions. One filtered all of a query's probes again for each of its cells, and the other compared every found neighbour with all the others to drop repeats.
Fix: Probes are grouped by cell once, where they are computed. Repeats are dropped from the sorted list by comparing each entry with the one before it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 224 -> 156 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5878 -> 926 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 195 -> 57 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 172 -> 191 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.cross_polytope import Hashing
@@ -144,9 +144,10 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) ->
     # A cell is a run of buckets that fills about half a tile.
     cell_bits = max(0, hashing.bits - math.ceil(math.log2(max(1, 2 * n_vectors / tile_rows))))
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<array<long>>")
     def probed(values: pa.Array) -> pa.Array:
-        return _buckets(values, hashing, probes)
+        parts = row_slices(len(values), hashing.tables * probes)
+        return pa.concat_arrays([_by_cell(_buckets(values[part], hashing, probes), cell_bits) for part in parts])
 
     def file_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,21 +159,27 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, plan: SearchPlan) ->
     filed = vectors.mapInArrow(file_all, f"{vectors.schema.toDDL()}, buckets array<long>")
     filed = filed.select("id", "vector", row, F.explode("buckets").alias("bucket"))
     filed = filed.withColumn("cell", F.shiftright("bucket", cell_bits))
-    cells = F.array_distinct(F.transform("buckets", lambda bucket: F.shiftright(bucket, cell_bits)))
-    inside = F.filter("buckets", lambda bucket: F.shiftright(bucket, cell_bits) == F.col("cell"))
     asking = checkpointed(queries.distinct().select("*", row, probed("vector").alias("buckets")))
+    asking = asking.withColumn("buckets", F.explode("buckets"))
     lists = tiled_apply(
-        Side(asking.withColumn("cell", F.explode(cells)).withColumn("buckets", inside), "row", tile_rows),
+        Side(asking.withColumn("cell", F.shiftright(F.get("buckets", 0), cell_bits)), "row", tile_rows),
         Side(filed, "row", tile_rows),
         ["cell"],
         lambda left, right: _rerank(left, right, k, hashing.width),
         f"id long, best {_NEIGHBOURS}",
     )
-    merged = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("best")))), 1, k).alias("best")
     # A query that probes a huge bucket has a list from each of its tiles, so those are merged in two steps.
     if (fan := math.ceil(hashing.tables * n_vectors / tile_rows / _LISTS_PER_MERGE)) > 1:
-        lists = lists.groupBy("id", F.pmod(F.hash("best"), F.lit(fan))).agg(merged)
-    return lists.groupBy("id").agg(merged)
+        lists = _merged(lists, k, F.pmod(F.hash("best"), F.lit(fan)))
+    return _merged(lists, k)
+
+
+def _merged(lists: DataFrame, k: int, *shares: Column) -> DataFrame:
+    """The ``k`` best distinct entries of each query's lists, or of each share of them."""
+    in_order = lists.groupBy("id", *shares).agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("found"))
+    # Sorted repeats are adjacent. array_distinct would compare each struct with all the others.
+    distinct = F.filter("found", lambda entry, place: ~entry.eqNullSafe(F.get("found", place - 1)))
+    return in_order.select("id", F.slice(distinct, 1, k).alias("best"))
 
 
 def _buckets(vectors: pa.Array, hashing: Hashing, probes: int) -> pa.Array:
@@ -180,6 +187,14 @@ def _buckets(vectors: pa.Array, hashing: Hashing, probes: int) -> pa.Array:
     return as_lists(found.ravel(), np.full(len(vectors), found[0].size))
 
 
+def _by_cell(buckets: pa.Array, cell_bits: int) -> pa.Array:
+    """Cut each of these equally long lists of buckets into one list for every cell that it touches."""
+    found = np.sort(pc.list_flatten(buckets).to_numpy().reshape(len(buckets), -1))
+    opens_cell = np.diff(found >> cell_bits, prepend=-1) != 0
+    sizes = np.diff(np.flatnonzero(opens_cell), append=found.size)
+    return as_lists(as_lists(found.ravel(), sizes), opens_cell.sum(axis=1))
+
+
 def _without_outranked_copies(rows: pa.RecordBatch | pa.Table, k: int, width: int) -> pa.RecordBatch | pa.Table:
     """Of equal vectors, only the ``k`` smallest ids can reach a list, and one more if the query is among them."""
     values = np.column_stack([_matrix(rows["vector"], width), pc.list_value_length(rows["vector"])])
